@@ -8,10 +8,10 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.text import stripped
+from starloom.functions.text import PADDING
 
 # Years have exactly four digits and start at 0001.
-MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+MONTH_DAY_YEAR = r"([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 EPOCH = datetime(1970, 1, 1)
@@ -20,9 +20,9 @@ EPOCH = datetime(1970, 1, 1)
 @cache
 def parse_feed_date(column: str) -> Column:
     """Padded month/day/year text as a date; null for any other text and for impossible days."""
-    text = stripped(column)
-    reordered = F.regexp_replace(text, MONTH_DAY_YEAR, "$3-$1-$2")
-    return F.when(text.rlike(MONTH_DAY_YEAR), reordered.try_cast("date"))
+    # Any other text is matched whole by the second branch and becomes "--", which is no date.
+    pattern = rf"(?s)\A(?:{PADDING}{MONTH_DAY_YEAR}{PADDING}\z|.+)"
+    return F.regexp_replace(column, pattern, "$3-$1-$2").try_cast("date")
 
 
 @cache

@@ -9,22 +9,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType
 
-from starloom.functions.text import stripped
+from starloom.functions.text import PADDING
 from starloom.model import REVENUE
 
-# A plain cast would also take "1.5d", "0x1p3", "NaN" and, as a whole number, "3.0".
-WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
-REAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# A cast alone would also take "1.5d", "0x1p3" and "NaN".
+WHOLE_NUMBER = r"[+-]?[0-9]++"
+REAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+
+def plain_number(number_type: DataType) -> str:
+    """A pattern for the usual spelling of a number, which is sure to fit the type."""
+    return r"-?[0-9]{1,9}+" + (r"(?:\.[0-9]++)?" if number_type == DoubleType() else "")
 
 
 @cache
 def parse_number(column: str, number_type: DataType) -> Column:
     """Padded text as a finite double or an integer of the given type; null if it is not one."""
-    text = stripped(column)
-    value = text.try_cast(number_type)
-    if number_type == DoubleType():
-        return F.when(text.rlike(REAL_NUMBER) & (F.abs(value) < math.inf), value)
-    return F.when(text.rlike(WHOLE_NUMBER), value)
+    text, is_real = F.col(column), number_type == DoubleType()
+    pattern = rf"\A{PADDING}({REAL_NUMBER if is_real else WHOLE_NUMBER}){PADDING}\z"
+    value = F.regexp_extract(text, pattern, 1).try_cast(number_type)
+    if is_real:
+        value = F.when(F.abs(value) < math.inf, value)
+    is_plain = text.rlike(rf"\A{plain_number(number_type)}\z")
+    return F.when(is_plain, text.cast(number_type)).otherwise(value)
 
 
 def half_up(value: Column, decimal_type: DecimalType) -> Column:

@@ -13,27 +13,33 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The same characters, any number of them, as a regular expression.
+PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 
 KEY_SEPARATOR = "|"
 
 
-def stripped(text: Column | str) -> Column:
+@cache
+def stripped(column: str) -> Column:
     """The text without surrounding white space; null stays null."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(column)
+    # Most text starts and ends with a visible ASCII character, which is far quicker to test.
+    is_bare = (text >= "!") & (text < "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def is_blank(text: Column | str) -> Column:
+def is_blank(column: str) -> Column:
     """True for null and for text that is empty once stripped."""
-    return or_empty(stripped(text)) == ""
+    return or_empty(stripped(column)) == ""
 
 
-def normalized(text: Column | str) -> Column:
+def normalized(column: str) -> Column:
     """The form in which text identifies something: stripped, lower case, null as empty."""
-    return or_empty(F.lower(stripped(text)))
+    return or_empty(F.lower(stripped(column)))
 
 
 @cache

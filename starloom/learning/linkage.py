@@ -14,6 +14,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from starloom.functions.numbers import parse_number
 from starloom.functions.text import fingerprint, normalized
@@ -43,7 +44,7 @@ def link_customers(raw: DataFrame) -> DataFrame:
     email. ``link`` says how the sale got there: by that ``email``, by another ``spelling``,
     ``recovered`` from a blank one, or not at all, as it stays ``anonymous``.
     """
-    age = parse_number("customer_age", "int")
+    age = parse_number("customer_age", IntegerType())
     values = {name: F.nullif(normalized(f"customer_{name}"), F.lit("")) for name in ("email", *TRAITS)}
     values["age"] = F.when(age > 0, age.cast("string"))
     # Sales with one email start as one node, and so do those without an email but with equal traits.

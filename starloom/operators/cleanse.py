@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_number, parse_feed_date
-from starloom.functions.numbers import parse_number, sum_or_zero
+from starloom.functions.numbers import parse_number, plain_number, sum_or_zero
 from starloom.functions.text import or_empty
 from starloom.model import DATE_FIELDS, MEASURES, RAW_FIELDS
-from starloom.operators.joins import fits_broadcast, lookup, union_all
+from starloom.operators.joins import lookup, union_all
+from starloom.operators.sizes import fits_broadcast
 from starloom.scratch import stage
 
 BAD_MEASURE = "bad_measure"
@@ -68,19 +69,21 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 @cache
 def _cause() -> Column:
     """The first bad measure of a row, null if there is none."""
-    return F.coalesce(
-        *(
-            F.when(
-                measure(name).isNull(),
-                F.struct(
-                    F.col("row_no").alias("cause_row_no"),
-                    F.lit(name).alias("cause_column"),
-                    F.col(name).alias("cause_value"),
-                ),
-            )
-            for name in MEASURES
+    causes = (
+        F.when(
+            measure(name).isNull(),
+            F.struct(
+                F.col("row_no").alias("cause_row_no"),
+                F.lit(name).alias("cause_column"),
+                F.col(name).alias("cause_value"),
+            ),
         )
+        for name in MEASURES
     )
+    # One match clears the usual row, in which every measure is empty or plainly a number.
+    plain = ";".join(f"(?:{plain_number(number_type)})?" for number_type in MEASURES.values())
+    is_plain = F.concat_ws(";", *map(or_empty, MEASURES)).rlike(rf"\A{plain}\z")
+    return F.when(~is_plain, F.coalesce(*causes))
 
 
 class Screening:

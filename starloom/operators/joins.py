@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.sizes import fits_broadcast
+
 # Keys that hold at least this share of the rows are spread over all tasks. There can be no
 # more than its inverse of them, whatever the size of the data.
 HOT_SHARE = 0.002
@@ -30,12 +32,6 @@ def within_range_of(history: DataFrame, batch: DataFrame, clock: str) -> DataFra
     return history.where(F.col(clock).between(*bounds))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key; see ``lookup_all``."""
     return lookup_all(rows, [(table, on)], how)

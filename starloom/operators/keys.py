@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import natural_key
 from starloom.model import ARRIVAL, BLANK_ID, DIMENSIONS, Dimension
-from starloom.operators.joins import fits_broadcast, lookup_all
+from starloom.operators.joins import lookup_all
 from starloom.operators.ordering import number_rows
+from starloom.operators.sizes import fits_broadcast
 from starloom.scratch import stage
 
 

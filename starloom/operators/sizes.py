@@ -1,0 +1,28 @@
+"""Choices that depend on how large a table is, made from the planner's estimate without a job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def idle_cores_to_fill(files: DataFrame) -> int | None:
+    """The number of cores, if a table of files has too few splits to keep half of them busy."""
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = estimated_bytes(files) / spark._jconf.filesOpenCostInBytes()
+    return cores if splits < cores / 2 else None
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Share a small table among all cores ahead of costly parsing. A large one is left as it is."""
+    cores = idle_cores_to_fill(files)
+    return files.repartition(cores) if cores else files

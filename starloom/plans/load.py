@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from starloom.audits.integrity import verify_foreign_keys
 from starloom.functions.dates import parse_feed_date
@@ -114,7 +115,7 @@ class FileLoader:
         keyed = kept.select(natural_key(*dimension.key_fields).alias("key"), *ARRIVAL, *fields)
         last_rows = attach_ids(latest_per_key(keyed, ["key"], ARRIVAL), keys, [dimension])
         typed = clean_sales(fill_missing_columns(last_rows)).withColumn(
-            "customer_age", parse_number("customer_age", "int")
+            "customer_age", parse_number("customer_age", IntegerType())
         )
         stored = self.star.dimensions[dimension].schema
         attributes = (

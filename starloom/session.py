@@ -20,6 +20,14 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch runs more distinct stages than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings for speed that can also be applied to a session that is already running.
+RUNTIME_SETTINGS = {
+    # The JVM never compiles a longer method, and a fused stage over 50 columns easily is one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -28,7 +36,15 @@ def build_session(
 ) -> SparkSession:
     """A session with ``SETTINGS`` applied. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("starloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply those of the ``RUNTIME_SETTINGS`` that the session does not set itself."""
+    for name, value in RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_together(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from starloom.model import (
     TOPIC_SCHEMA,
     Dimension,
 )
+from starloom.operators.sizes import idle_cores_to_fill, spread
+from starloom.session import tune
 from starloom.sources.topic import FolderTopic
 
 
@@ -26,9 +28,12 @@ class InputTables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def raw_sales(self) -> DataFrame:
         """CSV records split into fields, with their file and place."""
-        return self._read("sale_rows", RAW_SCHEMA)
+        return spread(self._read("sale_rows", RAW_SCHEMA))
 
     def csv_files(self) -> DataFrame:
         """An archived landing folder, one row per file."""
@@ -36,12 +41,13 @@ class InputTables:
 
     def messages(self) -> DataFrame:
         """The archived sales topic as a table."""
-        return self._read("topic_messages", TOPIC_SCHEMA)
+        return spread(self._read("topic_messages", TOPIC_SCHEMA))
 
     def topic(self) -> FolderTopic:
         """The archived sales topic as a stream, read in place."""
         # As a pattern, the path may name a folder of files or a single file.
-        return FolderTopic(f"{self.folder}/{{topic_messages.parquet}}")
+        topic = FolderTopic(f"{self.folder}/{{topic_messages.parquet}}")
+        return replace(topic, tasks=idle_cores_to_fill(topic.read(self.spark)))
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._read(f"star_{dimension.name}", dimension.table.schema())

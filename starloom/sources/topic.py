@@ -44,16 +44,19 @@ class FolderTopic:
 
     A micro-batch takes all loads that have appeared, so batches follow offset order. With
     ``max_files_per_batch`` they may not; set it only for jobs that do not depend on that order.
+    ``tasks`` spreads each batch that widely, as Kafka's ``minPartitions`` does.
     """
 
     path: str
     max_files_per_batch: int | None = None
+    tasks: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(TOPIC_SCHEMA)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        messages = reader.parquet(self.path, recursiveFileLookup=True)
+        return messages.repartition(self.tasks) if self.tasks else messages
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a table."""
