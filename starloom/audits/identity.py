@@ -68,7 +68,8 @@ def separator_collisions(raw: DataFrame) -> DataFrame:
         fields = dimension.key_fields
         has_separator = reduce(or_, (F.col(field).contains(KEY_SEPARATOR) for field in fields))
         return raw.where(has_separator).select(
-            F.lit(dimension.name).alias("dim_name"), F.array(*map(normalized, fields)).alias("parts")
+            F.lit(dimension.name).alias("dim_name"),
+            F.array(*map(normalized, fields)).alias("parts"),
         )
 
     return (
@@ -142,7 +143,7 @@ def near_duplicate_customers(customers: DataFrame) -> DataFrame:
 
 
 def supplier_clusters(raw: DataFrame) -> DataFrame:
-    """Each supplier email with the least email of its firm, linked by any chain of shared phones."""
+    """Each supplier email with the least email that any chain of shared phones leads to."""
     contacts = stage(
         raw.select(
             normalized("supplier_email").alias("node"),

@@ -28,7 +28,7 @@ JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
-    """The messages of a table or stream that lose something, with ``reason`` and ``lost_fields``."""
+    """The messages that decoding loses all or part of, with ``reason`` and ``lost_fields``."""
     texts = with_field_texts(messages, NUMBER_FIELDS).select("*", "body.*")
     lost = (
         F.when((F.col(name) != "") & typed_field(name).isNull(), name)

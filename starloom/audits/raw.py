@@ -23,21 +23,23 @@ def header_drift(files: DataFrame) -> DataFrame:
     prefix, suffix = SALES_FILES.split("*")
     name, header, expected = F.col("file_name"), F.col("header"), F.lit(list(RAW_FIELDS))
     names = csv_text.split_fields(csv_text.first_record(F.col("file_text")))
+    # An intersection keeps the order of its first argument.
+    is_reordered = F.array_intersect(header, expected) != F.array_intersect(expected, header)
     return files.select(name, names.alias("header")).select(
         name,
         (name.startswith(prefix) & name.endswith(suffix)).alias("is_picked_up"),
         F.size(header).alias("header_columns"),
         F.sort_array(F.array_except(expected, header)).alias("missing"),
         F.sort_array(F.array_except(header, expected)).alias("unknown"),
-        # An intersection keeps the order of its first argument.
-        (F.array_intersect(header, expected) != F.array_intersect(expected, header)).alias("is_reordered"),
+        is_reordered.alias("is_reordered"),
     )
 
 
 def profile_columns(raw: DataFrame, columns: Sequence[str] = RAW_FIELDS) -> DataFrame:
-    """Nulls, blanks, exact distinct values, the commonest value and the longest, per text column."""
+    """Per text column: nulls, blanks, exact distinct values, the commonest and the longest."""
     value, rows = F.col("value"), F.col("count")
-    counts = raw.unpivot([], list(columns), "column_name", "value").groupBy("column_name", value).count()
+    cells = raw.unpivot([], list(columns), "column_name", "value")
+    counts = cells.groupBy("column_name", value).count()
     # Gives every column its row even if there are no sales.
     listed = raw.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("column_name"))
     is_filled = ~F.col("is_blank")

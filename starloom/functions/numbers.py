@@ -49,6 +49,11 @@ def sum_money(value: Column | str) -> Column:
     return sum_or_zero(value).cast(REVENUE)
 
 
+def commonest(value: Column, most: int, counters: int) -> Column:
+    """Aggregate: the ``most`` commonest values, each as ``item`` and estimated ``count``."""
+    return F.call_function("approx_top_k", value, F.lit(most), F.lit(counters))
+
+
 def ratio(part: Column, whole: Column) -> Column:
     """An unrounded quotient, null if ``whole`` is 0. Decimal division would cut digits off."""
     return F.try_divide(part.cast("double"), whole.cast("double"))

@@ -19,12 +19,12 @@ PADDING = r"[\p{IsWhite_Space}\x1c-\x1f]*+"
 KEY_SEPARATOR = "|"
 
 
-@cache
-def stripped(column: str) -> Column:
+def stripped(text: Column | str) -> Column:
     """The text without surrounding white space; null stays null."""
-    text = F.col(column)
-    # Most text starts and ends with a visible ASCII character, which is far quicker to test.
-    is_bare = (text >= "!") & (text < "~") & F.substring(text, -1, 1).between("!", "~")
+    text = F.col(text) if isinstance(text, str) else text
+    # Most text starts and ends with a visible ASCII byte; testing that is quicker than trimming.
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    is_bare = text.between("!", "~") & last_byte.between("!", "~")
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
@@ -32,11 +32,12 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def is_blank(column: str) -> Column:
+def is_blank(text: Column | str) -> Column:
     """True for null and for text that is empty once stripped."""
-    return or_empty(stripped(column)) == ""
+    return or_empty(stripped(text)) == ""
 
 
+@cache
 def normalized(column: str) -> Column:
     """The form in which text identifies something: stripped, lower case, null as empty."""
     return or_empty(F.lower(stripped(column)))

@@ -44,12 +44,7 @@ def link_customers(raw: DataFrame) -> DataFrame:
     email. ``link`` says how the sale got there: by that ``email``, by another ``spelling``,
     ``recovered`` from a blank one, or not at all, as it stays ``anonymous``.
     """
-    age = parse_number("customer_age", IntegerType())
-    values = {name: F.nullif(normalized(f"customer_{name}"), F.lit("")) for name in ("email", *TRAITS)}
-    values["age"] = F.when(age > 0, age.cast("string"))
-    # Sales with one email start as one node, and so do those without an email but with equal traits.
-    node = F.coalesce(F.concat(F.lit("e:"), "email"), F.concat(F.lit("t:"), F.hex(fingerprint(*TRAITS))))
-    sales = stage(raw.select(*ARRIVAL, *(v.alias(n) for n, v in values.items())).withColumn("node", node))
+    sales = stage(_customer_records(raw))
     profiles = stage(sales.groupBy("node", "email", *TRAITS).agg(F.count("*").alias("sales")))
 
     rules = learn_rules(profiles)
@@ -62,10 +57,28 @@ def link_customers(raw: DataFrame) -> DataFrame:
         .otherwise("spelling")
     )
     return lookup(sales.drop(*TRAITS), people, "node").select(
-        *ARRIVAL, F.col("email").alias("email_key"), "person_key", "person_email", link.alias("link")
+        *ARRIVAL,
+        F.col("email").alias("email_key"),
+        "person_key",
+        "person_email",
+        link.alias("link"),
     )
 
 
+def _customer_records(raw: DataFrame) -> DataFrame:
+    """The normalised email and traits of each sale, null where blank, and its ``node``.
+
+    Sales with one email start as one node, and so do those that have none but equal traits.
+    """
+    texts = {name: normalized(f"customer_{name}") for name in ("email", *TRAITS)}
+    age = parse_number("customer_age", IntegerType())
+    texts["age"] = F.when(age > 0, age.cast("string"))
+    values = (F.nullif(text, F.lit("")).alias(name) for name, text in texts.items())
+    # Emails are in lower case, so they cannot collide with the other kind of node.
+    node = F.coalesce("email", F.concat(F.lit("TRAITS"), F.hex(fingerprint(*TRAITS))))
+    return raw.select(*ARRIVAL, *values).withColumn("node", node)
+
+
 def learn_rules(profiles: DataFrame) -> list[Rule]:
     """The smallest sets of traits that tell the known people apart.
 
@@ -76,7 +89,7 @@ def learn_rules(profiles: DataFrame) -> list[Rule]:
     people = profiles.dropna(subset="email").groupBy("email").agg(usual).select("email", "usual.*")
     groups = (
         _agreements(people, CANDIDATE_RULES, "email")
-        .groupBy("rule", "values")
+        .groupBy("values", "rule")
         .agg(F.count("*").alias("people"), _is_mixed().alias("is_mixed"))
     )
     confused = F.sum(F.col("people") * F.col("is_mixed").cast("int")) / F.sum("people")
@@ -87,15 +100,15 @@ def learn_rules(profiles: DataFrame) -> list[Rule]:
 
 
 def _agreements(records: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
-    """Per record and rule whose traits it has, the number of the ``rule`` and their ``values``."""
-    traits = F.array(*TRAITS)
-    places = F.lit([[TRAITS.index(trait) for trait in rule] for rule in rules])
-    values = F.transform("places", lambda place: traits[place])
-    return (
-        records.select("*", F.posexplode(places.cast("array<array<int>>")).alias("rule", "places"))
-        .select(*keep, "rule", values.alias("values"))
-        .where(F.forall("values", F.isnotnull))
-    )
+    """Per record and rule whose traits it has: the ``rule`` number and a hash of the ``values``."""
+    # A sum of hashes is null as soon as one trait is.
+    hashes = {
+        trait: F.when(F.isnotnull(trait), F.shiftright(F.xxhash64(F.lit(trait), trait), 3))
+        for trait in TRAITS
+    }
+    values = F.array(*(sum(map(F.col, rule)) for rule in rules)).cast("array<bigint>")
+    per_rule = F.posexplode(values).alias("rule", "values")
+    return records.withColumns(hashes).select(*keep, per_rule).dropna(subset="values")
 
 
 def _is_mixed() -> Column:
@@ -107,11 +120,11 @@ def _links(profiles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """An edge from each node to the least it agrees with, unless that would mix known people."""
     agreements = stage(_agreements(profiles, rules, "node", "email").distinct())
     hubs = (
-        agreements.groupBy("rule", "values")
+        agreements.groupBy("values", "rule")
         .agg(F.min("node").alias("root"), ((F.count("*") > 1) & ~_is_mixed()).alias("links"))
         .where("links")
     )
-    return lookup(agreements, hubs, ["rule", "values"], "inner").select("node", "root")
+    return lookup(agreements, hubs, ["values", "rule"], "inner").select("node", "root")
 
 
 def _people(profiles: DataFrame, roots: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def _taste_groups(bought: DataFrame) -> DataFrame:
 
 
 def _elect(votes: DataFrame, voter: str) -> DataFrame:
-    """The ``group`` with the most weight for each voter, and its whole ``percent`` of the weight."""
+    """The ``group`` with the most weight for each voter, and its ``percent`` of that weight."""
     tally = votes.groupBy(voter, "group").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("products")
     )

@@ -30,12 +30,18 @@ BLANK_ID = 0
 
 @dataclass(frozen=True)
 class ColumnSpec:
-    """A stored column. ``feed_type`` is set where the feed holds more than the column accepts."""
+    """A stored column.
+
+    ``feed_type`` is set where the feed holds more than the column accepts. ``unique`` and
+    ``points_to``, the table of a foreign key, become constraints in a database.
+    """
 
     name: str
     type: DataType
     max_length: int | None = None
     feed_type: DataType | None = None
+    unique: bool = False
+    points_to: str | None = None
 
     @property
     def incoming_type(self) -> DataType:
@@ -205,7 +211,7 @@ DIM_DATE = TableSpec(
     "dim_date",
     (
         ColumnSpec("date_id", LongType()),
-        ColumnSpec("sale_date", DateType()),
+        ColumnSpec("sale_date", DateType(), unique=True),
         *(ColumnSpec(part, IntegerType()) for part in ("year", "month", "day", "quarter")),
         _text("day_of_week", 10),
     ),
@@ -213,7 +219,11 @@ DIM_DATE = TableSpec(
 FACT_SALES = TableSpec(
     "fact_sales",
     (
-        *(ColumnSpec(name, LongType()) for name in ("sale_id", "date_id", *ID_COLUMNS)),
+        ColumnSpec("sale_id", LongType()),
+        *(
+            ColumnSpec(table.key, LongType(), points_to=table.name)
+            for table in (DIM_DATE, *(dimension.table for dimension in DIMENSIONS))
+        ),
         ColumnSpec("quantity", IntegerType()),
         ColumnSpec("total_price", SALE_TOTAL),
         CREATED_AT,

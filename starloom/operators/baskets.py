@@ -58,7 +58,7 @@ def _pairs_within(lists: DataFrame) -> DataFrame:
 
 
 def _pairs_by_parts(items: DataFrame, part_size: int) -> DataFrame:
-    """The pairs of large baskets. Every two parts of a basket meet in a task of their own choosing."""
+    """The pairs of large baskets, made for every two parts of a basket in a separate row."""
     part, part_count = F.col("part"), F.col("part_count")
     cut = items.withColumn("part_count", F.ceil(F.col("size") / part_size)).withColumn(
         "part", F.pmod(F.xxhash64("product_id"), part_count)
@@ -66,7 +66,7 @@ def _pairs_by_parts(items: DataFrame, part_size: int) -> DataFrame:
     parts = stage(_listed(cut, "basket", "part_count", "part"))
     tile = ["basket", "low", "high"]
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A fixed number of tasks, as Spark would merge these small rows without knowing what they yield.
+    # A fixed number of tasks: Spark would merge these few rows, not knowing how much they yield.
     sides = (
         parts.withColumn("partner", F.explode(F.sequence(F.lit(0), part_count - 1)))
         .withColumns({"low": F.least(part, "partner"), "high": F.greatest(part, "partner")})
@@ -88,9 +88,8 @@ def _add_hidden(counts: DataFrame, hidden: DataFrame, large_items: DataFrame) ->
 
     Only the smaller of the two hidden baskets can hold both products.
     """
-    both = lookup_all(
-        counts, [(hidden, "product_id"), (hidden.toDF("other_id", "other_largest"), "other_id")], "inner"
-    )
+    other_hidden = hidden.toDF("other_id", "other_largest")
+    both = lookup_all(counts, [(hidden, "product_id"), (other_hidden, "other_id")], "inner")
     guest = F.when(F.col("largest") < F.col("other_largest"), F.col("other_id"))
     probes = both.select(
         *PAIR,

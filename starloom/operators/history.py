@@ -48,7 +48,7 @@ def price_quotes(sales: DataFrame) -> DataFrame:
 
 
 def price_changes(quotes: DataFrame, known: DataFrame) -> DataFrame:
-    """The quotes that differ from their product's previous one, or else from its ``known`` price."""
+    """The quotes that differ from their product's previous one, or else its ``known`` price."""
     known_before = known.join(quotes.select("product_id").distinct(), "product_id", "left_semi")
     # A known price has no offset, so it sorts ahead of the quotes of its product.
     timeline = in_order(union_all([quotes, known_before]), ["msg_offset"], ["product_id"])

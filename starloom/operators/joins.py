@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.numbers import commonest
 from starloom.operators.sizes import fits_broadcast
 
-# Keys that hold at least this share of the rows are spread over all tasks. There can be no
-# more than its inverse of them, whatever the size of the data.
-HOT_SHARE = 0.002
+# Keys that hold at least this share of the rows can be spread over several tasks. There are at
+# most 200 of them, whatever the size of the data; adaptive execution evens out the rest.
+HOT_SHARE = 0.005
+
+# Counters per sketch; with this many, a key's share is estimated to within 0.2%.
+TRACKED_KEYS = 1024
 
 Keys = str | Sequence[str]
 
@@ -49,12 +54,12 @@ def lookup_all(
     """
     joins = [(table, [on] if isinstance(on, str) else list(on)) for table, on in tables]
     large = {place: keys for place, (table, keys) in enumerate(joins) if not fits_broadcast(table)}
-    hot = dict(zip(large, _hot_hashes(rows, list(large.values())))) if large else {}
+    hot = dict(zip(large, _salts_per_key(rows, list(large.values())))) if large else {}
     for place, (table, keys) in enumerate(joins):
         if place in large:
             rows = _salted_join(rows, table, keys, hot[place], how)
         else:
-            rows = rows.join(table, keys, how)
+            rows = rows.join(F.broadcast(table), keys, how)
     return rows
 
 
@@ -63,23 +68,27 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def _hot_hashes(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> Sequence[list[int]]:
-    """For each set of key columns, a bounded list of hashes that includes every hot key's."""
-    hashes = rows.select(*(_key_hash(keys).alias(f"key_{n}") for n, keys in enumerate(key_sets)))
-    return hashes.freqItems(hashes.columns, HOT_SHARE).first()
+def _salts_per_key(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """For each set of key columns, the hashes of its hot keys and how many ways to split each."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketches = (commonest(_key_hash(keys), int(1 / HOT_SHARE), TRACKED_KEYS) for keys in key_sets)
+    size, *found = rows.agg(F.count("*"), *sketches).first()
+    # A piece of a hot key adds at most a quarter to the task that gets it.
+    piece = size / tasks / 4
+    least = max(piece, size * HOT_SHARE)
+    return [{key: math.ceil(count / piece) for key, count in top if count > least} for top in found]
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: list[int], how: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Mapping[int, int], how: str
 ) -> DataFrame:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = _key_hash(keys).isin(hot)
-    # Any salt finds the same table row, so the result does not depend on which a row gets. It
-    # is still computed from the row alone, so that a retried task routes its rows as before.
-    salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    copies = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(table.withColumn("_salt", copies), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    if not hot:
+        return rows.join(table, list(keys), how)
+    key_hash = _key_hash(keys)
+    salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key_hash.isin(list(hot)), salts_of[key_hash]).otherwise(1)
+    # Every salt finds the same table row. Taking it from the input partition also splits rows that
+    # are exact copies, needs no further column, and is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -15,7 +15,6 @@ from starloom.functions.text import natural_key
 from starloom.model import ARRIVAL, BLANK_ID, DIMENSIONS, Dimension
 from starloom.operators.joins import lookup_all
 from starloom.operators.ordering import number_rows
-from starloom.operators.sizes import fits_broadcast
 from starloom.scratch import stage
 
 
@@ -60,7 +59,8 @@ def issue_ids(
     if known is not None:
         claims = _unregistered(claims, known)
     starts = (F.when(F.col("dim_name") == name, last) for name, last in (last_ids or {}).items())
-    numbered = number_rows(claims, "member_id", ARRIVAL, ["dim_name"], F.coalesce(*starts, F.lit(0)))
+    start = F.coalesce(*starts, F.lit(0))
+    numbered = number_rows(claims, "member_id", ARRIVAL, ["dim_name"], after=start)
     return stage(numbered.select("dim_name", "natural_key", "member_id"))
 
 
@@ -68,23 +68,17 @@ def _unregistered(claims: DataFrame, known: DataFrame) -> DataFrame:
     """Drop the known keys. Blank claims match nothing and are scattered, as they may be many."""
     scatter = F.when(F.col("natural_key").isNull(), F.hash(*ARRIVAL))
     by_key = F.hash("natural_key")
-    return (
-        claims.withColumn("_route", F.coalesce(scatter, by_key))
-        .join(known.withColumn("_route", by_key), ["_route", "dim_name", "natural_key"], "left_anti")
-        .drop("_route")
-    )
+    routed = claims.withColumn("_route", F.coalesce(scatter, by_key))
+    on = ["_route", "dim_name", "natural_key"]
+    return routed.join(known.withColumn("_route", by_key), on, "left_anti").drop("_route")
 
 
-def attach_ids(
-    sales: DataFrame, registry: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS
-) -> DataFrame:
-    """Add the id column of each dimension to raw sales whose keys are all in ``registry``.
+def attach_ids(sales: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add the five ids to raw sales whose keys are all in ``registry``.
 
-    With a large registry only the keys go through the five joins, and the wide rows move once.
+    Only the keys go through the five joins; the wide rows move once.
     """
-    if len(dimensions) == 1 or fits_broadcast(registry):
-        return select_with_ids(sales, sales.columns, registry, dimensions)
-    return join_by_arrival(sales, select_with_ids(sales, ARRIVAL, registry, dimensions))
+    return join_by_arrival(sales, select_with_ids(sales, ARRIVAL, registry))
 
 
 def join_by_arrival(sales: DataFrame, columns: DataFrame) -> DataFrame:

@@ -21,13 +21,13 @@ def add_up(partial_totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def visits_of(sales: DataFrame, gap: timedelta) -> DataFrame:
-    """Group ``customer_id``, ``sent_at`` and ``revenue`` rows into visits; a longer silence than
-    ``gap`` ends one.
+    """Group ``customer_id``, ``sent_at`` and ``revenue`` rows into visits, split by ``gap``.
 
     Sales in the same slot of length ``gap`` always share a visit and are reduced first. The
     window that follows thus sees one row per slot of the clock, however much a customer buys.
     """
-    slot = F.floor(epoch_micros("sent_at").cast("decimal(19,0)") / (gap // timedelta(microseconds=1)))
+    micros = epoch_micros("sent_at")
+    slot = micros - F.pmod(micros, F.lit(gap // timedelta(microseconds=1)))
     parts = sales.groupBy("customer_id", slot.alias("slot")).agg(
         F.min("sent_at").alias("first_sent_at"),
         F.max("sent_at").alias("last_sent_at"),

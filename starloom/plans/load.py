@@ -27,7 +27,7 @@ from starloom.operators.cleanse import (
 from starloom.operators.dimensions import attribute_value, latest_per_key, stamped
 from starloom.operators.facts import fact_rows, highest_id, new_dates
 from starloom.operators.joins import union_all
-from starloom.operators.keys import attach_ids, issue_ids, select_with_ids
+from starloom.operators.keys import issue_ids, select_with_ids
 from starloom.operators.ordering import number_arrivals
 from starloom.scratch import scratch_scope, stage
 from starloom.session import run_together
@@ -77,7 +77,7 @@ class FileLoader:
             self._ledger.replace(screening.file_counts())
 
     def append(self, raw: DataFrame) -> list[str]:
-        """Add the files of ``raw`` that are not loaded yet, and return the names of the loads run."""
+        """Add the files of ``raw`` that are not loaded yet; return the names of the loads run."""
         loads = []
         with scratch_scope(self.star.spark):
             for load, rows in self._ledger.pending(raw):
@@ -113,16 +113,18 @@ class FileLoader:
         """The last row of each id. Rows are reduced by natural key first, so few need typing."""
         fields = [name for name in RAW_FIELDS if name.startswith(f"{dimension.name}_")]
         keyed = kept.select(natural_key(*dimension.key_fields).alias("key"), *ARRIVAL, *fields)
-        last_rows = attach_ids(latest_per_key(keyed, ["key"], ARRIVAL), keys, [dimension])
+        last_rows = select_with_ids(
+            latest_per_key(keyed, ["key"], ARRIVAL), [*ARRIVAL, *fields], keys, [dimension]
+        )
         typed = clean_sales(fill_missing_columns(last_rows)).withColumn(
             "customer_age", parse_number("customer_age", IntegerType())
         )
         stored = self.star.dimensions[dimension].schema
-        attributes = (
-            attribute_value(dimension, column).try_cast(stored[column.name].dataType).alias(column.name)
+        attributes = {
+            column.name: attribute_value(dimension, column).try_cast(stored[column.name].dataType)
             for column in dimension.attributes
-        )
-        offers = typed.select(dimension.id_column, *ARRIVAL, *attributes)
+        }
+        offers = typed.withColumns(attributes).select(dimension.id_column, *ARRIVAL, *attributes)
         # A stored registry may list several keys under one id.
         return stamped(latest_per_key(offers, [dimension.id_column], ARRIVAL), self.load_time)
 

@@ -72,7 +72,7 @@ def merge_duplicate_customers(customers: DataFrame, fact: DataFrame, target: Sta
 
 
 def repair_message_ids(messages: DataFrame, registry: DataFrame, target: str) -> DataFrame:
-    """Write the decoded messages with the ids that the registry has for their keys; list the changes."""
+    """Write the decoded messages with the registry's ids for their keys; list the changes."""
     sales = stage(decode_sales(messages))
     right_ids = registry.withColumnRenamed("member_id", "right_id")
     sent_ids = keyed_members(sales).withColumnRenamed("member_id", "sent_id")

@@ -37,7 +37,7 @@ def enrich_sales(
 
 
 def drop_repeated_records(raw: DataFrame, target: str) -> DataFrame:
-    """Write and return the first copy of each record, with how many ``copies`` and ``files`` it had.
+    """Write and return the first copy of each record, with its number of ``copies`` and ``files``.
 
     Records are grouped by a fingerprint of their fields, so the wide rows are shuffled only once.
     """

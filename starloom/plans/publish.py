@@ -41,7 +41,6 @@ class Publisher:
     ):
         self.spark = spark
         self.topic = topic
-        self.state = state
         self.policy = policy
         self.registry = KeyRegistry(spark, f"{state}/registry")
         self.quarantine = Table(spark, f"{state}/quarantine")
@@ -49,15 +48,21 @@ class Publisher:
         self._files = self._ledger.finished
 
     def publish_folder(self, landing: Landing) -> None:
-        """Publish the files of a landing folder that have not been published from here before."""
+        """Publish the files of a landing folder that have not been published before."""
         with scratch_scope(self.spark):
-            for load, raw in self._ledger.pending(stage(landing.scan(self.spark))):
-                self.publish(raw, load)
+            self.publish(stage(landing.scan(self.spark)))
 
-    def publish(self, raw: DataFrame, load: str) -> None:
-        """Publish all rows of some files. Repeating a load does only the steps it had not done."""
-        if self._files.holds(load):
-            return
+    def publish(self, raw: DataFrame) -> None:
+        """Finish a failed load, if any, then publish the new ones of the whole files in ``raw``."""
+        with scratch_scope(self.spark):
+            for load, rows in self._ledger.pending(raw):
+                self._publish_load(rows, load)
+
+    def report(self) -> DataFrame:
+        """Rows found, sent and lost per file and in total; a file cut short names its bad row."""
+        return with_load_total(self._files.read())
+
+    def _publish_load(self, raw: DataFrame, load: str) -> None:
         screening = Screening(raw, self.policy)
         run_together(
             self.spark,
@@ -68,10 +73,6 @@ class Publisher:
         )
         _log_load(self._files.append(screening.file_counts(), load).read(load), load)
 
-    def report(self) -> DataFrame:
-        """Rows found, sent and lost per file and in total; a file cut short names its bad row."""
-        return with_load_total(self._files.read())
-
     def _messages(self, screening: Screening, load: str) -> DataFrame:
         keys = self.registry.extend(screening.read(), load)
         numbered = number_arrivals(stage(select_with_ids(screening.kept(), ARRIVAL, keys)))
@@ -89,6 +90,7 @@ def _log_load(file_counts: DataFrame, load: str) -> None:
     files, sent, faulty, lost = file_counts.agg(
         F.count("*"), sum_or_zero("rows_sent"), F.count("first_bad_row_no"), F.sum("rows_lost")
     ).first()
-    log.info("load %s: %d messages from %d files", load, sent, files)
+    level = logging.INFO if files else logging.WARNING
+    log.log(level, "load %s: %d messages from %d files", load, sent, files)
     if faulty:
         log.warning("load %s: bad measures cost %d rows in %d files", load, lost, faulty)

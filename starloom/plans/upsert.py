@@ -85,11 +85,11 @@ class FactLoader:
             .select("msg_offset", *FACT_FIELDS, parse_iso_date("sale_date_sql").alias("sale_date"))
             .drop("sale_date_sql")
         )
-        order = ["msg_offset"]
+        order, last_id = ["msg_offset"], self._last_sale_id or 0
         numbered, _ = run_together(
             star.spark,
             [
-                lambda: number_rows(sales.distinct(), "sale_id", order, after=self._last_sale_id or 0),
+                lambda: number_rows(sales.distinct(), "sale_id", order, after=last_id),
                 lambda: star.dates.append(new_dates(sales, order, star.dates.read()), load),
             ],
         )

@@ -1 +1,28 @@
-"""Ready-made runs of every job, each a function of a session and a folder of input tables."""
+"""Ready-made runs of every job, each a function of a session and a folder of input tables.
+
+A query never changes its input. What it writes goes to a new folder under
+``spark.checkpoint.dir``, and what it returns is read back from there.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+GROUPS = ("ingest", "loads", "streams", "checks", "upkeep", "reports", "estimates")
+
+
+def all_queries() -> dict[str, Query]:
+    """The public functions of the query modules, by name."""
+    modules = [import_module(f"{__name__}.{group}") for group in GROUPS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

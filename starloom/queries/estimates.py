@@ -32,7 +32,8 @@ def approx_sale_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per country and month, and answer longer periods from those."""
     inputs = InputTables(spark, data_dir)
-    monthly = estimates.monthly_reach_sketches(inputs.fact(), inputs.dates(), inputs.dimension(STORE))
+    stores = inputs.dimension(STORE)
+    monthly = estimates.monthly_reach_sketches(inputs.fact(), inputs.dates(), stores)
     return estimates.customer_reach(write_table(monthly, new_folder(spark, "reach")))
 
 

@@ -57,7 +57,8 @@ def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three dates of each raw sale as ISO text and as a sortable number."""
     sales = cleanse.number_dates(cleanse.normalize_dates(InputTables(spark, data_dir).raw_sales()))
-    return sales.select(*ARRIVAL, *(f"{d}_{form}" for d in DATE_FIELDS for form in ("sql", "number")))
+    columns = (f"{name}_{form}" for name in DATE_FIELDS for form in ("sql", "number"))
+    return sales.select(*ARRIVAL, *columns)
 
 
 def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,7 @@ def composite_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day of each raw sale and its id in first-seen order; both are null without a valid date."""
+    """The day of each raw sale and its id in first-seen order; null without a valid date."""
     raw = InputTables(spark, data_dir).raw_sales()
     sales = raw.select(*ARRIVAL, parse_feed_date("sale_date").alias("sale_date"))
     keyed = attach_date_ids(sales, new_dates(sales, ARRIVAL))
@@ -138,8 +139,8 @@ def publish_csv_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(f"{work}/topic")
     landing = restore_landing(InputTables(spark, data_dir).csv_files(), f"{work}/landing")
     Publisher(spark, topic, f"{work}/state").publish_folder(landing)
-    measures = ("sale_date_sql", "sale_quantity", "sale_total_price")
-    return _sent_sales(spark, topic).select(*ARRIVAL, "msg_key", "msg_value", *ID_COLUMNS, *measures)
+    fields = (*ID_COLUMNS, "sale_date_sql", "sale_quantity", "sale_total_price")
+    return _sent_sales(spark, topic).select(*ARRIVAL, "msg_key", "msg_value", *fields)
 
 
 def resume_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,12 +165,14 @@ def resume_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _middle_file(raw: DataFrame) -> str:
     files = stage(raw.select("file_name").distinct())
-    first_half = number_rows(files, "place", ["file_name"]).where(F.col("place") <= files.count() / 2)
+    numbered = number_rows(files, "place", ["file_name"])
+    first_half = numbered.where(F.col("place") <= files.count() / 2)
     return first_half.agg(F.max("file_name")).first()[0] or ""
 
 
 def _sent_sales(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     """The published messages, next to the fields that say which sale each one is."""
     numbers = ", ".join(f"{name} bigint" for name in ("row_no", "send_no", *ID_COLUMNS))
-    fields = f"file_name string, {numbers}, sale_date_sql string, sale_quantity int, sale_total_price double"
-    return topic.read(spark).withColumn("sale", F.from_json("msg_value", fields)).select("*", "sale.*")
+    measures = "sale_date_sql string, sale_quantity int, sale_total_price double"
+    sale = F.from_json("msg_value", f"file_name string, {numbers}, {measures}")
+    return topic.read(spark).withColumn("sale", sale).select("*", "sale.*")

@@ -47,7 +47,7 @@ CONTACT_COLUMNS = ("name", "email", "country")
 
 
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the schema ``star``, fill it, create it again, and list its columns from the catalog."""
+    """Create the schema ``star``, fill it, create it again, and list its columns."""
     inputs = InputTables(spark, data_dir)
     star = Star(spark, new_folder(spark, "star"))
     register_star(star.create())
@@ -58,7 +58,8 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension of the raw sales."""
-    return prepare.build_dim_date(InputTables(spark, data_dir).raw_sales(), new_folder(spark, "dates"))
+    raw = InputTables(spark, data_dir).raw_sales()
+    return prepare.build_dim_date(raw, new_folder(spark, "dates"))
 
 
 def batch_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,7 @@ def database_upsert_dimensions(
 ) -> DataFrame:
     """Copy the stored dimensions into a database, upsert the topic there, and report the effect.
 
-    Without a ``database`` it uses the one that the session's settings name, or else an embedded one.
+    Without a ``database`` it uses the one in the session's settings, or else an embedded one.
     """
     database = database or Database.from_settings(spark)
     if database is None:
@@ -136,7 +137,8 @@ def stream_load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star(spark, new_folder(spark, "dimensions"))
     loader = DimensionLoader(star, load_time=LOAD_TIME)
     stream_dimensions(InputTables(spark, data_dir).topic(), loader, _progress(star))
-    return _members(star, *dict.fromkeys(name for key in DIMENSIONS for name in key.attribute_names))
+    attributes = dict.fromkeys(name for key in DIMENSIONS for name in key.attribute_names)
+    return _members(star, *attributes)
 
 
 def replay_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +176,8 @@ def stream_append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star(spark, new_folder(spark, "facts")).create()
     star.adopt(dates=inputs.dates(), fact=inputs.fact())
     stream_facts(inputs.topic(), star, _progress(star), LOAD_TIME)
-    return star.fact.read().dropna(subset="msg_offset").select("sale_id", "msg_offset", *SALE_COLUMNS)
+    appended = star.fact.read().where(F.isnotnull("msg_offset"))
+    return appended.select("sale_id", "msg_offset", *SALE_COLUMNS)
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,14 +190,15 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upsert_dimension(inputs: InputTables, dimension: Dimension) -> DataFrame:
     stored = inputs.dimension(dimension)
-    star = Star(inputs.spark, new_folder(inputs.spark, "upsert")).create().adopt({dimension: stored})
+    star = Star(inputs.spark, new_folder(inputs.spark, "upsert"))
+    star.create().adopt({dimension: stored})
     DimensionLoader(star, [dimension], LOAD_TIME).load_messages(inputs.messages(), "topic")
     merged = compare_members(star.dimensions[dimension].read(), stored, dimension)
     return merged.select(*dimension.table.column_names, "outcome")
 
 
 def _stop_inside_batch(topic: FolderTopic, loader: DimensionLoader, run: StreamRun) -> None:
-    """Let ``loader`` write the next batch, then end the stream before it records the batch as done."""
+    """Let ``loader`` write the next batch, then end the stream before that counts as done."""
     notice = "stopped by the recovery drill"
 
     def load_and_stop(sales: DataFrame, load: str) -> None:

@@ -46,7 +46,7 @@ FROM new_sales LEFT JOIN (FROM old_days UNION ALL FROM new_days) USING (sale_dat
 
 
 def _merged(dimension: str) -> str:
-    values = (f"if(w.msg_offset IS NULL, s.{name}, w.{name}) AS {name}" for name in attributes(dimension))
+    values = (f"if(w.msg_offset IS NULL, s.{a}, w.{a}) AS {a}" for a in attributes(dimension))
     return f"""
 SELECT {dimension}_id, {", ".join(values)},
        if(s.{dimension}_id IS NULL, TIMESTAMP '2025-01-01', s.created_at) AS created_at,
@@ -70,7 +70,9 @@ _FACT_COLUMNS = f"sale_id, date_id, {IDS}, quantity, total_price, created_at".sp
 CREATE_STAR_SCHEMA = union(
     [
         *(
-            _columns(f"dim_{d}", f"star_{d}", [f"{d}_id", *attributes(d), "created_at"], text_limits(d))
+            _columns(
+                f"dim_{d}", f"star_{d}", [f"{d}_id", *attributes(d), "created_at"], text_limits(d)
+            )
             for d in DIMENSION_NAMES
         ),
         _columns("dim_date", "star_date", _DATE_COLUMNS, {"day_of_week": 10}),

@@ -30,7 +30,8 @@ def store_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue per category, with trailing 7-day and 28-day totals."""
     inputs = InputTables(spark, data_dir)
-    return revenue.rolling_category_revenue(inputs.fact(), inputs.dates(), inputs.dimension(PRODUCT))
+    stored_products = inputs.dimension(PRODUCT)
+    return revenue.rolling_category_revenue(inputs.fact(), inputs.dates(), stored_products)
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:

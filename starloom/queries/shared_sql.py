@@ -78,7 +78,7 @@ def attributes(dimension: str) -> list[str]:
 
 
 def text_limits(dimension: str) -> dict[str, int]:
-    return {name: SHORT_TEXTS.get(name, 255) for name in attributes(dimension) if name not in NOT_TEXT}
+    return {a: SHORT_TEXTS.get(a, 255) for a in attributes(dimension) if a not in NOT_TEXT}
 
 
 def union(selects) -> str:

@@ -37,7 +37,8 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for each message that brings a new price for a product."""
     messages, target, run = _follow_topic(spark, data_dir, "prices")
-    return events.track_prices(messages, InputTables(spark, data_dir).dimension(PRODUCT), target, run)
+    products = InputTables(spark, data_dir).dimension(PRODUCT)
+    return events.track_prices(messages, products, target, run)
 
 
 def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:

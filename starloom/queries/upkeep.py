@@ -69,4 +69,5 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rewrite_fact_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the fact out by sale month, and return the manifest of the verified copy."""
     inputs = InputTables(spark, data_dir)
-    return maintain.rewrite_fact_by_month(inputs.fact(), inputs.dates(), new_folder(spark, "months"))
+    target = new_folder(spark, "months")
+    return maintain.rewrite_fact_by_month(inputs.fact(), inputs.dates(), target)

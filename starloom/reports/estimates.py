@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.numbers import commonest
 from starloom.functions.text import natural_key, normalized
 from starloom.model import DIMENSIONS, Dimension
 from starloom.operators.facts import dated, is_known_customer, with_category
@@ -37,14 +40,12 @@ def dimension_sizes(raw: DataFrame) -> DataFrame:
 
 def hot_keys(raw: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
     """The natural keys that hold about ``share`` of the raw sales or more, in one pass."""
-    most = F.lit(int(2 / share))
-
-    def commonest(dimension: Dimension) -> Column:
-        key = natural_key(*dimension.key_fields)
-        return F.call_function("approx_top_k", key, most, F.lit(TRACKED_KEYS)).alias(dimension.name)
-
+    sketches = (
+        commonest(natural_key(*key.key_fields), int(2 / share), TRACKED_KEYS).alias(key.name)
+        for key in DIMENSIONS
+    )
     return (
-        _per_dimension(raw, map(commonest, DIMENSIONS), "keys")
+        _per_dimension(raw, sketches, "keys")
         .select("dim_name", F.inline("keys").alias("natural_key", "estimated_rows"), "rows_read")
         .where(F.col("estimated_rows") >= F.col("rows_read") * share)
     )
@@ -55,16 +56,14 @@ def sale_quantiles(fact: DataFrame, products: DataFrame) -> DataFrame:
     percents = (50, 90, 99)
     totals = fact.select("product_id", "total_price").dropna(subset="total_price")
     quantiles = F.percentile_approx("total_price", [p / 100 for p in percents], QUANTILE_ACCURACY)
-    return (
-        with_category(totals, products)
-        .groupBy("category")
-        .agg(F.count("*").alias("sales"), *(quantiles[n].alias(f"p{p}") for n, p in enumerate(percents)))
-    )
+    columns = (quantiles[n].alias(f"p{percent}") for n, percent in enumerate(percents))
+    categories = with_category(totals, products).groupBy("category")
+    return categories.agg(F.count("*").alias("sales"), *columns)
 
 
 def monthly_reach_sketches(fact: DataFrame, dates: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store country and month, the ``sales`` and a ``sketch`` of the distinct customers."""
-    sales = dated(fact.select("date_id", "store_id", "customer_id").where(is_known_customer()), dates)
+    sales = dated(fact.where(is_known_customer()), dates)
     countries = stores.select("store_id", normalized("country").alias("country"))
     return (
         lookup(sales, countries, "store_id")
@@ -78,7 +77,7 @@ def monthly_reach_sketches(fact: DataFrame, dates: DataFrame, stores: DataFrame)
 
 
 def customer_reach(sketches: DataFrame) -> DataFrame:
-    """Distinct customers per country and month, quarter or year, from the monthly sketches alone."""
+    """Distinct customers per country and month, quarter or year, from the sketches alone."""
     periods = (
         F.struct(F.lit(grain).alias("grain"), F.trunc("month_start", grain).alias("period_start"))
         for grain in ("month", "quarter", "year")
@@ -93,7 +92,7 @@ def customer_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _per_dimension(raw: DataFrame, aggregates, name: str) -> DataFrame:
+def _per_dimension(raw: DataFrame, aggregates: Iterable[Column], name: str) -> DataFrame:
     """One row per dimension from aggregates that are named after the dimensions."""
     wide = raw.agg(F.count("*").alias("rows_read"), *aggregates)
     return wide.unpivot("rows_read", [dimension.name for dimension in DIMENSIONS], "dim_name", name)

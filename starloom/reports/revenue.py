@@ -80,11 +80,9 @@ def rolling_category_revenue(fact: DataFrame, dates: DataFrame, products: DataFr
     calendar = daily.select("category").distinct().withColumn(day[1], F.explode(F.sequence(*span)))
     gapless = union_all([daily, calendar]).groupBy(day).agg(sum_money("revenue").alias("revenue"))
     in_time = Window.partitionBy("category").orderBy("sale_date")
+    spans = {f"revenue_{days}d": in_time.rowsBetween(1 - days, 0) for days in (7, 28)}
     return gapless.withColumns(
-        {
-            f"revenue_{days}d": F.sum("revenue").over(in_time.rowsBetween(1 - days, 0)).cast(REVENUE)
-            for days in (7, 28)
-        }
+        {name: F.sum("revenue").over(days).cast(REVENUE) for name, days in spans.items()}
     )
 
 

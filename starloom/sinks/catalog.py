@@ -13,6 +13,9 @@ from starloom.sinks.star import Star
 
 SCHEMA = "star"
 
+# Marks the catalog entries that may be pointed elsewhere.
+DESCRIPTION = "Maintained by starloom"
+
 
 def register_star(star: Star, schema: str = SCHEMA) -> None:
     """Declare the schema and its seven tables where missing, and point them at the current rows.
@@ -20,21 +23,25 @@ def register_star(star: Star, schema: str = SCHEMA) -> None:
     The tables are external, so no statement here can drop a row. Call this again after a load.
     """
     spark = star.spark
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {_literal(spark, star.path)}")
+    home = _literal(spark, f"{star.path}/catalog")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {home}")
     for table in star.dimensions.values():
         table.compact()
     for spec, table in star.tables().items():
         name, location = f"`{schema}`.{spec.name}", table.location()
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(spark, location)}")
-        else:
+        if not spark.catalog.tableExists(name):
             spark.catalog.createTable(
                 name,
                 path=Folder(spark, location).uri(),
                 source="parquet",
                 schema=StructType([table.schema[column] for column in spec.column_names]),
+                description=DESCRIPTION,
                 recursiveFileLookup="true",
             )
+        elif spark.catalog.getTable(name).description == DESCRIPTION:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(spark, location)}")
+        else:
+            raise ValueError(f"{name} belongs to something else; choose another schema")
 
 
 def list_columns(spark: SparkSession, schema: str = SCHEMA) -> DataFrame:

@@ -13,7 +13,6 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from starloom.model import CREATED_AT, ColumnSpec, TableSpec
@@ -50,21 +49,26 @@ class Database:
         return cls(spark, settings.pop("url"), settings) if "url" in settings else None
 
     def create_table(self, spec: TableSpec) -> None:
-        """Create the schema and the table, with primary key and length limits, where missing."""
+        """Create the schema and the table, with its keys and length limits, where missing."""
         with self._connect() as connection:
             catalog = connection.getMetaData()
             stored = str.upper if catalog.storesUpperCaseIdentifiers() else str.lower
-            with closing(catalog.getSchemas(None, stored(self.schema))) as found:
+            schema, table = stored(self.schema), stored(spec.name)
+            with closing(catalog.getSchemas(None, schema)) as found:
                 has_schema = found.next()
-            with closing(catalog.getTables(None, stored(self.schema), stored(spec.name), None)) as found:
-                has_table = found.next()
+            with closing(catalog.getTables(None, schema, table, None)) as found:
+                if found.next():
+                    return
         if not has_schema:
             self._execute(f"CREATE SCHEMA {self.schema}")
-        if not has_table:
-            self._execute(
-                f"CREATE TABLE {self._name(spec)} "
-                f'({self._column_definitions(spec)}, PRIMARY KEY ("{spec.key}"))'
-            )
+        parts = [self._column_definitions(spec), f'PRIMARY KEY ("{spec.key}")']
+        parts += [f'UNIQUE ("{column.name}")' for column in spec.columns if column.unique]
+        links = [column for column in spec.columns if column.points_to]
+        parts += [f'FOREIGN KEY ("{c.name}") REFERENCES {self.schema}.{c.points_to}' for c in links]
+        self._execute(f"CREATE TABLE {self._name(spec)} ({', '.join(parts)})")
+        for column in links:
+            index = f"{spec.name}_by_{column.name}"
+            self._execute(f'CREATE INDEX {index} ON {self._name(spec)} ("{column.name}")')
 
     def upsert(self, rows: DataFrame, spec: TableSpec) -> None:
         """Insert or update ``rows``, which have one row per key. Updates keep ``created_at``."""
@@ -83,10 +87,13 @@ class Database:
                 self._execute(f"INSERT INTO {staging} SELECT DISTINCT * FROM {repeated}")
             self._execute(self._merge_statement(staging, spec, null_token))
 
+    def count(self, spec: TableSpec) -> int:
+        return self._number(f"SELECT COUNT(*) FROM {self._name(spec)}")
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The table, read in key ranges of equal row count. It is fetched anew by every action."""
         key = f'"{spec.key}"'
-        rows = self._number(f"SELECT COUNT(*) FROM {self._name(spec)}")
+        rows = self.count(spec)
         parts = min(self.connections, rows // self.rows_per_connection + 1, max(rows, 1))
         cuts = [
             self._number(

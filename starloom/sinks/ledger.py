@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,29 +26,30 @@ class FileLedger:
     def pending(self, raw: DataFrame) -> Iterator[tuple[str, DataFrame]]:
         """The name and rows of each load to run: an unfinished one, then one of all new files."""
         loads = self._started.loads()
-        for load in loads:
-            if not self.finished.holds(load):
-                self._require_files(raw, load)
-                yield load, self._rows_of(raw, load)
-        load, files = f"files-{len(loads) + 1:06d}", raw.select("file_name").distinct()
+        files = raw.select("file_name").distinct()
+        # Unique, so that a topic or table shared with another ledger cannot mistake it for theirs.
+        next_load = f"{len(loads) + 1:06d}-{uuid.uuid4().hex[:12]}"
         if not loads:
-            self._started.append(files, load)
-            yield load, raw
+            self._started.append(files, next_load)
+            yield next_load, raw
             return
-        files = stage(files.join(self._started.read(), "file_name", "left_anti"))
-        if not files.isEmpty():
-            self._started.append(files, load)
-            yield load, self._rows_of(raw, load)
+        files = stage(files)
+        for load in sorted(set(loads) - set(self.finished.loads())):
+            lost = self._started.read(load).join(files, "file_name", "left_anti").first()
+            if lost:
+                raise ValueError(f"the unfinished load {load} needs the rows of {lost.file_name}")
+            yield load, self._rows_of(raw, files, load)
+        new_files = stage(files.join(self._started.read(), "file_name", "left_anti"))
+        if not new_files.isEmpty():
+            self._started.append(new_files, next_load)
+            yield next_load, self._rows_of(raw, files, next_load)
 
     def replace(self, file_counts: DataFrame) -> None:
         """Start over with the files of a finished backfill."""
         self._started.replace(self.finished.replace(file_counts).read().select("file_name"))
 
-    def _rows_of(self, raw: DataFrame, load: str) -> DataFrame:
-        return lookup(raw, self._started.read(load), "file_name", "left_semi")
-
-    def _require_files(self, raw: DataFrame, load: str) -> None:
-        present = raw.select("file_name").distinct()
-        lost = self._started.read(load).join(present, "file_name", "left_anti").first()
-        if lost:
-            raise ValueError(f"unfinished load {load} needs the rows of {lost.file_name}")
+    def _rows_of(self, raw: DataFrame, files: DataFrame, load: str) -> DataFrame:
+        wanted = self._started.read(load)
+        if wanted.count() == files.count():
+            return raw
+        return stage(lookup(raw, wanted, "file_name", "left_semi"))

@@ -23,15 +23,12 @@ class Star:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.dimensions = {dimension: dimension_table(spark, path, dimension) for dimension in DIMENSIONS}
-        self.dates = self.table(DIM_DATE.name)
-        self.fact = self.table(FACT_SALES.name)
-        self.rejected_rows = self.table("quarantine/rows")
+        self.dimensions = {key: _dimension_table(spark, path, key) for key in DIMENSIONS}
+        self.dates = Table(spark, f"{path}/{DIM_DATE.name}")
+        self.fact = Table(spark, f"{path}/{FACT_SALES.name}")
+        self.rejected_rows = Table(spark, f"{path}/quarantine/rows")
         self.refused_offers = refused_offers_table(spark, path)
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}")
-
     def tables(self) -> dict[TableSpec, Table]:
         dimensions = {dimension.table: table for dimension, table in self.dimensions.items()}
         return {**dimensions, DIM_DATE: self.dates, FACT_SALES: self.fact}
@@ -42,7 +39,7 @@ class Star:
         Without ``limits``, new tables declare no text lengths and take any weight of the feed.
         """
         for dimension, table in self.dimensions.items():
-            table.create(dimension_schema(dimension, limits))
+            table.create(StructType([*dimension.table.schema(limits), *LOAD_COLUMNS]))
         self.dates.create(DIM_DATE.schema(limits))
         self.fact.create(StructType([*FACT_SALES.schema(limits), *FACT_LOAD_COLUMNS]))
         return self
@@ -70,11 +67,7 @@ class Star:
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 
 
-def dimension_schema(dimension: Dimension, limits: bool = True) -> StructType:
-    return StructType([*dimension.table.schema(limits), *LOAD_COLUMNS])
-
-
-def dimension_table(spark: SparkSession, star_path: str, dimension: Dimension) -> MergeTable:
+def _dimension_table(spark: SparkSession, star_path: str, dimension: Dimension) -> MergeTable:
     merge_rows = partial(merge_members, dimension=dimension)
     return MergeTable(spark, f"{star_path}/{dimension.table.name}", merge_rows)
 

@@ -124,7 +124,9 @@ class MergeTable(Table):
     max_pending_share = 0.5
     max_pending_loads = 100
 
-    def __init__(self, spark: SparkSession, path: str, merge_rows: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, spark: SparkSession, path: str, merge_rows: Callable[[DataFrame], DataFrame]
+    ):
         super().__init__(spark, path)
         self._merge_rows = merge_rows
 

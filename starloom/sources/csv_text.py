@@ -57,7 +57,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     block counts its records for both cases, and a pass over the block summaries picks one.
     """
     block = ["file_name", "block"]
-    line = F.col("line")
+    line, is_filled = F.col("line"), F.col("is_filled")
     in_block = Window.partitionBy(*block).orderBy("line_no")
     is_header = (F.col("block") == 0) & (F.row_number().over(in_block) == 1)
     scanned = _track_quotes(
@@ -71,7 +71,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         in_block,
     ).withColumns(
         {
-            f"records_{case}": F.count_if(F.col("is_filled") & ~F.col(f"open_{case}")).over(in_block)
+            f"records_{case}": F.count_if(is_filled & ~F.col(f"open_{case}")).over(in_block)
             for case in ("outside", "inside")
         }
     )
@@ -95,7 +95,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     continues = _pick("begins_inside", "open_inside", "open_outside")
     return (
         scanned.join(starts, block)
-        .where(continues | F.col("is_filled"))
+        .where(continues | is_filled)
         .select(
             *lines.columns,
             (F.col("earlier") + records - 1).alias("row_no"),

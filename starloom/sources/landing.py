@@ -56,7 +56,7 @@ class Landing:
         return self._located(lines)
 
     def from_lines(self, lines: DataFrame) -> DataFrame:
-        """The rows that ``scan`` gives, from all lines of some files in the order they were read."""
+        """The rows that ``scan`` gives, from all lines of some files in the order read."""
         in_read_order = lines.withColumn("line_no", F.monotonically_increasing_id())
         records = csv_text.join_lines(stage(csv_text.number_lines(in_read_order)))
         headers = self._bind_header(records.where(F.col("row_no") == 0), F.col("record"))

@@ -50,23 +50,23 @@ def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str)
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     envelope = F.from_json(sealed, f"items array<{object_type}>, corrupt string", STRICT_JSON)
-    items = F.col("_envelope.items")
-    is_intact = F.col("_envelope.corrupt").isNull() & (F.get(items, 1)["_seal"] == seal)
+
+    def content(parsed: Column) -> Column:
+        is_intact = parsed["corrupt"].isNull() & (F.get(parsed["items"], 1)["_seal"] == seal)
+        return F.when(is_intact, F.get(parsed["items"], 0))
+
     # Filters are not pushed through a generator, which keeps them from parsing the text again.
-    parsed = rows.withColumn("_envelope", F.explode(F.array(envelope)))
-    return parsed.withColumn(name, F.explode(F.array(F.when(is_intact, F.get(items, 0))))).drop(
-        "_envelope"
-    )
+    return rows.withColumn(name, F.explode(F.transform(F.array(envelope), content)))
 
 
 def with_field_texts(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Add the struct ``body``, holding ``fields`` as text; it is null if a message is unreadable."""
+    """Add the struct ``body`` of ``fields`` as text; it is null if a message is unreadable."""
     members = ", ".join(f"{name}: string" for name in ("_seal", *fields))
     return with_json_object(messages, "body", F.col("msg_value"), f"struct<{members}>")
 
 
 def typed_field(name: str) -> Column:
-    """The text of a message field in its declared type. Quoted numbers count; unfit ones are null."""
+    """A field's text in its declared type. Quoted numbers count; unfit values are null."""
     return parse_number(name, NUMBER_FIELDS[name]) if name in NUMBER_FIELDS else F.col(name)
 
 

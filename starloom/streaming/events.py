@@ -20,7 +20,9 @@ from starloom.sources.topic import Topic
 from starloom.streaming.runner import StreamRun
 
 
-def track_prices(messages: DataFrame, products: DataFrame, target: str, run: StreamRun) -> DataFrame:
+def track_prices(
+    messages: DataFrame, products: DataFrame, target: str, run: StreamRun
+) -> DataFrame:
     """Append an event for each message that changes a product's price, and return all events.
 
     The first run takes the known prices from the stored ``products``.
@@ -68,4 +70,5 @@ def drop_retries(messages: DataFrame, output: Topic, state: str, run: StreamRun)
         output.publish(batch.join(retries, "msg_offset", "left_anti").drop("fingerprint"), load)
         seen.append(firsts, load)
 
-    run.for_each_batch(messages.withColumn("fingerprint", fingerprint("msg_key", "msg_value")), forward)
+    content = fingerprint("msg_key", "msg_value")
+    run.for_each_batch(messages.withColumn("fingerprint", content), forward)

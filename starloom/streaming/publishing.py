@@ -1,8 +1,10 @@
-"""Publishing sales files as they arrive. Files must appear whole, for instance by a rename."""
+"""Publishing sales files as they arrive. Files must appear whole, for instance by a rename.
 
-from __future__ import annotations
+The stream's checkpoint only saves rereading files. What was sent is in the publisher's own
+ledger, so even a stream that has lost its progress sends nothing twice.
+"""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
 
 from starloom.model import RAW_SCHEMA
 from starloom.plans.publish import Publisher
@@ -13,14 +15,14 @@ from starloom.streaming.runner import StreamRun
 
 def watch_landing(landing: Landing, publisher: Publisher, run: StreamRun) -> None:
     """Publish each CSV file that arrives in a landing folder, reading only the new ones."""
-
-    def publish(lines: DataFrame, load: str) -> None:
-        publisher.publish(stage(landing.from_lines(lines)), load)
-
-    run.for_each_batch(landing.stream_lines(publisher.spark), publish)
+    run.for_each_batch(
+        landing.stream_lines(publisher.spark),
+        lambda lines, _: publisher.publish(stage(landing.from_lines(lines))),
+    )
 
 
 def watch_raw_table(folder: str, publisher: Publisher, run: StreamRun) -> None:
     """Publish the raw sales that are appended to a Parquet folder, all rows of a file at once."""
-    arrivals = publisher.spark.readStream.schema(RAW_SCHEMA)
-    run.for_each_batch(arrivals.parquet(folder, recursiveFileLookup=True), publisher.publish)
+    reader = publisher.spark.readStream.schema(RAW_SCHEMA)
+    arrivals = reader.parquet(folder, recursiveFileLookup=True)
+    run.for_each_batch(arrivals, lambda raw, _: publisher.publish(raw))

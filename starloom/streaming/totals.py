@@ -37,7 +37,8 @@ def daily_store_revenue(messages: DataFrame, target: str, run: StreamRun) -> Dat
     table = _totals_table(messages.sparkSession, target, columns, keys)
     sales = (
         decode_sales(messages, ["store_id", "sale_date_sql", "sale_quantity", "sale_total_price"])
-        .select(parse_iso_date("sale_date_sql").alias("sale_date"), "store_id", "sale_quantity", _revenue())
+        .withColumn("sale_date", parse_iso_date("sale_date_sql"))
+        .select(*keys, "sale_quantity", _revenue())
         .dropna(subset=keys)
     )
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +27,26 @@ def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def failing(target: object, method: str) -> Iterator[None]:
+    """Make a method raise, and expect the block to end with that failure."""
+    with mock.patch.object(target, method, side_effect=OSError("lost the disk")):
+        with pytest.raises(Exception, match="lost the disk"):
+            yield
+
+
 def sql_result(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
@@ -42,7 +66,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The same rows in any order; doubles need to agree to eleven digits."""
 
     def bag(rows: list[dict]) -> Counter:
-        return Counter(tuple((name, _comparable(row[name])) for name in sorted(row)) for row in rows)
+        return Counter(tuple((n, _comparable(row[n])) for n in sorted(row)) for row in rows)
 
     found, wanted = bag(actual), bag(expected)
     surplus, missing = sorted(found - wanted, key=repr), sorted(wanted - found, key=repr)
@@ -73,7 +97,9 @@ def raw_sales(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, located, RAW_SCHEMA)
 
 
-def message(offset: int, value: dict | str | None, minute: float = 0, key: str | None = "k") -> tuple:
+def message(
+    offset: int, value: dict | str | None, minute: float = 0, key: str | None = "k"
+) -> tuple:
     text = json.dumps(value) if isinstance(value, dict) else value
     return offset, START + timedelta(minutes=minute), key, text
 
