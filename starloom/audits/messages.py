@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import micros_between
 from starloom.functions.text import is_blank
 from starloom.model import BLANK_ID, DIMENSIONS, ID_COLUMNS, MESSAGE_FIELDS, Dimension
 from starloom.operators.dimensions import compare_members, refused_offers, winning_offers
@@ -94,7 +95,7 @@ def late_messages(messages: DataFrame) -> DataFrame:
         times.with_preceding(clock=highest("sent_at"))
         .rows()
         .where(F.col("sent_at") < F.col("clock"))
-        .withColumn("lag_micros", F.timestamp_diff("MICROSECOND", "sent_at", "clock"))
+        .withColumn("lag_micros", micros_between(F.col("sent_at"), F.col("clock")))
     )
 
 

@@ -55,9 +55,14 @@ def clock_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def epoch_micros(clock: Column | str) -> Column:
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds between two ``timestamp_ntz``. ``timestamp_diff`` would apply summer time."""
+    return ((end - start).cast("decimal(19,6)") * 1_000_000).cast("long")
+
+
+def epoch_micros(column: str) -> Column:
     """Microseconds from 1970 to a ``timestamp_ntz`` read as UTC."""
-    return F.timestamp_diff("MICROSECOND", clock_literal(EPOCH), clock)
+    return micros_between(clock_literal(EPOCH), F.col(column))
 
 
 def from_epoch_micros(micros: Column) -> Column:

@@ -9,6 +9,7 @@ import re
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from fnmatch import fnmatchcase
+from itertools import zip_longest
 
 import pyarrow.parquet as pq
 from pyspark.sql.types import IntegerType
@@ -31,7 +32,7 @@ def scan(files: dict[str, str], fields=RAW_FIELDS) -> list[dict]:
     for name in (name for name in sorted(files) if fnmatchcase(name, "MOCK_DATA*.csv")):
         header, records = split_csv(files[name])
         for row_no, record in enumerate(records, start=1):
-            cells = dict(zip(header, record))
+            cells = dict(zip_longest(header, record))
             rows.append({"file_name": name, "row_no": row_no, **{f: cells.get(f) for f in fields}})
     return rows
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from starloom.session import build_session
 from starloom.sinks.tables import MergeTable
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.support import settings
+from tests.support import data_dir, settings
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
-    """Make small inputs take the plans of large ones, in a time zone that is off by half an hour."""
+    """Make small inputs take the plans of large ones, in a time zone off by half an hour."""
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -53,3 +53,8 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def tables_dir(request, awkward_dir) -> str:
+    return awkward_dir if request.param == "awkward" else data_dir("sf0.01")

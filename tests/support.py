@@ -56,6 +56,10 @@ def sql_result(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in sql_result(sql, folder).columns)))
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.11g}")
