@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -46,6 +47,13 @@ class Folder:
             self._fs.mkdirs(self._at(name))
             self._made.add(name)
 
+    def date_in_name_order(self) -> None:
+        """Give the entries rising modification times, which is the order a file stream takes."""
+        start = int(time.time() * 1000)
+        # Shorter names first, since part-100000 follows part-99999.
+        for place, name in enumerate(sorted(self.names(), key=len)):
+            self._fs.setTimes(self._at(name), start + place, -1)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup, union_all
-from starloom.operators.ordering import number_rows
+from starloom.operators.ordering import in_order, total
 from starloom.scratch import stage
 
 PROPAGATION_PASSES = 2
@@ -85,8 +85,9 @@ def _elect(votes: DataFrame, voter: str) -> DataFrame:
 def _ranked(bought: DataFrame) -> DataFrame:
     """The ``rank`` of each product in each group, by its number of buyers there."""
     buyers = bought.groupBy("group", "product_id").agg((-F.count("*")).alias("most_first"))
-    ranked = number_rows(buyers, "rank", ["most_first", "product_id"], ["group"])
-    return ranked.drop("most_first")
+    ordered = in_order(buyers, ["most_first", "product_id"], ["group"])
+    ranked = ordered.with_preceding(ahead=total(F.lit(1))).rows()
+    return stage(ranked.select("group", "product_id", (F.col("ahead") + 1).alias("rank")))
 
 
 def _best_unseen(

@@ -31,12 +31,13 @@ def new_dates(
     They are numbered after the stored ids, as first seen by ``order_by``.
     """
     day = F.col("sale_date")
-    days = (
-        sales.groupBy(day)
-        .agg(F.min(F.struct(*order_by)).alias("first_sale"))
-        .where(day.isNotNull())
-        .select(day, "first_sale.*")
-    )
+    # A plain minimum can be hashed, while that of a struct needs its rows sorted.
+    if len(order_by) == 1:
+        first_sale = F.struct(F.min(*order_by).alias(*order_by))
+    else:
+        first_sale = F.min(F.struct(*order_by))
+    days = sales.where(day.isNotNull()).groupBy(day).agg(first_sale.alias("first_sale"))
+    days = days.select(day, "first_sale.*")
     last_id = 0
     if stored is not None:
         days, last_id = days.join(stored, "sale_date", "left_anti"), highest_id(stored, "date_id")

@@ -37,6 +37,18 @@ def within_range_of(history: DataFrame, batch: DataFrame, clock: str) -> DataFra
     return history.where(F.col(clock).between(*bounds))
 
 
+def unseen(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows``, distinct in ``on``, that a far longer ``history`` does not have.
+
+    An anti join can only broadcast the history. So where the rows are few, the history is first
+    narrowed to their keys, which takes a scan of it but no shuffle.
+    """
+    keys = rows.select(*on)
+    if fits_broadcast(keys) and not fits_broadcast(history):
+        history = history.join(F.broadcast(keys), list(on), "left_semi")
+    return rows.join(history, list(on), "left_anti")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key; see ``lookup_all``."""
     return lookup_all(rows, [(table, on)], how)

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import natural_key
 from starloom.model import ARRIVAL, BLANK_ID, DIMENSIONS, Dimension
-from starloom.operators.joins import lookup_all
+from starloom.operators.joins import lookup_all, union_all
 from starloom.operators.ordering import number_rows
 from starloom.scratch import stage
 
+KEY = ["dim_name", "natural_key"]
+
 
 def natural_keys(
     sales: DataFrame, *keep: str, dimensions: Sequence[Dimension] = DIMENSIONS
@@ -32,21 +34,15 @@ def natural_keys(
     return sales.select(*keep, F.inline(F.array(*keys)))
 
 
-def issue_ids(
-    raw: DataFrame,
-    dimensions: Sequence[Dimension] = DIMENSIONS,
-    known: DataFrame | None = None,
-    last_ids: Mapping[str, int] | None = None,
-) -> DataFrame:
-    """Number the keys of ``raw`` that are not ``known``, counting on from ``last_ids``.
+def first_claims(raw: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """The rows that would use up a number: the first of each key, and each with a blank email.
 
-    Returns ``dim_name``, ``natural_key`` and ``member_id`` for every number used. Each row with
-    a blank email uses one up without registering anything; its ``natural_key`` is null.
+    Gives ``dim_name``, the place of the row, and the ``natural_key``, which is null if blank.
     """
     sharing = [dimension.name for dimension in dimensions if dimension.shares_blank]
     is_blank = (F.col("natural_key") == "") & F.col("dim_name").isin(sharing)
     arrival = F.struct(*ARRIVAL)
-    claims = (
+    return (
         natural_keys(raw, *ARRIVAL, dimensions=dimensions)
         .groupBy(
             F.when(~is_blank, F.col("natural_key")).alias("natural_key"),
@@ -54,23 +50,37 @@ def issue_ids(
             F.when(is_blank, arrival).alias("blank_row"),
         )
         .agg(F.min(arrival).alias("first_row"))
-        .select("dim_name", "natural_key", "first_row.*")
+        .select(*KEY, "first_row.*")
     )
-    if known is not None:
-        claims = _unregistered(claims, known)
-    starts = (F.when(F.col("dim_name") == name, last) for name, last in (last_ids or {}).items())
-    start = F.coalesce(*starts, F.lit(0))
-    numbered = number_rows(claims, "member_id", ARRIVAL, ["dim_name"], after=start)
-    return stage(numbered.select("dim_name", "natural_key", "member_id"))
-
-
-def _unregistered(claims: DataFrame, known: DataFrame) -> DataFrame:
-    """Drop the known keys. Blank claims match nothing and are scattered, as they may be many."""
-    scatter = F.when(F.col("natural_key").isNull(), F.hash(*ARRIVAL))
-    by_key = F.hash("natural_key")
-    routed = claims.withColumn("_route", F.coalesce(scatter, by_key))
-    on = ["_route", "dim_name", "natural_key"]
-    return routed.join(known.withColumn("_route", by_key), on, "left_anti").drop("_route")
+
+
+def split_known(claims: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The registry rows of the claimed keys, and the claims that are still open.
+
+    While the claims are few they are broadcast, so a large registry is scanned but not shuffled.
+    """
+    claims = stage(claims)
+    is_blank = F.isnull("natural_key")
+    # Blank claims may be very many, and would all meet in one task of a join.
+    named = claims.where(~is_blank)
+    known = stage(registry.join(named, KEY, "left_semi"))
+    return known, union_all([named.join(known, KEY, "left_anti"), claims.where(is_blank)])
+
+
+def number_claims(claims: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
+    """Give each claim its ``member_id``, counting on from its dimension's ``last_ids``, or 0."""
+    numbered = number_rows(claims, "number", ["dim_name", *ARRIVAL])
+    shifts = [
+        F.when(F.col("dim_name") == name, last_ids.get(name, 0) + 1 - first)
+        for name, first in numbered.groupBy("dim_name").agg(F.min("number")).collect()
+    ]
+    member_id = F.col("number") + F.coalesce(*shifts, F.lit(0))
+    return numbered.select(*KEY, member_id.alias("member_id"))
+
+
+def issue_ids(raw: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """The registry of a load that starts from nothing, with a null key for each skipped number."""
+    return number_claims(first_claims(raw, dimensions), last_ids={})
 
 
 def attach_ids(sales: DataFrame, registry: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from starloom.scratch import stage
 # Rows of one file are ranked in blocks of at most 2**16 places.
 BLOCK_BITS = 16
 
+# monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
+PLACE_BITS = 33
+
 
 @dataclass(frozen=True)
 class Running:
@@ -117,16 +121,21 @@ def in_order(
     return OrderedRows(sliced, order_by, several_slices=len(sliced.inputFiles()) > 1)
 
 
-def number_rows(
-    rows: DataFrame,
-    name: str,
-    order_by: Sequence[str],
-    partition_by: Sequence[str] = (),
-    after: Column | int = 0,
-) -> DataFrame:
-    """Add column ``name``, counting the rows of each group without gaps from ``after`` + 1."""
-    counted = in_order(rows, order_by, partition_by).with_preceding(**{name: total(F.lit(1))})
-    return counted.rows().withColumn(name, F.col(name) + 1 + after)
+def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], after: int = 0) -> DataFrame:
+    """Add column ``name``, counting all rows without gaps from ``after`` + 1. The result is staged.
+
+    This needs no window: a row's number is its place in its sorted slice, plus the sizes of the
+    slices before. Those sizes, one number per slice, are all that is collected.
+    """
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    placed = stage(ordered.withColumn(name, F.monotonically_increasing_id()))
+    slice_no = F.shiftright(name, PLACE_BITS).cast("int")
+    number = F.col(name).bitwiseAND(2**PLACE_BITS - 1) + 1 + after
+    if len(placed.inputFiles()) > 1:
+        sizes = dict(placed.groupBy(slice_no).count().collect())
+        starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+        number += F.lit(list(starts))[slice_no]
+    return placed.withColumn(name, number)
 
 
 def number_arrivals(rows: DataFrame) -> DataFrame:

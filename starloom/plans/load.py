@@ -16,7 +16,7 @@ from starloom.audits.integrity import verify_foreign_keys
 from starloom.functions.dates import parse_feed_date
 from starloom.functions.numbers import parse_number
 from starloom.functions.text import natural_key
-from starloom.model import ARRIVAL, DIMENSIONS, RAW_FIELDS, Dimension
+from starloom.model import ARRIVAL, DIMENSIONS, KEY_FIELDS, RAW_FIELDS, Dimension
 from starloom.operators.cleanse import (
     OnBadMeasure,
     Screening,
@@ -53,26 +53,28 @@ class FileLoader:
         star = self.star
         with scratch_scope(star.spark):
             screening = Screening(raw, self.policy)
-            kept, keys = screening.kept(), issue_ids(screening.read())
-
-            def write_dates() -> DataFrame:
-                sales = _keyed_sales(kept, keys)
-                star.dates.replace(new_dates(sales, ARRIVAL))
-                return number_arrivals(sales)
+            kept = screening.kept()
+            keys, sales, _ = run_together(
+                star.spark,
+                [
+                    lambda: issue_ids(screening.read()),
+                    lambda: _numbered_sales(kept, last_sale_id=0),
+                    lambda: star.rejected_rows.replace(screening.rejected()),
+                ],
+            )
 
             def write_members(dimension: Dimension) -> None:
                 star.dimensions[dimension].replace(self._members(kept, keys, dimension))
 
-            sales, *_ = run_together(
+            run_together(
                 star.spark,
                 [
-                    write_dates,
-                    *(partial(write_members, dimension) for dimension in DIMENSIONS),
-                    lambda: star.rejected_rows.replace(screening.rejected()),
+                    lambda: star.dates.replace(new_dates(sales, ["sale_id"])),
                     lambda: self.registry.replace(keys),
+                    *(partial(write_members, dimension) for dimension in DIMENSIONS),
                 ],
             )
-            star.fact.replace(self._facts(sales, last_sale_id=0))
+            star.fact.replace(self._facts(sales, keys))
             verify_foreign_keys(star.fact.read(), star.read_dimensions(), star.dates.read())
             self._ledger.replace(screening.file_counts())
 
@@ -87,26 +89,26 @@ class FileLoader:
 
     def _append_load(self, screening: Screening, load: str) -> None:
         star, kept = self.star, screening.kept()
-        keys = self.registry.extend(screening.read(), load, taken=self._highest_member_ids())
-
-        def add_dates() -> DataFrame:
-            sales = _keyed_sales(kept, keys)
-            star.dates.append(new_dates(sales, ARRIVAL, star.dates.read()), load)
-            return number_arrivals(sales)
+        keys, sales, _ = run_together(
+            star.spark,
+            [
+                lambda: self.registry.extend(screening.read(), load, self._member_ids()),
+                lambda: _numbered_sales(kept, highest_id(star.fact.read(), "sale_id")),
+                lambda: star.rejected_rows.append(screening.rejected(), load),
+            ],
+        )
 
         def merge_members(dimension: Dimension) -> None:
             star.dimensions[dimension].merge(self._members(kept, keys, dimension), load)
 
-        sales, last_sale_id, *_ = run_together(
+        run_together(
             star.spark,
             [
-                add_dates,
-                lambda: highest_id(star.fact.read(), "sale_id"),
+                lambda: star.dates.append(new_dates(sales, ["sale_id"], star.dates.read()), load),
                 *(partial(merge_members, dimension) for dimension in DIMENSIONS),
-                lambda: star.rejected_rows.append(screening.rejected(), load),
             ],
         )
-        star.fact.append(self._facts(sales, last_sale_id), load)
+        star.fact.append(self._facts(sales, keys), load)
         self._ledger.finished.append(screening.file_counts(), load)
 
     def _members(self, kept: DataFrame, keys: DataFrame, dimension: Dimension) -> DataFrame:
@@ -128,22 +130,24 @@ class FileLoader:
         # A stored registry may list several keys under one id.
         return stamped(latest_per_key(offers, [dimension.id_column], ARRIVAL), self.load_time)
 
-    def _facts(self, sales: DataFrame, last_sale_id: int) -> DataFrame:
-        numbered = sales.withColumn("sale_id", F.col("seq") + last_sale_id)
-        return fact_rows(numbered, self.star.dates.read(), self.load_time)
+    def _facts(self, sales: DataFrame, keys: DataFrame) -> DataFrame:
+        keyed = select_with_ids(sales, sales.drop(*KEY_FIELDS).columns, keys)
+        return fact_rows(keyed, self.star.dates.read(), self.load_time)
 
-    def _highest_member_ids(self) -> DataFrame:
+    def _member_ids(self) -> DataFrame:
         return union_all(
             rows.select(F.lit(key.name).alias("dim_name"), F.col(key.id_column).alias("last_id"))
             for key, rows in self.star.read_dimensions().items()
         )
 
 
-def _keyed_sales(kept: DataFrame, keys: DataFrame) -> DataFrame:
-    """The few columns of each sale that the fact needs, typed, with the five ids."""
-    columns = {
-        "sale_date": parse_feed_date("sale_date"),
-        "sale_quantity": measure("sale_quantity"),
-        "sale_total_price": measure("sale_total_price"),
-    }
-    return stage(select_with_ids(kept.withColumns(columns), [*ARRIVAL, *columns], keys))
+def _numbered_sales(kept: DataFrame, last_sale_id: int) -> DataFrame:
+    """The ``sale_id`` and the key fields of each sale, and its date and measures typed."""
+    return stage(
+        number_arrivals(kept).select(
+            (F.col("seq") + last_sale_id).alias("sale_id"),
+            parse_feed_date("sale_date").alias("sale_date"),
+            *(measure(name).alias(name) for name in ("sale_quantity", "sale_total_price")),
+            *KEY_FIELDS,
+        )
+    )

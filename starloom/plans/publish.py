@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_now
 from starloom.functions.numbers import sum_or_zero
-from starloom.model import ARRIVAL, ID_COLUMNS
+from starloom.model import ARRIVAL
 from starloom.operators.cleanse import OnBadMeasure, Screening, clean_sales, with_load_total
-from starloom.operators.keys import join_by_arrival, select_with_ids
+from starloom.operators.keys import attach_ids, join_by_arrival
 from starloom.operators.ordering import number_arrivals
 from starloom.scratch import scratch_scope, stage
 from starloom.session import run_together
@@ -64,22 +64,21 @@ class Publisher:
 
     def _publish_load(self, raw: DataFrame, load: str) -> None:
         screening = Screening(raw, self.policy)
-        run_together(
+        kept = screening.kept()
+        keys, order, sent_before, _ = run_together(
             self.spark,
             [
-                lambda: self.topic.publish(self._messages(screening, load), load),
+                lambda: self.registry.extend(screening.read(), load),
+                lambda: number_arrivals(kept.select(*ARRIVAL)),
+                self._sent_so_far,
                 lambda: self.quarantine.append(screening.rejected(), load),
             ],
         )
+        send_numbers = order.select(*ARRIVAL, (F.col("seq") + sent_before).alias("send_no"))
+        sales = clean_sales(join_by_arrival(attach_ids(kept, keys), send_numbers))
+        self.topic.publish(encode_sales(sales, utc_now()), load)
         _log_load(self._files.append(screening.file_counts(), load).read(load), load)
 
-    def _messages(self, screening: Screening, load: str) -> DataFrame:
-        keys = self.registry.extend(screening.read(), load)
-        numbered = number_arrivals(stage(select_with_ids(screening.kept(), ARRIVAL, keys)))
-        send_no = (F.col("seq") + self._sent_so_far()).alias("send_no")
-        sales = join_by_arrival(screening.kept(), numbered.select(*ARRIVAL, *ID_COLUMNS, send_no))
-        return encode_sales(clean_sales(sales), utc_now())
-
     def _sent_so_far(self) -> int:
         if not self._files.loads():
             return 0

@@ -175,7 +175,7 @@ def stream_append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputTables(spark, data_dir)
     star = Star(spark, new_folder(spark, "facts")).create()
     star.adopt(dates=inputs.dates(), fact=inputs.fact())
-    stream_facts(inputs.topic(), star, _progress(star), LOAD_TIME)
+    stream_facts(inputs.topic(in_order=True), star, _progress(star), LOAD_TIME)
     appended = star.fact.read().where(F.isnotnull("msg_offset"))
     return appended.select("sale_id", "msg_offset", *SALE_COLUMNS)
 
@@ -183,7 +183,8 @@ def stream_append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty star, verify its foreign keys, and summarise its tables."""
     star = Star(spark, new_folder(spark, "star"))
-    stream_star(InputTables(spark, data_dir).topic(), star, _progress(star), LOAD_TIME)
+    topic = InputTables(spark, data_dir).topic(in_order=True)
+    stream_star(topic, star, _progress(star), LOAD_TIME)
     verify_foreign_keys(star.fact.read(), star.read_dimensions(), star.dates.read())
     return star_summary(star)
 

@@ -28,7 +28,7 @@ def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic without the copies that the sender's retries made."""
-    messages, target, run = _follow_topic(spark, data_dir, "retries")
+    messages, target, run = _follow_topic(spark, data_dir, "retries", in_order=True)
     output = FolderTopic(f"{target}/topic")
     events.drop_retries(messages, output, f"{target}/seen", run)
     return output.read(spark)
@@ -36,7 +36,7 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for each message that brings a new price for a product."""
-    messages, target, run = _follow_topic(spark, data_dir, "prices")
+    messages, target, run = _follow_topic(spark, data_dir, "prices", in_order=True)
     products = InputTables(spark, data_dir).dimension(PRODUCT)
     return events.track_prices(messages, products, target, run)
 
@@ -65,11 +65,13 @@ def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final sales count per category of each hour that is two hours behind the topic."""
-    return totals.closed_hours(*_follow_topic(spark, data_dir, "closed-hours"))
+    return totals.closed_hours(*_follow_topic(spark, data_dir, "closed-hours", in_order=True))
 
 
-def _follow_topic(spark: SparkSession, data_dir: str, job: str) -> tuple[DataFrame, str, StreamRun]:
+def _follow_topic(
+    spark: SparkSession, data_dir: str, job: str, in_order: bool = False
+) -> tuple[DataFrame, str, StreamRun]:
     """The topic as a stream, a new target, and a run without saved progress."""
     work = new_folder(spark, job)
-    messages = InputTables(spark, data_dir).topic().stream(spark)
+    messages = InputTables(spark, data_dir).topic(in_order).stream(spark)
     return messages, f"{work}/result", StreamRun(f"{work}/progress")

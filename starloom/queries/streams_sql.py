@@ -76,11 +76,3 @@ WITH {DECODED}, gaps AS (
 SELECT customer_id, min(sent_at) AS first_sent_at, max(sent_at) AS last_sent_at,
        count(*) AS sales, {_REVENUE}
 FROM visits GROUP BY customer_id, visit"""
-
-# A run that finds the whole topic waiting closes no hour before it has seen every straggler.
-STREAM_CLOSED_HOURS = f"""
-WITH {DECODED}
-SELECT date_trunc('hour', sent_at) AS hour_start, {normalized("product_category")} AS category,
-       count(*) AS sales
-FROM decoded
-WHERE hour_start + INTERVAL 3 HOURS <= (SELECT max(sent_at) FROM decoded) GROUP BY ALL"""

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.model import DIMENSIONS, REGISTRY_SCHEMA
 from starloom.operators.joins import union_all
-from starloom.operators.keys import issue_ids
+from starloom.operators.keys import first_claims, number_claims, split_known
 from starloom.sinks.tables import Table
 
 
@@ -44,19 +44,25 @@ class KeyRegistry:
         self._table.replace(_parts(issued))
 
     def extend(self, raw: DataFrame, load: str, taken: DataFrame | None = None) -> DataFrame:
-        """Register the new keys of raw sales, once per ``load``, and return all keys.
+        """Register the new keys of raw sales, once per ``load``, and return the keys they use.
 
         ``taken`` may list a ``last_id`` per ``dim_name`` that is in use outside the registry.
         """
-        if not self._table.holds(load):
-            known = self.keys() if self._table.loads() else None
-            issued = issue_ids(raw, known=known, last_ids=self._last_ids(taken))
-            self._table.append(_parts(issued), load)
-        return self.keys()
-
-    def _last_ids(self, taken: DataFrame | None) -> dict[str, int]:
-        counters = self.counters() if taken is None else self.counters().unionByName(taken)
-        return dict(counters.groupBy("dim_name").agg(_last_used("last_id")).collect())
+        known, claims, used = self.keys(), first_claims(raw), [] if taken is None else [taken]
+        if self._table.loads():
+            known, claims = split_known(claims, known)
+            used.append(self.counters())
+        if self._table.holds(load):
+            return known
+        issued = number_claims(claims, _last_ids(used))
+        self._table.append(_parts(issued), load)
+        return union_all([known, issued])
+
+
+def _last_ids(used: list[DataFrame]) -> dict[str, int]:
+    if not used:
+        return {}
+    return dict(union_all(used).groupBy("dim_name").agg(_last_used("last_id")).collect())
 
 
 def _parts(numbers: DataFrame) -> DataFrame:

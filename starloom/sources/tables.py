@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,9 +16,9 @@ from starloom.model import (
     TOPIC_SCHEMA,
     Dimension,
 )
-from starloom.operators.sizes import idle_cores_to_fill, spread
+from starloom.operators.sizes import spread
 from starloom.session import tune
-from starloom.sources.topic import FolderTopic
+from starloom.sources.topic import FolderTopic, replay_archive
 
 
 @dataclass(frozen=True)
@@ -43,11 +43,10 @@ class InputTables:
         """The archived sales topic as a table."""
         return spread(self._read("topic_messages", TOPIC_SCHEMA))
 
-    def topic(self) -> FolderTopic:
-        """The archived sales topic as a stream, read in place."""
+    def topic(self, in_order: bool = False) -> FolderTopic:
+        """The archived sales topic as a stream, if need be with batches ``in_order`` of offsets."""
         # As a pattern, the path may name a folder of files or a single file.
-        topic = FolderTopic(f"{self.folder}/{{topic_messages.parquet}}")
-        return replace(topic, tasks=idle_cores_to_fill(topic.read(self.spark)))
+        return replay_archive(self.spark, f"{self.folder}/{{topic_messages.parquet}}", in_order)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._read(f"star_{dimension.name}", dimension.table.schema())

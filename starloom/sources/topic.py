@@ -6,6 +6,7 @@ order, so consumers can recover that order however the topic is partitioned.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -16,6 +17,13 @@ from pyspark.sql import functions as F
 from starloom.files import Folder
 from starloom.functions.dates import epoch_micros, from_epoch_micros
 from starloom.model import TOPIC_SCHEMA
+from starloom.operators.sizes import estimated_bytes, idle_cores_to_fill
+from starloom.scratch import new_folder
+
+# How much of a backlog one micro-batch takes. The setting overrides the bytes for a session.
+BATCH_BYTES_SETTING = "spark.starloom.batchBytes"
+BATCH_BYTES_PER_CORE = 64 << 20
+BATCH_MESSAGES_PER_CORE = 250_000
 
 SEND_NO_HEADER = "send_no"
 
@@ -43,18 +51,18 @@ class FolderTopic:
     """A log of Parquet files. Each load appears at once, and only once.
 
     A micro-batch takes all loads that have appeared, so batches follow offset order. With
-    ``max_files_per_batch`` they may not; set it only for jobs that do not depend on that order.
-    ``tasks`` spreads each batch that widely, as Kafka's ``minPartitions`` does.
+    ``batch_bytes`` a load may be cut anywhere, which only suits jobs that do not depend on that
+    order. ``tasks`` spreads each batch that widely, as Kafka's ``minPartitions`` does.
     """
 
     path: str
-    max_files_per_batch: int | None = None
+    batch_bytes: int | None = None
     tasks: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(TOPIC_SCHEMA)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+        if self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         messages = reader.parquet(self.path, recursiveFileLookup=True)
         return messages.repartition(self.tasks) if self.tasks else messages
 
@@ -81,11 +89,14 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        cores = spark.sparkContext.defaultParallelism
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
+            "maxOffsetsPerTrigger": BATCH_MESSAGES_PER_CORE * cores,
+            "minPartitions": cores,
             **self.options,
         }
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
@@ -100,6 +111,26 @@ class KafkaTopic:
         to_kafka_records(messages).write.format("kafka").options(**options).save()
 
 
+def replay_archive(spark: SparkSession, path: str, in_order: bool) -> FolderTopic:
+    """A Parquet archive of messages, stored in any order, as a topic of bounded micro-batches.
+
+    The archive is read in place, unless it takes several batches and they must be ``in_order``
+    of their offsets; it is then sorted into a new folder first.
+    """
+    per_core = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(per_core)))
+    messages = FolderTopic(path).read(spark)
+    size = estimated_bytes(messages)
+    if size <= batch_bytes:
+        return FolderTopic(path, tasks=idle_cores_to_fill(messages))
+    if in_order:
+        path = new_folder(spark, "sorted-topic")
+        files = math.ceil(size / min(batch_bytes, BATCH_BYTES_PER_CORE))
+        messages.repartitionByRange(files, "msg_offset").write.parquet(path)
+        Folder(spark, path).date_in_name_order()
+    return FolderTopic(path, batch_bytes)
+
+
 def open_topic(address: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``address``."""
     if not address.startswith("kafka://"):

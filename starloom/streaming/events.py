@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.text import fingerprint
 from starloom.operators.dimensions import latest_per_key
 from starloom.operators.history import price_changes, price_quotes
-from starloom.operators.joins import within_range_of
+from starloom.operators.joins import unseen, within_range_of
 from starloom.scratch import stage
 from starloom.sinks.tables import MergeTable, Table
 from starloom.sources.messages import decode_sales
@@ -60,11 +60,8 @@ def drop_retries(messages: DataFrame, output: Topic, state: str, run: StreamRun)
     seen.create(StructType.fromDDL("sent_at timestamp_ntz, fingerprint binary"))
 
     def forward(batch: DataFrame, load: str) -> None:
-        firsts = stage(
-            batch.groupBy(*identity)
-            .agg(F.min("msg_offset").alias("msg_offset"))
-            .join(within_range_of(seen.read(), batch, "sent_at"), identity, "left_anti")
-        )
+        copies = batch.groupBy(*identity).agg(F.min("msg_offset").alias("msg_offset"))
+        firsts = stage(unseen(copies, within_range_of(seen.read(), batch, "sent_at"), identity))
         # Retries are the few, so their list is often small enough to spare the values a shuffle.
         retries = stage(batch.select("msg_offset").join(firsts, "msg_offset", "left_anti"))
         output.publish(batch.join(retries, "msg_offset", "left_anti").drop("fingerprint"), load)

@@ -20,7 +20,7 @@ from starloom.functions.numbers import half_up, sum_money, sum_or_zero
 from starloom.functions.text import normalized
 from starloom.model import SALE_TOTAL
 from starloom.operators.facts import is_known_customer
-from starloom.operators.joins import lookup_all, union_all, within_range_of
+from starloom.operators.joins import lookup_all, union_all, unseen, within_range_of
 from starloom.operators.totals import add_up, join_visits, visits_of
 from starloom.scratch import stage
 from starloom.sinks.tables import MergeTable, Table
@@ -96,7 +96,7 @@ def hourly_message_counts(messages: DataFrame, target: str, run: StreamRun) -> D
     def add(batch: DataFrame, load: str) -> None:
         pair = ["hour_start", "msg_key"]
         known = within_range_of(seen.read(), batch, "hour_start")
-        new_keys = stage(batch.select(pair).dropna().distinct().join(known, pair, "left_anti"))
+        new_keys = stage(unseen(batch.select(pair).dropna().distinct(), known, pair))
         volume = batch.groupBy("hour_start").agg(
             F.count("*").alias("messages"),
             F.count_if("is_unreadable").alias("unreadable"),

@@ -49,9 +49,12 @@ SCHEMAS = {
 
 
 def write_tables(folder: Path, **tables: list) -> str:
-    """A data folder with the given rows; all other tables are empty."""
+    """A data folder with the given rows, dealt into two files per table; the rest are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+        (folder / f"{name}.parquet").mkdir()
+        for part in (0, 1):
+            rows = arrow_table(tables.get(name, [])[part::2], schema)
+            pq.write_table(rows, folder / f"{name}.parquet" / f"{part}.parquet")
     return str(folder)
 
 

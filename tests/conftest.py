@@ -33,6 +33,7 @@ def at_scale(spark) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.starloom.batchBytes": "50000",
     }
     with settings(spark, large):
         yield

@@ -27,7 +27,8 @@ def test_from_files_through_the_topic_to_every_target(spark, starloom):
     assert "|dim_store|phone|7|false|20|0|" in starloom("create --star @/star")
     counts = starloom("run --csv-dir @/in --topic @/topic --state @/state --star @/star")
     assert "|dim_customer|2|" in counts and "|fact_sales|0|" in counts
-    assert "|total|NULL|3|3|0|" in starloom("publish --csv-dir @/in --topic @/topic --state @/state")
+    report = starloom("publish --csv-dir @/in --topic @/topic --state @/state")
+    assert "|total|NULL|3|3|0|" in report
     assert "|A|" in starloom("sql --star @/star 'SELECT min(email) FROM star.dim_customer'")
 
     whole_star = starloom("consume --topic @/topic --star @/whole --with-facts")

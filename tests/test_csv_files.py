@@ -13,7 +13,8 @@ from starloom.queries.checks import csv_header_drift
 from starloom.queries.ingest import scan_csv_files
 from starloom.sources.landing import Landing, restore_landing
 from tests import by_hand
-from tests.support import assert_same_rows, data_dir, frame, settings, values
+from tests.awkward import SCHEMAS
+from tests.support import assert_same_rows, frame, settings, values
 
 FIELDS = ("a", "b", "c")
 
@@ -87,7 +88,7 @@ def test_no_matching_file_and_no_folder_give_no_rows(spark, tmp_path):
 
 
 def test_an_archive_cannot_write_outside_its_folder_or_over_files(spark, tmp_path):
-    archive = frame(spark, [("MOCK_DATA/../../x.csv", "id\n1")], "file_name string, file_text string")
+    archive = frame(spark, [("MOCK_DATA/../../x.csv", "id\n1")], SCHEMAS["csv_files"])
     landing = restore_landing(archive, str(tmp_path / "in box"))
     assert [path.parent.name for path in tmp_path.rglob("*.csv")] == ["in box"]
     assert values(landing.scan(spark), "file_name", "id") == [("MOCK_DATA/../../x.csv", "1")]

@@ -1,9 +1,10 @@
 from __future__ import annotations
 
-from datetime import datetime
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.model import FACT_SALES, STAR_TABLES, STORE
 from starloom.plans.database import DatabaseLoader
@@ -60,7 +61,7 @@ def test_a_table_is_read_in_even_parts_despite_outlying_ids(spark, database):
     database.upsert(stores(spark, *({"store_id": n} for n in ids)), STORE.table)
     rows = replace(database, connections=3, rows_per_connection=1).read(STORE.table)
     assert values(rows, "store_id") == ids
-    assert values(rows.selectExpr("spark_partition_id() p").groupBy("p").count(), "count") == [4] * 3
+    assert values(rows.groupBy(F.spark_partition_id()).count(), "count") == [4, 4, 4]
 
 
 def test_the_database_enforces_the_foreign_keys_of_the_fact(spark, database):

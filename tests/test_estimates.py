@@ -10,7 +10,9 @@ from starloom.queries import estimates
 from starloom.queries.shared_sql import DIMENSION_NAMES, SALES, key_of, normalized, union
 from tests.support import data_dir, sql_rows, values
 
-KEYS = union(f"SELECT '{d}' AS dim_name, {key_of(d)} AS key FROM sale_rows" for d in DIMENSION_NAMES)
+KEYS = union(
+    f"SELECT '{name}' AS dim_name, {key_of(name)} AS key FROM sale_rows" for name in DIMENSION_NAMES
+)
 
 
 @pytest.fixture(params=["large", "awkward"])

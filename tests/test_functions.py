@@ -3,6 +3,7 @@ from __future__ import annotations
 import sys
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -75,7 +76,8 @@ def test_ties_go_away_from_zero_and_overflow_is_null(spark):
 
 
 def test_feed_dates_name_real_days(spark):
-    texts = [f"{m}/{d}/{y}" for m in (0, "02", 10, 13) for d in (0, 9, 29, 31) for y in (1582, 1900)]
+    days = product((0, "02", 10, 13), (0, 9, 29, 31), (1582, 1900))
+    texts = [f"{month}/{day}/{year}" for month, day, year in days]
     texts += ["2/29/2000", "1/1/0001", "1/1/0000", "5/14/21", "2021-05-14", "5/14/2021 9:00"]
     texts += ["005/1/2021", "1/1/20210", "x1/1/2021", "1/1/2021\n1/1/2021", "2021", "", None]
     parsed = evaluate(spark, dates.parse_feed_date("x").cast("string"), texts)

@@ -95,7 +95,10 @@ def test_offers_hit_far_more_often_than_the_best_sellers(spark):
     offered = checked_offers(estimates.recommend_products(spark, data_dir("sf0.1")), bought)
     buyers = Counter(product for own in bought.values() for product in own)
     best = sorted(buyers, key=lambda product: (-buyers[product], product))
-    popular = {c: [p for p in best[: len(own) + 10] if p not in own][:10] for c, own in bought.items()}
+    popular = {
+        customer: [product for product in best[: len(own) + 10] if product not in own][:10]
+        for customer, own in bought.items()
+    }
 
     def hits(lists: dict) -> int:
         return sum(not later[customer].isdisjoint(products) for customer, products in lists.items())

@@ -90,7 +90,8 @@ def test_kafka_records_of_other_senders_are_ordered_by_offset_then_partition(spa
         "key binary, value binary, headers array<struct<key: string, value: binary>>, "
         "timestamp timestamp, offset bigint, partition int",
     )
-    assert [key for _, key in values(from_kafka_records(records), "msg_offset", "msg_key")] == [*"abc"]
+    in_order = values(from_kafka_records(records), "msg_offset", "msg_key")
+    assert [key for _, key in in_order] == ["a", "b", "c"]
 
 
 def test_topic_addresses():

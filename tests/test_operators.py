@@ -20,7 +20,8 @@ def test_running_aggregates_carry_across_slices(spark, at_scale):
     rows = [(random.choice([None, "hot", "hot", "hot", f"g{n % 9}"]), n, n % 7) for n in range(300)]
     ordered = in_order(frame(spark, rows, "g string, n int, x int"), ["n"], ["g"])
     assert ordered.sliced.where("g = 'hot'").select("_slice").distinct().count() > 3
-    result = ordered.with_preceding(sum=total("x"), top=highest("x")).with_following(next=lowest("n"))
+    result = ordered.with_preceding(sum=total("x"), top=highest("x"))
+    result = result.with_following(next=lowest("n"))
 
     expected = []
     for group, n, _ in rows:
@@ -39,7 +40,7 @@ def test_splitting_in_order_keeps_every_row_once(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, at_scale, how):
-    key = F.expr("CASE WHEN id < 300 THEN 1 WHEN id < 500 THEN NULL WHEN id < 700 THEN 2 ELSE id END")
+    key = F.expr("if(id < 300, 1, if(id < 500, NULL, if(id < 700, 2, id)))")
     rows = spark.range(900).select("id", key.cast("int").alias("key")).repartition(8)
     table = spark.range(1, 800, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("label"))
     assert values(lookup(rows, table, "key", how)) == values(rows.join(table, "key", how))

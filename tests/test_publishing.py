@@ -143,5 +143,6 @@ def test_isolation_keeps_every_row_on_one_side(spark, tmp_path):
 def test_columns_that_the_input_lacks_read_as_blank_and_zero(spark, tmp_path):
     raw = frame(spark, [("f", 1, " Acme ")], "file_name string, row_no bigint, store_name string")
     (sale,) = enrich_sales(raw, str(tmp_path)).collect()
-    assert (sale.store_name, sale.store_id, sale.product_id, sale.customer_id) == (" Acme ", 1, 1, 0)
+    assert sale.store_name == " Acme "
+    assert (sale.store_id, sale.product_id, sale.customer_id) == (1, 1, 0)
     assert (sale.sale_quantity, sale.product_price, sale.sale_date_sql) == (0, 0.0, None)

@@ -107,7 +107,8 @@ def test_a_file_load_overwrites_a_streamed_member(spark, tmp_path):
 
 
 def test_a_batch_stopped_between_two_dimensions_is_not_counted_twice(spark, tmp_path, star):
-    topic, run = FolderTopic(f"{tmp_path}/topic", 1), StreamRun(f"{tmp_path}/progress")
+    topic = FolderTopic(f"{tmp_path}/topic", batch_bytes=1)
+    run = StreamRun(f"{tmp_path}/progress")
     for offset in (1, 2):
         sale = messages(spark, message(offset, {"customer_id": 1, "store_id": 1}))
         topic.publish(sale.coalesce(1), str(offset))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from starloom.model import CUSTOMER, PRODUCT
 from starloom.operators.ordering import split_in_order
-from starloom.queries import loads_sql, streams_sql
+from starloom.queries import loads_sql, streams, streams_sql
+from starloom.queries.shared_sql import DECODED, normalized
 from starloom.sinks.star import Star
 from starloom.sinks.tables import MergeTable, Table
 from starloom.sources.tables import InputTables
@@ -18,7 +19,16 @@ from starloom.sources.topic import FolderTopic
 from starloom.streaming import events, totals
 from starloom.streaming.loads import stream_facts
 from starloom.streaming.runner import StreamRun
-from tests.support import START, assert_same_table, failing, message, messages, sql_result, values
+from tests.support import (
+    START,
+    assert_same_table,
+    failing,
+    message,
+    messages,
+    sql_result,
+    sql_rows,
+    values,
+)
 
 
 class StopsAfterWriting(StreamRun):
@@ -60,7 +70,7 @@ def append_facts(inputs, topic, target, run):
 
 
 JOBS = {
-    "store revenue": (following(totals.daily_store_revenue), streams_sql.STREAM_DAILY_STORE_REVENUE),
+    "stores": (following(totals.daily_store_revenue), streams_sql.STREAM_DAILY_STORE_REVENUE),
     "message counts": (following(totals.hourly_message_counts), streams_sql.STREAM_MESSAGE_COUNTS),
     "visits": (following(totals.customer_visits), streams_sql.STREAM_CUSTOMER_VISITS),
     "country revenue": (country_revenue, streams_sql.STREAM_COUNTRY_REVENUE),
@@ -129,3 +139,38 @@ def test_an_hour_waits_for_stragglers_and_is_then_closed_for_good(spark, at_scal
     assert waiting == []
     assert closed == later == [(datetime(2024, 1, 1), "toy", 2)]
     assert spark.read.format("statestore").load(f"{tmp_path}/progress").count() == 2
+
+
+def test_a_large_archive_is_replayed_in_bounded_batches_of_rising_offsets(
+    spark, at_scale, awkward_dir, tmp_path
+):
+    inputs, batches = InputTables(spark, awkward_dir), []
+    StreamRun(str(tmp_path)).for_each_batch(
+        inputs.topic(in_order=True).stream(spark),
+        lambda batch, _: batches.append(values(batch, "msg_offset")),
+    )
+    assert len(batches) > 1
+    assert sum(batches, []) == values(inputs.messages(), "msg_offset")
+
+
+# Per closed hour and category, the messages that came in time and all that were sent.
+CLOSED_HOURS = f"""
+WITH {DECODED}, timed AS (
+    SELECT date_trunc('hour', sent_at) AS hour, {normalized("product_category")} AS name,
+           sent_at + INTERVAL 2 HOURS > max(sent_at) OVER (ORDER BY msg_offset) AS in_time,
+           hour + INTERVAL 3 HOURS <= max(sent_at) OVER () AS is_closed
+    FROM decoded
+)
+SELECT hour, name, count(*) FILTER (in_time), count(*) FROM timed WHERE is_closed GROUP BY ALL"""
+
+
+def test_closed_hours_count_every_message_of_a_single_batch(spark, tables_dir):
+    expected = [(*group, sent) for *group, _, sent in sql_rows(CLOSED_HOURS, tables_dir)]
+    assert values(streams.stream_closed_hours(spark, tables_dir)) == sorted(expected)
+
+
+def test_closed_hours_lose_only_late_messages_of_several_batches(spark, at_scale, tables_dir):
+    found = {row[:2]: row[2] for row in values(streams.stream_closed_hours(spark, tables_dir))}
+    for hour, category, in_time, sent in sql_rows(CLOSED_HOURS, tables_dir):
+        assert in_time <= found.pop((hour, category), 0) <= sent
+    assert not found

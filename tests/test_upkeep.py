@@ -24,7 +24,8 @@ def inputs(spark, awkward_dir) -> InputTables:
 
 def test_placeholders_are_added_once_and_stored_rows_stay(spark, inputs, tmp_path):
     star = Star(spark, str(tmp_path)).create()
-    added = values(maintain.add_missing_members(inputs.fact(), inputs.dimensions(), star), "dim_name")
+    report = maintain.add_missing_members(inputs.fact(), inputs.dimensions(), star)
+    added = values(report, "dim_name")
     assert maintain.add_missing_members(inputs.fact(), star.read_dimensions(), star).isEmpty()
     for dimension in DIMENSIONS:
         rows = star.dimensions[dimension].read()
@@ -84,4 +85,5 @@ def test_a_refresh_rewrites_only_the_months_it_touches_and_counts_once(spark, tm
     second = apply("load-2", 1, 99)
     assert {path.split("/")[-2] for path in first & second} == {"month_start=2024-02-01"}
     assert apply("load-1", 1, 2, None) == second
-    assert values(summary.read(), "month_start", "sales") == [(None, 2), (january, 2), (february, 1)]
+    sales = values(summary.read(), "month_start", "sales")
+    assert sales == [(None, 2), (january, 2), (february, 1)]
