@@ -10,14 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import KEY_SEPARATOR, is_blank_key, natural_key, normalized
-from starloom.model import BLANK_ID, DIMENSIONS, Dimension
+from starloom.model import BLANK_ID, DIMENSIONS, MEMBER, Dimension
 from starloom.operators.components import connected_components, link_by_shared_value
 from starloom.operators.joins import lookup, union_all
 from starloom.operators.typos import one_edit_pairs
 from starloom.scratch import stage
 
-MEMBER = ["dim_name", "member_id"]
-
 
 def keyed_members(sales: DataFrame) -> DataFrame:
     """Per decoded sale and dimension, the ``member_id`` sent and the ``natural_key`` of its fields.

@@ -1,20 +1,18 @@
-"""Row counts and foreign keys of a loaded star."""
+"""Row counts, constraints and foreign keys of a loaded star."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import sum_money
-from starloom.model import DIM_DATE, FACT_SALES, Dimension
+from starloom.model import DIM_DATE, FACT_SALES, MEMBER, Dimension, TableSpec
 from starloom.operators.joins import lookup, union_all
 from starloom.scratch import stage
 from starloom.sinks.star import Star
 
-MEMBER = ["dim_name", "member_id"]
-
 
 class OrphanError(ValueError):
     """A sale refers to a dimension or date row that does not exist."""
@@ -42,6 +40,36 @@ def star_summary(star: Star) -> DataFrame:
     ).fillna(0, ["placeholders"])
 
 
+def constraint_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """What a database would refuse if the stored tables were copied into it; Parquet checks none.
+
+    One row per table, ``row_id`` and column, with the ``problem``: a text that is ``too_long``, a
+    key that is ``missing``, or a ``repeated`` value of a unique column, under its lowest row id.
+    """
+    findings = []
+    for spec, rows in tables.items():
+        table_name, row_id = F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_id")
+        checks = [_finding(F.isnull(spec.key), spec.key, "missing")] + [
+            _finding(F.length(column.name) > column.max_length, column.name, "too_long")
+            for column in spec.columns
+            if column.max_length
+        ]
+        findings.append(rows.select(table_name, row_id, F.inline(F.array(*checks))))
+        for name in (spec.key, *(column.name for column in spec.columns if column.unique)):
+            groups = rows.dropna(subset=name).groupBy(name)
+            repeats = groups.agg(
+                F.min(spec.key).alias("row_id"),
+                _finding(F.count("*") > 1, name, "repeated").alias("finding"),
+            )
+            findings.append(repeats.select(table_name, "row_id", "finding.*"))
+    return union_all(findings).dropna(subset="problem")
+
+
+def _finding(is_broken: Column, column_name: str, problem: str) -> Column:
+    finding = F.struct(F.lit(column_name).alias("column_name"), F.lit(problem).alias("problem"))
+    return F.when(is_broken, finding)
+
+
 def missing_members(
     fact: DataFrame, dimensions: Mapping[Dimension, DataFrame], dates: DataFrame | None = None
 ) -> DataFrame:

@@ -4,13 +4,29 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DecimalType
 
 from starloom.functions.dates import micros_between
 from starloom.functions.text import is_blank
-from starloom.model import BLANK_ID, DIMENSIONS, ID_COLUMNS, MESSAGE_FIELDS, Dimension
-from starloom.operators.dimensions import compare_members, refused_offers, winning_offers
+from starloom.model import (
+    BLANK_ID,
+    DIMENSIONS,
+    ID_COLUMNS,
+    MEMBER,
+    MESSAGE_FIELDS,
+    PRODUCT,
+    ColumnSpec,
+    Dimension,
+)
+from starloom.operators.dimensions import (
+    attribute_value,
+    carrying,
+    compare_members,
+    refused_offers,
+    winning_offers,
+)
 from starloom.operators.joins import lookup, union_all
 from starloom.operators.ordering import highest, in_order
 from starloom.scratch import stage
@@ -22,8 +38,6 @@ from starloom.sources.messages import (
     with_json_object,
 )
 
-MEMBER = ["dim_name", "member_id"]
-
 # A JSON string, without its opening quote in group 1. The closing one may be cut off.
 JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
@@ -105,6 +119,32 @@ def limit_violations(messages: DataFrame) -> DataFrame:
     return refused.select("msg_offset", "dim_name", F.inline("violations"))
 
 
+def lossy_casts(messages: DataFrame, dimension: Dimension = PRODUCT) -> DataFrame:
+    """The offered values that are not stored as they were sent, which no limit check reports.
+
+    A decimal is ``rounded`` or lost to ``overflow``; a text that names no day is an
+    ``invalid_date``. ``stored_value`` is what the dimension gets, as text.
+    """
+
+    def loss(attribute: ColumnSpec) -> Column:
+        sent, stored = F.col(dimension.field_of(attribute)), attribute_value(dimension, attribute)
+        is_lost = sent.isNotNull() & stored.isNull()
+        if attribute.type == DateType():
+            problem = F.when(is_lost, "invalid_date")
+        else:
+            problem = F.when(is_lost, "overflow").when(stored.cast("double") != sent, "rounded")
+        return F.struct(
+            F.lit(attribute.name).alias("column_name"),
+            problem.alias("problem"),
+            stored.cast("string").alias("stored_value"),
+        )
+
+    cast = [a for a in dimension.attributes if isinstance(a.type, (DateType, DecimalType))]
+    offers = carrying(decode_sales(messages, dimension.message_fields), dimension)
+    losses = offers.select("msg_offset", dimension.id_column, F.inline(F.array(*map(loss, cast))))
+    return losses.dropna(subset="problem")
+
+
 def preview_changes(messages: DataFrame, stored: Mapping[Dimension, DataFrame]) -> DataFrame:
     """The stored members that a load of the messages would change, and in which columns."""
     fields = [field for dimension in stored for field in dimension.message_fields]

@@ -251,6 +251,9 @@ RAW_FIELDS = tuple(
 # Raw sales arrive by file name, compared as text, and then by their place in the file.
 ARRIVAL = ("file_name", "row_no")
 
+# Identifies a member in a table that covers several dimensions.
+MEMBER = ["dim_name", "member_id"]
+
 DATE_FIELDS = ("sale_date", "product_release_date", "product_expiry_date")
 
 # The raw fields that must be numbers, in the order in which they are checked.

@@ -15,9 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StructField
 
-from starloom.functions.dates import clock_literal, parse_iso_date
-from starloom.functions.numbers import half_up
-from starloom.model import DIMENSIONS, ColumnSpec, Dimension
+from starloom.functions.dates import clock_literal, parse_feed_date, parse_iso_date
+from starloom.functions.numbers import half_up, parse_number
+from starloom.functions.text import natural_key
+from starloom.model import ARRIVAL, DIMENSIONS, MEASURES, ColumnSpec, Dimension
+from starloom.operators.cleanse import measure
+from starloom.operators.keys import select_with_ids
 
 TOO_LONG = "too_long"
 OUT_OF_RANGE = "out_of_range"
@@ -62,6 +65,31 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
+def last_raw_rows(raw: DataFrame, registry: DataFrame, dimension: Dimension) -> DataFrame:
+    """The id and typed attributes of each member, from the last raw sale that names it.
+
+    The sales are reduced by natural key first, so only the winners are joined and typed.
+    """
+    fields = [f"{dimension.name}_{name}" for name in dimension.attribute_names]
+    keyed = raw.select(natural_key(*dimension.key_fields).alias("key"), *ARRIVAL, *fields)
+    per_key = latest_per_key(keyed, ["key"], ARRIVAL)
+    with_id = select_with_ids(per_key, [*ARRIVAL, *fields], registry, [dimension])
+    # A stored registry may list several keys under one id.
+    per_id = latest_per_key(with_id, [dimension.id_column], ARRIVAL)
+    values = (_raw_value(field, a).alias(a.name) for field, a in zip(fields, dimension.attributes))
+    return per_id.select(dimension.id_column, *values)
+
+
+def _raw_value(field: str, attribute: ColumnSpec) -> Column:
+    if attribute.type == DateType():
+        return parse_feed_date(field)
+    if isinstance(attribute.type, DecimalType):
+        return half_up(measure(field), attribute.incoming_type)
+    if field in MEASURES:
+        return measure(field)
+    return F.col(field) if attribute.max_length else parse_number(field, attribute.type)
+
+
 def _violation(column_name: str, problem: str, text_length: Column) -> Column:
     return F.struct(
         F.lit(column_name).alias("column_name"),

@@ -10,21 +10,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from starloom.audits.integrity import verify_foreign_keys
 from starloom.functions.dates import parse_feed_date
-from starloom.functions.numbers import parse_number
-from starloom.functions.text import natural_key
-from starloom.model import ARRIVAL, DIMENSIONS, KEY_FIELDS, RAW_FIELDS, Dimension
-from starloom.operators.cleanse import (
-    OnBadMeasure,
-    Screening,
-    clean_sales,
-    fill_missing_columns,
-    measure,
-)
-from starloom.operators.dimensions import attribute_value, latest_per_key, stamped
+from starloom.model import DIMENSIONS, KEY_FIELDS, Dimension
+from starloom.operators.cleanse import OnBadMeasure, Screening, measure
+from starloom.operators.dimensions import last_raw_rows, stamped
 from starloom.operators.facts import fact_rows, highest_id, new_dates
 from starloom.operators.joins import union_all
 from starloom.operators.keys import issue_ids, select_with_ids
@@ -112,23 +103,14 @@ class FileLoader:
         self._ledger.finished.append(screening.file_counts(), load)
 
     def _members(self, kept: DataFrame, keys: DataFrame, dimension: Dimension) -> DataFrame:
-        """The last row of each id. Rows are reduced by natural key first, so few need typing."""
-        fields = [name for name in RAW_FIELDS if name.startswith(f"{dimension.name}_")]
-        keyed = kept.select(natural_key(*dimension.key_fields).alias("key"), *ARRIVAL, *fields)
-        last_rows = select_with_ids(
-            latest_per_key(keyed, ["key"], ARRIVAL), [*ARRIVAL, *fields], keys, [dimension]
-        )
-        typed = clean_sales(fill_missing_columns(last_rows)).withColumn(
-            "customer_age", parse_number("customer_age", IntegerType())
-        )
+        """The rows to store. A weight that the table was not created to hold becomes null."""
         stored = self.star.dimensions[dimension].schema
-        attributes = {
-            column.name: attribute_value(dimension, column).try_cast(stored[column.name].dataType)
+        narrowed = {
+            column.name: F.col(column.name).try_cast(stored[column.name].dataType)
             for column in dimension.attributes
+            if column.feed_type
         }
-        offers = typed.withColumns(attributes).select(dimension.id_column, *ARRIVAL, *attributes)
-        # A stored registry may list several keys under one id.
-        return stamped(latest_per_key(offers, [dimension.id_column], ARRIVAL), self.load_time)
+        return stamped(last_raw_rows(kept, keys, dimension).withColumns(narrowed), self.load_time)
 
     def _facts(self, sales: DataFrame, keys: DataFrame) -> DataFrame:
         keyed = select_with_ids(sales, sales.drop(*KEY_FIELDS).columns, keys)

@@ -21,6 +21,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphans(inputs.fact(), inputs.dimensions(), inputs.dates())
 
 
+def check_stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows that break a primary key, the unique sale date or a length limit."""
+    return integrity.constraint_violations(InputTables(spark, data_dir).star())
+
+
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each landed file's name and header differ from what a load expects."""
     return raw.header_drift(InputTables(spark, data_dir).csv_files())
@@ -41,6 +46,11 @@ def check_table_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.limit_violations(InputTables(spark, data_dir).messages())
 
 
+def lossy_cast_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product values that the load's casts to decimals and dates alter or turn into null."""
+    return messages.lossy_casts(InputTables(spark, data_dir).messages())
+
+
 def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field names and JSON types that are really sent."""
     return messages.field_inventory(InputTables(spark, data_dir).messages())

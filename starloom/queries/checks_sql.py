@@ -38,6 +38,25 @@ CHECK_FOREIGN_KEYS = union(
     for d in ("date", *DIMENSION_NAMES)
 )
 
+_TOO_LONG = (
+    f"""SELECT 'dim_{d}' AS table_name, {d}_id AS row_id, '{name}' AS column_name,
+               'too_long' AS problem FROM star_{d} WHERE length({name}) > {limit}"""
+    for d in DIMENSION_NAMES
+    for name, limit in text_limits(d).items()
+)
+_KEYS = [(f"dim_{d}", f"star_{d}", f"{d}_id") for d in ("date", *DIMENSION_NAMES)]
+_BAD_KEYS = (
+    f"""SELECT '{table}' AS table_name, {key} AS row_id, '{key}' AS column_name,
+               if({key} IS NULL, 'missing', 'repeated') AS problem FROM {source}
+        QUALIFY {key} IS NULL OR row_number() OVER (PARTITION BY {key}) = 2"""
+    for table, source, key in [*_KEYS, ("fact_sales", "star_fact", "sale_id")]
+)
+_REPEATED_DAYS = """
+SELECT 'dim_date' AS table_name, min(date_id) AS row_id, 'sale_date' AS column_name,
+       'repeated' AS problem
+FROM star_date GROUP BY sale_date HAVING count(sale_date) > 1"""
+CHECK_STORED_CONSTRAINTS = union([*_TOO_LONG, *_BAD_KEYS, _REPEATED_DAYS])
+
 PROFILE_RAW_COLUMNS = f"""
 WITH counts AS (
     SELECT column_name, value, count(*) AS n, {stripped("value")} <> '' AS is_filled
@@ -79,6 +98,21 @@ def _violations(dimension: str):
 
 CHECK_TABLE_LIMITS = f"WITH {OFFERS} {union(v for d in DIMENSION_NAMES for v in _violations(d))}"
 
+_DECIMAL_LOSSES = (
+    f"""SELECT msg_offset, o.product_id, '{name}' AS column_name, {name}::VARCHAR AS stored_value,
+               if({name} IS NULL, 'overflow', 'rounded') AS problem
+        FROM product_offers o JOIN decoded USING (msg_offset)
+        WHERE stored_value::DOUBLE IS DISTINCT FROM product_{name}"""
+    for name in ("price", "weight", "rating")
+)
+_DATE_LOSSES = (
+    f"""SELECT msg_offset, o.product_id, '{name}' AS column_name, 'invalid_date' AS problem
+        FROM product_offers o JOIN decoded USING (msg_offset)
+        WHERE {name} IS NULL AND product_{name}_sql IS NOT NULL"""
+    for name in ("release_date", "expiry_date")
+)
+LOSSY_CAST_AUDIT = f"WITH {OFFERS} {union([*_DECIMAL_LOSSES, *_DATE_LOSSES])}"
+
 MESSAGE_FIELD_DRIFT = f"""
 WITH {DECODED}, fields AS (SELECT msg_offset, key, type FROM bodies, json_each(body))
 SELECT key AS field_name,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -20,8 +21,10 @@ from starloom.model import (
     SUPPLIER,
     Dimension,
 )
-from starloom.operators.dimensions import compare_members
+from starloom.operators.cleanse import Screening
+from starloom.operators.dimensions import compare_members, last_raw_rows
 from starloom.operators.joins import union_all
+from starloom.operators.keys import issue_ids
 from starloom.operators.ordering import split_in_order
 from starloom.plans import prepare
 from starloom.plans.database import DatabaseLoader
@@ -44,6 +47,7 @@ LOAD_TIME = datetime(2025, 1, 1)
 
 SALE_COLUMNS = ("date_id", *ID_COLUMNS, "quantity", "total_price")
 CONTACT_COLUMNS = ("name", "email", "country")
+ALL_ATTRIBUTES = tuple(dict.fromkeys(name for key in DIMENSIONS for name in key.attribute_names))
 
 
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +66,13 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.build_dim_date(raw, new_folder(spark, "dates"))
 
 
+def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members that a backfill of the raw sales gives the five dimensions, fully typed."""
+    screening = Screening(InputTables(spark, data_dir).raw_sales())
+    kept, keys = screening.kept(), issue_ids(screening.read())
+    return _members({key: last_raw_rows(kept, keys, key) for key in DIMENSIONS}, *ALL_ATTRIBUTES)
+
+
 def batch_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all seven tables from the raw sales, and return the fact."""
     star = Star(spark, new_folder(spark, "backfill"))
@@ -129,7 +140,7 @@ def load_csv_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     publisher = Publisher(spark, FolderTopic(f"{work}/topic"), f"{work}/publisher")
     star = Star(spark, f"{work}/star")
     load_csv_folder(landing, publisher, star, _progress(star))
-    return _members(star, *CONTACT_COLUMNS, "age", "price")
+    return _members(star.read_dimensions(), *CONTACT_COLUMNS, "age", "price")
 
 
 def stream_load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +148,7 @@ def stream_load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star(spark, new_folder(spark, "dimensions"))
     loader = DimensionLoader(star, load_time=LOAD_TIME)
     stream_dimensions(InputTables(spark, data_dir).topic(), loader, _progress(star))
-    attributes = dict.fromkeys(name for key in DIMENSIONS for name in key.attribute_names)
-    return _members(star, *attributes)
+    return _members(star.read_dimensions(), *ALL_ATTRIBUTES)
 
 
 def replay_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +158,7 @@ def replay_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in (0, 1):
         loader = DimensionLoader(star, load_time=LOAD_TIME + timedelta(days=day))
         stream_dimensions(inputs.topic(), loader, _progress(star, f"day-{day}"))
-    return _members(star, *CONTACT_COLUMNS, "created_at")
+    return _members(star.read_dimensions(), *CONTACT_COLUMNS, "created_at")
 
 
 def resume_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +177,7 @@ def resume_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     _stop_inside_batch(topic, replace(loader, dimensions=DIMENSIONS[:2]), run)
     topic.publish(third, "third")
     stream_dimensions(topic, loader, run)
-    return _members(star, "offers", "last_offset", *CONTACT_COLUMNS)
+    return _members(star.read_dimensions(), "offers", "last_offset", *CONTACT_COLUMNS)
 
 
 def stream_append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,10 +227,10 @@ def _progress(star: Star, name: str = "load") -> StreamRun:
     return StreamRun(f"{star.path}/progress/{name}")
 
 
-def _members(star: Star, *columns: str) -> DataFrame:
+def _members(dimensions: Mapping[Dimension, DataFrame], *columns: str) -> DataFrame:
     """The rows of all five dimensions as one table; a column that a dimension lacks is null."""
     members = union_all(
         rows.withColumns({"dim_name": F.lit(key.name), "member_id": F.col(key.id_column)})
-        for key, rows in star.read_dimensions().items()
+        for key, rows in dimensions.items()
     )
     return members.select("dim_name", "member_id", *columns)

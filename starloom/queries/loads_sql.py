@@ -12,10 +12,12 @@ from starloom.queries.shared_sql import (
     SALE_TOTAL,
     attributes,
     differs,
+    half_up,
     iso_date,
     numbering,
     text_limits,
     union,
+    whole,
 )
 
 
@@ -88,6 +90,20 @@ SELECT row_number() OVER (ORDER BY min(seq)) AS date_id, sale_date,
        dayname(sale_date) AS day_of_week
 FROM raw WHERE sale_date IS NOT NULL GROUP BY sale_date"""
 
+_RAW_VALUES = {
+    "age": whole("customer_age"),
+    "price": half_up("product_price", 10),
+    "weight": half_up("product_weight", 10),
+    "rating": half_up("product_rating", 3, 1),
+}
+_LAST_ROWS = union(
+    f"""SELECT '{d}' AS dim_name, {d}_id AS member_id,
+               {", ".join(f"{_RAW_VALUES.get(a, f'{d}_{a}')} AS {a}" for a in attributes(d))}
+        FROM keyed WHERE {IS_KEPT} QUALIFY seq = max(seq) OVER (PARTITION BY {d}_id)"""
+    for d in DIMENSION_NAMES
+)
+BUILD_DIMENSIONS = f"WITH {numbering(IS_READ)} {_LAST_ROWS}"
+
 BATCH_STAR_LOAD = f"""
 WITH {numbering(IS_READ)}, {_new_facts(f"FROM keyed WHERE {IS_KEPT}", stored="false")}"""
 

@@ -15,6 +15,7 @@ from starloom.model import (
     REGISTRY_SCHEMA,
     TOPIC_SCHEMA,
     Dimension,
+    TableSpec,
 )
 from starloom.operators.sizes import spread
 from starloom.session import tune
@@ -60,6 +61,10 @@ class InputTables:
     def fact(self) -> DataFrame:
         return self._read("star_fact", FACT_SALES.schema())
 
+    def star(self) -> dict[TableSpec, DataFrame]:
+        dimensions = {dimension.table: rows for dimension, rows in self.dimensions().items()}
+        return {**dimensions, DIM_DATE: self.dates(), FACT_SALES: self.fact()}
+
     def key_registry(self) -> DataFrame:
         return self._read("key_registry", REGISTRY_SCHEMA)
 

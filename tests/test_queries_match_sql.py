@@ -29,7 +29,9 @@ def check(spark, name: str, folder: str) -> int:
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, name):
-    assert check(spark, name, data_dir("sf0.01")) > 0
+    rows = check(spark, name, data_dir("sf0.01"))
+    # The sample star breaks no constraint; every other query has something to find in it.
+    assert (rows == 0) == (name == "check_stored_constraints")
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from starloom.audits.integrity import OrphanError, verify_foreign_keys
+from starloom.audits.integrity import OrphanError, constraint_violations, verify_foreign_keys
 from starloom.model import CUSTOMER, PRODUCT, REGISTRY_SCHEMA, STORE
 from starloom.plans.load import FileLoader
 from starloom.plans.upsert import DimensionLoader
@@ -157,6 +157,12 @@ def test_an_orphan_fails_the_verification(spark, tmp_path):
         verify(star)
 
 
+def test_missing_and_repeated_keys_are_found(spark):
+    stores = frame(spark, [{"store_id": n} for n in (None, 1, 2, 2, 2)], STORE.table.schema())
+    findings = values(constraint_violations({STORE.table: stores}), "row_id", "problem")
+    assert findings == [(None, "missing"), (2, "repeated")]
+
+
 def test_sql_sees_merged_rows_under_the_declared_columns(spark, star):
     register_star(star.create(), "shop")
     for offset in (1, 2):
