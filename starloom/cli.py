@@ -8,6 +8,7 @@ import os
 from argparse import Namespace
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,16 +44,17 @@ def create(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish a folder of CSV files and stream the messages into the dimensions."""
-    star, publisher = Star(spark, args.star), _publisher(spark, args)
-    loads.load_csv_folder(_landing(args), publisher, star, _stream_run(args, args.star))
+    star, publisher = Star(spark, args.star), _publisher(spark, args, state=args.star)
+    stream_run = _stream_run(args, f"{args.star}/progress/dimensions")
+    loads.load_csv_folder(_landing(args), publisher, star, stream_run)
     return star_summary(star)
 
 
 def publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Publish the new CSV files of a folder as keyed JSON messages."""
-    publisher = _publisher(spark, args)
+    publisher = _publisher(spark, args, args.state)
     if args.every:
-        watch_landing(_landing(args), publisher, _stream_run(args, args.state))
+        watch_landing(_landing(args), publisher, _stream_run(args, f"{args.state}/progress/files"))
     else:
         publisher.publish_folder(_landing(args))
     return publisher.report().orderBy(F.desc("scope"), F.desc("rows_lost"), "file_name")
@@ -60,7 +62,10 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def consume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stream the topic into the five dimensions, or into the whole star."""
-    star, stream_run = Star(spark, args.star), _stream_run(args, args.star)
+    star = Star(spark, args.star)
+    # Each has its own progress, so that facts which are added later cover the whole topic.
+    job = "star" if args.with_facts else "dimensions"
+    stream_run = _stream_run(args, f"{args.star}/progress/{job}")
     if args.with_facts:
         loads.stream_star(args.topic, star, stream_run)
     else:
@@ -77,7 +82,7 @@ def consume_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
     for spec in STAR_TABLES:
         database.create_table(spec)
     loader = DatabaseLoader(database, args.state)
-    loads.stream_to_database(args.topic, loader, _stream_run(args, args.state))
+    loads.stream_to_database(args.topic, loader, _stream_run(args, f"{args.state}/progress/jdbc"))
     counts = [(spec.name, database.count(spec)) for spec in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -94,6 +99,15 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     return star_summary(star)
 
 
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """With the loads stopped, fold pending changes into the dimensions for other tools to read."""
+    star = Star(spark, args.star)
+    for table in star.dimensions.values():
+        table.compact()
+    folders = [(spec.name, table.location()) for spec, table in star.tables().items()]
+    return spark.createDataFrame(folders, "table_name string, parquet_folder string")
+
+
 def verify(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the star's rows, and fail if a sale refers to a row that does not exist."""
     star = Star(spark, args.star)
@@ -116,12 +130,12 @@ def _landing(args: Namespace) -> Landing:
     return Landing(args.csv_dir, args.pattern)
 
 
-def _publisher(spark: SparkSession, args: Namespace) -> Publisher:
-    return Publisher(spark, args.topic, args.state, OnBadMeasure(args.on_bad_measure))
+def _publisher(spark: SparkSession, args: Namespace, state: str) -> Publisher:
+    return Publisher(spark, args.topic, state, OnBadMeasure(args.on_bad_measure))
 
 
-def _stream_run(args: Namespace, home: str) -> StreamRun:
-    return StreamRun(args.checkpoint or f"{home}/progress", getattr(args, "every", None))
+def _stream_run(args: Namespace, usual_checkpoint: str) -> StreamRun:
+    return StreamRun(args.checkpoint or usual_checkpoint, getattr(args, "every", None))
 
 
 def _arguments() -> dict[str, dict]:
@@ -159,11 +173,12 @@ def build_parser() -> argparse.ArgumentParser:
     stream = ("--topic", "--checkpoint", "--every")
     commands = {
         create: ("--star",),
-        run: (*files, "--topic", "--checkpoint", "--state", "--star"),
+        run: (*files, "--topic", "--checkpoint", "--star"),
         publish: (*files, *stream, "--state"),
         consume: (*stream, "--star", "--with-facts"),
         consume_jdbc: (*stream, "--state", "--jdbc-url", "--jdbc-property"),
         load: (*files, "--star", "--backfill"),
+        compact: ("--star",),
         verify: ("--star",),
         sql: ("--star", "statement"),
         query: ("name", "--data-dir"),
@@ -187,7 +202,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starloom").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (OrphanError, FileNotFoundError) as problem:
+    except (AnalysisException, FileNotFoundError, OrphanError) as problem:
         raise SystemExit(f"starloom: {problem}") from problem
     if args.output:
         result.write.parquet(args.output)

@@ -29,7 +29,8 @@ class Publisher:
     """Sends loads of raw sales to a topic.
 
     The folder ``state`` keeps the key registry, the rejected rows and the counts of every file.
-    Ids and send numbers go on from there, across loads and across restarts.
+    Ids and send numbers go on from there, across loads and across restarts. Where it is the
+    folder of a star, the file loads of that star share all of this.
     """
 
     def __init__(
@@ -43,7 +44,7 @@ class Publisher:
         self.topic = topic
         self.policy = policy
         self.registry = KeyRegistry(spark, f"{state}/registry")
-        self.quarantine = Table(spark, f"{state}/quarantine")
+        self.quarantine = Table(spark, f"{state}/quarantine/rows")
         self._ledger = FileLedger(spark, f"{state}/files")
         self._files = self._ledger.finished
 

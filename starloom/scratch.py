@@ -40,10 +40,14 @@ def stage(rows: DataFrame) -> DataFrame:
     lets later steps prune columns, and tells the planner the true size of the result. The files
     last until the enclosing ``scratch_scope`` ends, or else until the application does.
     """
-    spark = rows.sparkSession
-    path = f"{_scope.get() or _application_scratch(spark)}/{uuid.uuid4().hex}"
+    return rows.sparkSession.read.schema(rows.schema).parquet(staged_folder(rows))
+
+
+def staged_folder(rows: DataFrame) -> str:
+    """Like ``stage``, but return the folder."""
+    path = f"{_scope.get() or _application_scratch(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
 
 
 @contextmanager

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from starloom.files import Folder
 from starloom.model import STAR_TABLES
 from starloom.operators.joins import union_all
+from starloom.scratch import staged_folder
 from starloom.sinks.star import Star
 
 SCHEMA = "star"
@@ -20,15 +21,16 @@ DESCRIPTION = "Maintained by starloom"
 def register_star(star: Star, schema: str = SCHEMA) -> None:
     """Declare the schema and its seven tables where missing, and point them at the current rows.
 
-    The tables are external, so no statement here can drop a row. Call this again after a load.
+    The star itself is only read, so a load may be running. Call this again to see later loads. A
+    dimension with pending changes is served from a staged copy; compact it first if the catalog
+    outlives the application.
     """
     spark = star.spark
     home = _literal(spark, f"{star.path}/catalog")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {home}")
-    for table in star.dimensions.values():
-        table.compact()
     for spec, table in star.tables().items():
-        name, location = f"`{schema}`.{spec.name}", table.location()
+        name = f"`{schema}`.{spec.name}"
+        location = table.location() if table.is_plain() else staged_folder(table.read())
         if not spark.catalog.tableExists(name):
             spark.catalog.createTable(
                 name,

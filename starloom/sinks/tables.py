@@ -59,6 +59,10 @@ class Table:
         """The Parquet folder of the current version, or of one load in it."""
         return self._folder / self._entry(load)
 
+    def is_plain(self) -> bool:
+        """Whether any Parquet reader finds the table's rows at its ``location``."""
+        return True
+
     def loads(self) -> list[str]:
         """The loads since the table was last replaced, sorted by name."""
         names = self._folder.names(self._entry())
@@ -130,11 +134,14 @@ class MergeTable(Table):
         super().__init__(spark, path)
         self._merge_rows = merge_rows
 
+    def is_plain(self) -> bool:
+        return len(self.loads()) <= 1
+
     def holds(self, load: str) -> bool:
         return super().holds(load) or self._folder.exists(f"{self._entry()}/_merged-{load}")
 
     def read(self, load: str | None = None) -> DataFrame:
-        if load is None and len(self.loads()) > 1:
+        if load is None and not self.is_plain():
             return self._conform(self._merge_rows(self._revisions()))
         return super().read(load)
 
@@ -153,11 +160,10 @@ class MergeTable(Table):
 
     def compact(self) -> None:
         """Merge pending changes now, so that ``location`` can be read as plain Parquet."""
-        loads = self.loads()
-        if len(loads) > 1:
+        if not self.is_plain():
             with self._next_version() as draft:
                 self.read().write.parquet(draft / _load_name("all"))
-                for load in loads:
+                for load in self.loads():
                     draft.make(f"_merged-{load}")
 
     def _revisions(self) -> DataFrame:

@@ -25,16 +25,17 @@ def starloom(spark, tmp_path, capsys):
 
 def test_from_files_through_the_topic_to_every_target(spark, starloom):
     assert "|dim_store|phone|7|false|20|0|" in starloom("create --star @/star")
-    counts = starloom("run --csv-dir @/in --topic @/topic --state @/state --star @/star")
+    counts = starloom("run --csv-dir @/in --topic @/topic --star @/star")
     assert "|dim_customer|2|" in counts and "|fact_sales|0|" in counts
-    report = starloom("publish --csv-dir @/in --topic @/topic --state @/state")
+    report = starloom("publish --csv-dir @/in --topic @/topic --state @/star")
     assert "|total|NULL|3|3|0|" in report
     assert "|A|" in starloom("sql --star @/star 'SELECT min(email) FROM star.dim_customer'")
 
-    whole_star = starloom("consume --topic @/topic --star @/whole --with-facts")
+    whole_star = starloom("consume --topic @/topic --star @/star --with-facts")
     assert "|fact_sales|3|0|3.01|" in whole_star
     assert starloom("load --csv-dir @/in --star @/direct") == whole_star
     assert starloom("verify --star @/direct") == whole_star
+    assert "/direct/dim_customer/v000001|" in starloom("compact --star @/direct")
     with embedded_database(spark) as database:
         counts = starloom(f"consume-jdbc --topic @/topic --state @/db --jdbc-url {database.url}")
     assert "|dim_customer|2|" in counts
