@@ -62,14 +62,14 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def consume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stream the topic into the five dimensions, or into the whole star."""
-    star = Star(spark, args.star)
+    topic, star = open_topic(spark, args.topic), Star(spark, args.star)
     # Each has its own progress, so that facts which are added later cover the whole topic.
     job = "star" if args.with_facts else "dimensions"
     stream_run = _stream_run(args, f"{args.star}/progress/{job}")
     if args.with_facts:
-        loads.stream_star(args.topic, star, stream_run)
+        loads.stream_star(topic, star, stream_run)
     else:
-        loads.stream_dimensions(args.topic, DimensionLoader(star), stream_run)
+        loads.stream_dimensions(topic, DimensionLoader(star), stream_run)
     return star_summary(star)
 
 
@@ -81,8 +81,8 @@ def consume_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
     database = Database(spark, args.jdbc_url, properties)
     for spec in STAR_TABLES:
         database.create_table(spec)
-    loader = DatabaseLoader(database, args.state)
-    loads.stream_to_database(args.topic, loader, _stream_run(args, f"{args.state}/progress/jdbc"))
+    topic, loader = open_topic(spark, args.topic), DatabaseLoader(database, args.state)
+    loads.stream_to_database(topic, loader, _stream_run(args, f"{args.state}/progress/jdbc"))
     counts = [(spec.name, database.count(spec)) for spec in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -91,11 +91,10 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the new CSV files of a folder straight into the whole star."""
     star = Star(spark, args.star)
     loader = FileLoader(star, utc_now(), OnBadMeasure(args.on_bad_measure))
-    raw = stage(_landing(args).scan(spark))
     if args.backfill:
-        loader.backfill(raw)
+        loader.backfill(stage(_landing(args).scan(spark)))
     else:
-        loader.append(raw)
+        loader.append_folder(_landing(args))
     return star_summary(star)
 
 
@@ -131,7 +130,7 @@ def _landing(args: Namespace) -> Landing:
 
 
 def _publisher(spark: SparkSession, args: Namespace, state: str) -> Publisher:
-    return Publisher(spark, args.topic, state, OnBadMeasure(args.on_bad_measure))
+    return Publisher(spark, open_topic(spark, args.topic), state, OnBadMeasure(args.on_bad_measure))
 
 
 def _stream_run(args: Namespace, usual_checkpoint: str) -> StreamRun:
@@ -149,7 +148,6 @@ def _arguments() -> dict[str, dict]:
         },
         "--topic": {
             "required": True,
-            "type": open_topic,
             "help": "kafka://host:port/name, or a folder that stands in for a topic",
         },
         "--state": {"required": True, "help": "folder in which the job keeps its state"},

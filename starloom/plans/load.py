@@ -25,6 +25,7 @@ from starloom.session import run_together
 from starloom.sinks.ledger import FileLedger
 from starloom.sinks.registry import KeyRegistry
 from starloom.sinks.star import Star
+from starloom.sources.landing import Landing
 
 
 class FileLoader:
@@ -69,6 +70,11 @@ class FileLoader:
             verify_foreign_keys(star.fact.read(), star.read_dimensions(), star.dates.read())
             self._ledger.replace(screening.file_counts())
 
+    def append_folder(self, landing: Landing) -> list[str]:
+        """Like ``append``, for the files of a landing folder."""
+        with scratch_scope(self.star.spark):
+            return self.append(stage(landing.scan(self.star.spark, self._ledger.done())))
+
     def append(self, raw: DataFrame) -> list[str]:
         """Add the files of ``raw`` that are not loaded yet; return the names of the loads run."""
         loads = []

@@ -24,6 +24,9 @@ from starloom.sources.topic import Topic
 
 log = logging.getLogger(__name__)
 
+# The log names only the files that lost most; the report has them all.
+FILES_LOGGED = 20
+
 
 class Publisher:
     """Sends loads of raw sales to a topic.
@@ -46,12 +49,11 @@ class Publisher:
         self.registry = KeyRegistry(spark, f"{state}/registry")
         self.quarantine = Table(spark, f"{state}/quarantine/rows")
         self._ledger = FileLedger(spark, f"{state}/files")
-        self._files = self._ledger.finished
 
     def publish_folder(self, landing: Landing) -> None:
         """Publish the files of a landing folder that have not been published before."""
         with scratch_scope(self.spark):
-            self.publish(stage(landing.scan(self.spark)))
+            self.publish(stage(landing.scan(self.spark, self._ledger.done())))
 
     def publish(self, raw: DataFrame) -> None:
         """Finish a failed load, if any, then publish the new ones of the whole files in ``raw``."""
@@ -61,7 +63,7 @@ class Publisher:
 
     def report(self) -> DataFrame:
         """Rows found, sent and lost per file and in total; a file cut short names its bad row."""
-        return with_load_total(self._files.read())
+        return with_load_total(self._ledger.finished.read())
 
     def _publish_load(self, raw: DataFrame, load: str) -> None:
         screening = Screening(raw, self.policy)
@@ -78,12 +80,11 @@ class Publisher:
         send_numbers = order.select(*ARRIVAL, (F.col("seq") + sent_before).alias("send_no"))
         sales = clean_sales(join_by_arrival(attach_ids(kept, keys), send_numbers))
         self.topic.publish(encode_sales(sales, utc_now()), load)
-        _log_load(self._files.append(screening.file_counts(), load).read(load), load)
+        _log_load(self._ledger.finished.append(screening.file_counts(), load).read(load), load)
 
     def _sent_so_far(self) -> int:
-        if not self._files.loads():
-            return 0
-        return self._files.read().agg(sum_or_zero("rows_sent")).first()[0]
+        done = self._ledger.done()
+        return 0 if done is None else done.agg(sum_or_zero("rows_sent")).first()[0]
 
 
 def _log_load(file_counts: DataFrame, load: str) -> None:
@@ -94,3 +95,5 @@ def _log_load(file_counts: DataFrame, load: str) -> None:
     log.log(level, "load %s: %d messages from %d files", load, sent, files)
     if faulty:
         log.warning("load %s: bad measures cost %d rows in %d files", load, lost, faulty)
+        for file in file_counts.orderBy(F.desc("rows_lost")).take(min(faulty, FILES_LOGGED)):
+            log.info("%s: bad measure in row %d", file.file_name, file.first_bad_row_no)

@@ -136,7 +136,7 @@ def enrich_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_csv_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales files as keyed JSON messages, and read those back from the topic."""
     work = new_folder(spark, "publish")
-    topic = FolderTopic(f"{work}/topic")
+    topic = FolderTopic(spark, f"{work}/topic")
     landing = restore_landing(InputTables(spark, data_dir).csv_files(), f"{work}/landing")
     Publisher(spark, topic, f"{work}/state").publish_folder(landing)
     fields = (*ID_COLUMNS, "sale_date_sql", "sale_quantity", "sale_total_price")
@@ -146,7 +146,7 @@ def publish_csv_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the first half of the raw files, stop, and restart from stored state for the rest."""
     work = new_folder(spark, "resume-publish")
-    topic, inbox = FolderTopic(f"{work}/topic"), Table(spark, f"{work}/inbox")
+    topic, inbox = FolderTopic(spark, f"{work}/topic"), Table(spark, f"{work}/inbox")
 
     def run_publisher() -> None:
         publisher = Publisher(spark, topic, f"{work}/state")
@@ -175,4 +175,4 @@ def _sent_sales(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     numbers = ", ".join(f"{name} bigint" for name in ("row_no", "send_no", *ID_COLUMNS))
     measures = "sale_date_sql string, sale_quantity int, sale_total_price double"
     sale = F.from_json("msg_value", f"file_name string, {numbers}, {measures}")
-    return topic.read(spark).withColumn("sale", sale).select("*", "sale.*")
+    return topic.read().withColumn("sale", sale).select("*", "sale.*")

@@ -137,7 +137,7 @@ def load_csv_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run files, topic and dimensions end to end, and list the members that result."""
     work = new_folder(spark, "end-to-end")
     landing = restore_landing(InputTables(spark, data_dir).csv_files(), f"{work}/landing")
-    publisher = Publisher(spark, FolderTopic(f"{work}/topic"), f"{work}/publisher")
+    publisher = Publisher(spark, FolderTopic(spark, f"{work}/topic"), f"{work}/publisher")
     star = Star(spark, f"{work}/star")
     load_csv_folder(landing, publisher, star, _progress(star))
     return _members(star.read_dimensions(), *CONTACT_COLUMNS, "age", "price")
@@ -167,7 +167,7 @@ def resume_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     The restart finishes that batch and goes on; ``offers`` shows that each message counted once.
     """
     work = new_folder(spark, "resume")
-    topic, star = FolderTopic(f"{work}/topic"), Star(spark, f"{work}/star")
+    topic, star = FolderTopic(spark, f"{work}/topic"), Star(spark, f"{work}/star")
     loader, run = DimensionLoader(star, load_time=LOAD_TIME, count_offers=True), _progress(star)
     first, second, third = split_in_order(InputTables(spark, data_dir).messages(), "msg_offset", 3)
 
@@ -185,7 +185,7 @@ def stream_append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = InputTables(spark, data_dir)
     star = Star(spark, new_folder(spark, "facts")).create()
     star.adopt(dates=inputs.dates(), fact=inputs.fact())
-    stream_facts(inputs.topic(in_order=True), star, _progress(star), LOAD_TIME)
+    stream_facts(inputs.topic(), star, _progress(star), LOAD_TIME)
     appended = star.fact.read().where(F.isnotnull("msg_offset"))
     return appended.select("sale_id", "msg_offset", *SALE_COLUMNS)
 
@@ -193,7 +193,7 @@ def stream_append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into an empty star, verify its foreign keys, and summarise its tables."""
     star = Star(spark, new_folder(spark, "star"))
-    topic = InputTables(spark, data_dir).topic(in_order=True)
+    topic = InputTables(spark, data_dir).topic()
     stream_star(topic, star, _progress(star), LOAD_TIME)
     verify_foreign_keys(star.fact.read(), star.read_dimensions(), star.dates.read())
     return star_summary(star)
@@ -217,7 +217,7 @@ def _stop_inside_batch(topic: FolderTopic, loader: DimensionLoader, run: StreamR
         raise InterruptedError(notice)
 
     try:
-        run.for_each_batch(decode_sales(topic.stream(loader.star.spark)), load_and_stop)
+        run.for_each_batch(decode_sales(topic.stream()), load_and_stop)
     except StreamingQueryException as failure:
         if f"InterruptedError: {notice}" not in str(failure):
             raise

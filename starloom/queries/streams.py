@@ -9,36 +9,36 @@ from starloom.model import CUSTOMER, PRODUCT
 from starloom.scratch import new_folder
 from starloom.sources.messages import decode_sales
 from starloom.sources.tables import InputTables
-from starloom.sources.topic import FolderTopic
+from starloom.sources.topic import FolderTopic, MessageSource
 from starloom.streaming import events, totals
 from starloom.streaming.runner import StreamRun
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 declared fields of every readable message, typed."""
-    messages, target, run = _follow_topic(spark, data_dir, "decoded")
-    return run.append_to(decode_sales(messages), target).drop("sent_at")
+    topic, target, run = _follow_topic(spark, data_dir, "decoded")
+    return run.append_to(decode_sales(topic.stream()), target).drop("sent_at")
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages and fields that decoding loses, with the reason for each."""
-    messages, target, run = _follow_topic(spark, data_dir, "dead-letters")
-    return run.append_to(dead_letters(messages), target).drop("sent_at", "msg_value")
+    topic, target, run = _follow_topic(spark, data_dir, "dead-letters")
+    return run.append_to(dead_letters(topic.stream()), target).drop("sent_at", "msg_value")
 
 
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic without the copies that the sender's retries made."""
-    messages, target, run = _follow_topic(spark, data_dir, "retries", in_order=True)
-    output = FolderTopic(f"{target}/topic")
-    events.drop_retries(messages, output, f"{target}/seen", run)
-    return output.read(spark)
+    topic, target, run = _follow_topic(spark, data_dir, "retries")
+    output = FolderTopic(spark, f"{target}/topic")
+    events.drop_retries(topic, output, f"{target}/seen", run)
+    return output.read()
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for each message that brings a new price for a product."""
-    messages, target, run = _follow_topic(spark, data_dir, "prices", in_order=True)
+    topic, target, run = _follow_topic(spark, data_dir, "prices")
     products = InputTables(spark, data_dir).dimension(PRODUCT)
-    return events.track_prices(messages, products, target, run)
+    return events.track_prices(topic, products, target, run)
 
 
 def stream_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,9 @@ def stream_daily_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by the stored country of the customer and the stored category of the product."""
-    messages, target, run = _follow_topic(spark, data_dir, "country-revenue")
+    topic, target, run = _follow_topic(spark, data_dir, "country-revenue")
     customers, products = map(InputTables(spark, data_dir).dimension, (CUSTOMER, PRODUCT))
-    return totals.country_revenue(messages, customers, products, target, run)
+    return totals.country_revenue(topic, customers, products, target, run)
 
 
 def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +65,12 @@ def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final sales count per category of each hour that is two hours behind the topic."""
-    return totals.closed_hours(*_follow_topic(spark, data_dir, "closed-hours", in_order=True))
+    return totals.closed_hours(*_follow_topic(spark, data_dir, "closed-hours"))
 
 
 def _follow_topic(
-    spark: SparkSession, data_dir: str, job: str, in_order: bool = False
-) -> tuple[DataFrame, str, StreamRun]:
-    """The topic as a stream, a new target, and a run without saved progress."""
+    spark: SparkSession, data_dir: str, job: str
+) -> tuple[MessageSource, str, StreamRun]:
+    """The topic, a new target, and a run without saved progress."""
     work = new_folder(spark, job)
-    messages = InputTables(spark, data_dir).topic(in_order).stream(spark)
-    return messages, f"{work}/result", StreamRun(f"{work}/progress")
+    return InputTables(spark, data_dir).topic(), f"{work}/result", StreamRun(f"{work}/progress")

@@ -44,6 +44,10 @@ class FileLedger:
             self._started.append(new_files, next_load)
             yield next_load, self._rows_of(raw, files, next_load)
 
+    def done(self) -> DataFrame | None:
+        """The row counts of the files of all finished loads, if there has been one."""
+        return self.finished.read() if self.finished.loads() else None
+
     def replace(self, file_counts: DataFrame) -> None:
         """Start over with the files of a finished backfill."""
         self._started.replace(self.finished.replace(file_counts).read().select("file_name"))

@@ -36,24 +36,32 @@ class Landing:
     whole_file_bytes: int = 16 << 20
     escaped_names: bool = False
 
-    def scan(self, spark: SparkSession) -> DataFrame:
+    def scan(self, spark: SparkSession, done: DataFrame | None = None) -> DataFrame:
         """One row per record: ``file_name``, ``row_no`` from 1, and the ``fields`` untouched.
 
         An empty field is empty text. A field that the header or a short record lacks is null.
+
+        ``done`` may list the ``file_name`` of files that are no longer needed. Those older than
+        all the others are then not opened; the caller must still expect rows of the rest.
         """
-        files = self._files(spark)
-        is_small = F.col("length") <= self.whole_file_bytes
-        records = self._from_texts(files.where(is_small))
-        if files.where(~is_small).isEmpty():
+        if not Folder(spark, self.folder).exists():
+            log.warning("the landing folder %s does not exist", self.folder)
+            return self._from_texts(spark.createDataFrame([], "file_name string, content binary"))
+        files = spark.read.load(self.folder, "binaryFile", pathGlobFilter=self.pattern)
+        is_due = F.lit(True) if done is None else self._is_recent(files, done)
+        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
+        small, large = files.where(is_due & is_small), files.where(is_due & ~is_small)
+        records = self._from_texts(small.select(self._file_name(), "content"))
+        if large.isEmpty():
             return records
         lines = spark.read.text(self.folder, lineSep="\n", pathGlobFilter=self.pattern)
-        large = lines.where(F.col("_metadata.file_size") > self.whole_file_bytes)
-        return records.unionByName(self.from_lines(self._located(large)))
+        return records.unionByName(self.from_lines(self._located(lines.where(is_due & ~is_small))))
 
     def stream_lines(self, spark: SparkSession) -> DataFrame:
         """The lines of files as they arrive. Pass each micro-batch to ``from_lines``."""
-        lines = spark.readStream.text(self.folder, lineSep="\n", pathGlobFilter=self.pattern)
-        return self._located(lines)
+        # A file that is moved in keeps its age, and by default Spark passes over one a week old.
+        reader = spark.readStream.option("maxFileAge", "36500d")
+        return self._located(reader.text(self.folder, lineSep="\n", pathGlobFilter=self.pattern))
 
     def from_lines(self, lines: DataFrame) -> DataFrame:
         """The rows that ``scan`` gives, from all lines of some files in the order read."""
@@ -63,12 +71,12 @@ class Landing:
         places = stage(headers.select("file_name", "places"))
         return self._pick_fields(lookup(records.where(F.col("row_no") > 0), places, "file_name"))
 
-    def _files(self, spark: SparkSession) -> DataFrame:
-        if not Folder(spark, self.folder).exists():
-            log.warning("the landing folder %s does not exist", self.folder)
-            return spark.createDataFrame([], "file_name string, length bigint, content binary")
-        files = spark.read.load(self.folder, "binaryFile", pathGlobFilter=self.pattern)
-        return files.select(self._file_name(), "length", "content")
+    def _is_recent(self, files: DataFrame, done: DataFrame) -> Column:
+        """A condition on the file listing that every file not yet done meets."""
+        modified = F.unix_micros("_metadata.file_modification_time")
+        listing = files.select(self._file_name(), modified.alias("modified"))
+        oldest = listing.join(done, "file_name", "left_anti").agg(F.min("modified")).first()[0]
+        return modified >= F.lit(oldest).cast("long")
 
     def _located(self, lines: DataFrame) -> DataFrame:
         block = F.col("_metadata.file_block_start").alias("block")

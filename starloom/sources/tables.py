@@ -19,7 +19,7 @@ from starloom.model import (
 )
 from starloom.operators.sizes import spread
 from starloom.session import tune
-from starloom.sources.topic import FolderTopic, replay_archive
+from starloom.sources.topic import ArchivedTopic
 
 
 @dataclass(frozen=True)
@@ -44,10 +44,10 @@ class InputTables:
         """The archived sales topic as a table."""
         return spread(self._read("topic_messages", TOPIC_SCHEMA))
 
-    def topic(self, in_order: bool = False) -> FolderTopic:
-        """The archived sales topic as a stream, if need be with batches ``in_order`` of offsets."""
+    def topic(self) -> ArchivedTopic:
+        """The archived sales topic, to be read as a stream."""
         # As a pattern, the path may name a folder of files or a single file.
-        return replay_archive(self.spark, f"{self.folder}/{{topic_messages.parquet}}", in_order)
+        return ArchivedTopic(self.spark, f"{self.folder}/{{topic_messages.parquet}}")
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._read(f"star_{dimension.name}", dimension.table.schema())

@@ -1,7 +1,7 @@
 """The sales topic, on Kafka or in a folder that stands in for it.
 
-Both deliver rows of ``TOPIC_SCHEMA``. ``msg_offset`` is the place of a message in the sender's
-order, so consumers can recover that order however the topic is partitioned.
+All kinds deliver rows of ``TOPIC_SCHEMA``. ``msg_offset`` is the place of a message in the
+sender's order, so consumers can recover that order however the topic is partitioned.
 """
 
 from __future__ import annotations
@@ -38,58 +38,86 @@ PRODUCER_OPTIONS = {
 }
 
 
-class Topic(Protocol):
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """All messages from the earliest on, as a stream."""
+class MessageSource(Protocol):
+    spark: SparkSession
 
+    def stream(self, in_order: bool = False) -> DataFrame:
+        """All messages from the earliest on, as a stream.
+
+        A job asks for them ``in_order`` if it needs every micro-batch to have higher offsets than
+        the one before.
+        """
+
+
+class Topic(MessageSource, Protocol):
     def publish(self, messages: DataFrame, load: str) -> None:
         """Send the messages of one named load."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A log of Parquet files. Each load appears at once, and only once.
+    """A log of Parquet files, in which each load appears at once and only once.
 
-    A micro-batch takes all loads that have appeared, so batches follow offset order. With
-    ``batch_bytes`` a load may be cut anywhere, which only suits jobs that do not depend on that
-    order. ``tasks`` spreads each batch that widely, as Kafka's ``minPartitions`` does.
+    The files of a load have no order. So to be in order, a micro-batch takes whole loads: all
+    that have appeared, however large.
     """
 
+    spark: SparkSession
     path: str
-    batch_bytes: int | None = None
-    tasks: int | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(TOPIC_SCHEMA)
-        if self.batch_bytes:
-            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        messages = reader.parquet(self.path, recursiveFileLookup=True)
-        return messages.repartition(self.tasks) if self.tasks else messages
+    def stream(self, in_order: bool = False) -> DataFrame:
+        return _stream_files(self.spark, self.path, None if in_order else _batch_bytes(self.spark))
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         """The messages published so far, as a table."""
-        return spark.read.schema(TOPIC_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, load: str) -> None:
-        folder = Folder(messages.sparkSession, self.path)
+        folder = Folder(self.spark, self.path)
         if not folder.exists(load):
             with folder.publishing(load) as draft:
                 messages.to(TOPIC_SCHEMA).write.parquet(draft)
 
 
+@dataclass(frozen=True)
+class ArchivedTopic:
+    """A finished Parquet table of messages, stored in any order, replayed in bounded batches.
+
+    It is read in place, unless it takes several batches and they must be in order. It is then
+    sorted into a new folder first, and that stream needs a new checkpoint.
+    """
+
+    spark: SparkSession
+    path: str
+
+    def stream(self, in_order: bool = False) -> DataFrame:
+        spark, path, batch_bytes = self.spark, self.path, _batch_bytes(self.spark)
+        archive = FolderTopic(spark, path).read()
+        size, cores = estimated_bytes(archive), idle_cores_to_fill(archive)
+        if in_order and size > batch_bytes:
+            path = new_folder(spark, "sorted-topic")
+            files = math.ceil(size / min(batch_bytes, BATCH_BYTES_PER_CORE))
+            archive.repartitionByRange(files, "msg_offset").write.parquet(path)
+            Folder(spark, path).date_in_name_order()
+        messages = _stream_files(spark, path, batch_bytes)
+        return messages.repartition(cores) if cores else messages
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; needs the ``spark-sql-kafka-0-10`` package. ``options`` go to the connector.
 
-    Spark writes to Kafka at least once. A message sent twice keeps its ``msg_offset``.
+    Spark writes to Kafka at least once; a message sent twice keeps its ``msg_offset``. Batches
+    are strictly in order only if the topic has one partition.
     """
 
+    spark: SparkSession
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        cores = spark.sparkContext.defaultParallelism
+    def stream(self, in_order: bool = False) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
@@ -99,7 +127,7 @@ class KafkaTopic:
             "minPartitions": cores,
             **self.options,
         }
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
+        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, load: str) -> None:
         options = {
@@ -111,34 +139,14 @@ class KafkaTopic:
         to_kafka_records(messages).write.format("kafka").options(**options).save()
 
 
-def replay_archive(spark: SparkSession, path: str, in_order: bool) -> FolderTopic:
-    """A Parquet archive of messages, stored in any order, as a topic of bounded micro-batches.
-
-    The archive is read in place, unless it takes several batches and they must be ``in_order``
-    of their offsets; it is then sorted into a new folder first.
-    """
-    per_core = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    batch_bytes = int(spark.conf.get(BATCH_BYTES_SETTING, str(per_core)))
-    messages = FolderTopic(path).read(spark)
-    size = estimated_bytes(messages)
-    if size <= batch_bytes:
-        return FolderTopic(path, tasks=idle_cores_to_fill(messages))
-    if in_order:
-        path = new_folder(spark, "sorted-topic")
-        files = math.ceil(size / min(batch_bytes, BATCH_BYTES_PER_CORE))
-        messages.repartitionByRange(files, "msg_offset").write.parquet(path)
-        Folder(spark, path).date_in_name_order()
-    return FolderTopic(path, batch_bytes)
-
-
-def open_topic(address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``address``."""
     if not address.startswith("kafka://"):
-        return FolderTopic(address)
+        return FolderTopic(spark, address)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {address!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(spark, servers, name)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
@@ -164,3 +172,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
     )
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    usual = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
+
+
+def _stream_files(spark: SparkSession, path: str, batch_bytes: int | None) -> DataFrame:
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(path, recursiveFileLookup=True)

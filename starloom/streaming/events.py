@@ -1,5 +1,7 @@
-"""Streams derived from the topic that depend on everything sent before: price changes, and the
-topic without its retries. Both keep their memory in a table, which outlives any restart."""
+"""Streams that depend on everything sent before: price changes, and the topic without retries.
+
+Both keep their memory in a table, which outlives any restart.
+"""
 
 from __future__ import annotations
 
@@ -16,18 +18,18 @@ from starloom.operators.joins import unseen, within_range_of
 from starloom.scratch import stage
 from starloom.sinks.tables import MergeTable, Table
 from starloom.sources.messages import decode_sales
-from starloom.sources.topic import Topic
+from starloom.sources.topic import MessageSource, Topic
 from starloom.streaming.runner import StreamRun
 
 
 def track_prices(
-    messages: DataFrame, products: DataFrame, target: str, run: StreamRun
+    topic: MessageSource, products: DataFrame, target: str, run: StreamRun
 ) -> DataFrame:
     """Append an event for each message that changes a product's price, and return all events.
 
     The first run takes the known prices from the stored ``products``.
     """
-    spark = messages.sparkSession
+    spark = topic.spark
     changes = Table(spark, f"{target}/changes").create(
         StructType.fromDDL(
             "msg_offset bigint, product_id bigint, sent_at timestamp_ntz, "
@@ -45,18 +47,19 @@ def track_prices(
             changes.append(price_changes(quotes, known.read()), load)
         known.merge(latest(quotes, order_by=["msg_offset"]), load)
 
-    run.for_each_batch(price_quotes(decode_sales(messages, ["product_id", "product_price"])), apply)
+    sales = decode_sales(topic.stream(in_order=True), ["product_id", "product_price"])
+    run.for_each_batch(price_quotes(sales), apply)
     return changes.read()
 
 
-def drop_retries(messages: DataFrame, output: Topic, state: str, run: StreamRun) -> None:
+def drop_retries(topic: MessageSource, output: Topic, state: str, run: StreamRun) -> None:
     """Pass on the first of all messages with the same time, key and value.
 
     ``dropDuplicates`` would keep an arbitrary copy. Here only fingerprints are shuffled and
     stored, and a batch is compared with just those that were sent within its own time span.
     """
     identity = ["sent_at", "fingerprint"]
-    seen = Table(messages.sparkSession, state)
+    seen = Table(topic.spark, state)
     seen.create(StructType.fromDDL("sent_at timestamp_ntz, fingerprint binary"))
 
     def forward(batch: DataFrame, load: str) -> None:
@@ -68,4 +71,4 @@ def drop_retries(messages: DataFrame, output: Topic, state: str, run: StreamRun)
         seen.append(firsts, load)
 
     content = fingerprint("msg_key", "msg_value")
-    run.for_each_batch(messages.withColumn("fingerprint", content), forward)
+    run.for_each_batch(topic.stream(in_order=True).withColumn("fingerprint", content), forward)

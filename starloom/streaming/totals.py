@@ -2,7 +2,7 @@
 
 Most of them must count a message however late it comes, so their state is as large as their
 result. They keep it in the result table: each micro-batch is aggregated alone and merged in.
-Each function takes a stream of messages and returns its table as the run left it.
+Each function returns its table as the run left it.
 """
 
 from __future__ import annotations
@@ -25,18 +25,20 @@ from starloom.operators.totals import add_up, join_visits, visits_of
 from starloom.scratch import stage
 from starloom.sinks.tables import MergeTable, Table
 from starloom.sources.messages import decode_sales, with_field_texts
+from starloom.sources.topic import MessageSource
 from starloom.streaming.runner import StreamRun
 
 VISIT_GAP = timedelta(minutes=30)
 
 
-def daily_store_revenue(messages: DataFrame, target: str, run: StreamRun) -> DataFrame:
+def daily_store_revenue(topic: MessageSource, target: str, run: StreamRun) -> DataFrame:
     """Sales, units and revenue per store and sale date. A late sale corrects its own day."""
     keys = ["sale_date", "store_id"]
     columns = "sale_date date, store_id bigint, sales bigint, units bigint, revenue decimal(22,2)"
-    table = _totals_table(messages.sparkSession, target, columns, keys)
+    table = _totals_table(topic.spark, target, columns, keys)
+    fields = ["store_id", "sale_date_sql", "sale_quantity", "sale_total_price"]
     sales = (
-        decode_sales(messages, ["store_id", "sale_date_sql", "sale_quantity", "sale_total_price"])
+        decode_sales(topic.stream(), fields)
         .withColumn("sale_date", parse_iso_date("sale_date_sql"))
         .select(*keys, "sale_quantity", _revenue())
         .dropna(subset=keys)
@@ -51,14 +53,14 @@ def daily_store_revenue(messages: DataFrame, target: str, run: StreamRun) -> Dat
 
 
 def country_revenue(
-    messages: DataFrame, customers: DataFrame, products: DataFrame, target: str, run: StreamRun
+    topic: MessageSource, customers: DataFrame, products: DataFrame, target: str, run: StreamRun
 ) -> DataFrame:
     """Sales and revenue per stored customer country and product category; null if not stored."""
     keys = ["country", "category"]
     columns = "country string, category string, sales bigint, revenue decimal(22,2)"
-    table = _totals_table(messages.sparkSession, target, columns, keys)
+    table = _totals_table(topic.spark, target, columns, keys)
     ids = ["customer_id", "product_id"]
-    sales = decode_sales(messages, [*ids, "sale_total_price"]).dropna(how="all", subset=ids)
+    sales = decode_sales(topic.stream(), [*ids, "sale_total_price"]).dropna(how="all", subset=ids)
     labels = [
         (customers.select("customer_id", normalized("country").alias("country")), "customer_id"),
         (products.select("product_id", normalized("category").alias("category")), "product_id"),
@@ -71,12 +73,12 @@ def country_revenue(
     return table.read()
 
 
-def hourly_message_counts(messages: DataFrame, target: str, run: StreamRun) -> DataFrame:
+def hourly_message_counts(topic: MessageSource, target: str, run: StreamRun) -> DataFrame:
     """Messages, unreadable ones, bytes and the exact number of distinct keys per hour sent.
 
     A second table remembers the keys of each hour, so that a key counts when it first appears.
     """
-    spark = messages.sparkSession
+    spark = topic.spark
     counts = _totals_table(
         spark,
         f"{target}/counts",
@@ -86,7 +88,7 @@ def hourly_message_counts(messages: DataFrame, target: str, run: StreamRun) -> D
     )
     seen = Table(spark, f"{target}/keys")
     seen.create(StructType.fromDDL("hour_start timestamp_ntz, msg_key string"))
-    measured = with_field_texts(messages, []).select(
+    measured = with_field_texts(topic.stream(), []).select(
         hour_start(F.col("sent_at")).alias("hour_start"),
         "msg_key",
         F.col("body").isNull().alias("is_unreadable"),
@@ -112,32 +114,32 @@ def hourly_message_counts(messages: DataFrame, target: str, run: StreamRun) -> D
 
 
 def customer_visits(
-    messages: DataFrame, target: str, run: StreamRun, gap: timedelta = VISIT_GAP
+    topic: MessageSource, target: str, run: StreamRun, gap: timedelta = VISIT_GAP
 ) -> DataFrame:
     """The visits of each identified customer. A late sale can join two visits into one."""
-    table = MergeTable(messages.sparkSession, target, partial(join_visits, gap=gap))
+    table = MergeTable(topic.spark, target, partial(join_visits, gap=gap))
     table.create(
         StructType.fromDDL(
             "customer_id bigint, first_sent_at timestamp_ntz, last_sent_at timestamp_ntz, "
             "sales bigint, revenue decimal(22,2)"
         )
     )
-    sales = decode_sales(messages, ["customer_id", "sale_total_price"]).where(is_known_customer())
+    sales = decode_sales(topic.stream(), ["customer_id", "sale_total_price"])
     run.for_each_batch(
-        sales.select("customer_id", "sent_at", _revenue()),
+        sales.where(is_known_customer()).select("customer_id", "sent_at", _revenue()),
         lambda batch, load: table.merge(visits_of(batch, gap), load),
     )
     return table.read()
 
 
 def closed_hours(
-    messages: DataFrame, target: str, run: StreamRun, wait: str = "2 hours"
+    topic: MessageSource, target: str, run: StreamRun, wait: str = "2 hours"
 ) -> DataFrame:
     """Sales per product category and hour sent, appended once the topic is ``wait`` past the hour.
 
     A closed hour is never revised and leaves the state store; later messages for it are dropped.
     """
-    sales = decode_sales(messages, ["product_category"]).select(
+    sales = decode_sales(topic.stream(in_order=True), ["product_category"]).select(
         F.timestamp_micros(epoch_micros("sent_at")).alias("event_time"),
         normalized("product_category").alias("category"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from starloom.session import build_session
 from starloom.sinks.tables import MergeTable
 from tests.awkward import write_awkward_tables, write_empty_tables
-from tests.support import data_dir, settings
+from tests.support import AT_SCALE, data_dir, settings
 
 
 @pytest.fixture(scope="session")
@@ -28,14 +28,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture
 def at_scale(spark) -> Iterator[None]:
-    """Make small inputs take the plans of large ones, in a time zone off by half an hour."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.starloom.batchBytes": "50000",
-    }
-    with settings(spark, large):
+    with settings(spark, AT_SCALE):
         yield
 
 

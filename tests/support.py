@@ -22,6 +22,14 @@ from starloom.model import RAW_SCHEMA, TOPIC_SCHEMA
 
 START = datetime(2024, 1, 1)
 
+# Makes small inputs take the plans of large ones, in a time zone that is off by half an hour.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.starloom.batchBytes": "50000",
+    "spark.sql.session.timeZone": "America/St_Johns",
+}
+
 
 def data_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"

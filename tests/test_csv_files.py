@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 from pathlib import Path
 from random import Random
 
@@ -87,6 +88,18 @@ def test_no_matching_file_and_no_folder_give_no_rows(spark, tmp_path):
         assert raw.isEmpty()
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0])
+def test_old_files_that_are_done_are_not_read_again(spark, tmp_path, whole_file_bytes):
+    names = [f"MOCK_DATA{n}.csv" for n in range(3)]
+    folder = land(tmp_path, dict.fromkeys(names, "a\n1"))
+    for day, name in enumerate(names, start=1):
+        os.utime(tmp_path / name, (0, day * 86_400))
+    landing = Landing(folder, fields=FIELDS, whole_file_bytes=whole_file_bytes)
+    for count in (1, 3):
+        done = frame(spark, [(name,) for name in names[:count]], "file_name string")
+        assert values(landing.scan(spark, done), "file_name") == names[count:]
+
+
 def test_an_archive_cannot_write_outside_its_folder_or_over_files(spark, tmp_path):
     archive = frame(spark, [("MOCK_DATA/../../x.csv", "id\n1")], SCHEMAS["csv_files"])
     landing = restore_landing(archive, str(tmp_path / "in box"))

@@ -28,7 +28,7 @@ def stores(spark, *rows: dict):
 
 
 def test_a_stream_inserts_and_updates_but_keeps_created_at(spark, database, tmp_path):
-    topic, run = FolderTopic(f"{tmp_path}/topic"), StreamRun(f"{tmp_path}/progress")
+    topic, run = FolderTopic(spark, f"{tmp_path}/topic"), StreamRun(f"{tmp_path}/progress")
     paws = "\N{PAW PRINTS}" * 20
     batches = {
         MONDAY: [message(1, {"store_id": 1, "store_name": "old", "store_phone": "1"})],

@@ -94,8 +94,8 @@ def test_kafka_records_of_other_senders_are_ordered_by_offset_then_partition(spa
     assert [key for _, key in in_order] == ["a", "b", "c"]
 
 
-def test_topic_addresses():
-    assert open_topic("kafka://a:9092,b:9092/sales") == KafkaTopic("a:9092,b:9092", "sales")
-    assert open_topic("hdfs:///topics/sales") == FolderTopic("hdfs:///topics/sales")
+def test_topic_addresses(spark):
+    assert open_topic(spark, "kafka://a:1,b:2/sales") == KafkaTopic(spark, "a:1,b:2", "sales")
+    assert open_topic(spark, "hdfs:///topics/sales") == FolderTopic(spark, "hdfs:///topics/sales")
     with pytest.raises(ValueError):
-        open_topic("kafka://a:9092")
+        open_topic(spark, "kafka://a:1")

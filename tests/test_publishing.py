@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import os
 from pathlib import Path
 
 import pytest
@@ -26,7 +27,7 @@ class Site:
 
     def __init__(self, spark, home: Path):
         self.spark, self.home = spark, home
-        self.topic, self.landing = FolderTopic(f"{home}/topic"), Landing(f"{home}/landing")
+        self.topic, self.landing = FolderTopic(spark, f"{home}/topic"), Landing(f"{home}/landing")
         (home / "landing").mkdir()
 
     def land(self, suffix: str, *records: str) -> None:
@@ -37,7 +38,7 @@ class Site:
         return Publisher(self.spark, self.topic, f"{self.home}/state", **options)
 
     def sent(self) -> list[tuple]:
-        sales = decode_sales(self.topic.read(self.spark))
+        sales = decode_sales(self.topic.read())
         return values(sales, "msg_offset", "customer_email", "customer_id")
 
 
@@ -114,6 +115,8 @@ def test_a_watched_folder_sends_each_file_once_even_if_its_progress_is_lost(site
     site.land("1", '"a\nb",1', ",1")
     watch("progress")
     site.land("2", "c,1")
+    # As if it had been written years ago and moved in only now.
+    os.utime(f"{site.landing.folder}/MOCK_DATA2.csv", (0, 10**9))
     for progress in ("progress", "new-progress"):
         watch(progress)
         assert site.sent() == [(1, "a\nb", 1), (2, "", 0), (3, "c", 3)]

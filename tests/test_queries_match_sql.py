@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from unittest import mock
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from starloom.queries import all_queries
-from tests.support import assert_same_table, data_dir, sql_result
+from tests.support import AT_SCALE, assert_same_table, data_dir, settings, sql_result
 
 QUERIES = all_queries()
 
@@ -21,28 +27,73 @@ def statement_of(name: str) -> str | None:
 STATED = [name for name in QUERIES if statement_of(name)]
 
 
-def check(spark, name: str, folder: str) -> int:
-    actual = QUERIES[name](spark, folder).toArrow()
-    assert_same_table(actual, sql_result(statement_of(name), folder))
-    return actual.num_rows
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, name):
-    rows = check(spark, name, data_dir("sf0.01"))
-    # The sample star breaks no constraint; every other query has something to find in it.
-    assert (rows == 0) == (name == "check_stored_constraints")
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_rows_with_the_plans_of_large_tables(spark, at_scale, awkward_dir, name):
-    assert check(spark, name, awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATED:
-        check(spark, name, empty_dir)
-    else:
-        expected = 5 if name == "approx_dimension_sizes" else 0
-        assert len(QUERIES[name](spark, empty_dir).collect()) == expected
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan has no Python UDF, no join without keys, and no sort of everything in one task."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan)
+    assert not re.search(r"Sort \[.*\n.*Exchange SinglePartition", plan)
+
+
+def run_selected(request, spark, folder: str) -> Iterator[dict[str, Future]]:
+    """Run the queries of a test class side by side, checking each plan they write or return."""
+    write_parquet = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert_scalable(writer._df)
+        write_parquet(writer, *arguments, **options)
+
+    def run(name: str) -> pa.Table:
+        result = QUERIES[name](spark, folder)
+        assert_scalable(result)
+        return result.toArrow()
+
+    tests = (item for item in request.session.items if item.cls is request.cls)
+    names = [test.callspec.params["name"] for test in tests]
+    with mock.patch.object(DataFrameWriter, "parquet", checked_write):
+        with ThreadPoolExecutor(4) as pool:
+            yield {name: pool.submit(run, name) for name in names}
+            pool.shutdown(cancel_futures=True)
+
+
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def runs(request, spark):
+        yield from run_selected(request, spark, data_dir("sf0.01"))
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, runs, name):
+        rows = runs[name].result()
+        assert_same_table(rows, sql_result(statement_of(name), data_dir("sf0.01")))
+        # The sample star breaks no constraint; every other query has something to find in it.
+        assert (rows.num_rows == 0) == (name == "check_stored_constraints")
+
+
+class TestAwkwardRowsWithThePlansOfLargeTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def runs(request, spark, awkward_dir):
+        with settings(spark, AT_SCALE):
+            yield from run_selected(request, spark, awkward_dir)
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, runs, awkward_dir, name):
+        rows = runs[name].result()
+        assert rows.num_rows > 0
+        if name in STATED:
+            assert_same_table(rows, sql_result(statement_of(name), awkward_dir))
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def runs(request, spark, empty_dir):
+        yield from run_selected(request, spark, empty_dir)
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_result(self, runs, empty_dir, name):
+        rows = runs[name].result()
+        if name in STATED:
+            assert_same_table(rows, sql_result(statement_of(name), empty_dir))
+        else:
+            assert rows.num_rows == (5 if name == "approx_dimension_sizes" else 0)

@@ -11,10 +11,10 @@ from starloom.plans.load import FileLoader
 from starloom.plans.upsert import DimensionLoader
 from starloom.sinks.catalog import register_star
 from starloom.sinks.star import Star
-from starloom.sources.topic import FolderTopic
+from starloom.sources.topic import BATCH_BYTES_SETTING, FolderTopic
 from starloom.streaming.loads import stream_dimensions, stream_star
 from starloom.streaming.runner import StreamRun
-from tests.support import failing, frame, message, messages, raw_sales, values
+from tests.support import failing, frame, message, messages, raw_sales, settings, values
 
 MONDAY, TUESDAY = datetime(2025, 1, 6), datetime(2025, 1, 7)
 LONG_PHONE = "5" * 21
@@ -107,13 +107,13 @@ def test_a_file_load_overwrites_a_streamed_member(spark, tmp_path):
 
 
 def test_a_batch_stopped_between_two_dimensions_is_not_counted_twice(spark, tmp_path, star):
-    topic = FolderTopic(f"{tmp_path}/topic", batch_bytes=1)
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
     run = StreamRun(f"{tmp_path}/progress")
     for offset in (1, 2):
         sale = messages(spark, message(offset, {"customer_id": 1, "store_id": 1}))
         topic.publish(sale.coalesce(1), str(offset))
     loader = DimensionLoader(star, [CUSTOMER, STORE], count_offers=True)
-    with failing(star.dimensions[STORE], "merge"):
+    with settings(spark, {BATCH_BYTES_SETTING: "1"}), failing(star.dimensions[STORE], "merge"):
         stream_dimensions(topic, loader, run)
     assert [values(star.dimensions[key].read(), "offers") for key in (CUSTOMER, STORE)] == [[1], []]
     stream_dimensions(topic, loader, run)
@@ -121,7 +121,7 @@ def test_a_batch_stopped_between_two_dimensions_is_not_counted_twice(spark, tmp_
 
 
 def test_the_streamed_star_survives_a_failure_and_a_replay(spark, tmp_path, star):
-    topic = FolderTopic(f"{tmp_path}/topic")
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
 
     def load(progress: str, load_time: datetime) -> None:
         stream_star(topic, star, StreamRun(f"{tmp_path}/{progress}"), load_time)

@@ -44,22 +44,22 @@ class StopsAfterWriting(StreamRun):
 
 
 def following(job):
-    return lambda inputs, topic, target, run: job(topic.stream(inputs.spark), target, run)
+    return lambda inputs, topic, target, run: job(topic, target, run)
 
 
 def country_revenue(inputs, topic, target, run):
     stored = map(inputs.dimension, (CUSTOMER, PRODUCT))
-    return totals.country_revenue(topic.stream(inputs.spark), *stored, target, run)
+    return totals.country_revenue(topic, *stored, target, run)
 
 
 def price_changes(inputs, topic, target, run):
-    return events.track_prices(topic.stream(inputs.spark), inputs.dimension(PRODUCT), target, run)
+    return events.track_prices(topic, inputs.dimension(PRODUCT), target, run)
 
 
 def drop_retries(inputs, topic, target, run):
-    output = FolderTopic(f"{target}/output")
-    events.drop_retries(topic.stream(inputs.spark), output, f"{target}/seen", run)
-    return output.read(inputs.spark)
+    output = FolderTopic(inputs.spark, f"{target}/output")
+    events.drop_retries(topic, output, f"{target}/seen", run)
+    return output.read()
 
 
 def append_facts(inputs, topic, target, run):
@@ -83,7 +83,7 @@ JOBS = {
 @pytest.mark.parametrize("name", JOBS)
 def test_three_runs_with_a_retried_batch(spark, deferred_merges, awkward_dir, tmp_path, name):
     job, sql = JOBS[name]
-    inputs, topic = InputTables(spark, awkward_dir), FolderTopic(f"{tmp_path}/topic")
+    inputs, topic = InputTables(spark, awkward_dir), FolderTopic(spark, f"{tmp_path}/topic")
     parts = split_in_order(inputs.messages(), "msg_offset", 3)
     for n, kind_of_run in enumerate([StreamRun, StopsAfterWriting, StreamRun]):
         topic.publish(parts[n], str(n))
@@ -110,10 +110,10 @@ def test_a_failure_between_result_and_state(spark, awkward_dir, tmp_path, name,
 
 def run_in_turn(spark, tmp_path, job, *batches: list) -> list[list]:
     """The job's table after each batch of messages."""
-    topic, results = FolderTopic(f"{tmp_path}/topic"), []
+    topic, results = FolderTopic(spark, f"{tmp_path}/topic"), []
     for n, batch in enumerate(batches):
         topic.publish(messages(spark, *batch), str(n))
-        table = job(topic.stream(spark), f"{tmp_path}/target", StreamRun(f"{tmp_path}/progress"))
+        table = job(topic, f"{tmp_path}/target", StreamRun(f"{tmp_path}/progress"))
         results.append(values(table))
     return results
 
@@ -146,7 +146,7 @@ def test_a_large_archive_is_replayed_in_bounded_batches_of_rising_offsets(
 ):
     inputs, batches = InputTables(spark, awkward_dir), []
     StreamRun(str(tmp_path)).for_each_batch(
-        inputs.topic(in_order=True).stream(spark),
+        inputs.topic().stream(in_order=True),
         lambda batch, _: batches.append(values(batch, "msg_offset")),
     )
     assert len(batches) > 1
