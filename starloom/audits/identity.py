@@ -39,7 +39,7 @@ def reused_ids(sales: DataFrame) -> DataFrame:
     """The natural keys of each id that came with more than one; ``is_latest`` marks the winner."""
     uses = stage(
         keyed_members(sales)
-        .dropna(subset="member_id")
+        .where(F.isnotnull("member_id"))
         .groupBy(*MEMBER, "natural_key")
         .agg(
             F.count("*").alias("messages"),
@@ -101,7 +101,7 @@ def reconcile_registry(registry: DataFrame, dimensions: Mapping[Dimension, DataF
         .when(F.col("stored_key") != F.col("registry_key"), "overwritten")
     )
     pairs = union_all([lookup(listed, stored, MEMBER), unlisted])
-    return pairs.withColumn("problem", problem).dropna(subset="problem")
+    return pairs.withColumn("problem", problem).where(F.isnotnull("problem"))
 
 
 def near_duplicate_customers(customers: DataFrame) -> DataFrame:

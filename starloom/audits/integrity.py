@@ -56,13 +56,13 @@ def constraint_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
         ]
         findings.append(rows.select(table_name, row_id, F.inline(F.array(*checks))))
         for name in (spec.key, *(column.name for column in spec.columns if column.unique)):
-            groups = rows.dropna(subset=name).groupBy(name)
+            groups = rows.where(F.isnotnull(name)).groupBy(name)
             repeats = groups.agg(
                 F.min(spec.key).alias("row_id"),
                 _finding(F.count("*") > 1, name, "repeated").alias("finding"),
             )
             findings.append(repeats.select(table_name, "row_id", "finding.*"))
-    return union_all(findings).dropna(subset="problem")
+    return union_all(findings).where(F.isnotnull("problem"))
 
 
 def _finding(is_broken: Column, column_name: str, problem: str) -> Column:
@@ -128,4 +128,5 @@ def _id_uses(fact: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
         F.struct(F.lit(name).alias("dim_name"), F.col(f"{name}_id").alias("member_id"))
         for name in tables
     )
-    return fact.select("sale_id", "created_at", F.inline(F.array(*ids))).dropna(subset="member_id")
+    uses = fact.select("sale_id", "created_at", F.inline(F.array(*ids)))
+    return uses.where(F.isnotnull("member_id"))

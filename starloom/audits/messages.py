@@ -29,6 +29,7 @@ from starloom.operators.dimensions import (
 )
 from starloom.operators.joins import lookup, union_all
 from starloom.operators.ordering import highest, in_order
+from starloom.operators.planning import select_once
 from starloom.scratch import stage
 from starloom.sources.messages import (
     NUMBER_FIELDS,
@@ -49,16 +50,21 @@ def dead_letters(messages: DataFrame) -> DataFrame:
         F.when((F.col(name) != "") & typed_field(name).isNull(), name)
         for name in sorted(NUMBER_FIELDS)
     )
+    checked = select_once(
+        texts,
+        *messages.columns,
+        F.isnull("body").alias("is_unreadable"),
+        F.coalesce(*map(typed_field, ID_COLUMNS)).alias("any_id"),
+        F.array_compact(F.array(*lost)).alias("lost_fields"),
+    )
     reason = (
-        F.when(F.isnull("body"), F.when(is_blank("msg_value"), "empty").otherwise("unreadable"))
-        .when(F.coalesce(*map(typed_field, ID_COLUMNS)).isNull(), "no_ids")
+        F.when(is_blank("msg_value"), "empty")
+        .when(F.col("is_unreadable"), "unreadable")
+        .when(F.isnull("any_id"), "no_ids")
         .when(F.size("lost_fields") > 0, "unfit_fields")
     )
-    return (
-        texts.withColumn("lost_fields", F.array_compact(F.array(*lost)))
-        .select(*messages.columns, reason.alias("reason"), "lost_fields")
-        .dropna(subset="reason")
-    )
+    letters = checked.select(*messages.columns, reason.alias("reason"), "lost_fields")
+    return letters.where(F.isnotnull("reason"))
 
 
 def field_inventory(messages: DataFrame) -> DataFrame:
@@ -142,7 +148,7 @@ def lossy_casts(messages: DataFrame, dimension: Dimension = PRODUCT) -> DataFram
     cast = [a for a in dimension.attributes if isinstance(a.type, (DateType, DecimalType))]
     offers = carrying(decode_sales(messages, dimension.message_fields), dimension)
     losses = offers.select("msg_offset", dimension.id_column, F.inline(F.array(*map(loss, cast))))
-    return losses.dropna(subset="problem")
+    return losses.where(F.isnotnull("problem"))
 
 
 def preview_changes(messages: DataFrame, stored: Mapping[Dimension, DataFrame]) -> DataFrame:

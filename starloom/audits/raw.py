@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import half_up, parse_number, sum_or_zero
 from starloom.functions.text import is_blank
 from starloom.model import ARRIVAL, MEASURES, PRICE, RAW_FIELDS, REVENUE, SALE_TOTAL
 from starloom.operators.joins import union_all
+from starloom.operators.planning import select_once
 from starloom.sources import csv_text
 from starloom.sources.landing import SALES_FILES
 
@@ -62,13 +63,14 @@ def profile_columns(raw: DataFrame, columns: Sequence[str] = RAW_FIELDS) -> Data
 def wrong_totals(raw: DataFrame) -> DataFrame:
     """Sales whose total is off from price times quantity by more than a cent for each unit."""
 
-    def number(name: str):
+    def number(name: str) -> Column:
         return parse_number(name, MEASURES[name])
 
     quantity = F.col("quantity")
     expected = (F.col("price") * quantity).cast(REVENUE)
     return (
-        raw.select(
+        select_once(
+            raw,
             *ARRIVAL,
             half_up(number("product_price"), PRICE).alias("price"),
             number("sale_quantity").alias("quantity"),

@@ -26,7 +26,7 @@ def predict_categories(products: DataFrame, hold_out_one_in: int = 5) -> DataFra
     """
     label = F.nullif(normalized("category"), F.lit("")).alias("label")
     examples = stage(products.select("product_id", label, _tokens().alias("tokens")))
-    labelled = examples.dropna(subset="label")
+    labelled = examples.where(F.isnotnull("label"))
     size = labelled.count()
     size -= size // hold_out_one_in
     numbered = number_rows(labelled.select("product_id"), "place", ["product_id"])

@@ -86,7 +86,8 @@ def learn_rules(profiles: DataFrame) -> list[Rule]:
     rules are measured against the best of them.
     """
     usual = F.max(F.struct("sales", *TRAITS)).alias("usual")
-    people = profiles.dropna(subset="email").groupBy("email").agg(usual).select("email", "usual.*")
+    known = profiles.where(F.isnotnull("email"))
+    people = known.groupBy("email").agg(usual).select("email", "usual.*")
     groups = (
         _agreements(people, CANDIDATE_RULES, "email")
         .groupBy("values", "rule")
@@ -108,7 +109,7 @@ def _agreements(records: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFr
     }
     values = F.array(*(sum(map(F.col, rule)) for rule in rules)).cast("array<bigint>")
     per_rule = F.posexplode(values).alias("rule", "values")
-    return records.withColumns(hashes).select(*keep, per_rule).dropna(subset="values")
+    return records.withColumns(hashes).select(*keep, per_rule).where(F.isnotnull("values"))
 
 
 def _is_mixed() -> Column:
@@ -136,5 +137,5 @@ def _people(profiles: DataFrame, roots: DataFrame) -> DataFrame:
         .withColumn("person_key", F.md5(F.coalesce("root", "node")))
     )
     commonest = F.min(F.struct("commonest_first", "email"))["email"].alias("person_email")
-    emails = nodes.dropna(subset="email").groupBy("person_key").agg(commonest)
+    emails = nodes.where(F.isnotnull("email")).groupBy("person_key").agg(commonest)
     return stage(lookup(nodes, emails, "person_key").select("node", "person_key", "person_email"))

@@ -13,7 +13,7 @@ from starloom.functions.numbers import parse_number, plain_number, sum_or_zero
 from starloom.functions.text import or_empty
 from starloom.model import DATE_FIELDS, MEASURES, RAW_FIELDS
 from starloom.operators.joins import lookup, union_all
-from starloom.operators.sizes import fits_broadcast
+from starloom.operators.planning import fits_broadcast
 from starloom.scratch import stage
 
 BAD_MEASURE = "bad_measure"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import commonest
-from starloom.operators.sizes import fits_broadcast
+from starloom.operators.planning import fits_broadcast
 
 # Keys that hold at least this share of the rows can be spread over several tasks. There are at
 # most 200 of them, whatever the size of the data; adaptive execution evens out the rest.

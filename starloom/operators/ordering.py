@@ -7,11 +7,11 @@ same group add is carried over from a summary with one row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.scratch import stage
@@ -99,7 +99,7 @@ class OrderedRows:
         return F.broadcast(carried.where(F.col("_carry").isNotNull()))
 
 
-def _earlier(partition_by, order_by):
+def _earlier(partition_by: Sequence[str], order_by: Iterable[Column]) -> WindowSpec:
     window = Window.partitionBy(*partition_by).orderBy(*order_by)
     return window.rowsBetween(Window.unboundedPreceding, -1)
 

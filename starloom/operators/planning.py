@@ -1,8 +1,9 @@
-"""Choices that depend on how large a table is, made from the planner's estimate without a job."""
+"""Working with the optimiser: its size estimates, and the cases in which it needs a nudge."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -26,3 +27,11 @@ def spread(files: DataFrame) -> DataFrame:
     """Share a small table among all cores ahead of costly parsing. A large one is left as it is."""
     cores = idle_cores_to_fill(files)
     return files.repartition(cores) if cores else files
+
+
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """A ``select`` of costly columns that a later filter will not compute a second time.
+
+    A filter is pushed below a projection by copying its expressions, but not below a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))

@@ -5,38 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import lookup
+from starloom.operators.planning import spread
+from starloom.scratch import stage
+
+SEGMENTS = 4
+
 
 def one_edit_pairs(texts: DataFrame) -> DataFrame:
     """The pairs ``text`` < ``other_text`` with one code point inserted, deleted or replaced.
 
     Two texts differ by a replacement exactly if deleting the same place from both makes them
-    equal, and by an insertion if one is a deletion of the other. So each distinct text is listed
-    under the hash of itself and of each deletion. A hash gathers at most one text per place and
-    letter of the alphabet, however many rows there are, and only matching places are paired.
+    equal, and by an insertion if one is a deletion of the other. So texts are listed under the
+    hashes of their deletions. A hash gathers at most one text per place and letter of the
+    alphabet, however many rows there are, and only matching places are paired.
     """
-    texts = texts.select("text").distinct().withColumn("id", F.xxhash64("text"))
-    text, place = F.col("text"), F.col("place")
-    # Place 0 deletes nothing.
+    text, place, other_place = F.col("text"), F.col("place"), F.col("other_place")
     remainder = F.concat(F.left(text, place - 1), F.substr(text, place + 1))
-    variants = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        F.xxhash64(remainder).alias("variant"), "place", "id"
-    )
-    other_place = F.col("other_place")
-    replaced = (place == other_place) & (F.col("id") < F.col("other_id"))
+    places = _possible_places(spread(stage(texts.select(text).distinct())))
+    variants = stage(places.select(F.xxhash64(remainder).alias("variant"), place, text))
+    replaced = (place == other_place) & (text < F.col("other_text"))
     inserted = (place == 0) & (other_place > 0)
-    candidates = (
-        variants.hint("merge")
-        .join(variants.toDF("variant", "other_place", "other_id"), "variant")
-        .where(replaced | inserted)
-        .select("id", "other_id")
+    ends = F.least(text, "other_text"), F.greatest(text, "other_text")
+    return (
+        variants.join(variants.toDF("variant", "other_place", "other_text"), "variant")
+        .where((replaced | inserted) & (F.levenshtein(text, "other_text", 1) == 1))
+        .select(*ends)
+        .toDF("text", "other_text")
         .distinct()
     )
-    return (
-        candidates.join(texts, "id")
-        .join(texts.toDF("other_text", "other_id"), "other_id")
-        .where(F.levenshtein("text", "other_text", 1) == 1)
-        .select(
-            F.least("text", "other_text").alias("text"),
-            F.greatest("text", "other_text").alias("other_text"),
-        )
+
+
+def _possible_places(texts: DataFrame) -> DataFrame:
+    """Each ``text`` with every ``place`` whose deletion can lead to a partner; 0 deletes nothing.
+
+    Cut the longer text of a pair into segments: the two agree outside the one with the edit. A
+    text is therefore first listed with each segment blanked, as the longer of a pair and as the
+    shorter. Most texts share none of these few listings with another, and drop out here.
+    """
+    text, size, segment = F.col("text"), F.col("size"), F.col("segment")
+    width = F.ceil(size / SEGMENTS).cast("int")
+    start, end = segment * width, F.least((segment + 1) * width, size)
+    listings = (
+        texts.withColumn("size", F.explode(F.array(F.length(text), F.length(text) + 1)))
+        .withColumn("segment", F.explode(F.lit(list(range(SEGMENTS)))))
+        .where(start < size)
+        .withColumn("rest", F.xxhash64(size, F.left(text, start), F.right(text, size - end)))
     )
+    shared = stage(listings.groupBy("rest").count().where(F.col("count") > 1))
+    places = F.when(size > F.length(text), F.array(F.lit(0))).otherwise(F.sequence(start + 1, end))
+    return lookup(listings, shared, "rest", "left_semi").withColumn("place", F.explode(places))

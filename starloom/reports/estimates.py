@@ -54,7 +54,7 @@ def hot_keys(raw: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
 def sale_quantiles(fact: DataFrame, products: DataFrame) -> DataFrame:
     """The median and the 90th and 99th percentile of sale totals per product category."""
     percents = (50, 90, 99)
-    totals = fact.select("product_id", "total_price").dropna(subset="total_price")
+    totals = fact.select("product_id", "total_price").where(F.isnotnull("total_price"))
     quantiles = F.percentile_approx("total_price", [p / 100 for p in percents], QUANTILE_ACCURACY)
     columns = (quantiles[n].alias(f"p{percent}") for n, percent in enumerate(percents))
     categories = with_category(totals, products).groupBy("category")

@@ -40,7 +40,7 @@ def seller_ranking(fact: DataFrame, sellers: DataFrame) -> DataFrame:
 
 def supplier_scorecard(fact: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
     """Each supplier's totals, distinct products and stores, and the mean rating of its products."""
-    supplied = fact.dropna(subset="supplier_id")
+    supplied = fact.where(F.isnotnull("supplier_id"))
     # A rating of 0 stands for an unknown one.
     ratings = products.select("product_id", "rating").where(F.col("rating") != 0)
     per_product = stage(supplied.groupBy("supplier_id", "product_id").agg(*sales_totals()))

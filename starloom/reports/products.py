@@ -34,7 +34,7 @@ def bought_together(fact: DataFrame, dates: DataFrame) -> DataFrame:
     A basket is what one customer bought in one store on one day.
     """
     basket = F.struct("customer_id", "store_id", "sale_date").alias("basket")
-    bought = purchases(fact.dropna(subset="store_id"), dates)
+    bought = purchases(fact.where(F.isnotnull("store_id")), dates)
     items = stage(bought.select(basket, "product_id").distinct())
     all_baskets = items.select("basket").distinct().count()
     holding = items.groupBy("product_id").agg(F.count("*").cast("double").alias("holding"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import ratio, sum_money
@@ -55,7 +55,7 @@ def store_growth(fact: DataFrame, dates: DataFrame) -> DataFrame:
     """Each store's monthly revenue, against the calendar month before and the year so far."""
     month, revenue, previous = F.col("month_start"), F.col("revenue"), F.col("previous_revenue")
     monthly = (
-        dated(fact.dropna(subset="store_id"), dates)
+        dated(fact.where(F.isnotnull("store_id")), dates)
         .groupBy("store_id", F.trunc("sale_date", "month").alias("month_start"))
         .agg(sum_money("total_price").alias("revenue"))
     )
@@ -76,8 +76,10 @@ def rolling_category_revenue(fact: DataFrame, dates: DataFrame, products: DataFr
     daily = stage(
         with_category(sales, products).groupBy(day).agg(sum_money("total_price").alias("revenue"))
     )
-    span = (F.lit(end).cast("date") for end in daily.agg(F.min(day[1]), F.max(day[1])).first())
-    calendar = daily.select("category").distinct().withColumn(day[1], F.explode(F.sequence(*span)))
+    ends = F.min("sale_date"), F.max("sale_date")
+    span = (F.lit(end).cast("date") for end in daily.agg(*ends).first())
+    categories = daily.select("category").distinct()
+    calendar = categories.withColumn("sale_date", F.explode(F.sequence(*span)))
     gapless = union_all([daily, calendar]).groupBy(day).agg(sum_money("revenue").alias("revenue"))
     in_time = Window.partitionBy("category").orderBy("sale_date")
     spans = {f"revenue_{days}d": in_time.rowsBetween(1 - days, 0) for days in (7, 28)}
@@ -86,7 +88,7 @@ def rolling_category_revenue(fact: DataFrame, dates: DataFrame, products: DataFr
     )
 
 
-def _summed_again():
+def _summed_again() -> tuple[Column, ...]:
     """``sales_totals`` of rows that are themselves such totals."""
     return (
         F.sum("sales").alias("sales"),

@@ -5,7 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
+from uuid import uuid4
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,18 +128,16 @@ def restore_landing(files: DataFrame, folder: str) -> Landing:
     target.make()
     uri = target.uri()
 
-    # Self-contained, so that executors need not have this package installed.
+    # Nested, so that it is sent by value and executors need not have this package installed.
     def write_files(batches):
-        from urllib.parse import quote
-
-        from pyarrow import fs
-
         system, root = fs.FileSystem.from_uri(quote(uri.replace("s3a:", "s3:", 1), safe=":/@"))
         for batch in batches:
             for name, text in zip(batch["file_name"].to_pylist(), batch["file_text"]):
-                path = f"{root}/{quote(name, safe=' ()')}"
-                with system.open_output_stream(path, compression=None) as output:
+                # Renamed when whole, so that a task that is lost or raced leaves no torn file.
+                draft = f"{root}/_draft-{uuid4().hex}"
+                with system.open_output_stream(draft) as output:
                     output.write(text.as_buffer())
+                system.move(draft, f"{root}/{quote(name, safe=' ()')}")
         return iter(())
 
     archive = files.select("file_name", "file_text")

@@ -17,7 +17,7 @@ from starloom.model import (
     Dimension,
     TableSpec,
 )
-from starloom.operators.sizes import spread
+from starloom.operators.planning import spread
 from starloom.session import tune
 from starloom.sources.topic import ArchivedTopic
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.files import Folder
 from starloom.functions.dates import epoch_micros, from_epoch_micros
 from starloom.model import TOPIC_SCHEMA
-from starloom.operators.sizes import estimated_bytes, idle_cores_to_fill
+from starloom.operators.planning import estimated_bytes, idle_cores_to_fill
 from starloom.scratch import new_folder
 
 # How much of a backlog one micro-batch takes. The setting overrides the bytes for a session.

@@ -68,6 +68,11 @@ def test_every_pair_one_edit_apart_is_found(spark, at_scale):
         return any(long[:n] + long[n + 1 :] == short for n in range(len(long)))
 
     texts = ["".join(t) for size in range(5) for t in product("aé\N{PAW PRINTS}", repeat=size)]
+    word = "0123456789"
+    for n in range(len(word) + 1):
+        edits = word[:n] + word[n + 1 :], word[:n] + "x" + word[n:], word[:n] + "y" + word[n + 1 :]
+        texts += [edit.translate({ord("5"): 0x100 + n}) for edit in {word, edits[n % 3]}]
+    texts = list(set(texts))
     texts += ["xy" * 1500 + ending for ending in ("", "a", "b", "ab", "ba")]
     pairs = one_edit_pairs(frame(spark, [(text,) for text in texts * 2], "text string"))
     assert values(pairs) == [pair for pair in combinations(sorted(texts), 2) if one_edit(*pair)]
