@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.audits.integrity import OrphanError, star_summary, verify_foreign_keys
 from starloom.functions.dates import utc_now
-from starloom.model import STAR_TABLES
+from starloom.model import CUSTOMER, PRODUCT, STAR_TABLES
 from starloom.operators.cleanse import OnBadMeasure
 from starloom.plans.database import DatabaseLoader
 from starloom.plans.load import FileLoader
@@ -27,14 +27,28 @@ from starloom.sinks.catalog import list_columns, register_star
 from starloom.sinks.database import Database
 from starloom.sinks.star import Star
 from starloom.sources.landing import SALES_FILES, Landing
+from starloom.sources.tables import InputTables
 from starloom.sources.topic import open_topic
-from starloom.streaming import loads
+from starloom.streaming import events, loads, totals
 from starloom.streaming.publishing import watch_landing
 from starloom.streaming.runner import StreamRun
 
 # Kept out of the arguments, which other users of the machine can see.
 PASSWORD_VARIABLE = "STARLOOM_JDBC_PASSWORD"
 
+# The tables that can follow the topic: the job of each, and the stored dimensions it looks up.
+FOLLOWERS = {
+    "decoded": (events.store_decoded, ()),
+    "dead-letters": (events.store_dead_letters, ()),
+    "without-retries": (events.store_without_retries, ()),
+    "price-changes": (events.track_prices, (PRODUCT,)),
+    "message-counts": (totals.hourly_message_counts, ()),
+    "store-revenue": (totals.daily_store_revenue, ()),
+    "country-revenue": (totals.country_revenue, (CUSTOMER, PRODUCT)),
+    "visits": (totals.customer_visits, ()),
+    "closed-hours": (totals.closed_hours, ()),
+}
+
 
 def create(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the star's seven tables where missing, and list their columns."""
@@ -87,6 +101,16 @@ def consume_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def follow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep a table of events or totals current from the topic."""
+    job, needs = FOLLOWERS[args.table]
+    if needs and not args.lookup_in:
+        raise SystemExit(f"starloom: {args.table} needs --lookup-in")
+    stored = [InputTables(spark, args.lookup_in).dimension(dimension) for dimension in needs]
+    stream_run = _stream_run(args, f"{args.state}/progress/{args.table}")
+    return job(open_topic(spark, args.topic), *stored, f"{args.state}/{args.table}", stream_run)
+
+
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the new CSV files of a folder straight into the whole star."""
     star = Star(spark, args.star)
@@ -158,7 +182,9 @@ def _arguments() -> dict[str, dict]:
         "--backfill": {"action": "store_true", "help": "replace the star and count ids from 1"},
         "--jdbc-url": {"required": True, "help": f"the password comes from ${PASSWORD_VARIABLE}"},
         "--jdbc-property": {"action": "append", "default": [], "metavar": "NAME=VALUE"},
-        "--data-dir": {"required": True, "help": "folder of the input tables"},
+        "--data-dir": {"required": True, "help": "folder of the input tables, or of a star"},
+        "--lookup-in": {"metavar": "STAR", "help": "folder of the stored customers and products"},
+        "table": {"choices": FOLLOWERS},
         "statement": {"help": "such as 'SELECT count(*) FROM star.dim_customer'"},
         "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "%(choices)s"},
         "--output": {"help": "write the whole result to this new Parquet folder"},
@@ -175,6 +201,7 @@ def build_parser() -> argparse.ArgumentParser:
         publish: (*files, *stream, "--state"),
         consume: (*stream, "--star", "--with-facts"),
         consume_jdbc: (*stream, "--state", "--jdbc-url", "--jdbc-property"),
+        follow: ("table", *stream, "--state", "--lookup-in"),
         load: (*files, "--star", "--backfill"),
         compact: ("--star",),
         verify: ("--star",),

@@ -37,11 +37,14 @@ class FileLoader:
         self.star = star.create(limits=False)
         self.load_time = load_time
         self.policy = policy
-        self.registry = KeyRegistry(star.spark, f"{star.path}/registry")
-        self._ledger = FileLedger(star.spark, f"{star.path}/files")
+        self.registry = KeyRegistry(star.spark, f"{star.path}/registry").create()
+        self._ledger = FileLedger(star.spark, f"{star.path}/files", job="load")
 
     def backfill(self, raw: DataFrame) -> None:
-        """Replace the whole star by that of ``raw``, with all ids counted from 1."""
+        """Replace the whole star by that of ``raw``, with all ids counted from 1.
+
+        Messages that were published under the old ids must not be loaded into it afterwards.
+        """
         star = self.star
         with scratch_scope(star.spark):
             screening = Screening(raw, self.policy)

@@ -46,9 +46,9 @@ class Publisher:
         self.spark = spark
         self.topic = topic
         self.policy = policy
-        self.registry = KeyRegistry(spark, f"{state}/registry")
+        self.registry = KeyRegistry(spark, f"{state}/registry").create()
         self.quarantine = Table(spark, f"{state}/quarantine/rows")
-        self._ledger = FileLedger(spark, f"{state}/files")
+        self._ledger = FileLedger(spark, f"{state}/files", job="publish")
 
     def publish_folder(self, landing: Landing) -> None:
         """Publish the files of a landing folder that have not been published before."""

@@ -116,7 +116,7 @@ def date_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_key_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the raw sales' keys on top of the stored registry, and list all keys."""
     inputs = InputTables(spark, data_dir)
-    registry = KeyRegistry(spark, new_folder(spark, "registry"))
+    registry = KeyRegistry(spark, new_folder(spark, "registry")).create()
     stored = registry.adopt(inputs.key_registry(), inputs.key_counters()).keys()
     registry.extend(inputs.raw_sales(), "sales")
     added = registry.keys("sales").withColumn("is_new", F.lit(True))

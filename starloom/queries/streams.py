@@ -4,34 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.audits.messages import dead_letters
 from starloom.model import CUSTOMER, PRODUCT
 from starloom.scratch import new_folder
-from starloom.sources.messages import decode_sales
 from starloom.sources.tables import InputTables
-from starloom.sources.topic import FolderTopic, MessageSource
+from starloom.sources.topic import MessageSource
 from starloom.streaming import events, totals
 from starloom.streaming.runner import StreamRun
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 declared fields of every readable message, typed."""
-    topic, target, run = _follow_topic(spark, data_dir, "decoded")
-    return run.append_to(decode_sales(topic.stream()), target).drop("sent_at")
+    return events.store_decoded(*_follow_topic(spark, data_dir, "decoded")).drop("sent_at")
 
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages and fields that decoding loses, with the reason for each."""
-    topic, target, run = _follow_topic(spark, data_dir, "dead-letters")
-    return run.append_to(dead_letters(topic.stream()), target).drop("sent_at", "msg_value")
+    letters = events.store_dead_letters(*_follow_topic(spark, data_dir, "dead-letters"))
+    return letters.drop("sent_at", "msg_value")
 
 
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic without the copies that the sender's retries made."""
-    topic, target, run = _follow_topic(spark, data_dir, "retries")
-    output = FolderTopic(spark, f"{target}/topic")
-    events.drop_retries(topic, output, f"{target}/seen", run)
-    return output.read()
+    return events.store_without_retries(*_follow_topic(spark, data_dir, "retries"))
 
 
 def stream_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,12 @@ class FileLedger:
     """The files of every load, entered before its first write and signed off after its last.
 
     A retry thus covers exactly the same files, even if others have arrived meanwhile.
-    ``finished`` holds the row counts of the files that are done.
+    ``finished`` holds the row counts of the files that are done. Jobs that share a ledger
+    share the files: each is taken by one of them only.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, job: str):
+        self._job = job
         self._started = Table(spark, f"{path}/started")
         self.finished = Table(spark, f"{path}/finished")
 
@@ -28,13 +30,15 @@ class FileLedger:
         loads = self._started.loads()
         files = raw.select("file_name").distinct()
         # Unique, so that a topic or table shared with another ledger cannot mistake it for theirs.
-        next_load = f"{len(loads) + 1:06d}-{uuid.uuid4().hex[:12]}"
+        next_load = f"{len(loads) + 1:06d}-{uuid.uuid4().hex[:12]}-{self._job}"
         if not loads:
             self._started.append(files, next_load)
             yield next_load, raw
             return
         files = stage(files)
         for load in sorted(set(loads) - set(self.finished.loads())):
+            if not load.endswith(self._job):
+                raise ValueError(f"the load {load} must be finished by the job that began it")
             lost = self._started.read(load).join(files, "file_name", "left_anti").first()
             if lost:
                 raise ValueError(f"the unfinished load {load} needs the rows of {lost.file_name}")

@@ -19,8 +19,12 @@ class KeyRegistry:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = StructType([*REGISTRY_SCHEMA, StructField("part", StringType())])
-        self._table = Table(spark, path, partition_by=["part"]).create(schema)
+        self._table = Table(spark, path, partition_by=["part"])
+
+    def create(self) -> KeyRegistry:
+        """Create an empty registry if there is none."""
+        self._table.create(StructType([*REGISTRY_SCHEMA, StructField("part", StringType())]))
+        return self
 
     def keys(self, load: str | None = None) -> DataFrame:
         """``dim_name``, ``natural_key`` and ``member_id`` of all keys, or those one load added."""

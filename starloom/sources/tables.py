@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starloom.files import Folder
 from starloom.model import (
     DIM_DATE,
     DIMENSIONS,
@@ -19,12 +21,17 @@ from starloom.model import (
 )
 from starloom.operators.planning import spread
 from starloom.session import tune
+from starloom.sinks.registry import KeyRegistry
+from starloom.sinks.star import Star
 from starloom.sources.topic import ArchivedTopic
 
 
 @dataclass(frozen=True)
 class InputTables:
-    """Read-only access to the archived feeds and to the star that earlier loads left."""
+    """Read-only access to the archived feeds and to the star that earlier loads left.
+
+    ``folder`` may also be that of a ``Star``, whose tables and key registry are then read.
+    """
 
     spark: SparkSession
     folder: str
@@ -50,26 +57,40 @@ class InputTables:
         return ArchivedTopic(self.spark, f"{self.folder}/{{topic_messages.parquet}}")
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        return self._read(f"star_{dimension.name}", dimension.table.schema())
+        return self._star_table(f"star_{dimension.name}", dimension.table)
 
     def dimensions(self) -> dict[Dimension, DataFrame]:
         return {dimension: self.dimension(dimension) for dimension in DIMENSIONS}
 
     def dates(self) -> DataFrame:
-        return self._read("star_date", DIM_DATE.schema())
+        return self._star_table("star_date", DIM_DATE)
 
     def fact(self) -> DataFrame:
-        return self._read("star_fact", FACT_SALES.schema())
+        return self._star_table("star_fact", FACT_SALES)
 
     def star(self) -> dict[TableSpec, DataFrame]:
         dimensions = {dimension.table: rows for dimension, rows in self.dimensions().items()}
         return {**dimensions, DIM_DATE: self.dates(), FACT_SALES: self.fact()}
 
     def key_registry(self) -> DataFrame:
+        if self._loaded_star:
+            return KeyRegistry(self.spark, f"{self.folder}/registry").keys()
         return self._read("key_registry", REGISTRY_SCHEMA)
 
     def key_counters(self) -> DataFrame:
+        if self._loaded_star:
+            return KeyRegistry(self.spark, f"{self.folder}/registry").counters()
         return self._read("key_counters", "dim_name string, last_id bigint")
 
+    @cached_property
+    def _loaded_star(self) -> Star | None:
+        is_star = Folder(self.spark, self.folder).exists(FACT_SALES.name)
+        return Star(self.spark, self.folder) if is_star else None
+
+    def _star_table(self, name: str, spec: TableSpec) -> DataFrame:
+        if self._loaded_star:
+            return self._loaded_star.tables()[spec].read().select(spec.column_names)
+        return self._read(name, spec.schema())
+
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

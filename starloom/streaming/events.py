@@ -1,6 +1,7 @@
-"""Streams that depend on everything sent before: price changes, and the topic without retries.
+"""Streams that append a row for some of the messages.
 
-Both keep their memory in a table, which outlives any restart.
+Price changes and retries depend on everything sent before. Those jobs keep their memory in a
+table, which outlives any restart.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.audits.messages import dead_letters
 from starloom.functions.text import fingerprint
 from starloom.operators.dimensions import latest_per_key
 from starloom.operators.history import price_changes, price_quotes
@@ -18,10 +20,20 @@ from starloom.operators.joins import unseen, within_range_of
 from starloom.scratch import stage
 from starloom.sinks.tables import MergeTable, Table
 from starloom.sources.messages import decode_sales
-from starloom.sources.topic import MessageSource, Topic
+from starloom.sources.topic import FolderTopic, MessageSource, Topic
 from starloom.streaming.runner import StreamRun
 
 
+def store_decoded(topic: MessageSource, target: str, run: StreamRun) -> DataFrame:
+    """Append the typed fields of every readable message to a table, and return it."""
+    return run.append_to(decode_sales(topic.stream()), target)
+
+
+def store_dead_letters(topic: MessageSource, target: str, run: StreamRun) -> DataFrame:
+    """Append each faulty message, untouched and with the reason, to a table, and return it."""
+    return run.append_to(dead_letters(topic.stream()), target)
+
+
 def track_prices(
     topic: MessageSource, products: DataFrame, target: str, run: StreamRun
 ) -> DataFrame:
@@ -72,3 +84,10 @@ def drop_retries(topic: MessageSource, output: Topic, state: str, run: StreamRun
 
     content = fingerprint("msg_key", "msg_value")
     run.for_each_batch(topic.stream(in_order=True).withColumn("fingerprint", content), forward)
+
+
+def store_without_retries(topic: MessageSource, target: str, run: StreamRun) -> DataFrame:
+    """``drop_retries`` into a folder topic under ``target``, whose messages are returned."""
+    output = FolderTopic(topic.spark, f"{target}/topic")
+    drop_retries(topic, output, f"{target}/seen", run)
+    return output.read()

@@ -36,6 +36,13 @@ def test_from_files_through_the_topic_to_every_target(spark, starloom):
     assert starloom("load --csv-dir @/in --star @/direct") == whole_star
     assert starloom("verify --star @/direct") == whole_star
     assert "/direct/dim_customer/v000001|" in starloom("compact --star @/direct")
+    assert "|total|NULL|NULL|NULL|2|0|3.01|2|" in starloom(
+        "query revenue_calendar_rollup --data-dir @/direct"
+    )
+    assert "customer" not in starloom("query reconcile_registry --data-dir @/star")
+    assert "|||3|3.01|" in starloom(
+        "follow country-revenue --topic @/topic --state @/live --lookup-in @/star"
+    )
     with embedded_database(spark) as database:
         counts = starloom(f"consume-jdbc --topic @/topic --state @/db --jdbc-url {database.url}")
     assert "|dim_customer|2|" in counts

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from starloom.audits.messages import dead_letters, field_inventory
 from starloom.sources.messages import decode_sales
@@ -94,6 +97,19 @@ def test_kafka_records_of_other_senders_are_ordered_by_offset_then_partition(spa
     assert [key for _, key in in_order] == ["a", "b", "c"]
 
 
+def test_the_kafka_connector_gets_the_callers_options_and_safe_delivery(spark):
+    topic = KafkaTopic(spark, "broker:9092", "sales", {"kafka.retries": "9"})
+    with mock.patch.object(DataFrameWriter, "options") as options:
+        topic.publish(messages(spark, message(1, {})), "load")
+    expected = {"topic": "sales", "kafka.acks": "all", "kafka.retries": "9"}
+    assert expected.items() <= options.call_args.kwargs.items()
+
+    with mock.patch.object(DataStreamReader, "options") as options:
+        topic.stream()
+    expected = {"subscribe": "sales", "startingOffsets": "earliest", "includeHeaders": "true"}
+    assert expected.items() <= options.call_args.kwargs.items()
+
+
 def test_topic_addresses(spark):
     assert open_topic(spark, "kafka://a:1,b:2/sales") == KafkaTopic(spark, "a:1,b:2", "sales")
     assert open_topic(spark, "hdfs:///topics/sales") == FolderTopic(spark, "hdfs:///topics/sales")

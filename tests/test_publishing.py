@@ -8,18 +8,20 @@ import pytest
 
 from starloom.model import DIMENSIONS
 from starloom.operators.cleanse import OnBadMeasure
+from starloom.plans.load import FileLoader
 from starloom.plans.prepare import enrich_sales, isolate_bad_rows
 from starloom.plans.publish import Publisher
 from starloom.queries.ingest import publish_csv_sales
 from starloom.queries.loads import load_csv_to_dimensions
 from starloom.sinks.registry import KeyRegistry
+from starloom.sinks.star import Star
 from starloom.sources.landing import Landing
 from starloom.sources.messages import decode_sales
 from starloom.sources.topic import FolderTopic
 from starloom.streaming.publishing import watch_landing
 from starloom.streaming.runner import StreamRun
 from tests import by_hand
-from tests.support import assert_same_rows, failing, frame, raw_sales, values
+from tests.support import START, assert_same_rows, failing, frame, raw_sales, values
 
 
 class Site:
@@ -102,6 +104,8 @@ def test_a_failed_load_is_finished_before_later_files_are_taken(site):
     site.land("2", "a,1", " ,1")
     with failing(FolderTopic, "publish"):
         site.publisher().publish_folder(site.landing)
+    with pytest.raises(ValueError, match="by the job that began it"):
+        FileLoader(Star(site.spark, f"{site.home}/state"), START).append_folder(site.landing)
     site.land("1", "b,1", "A,1")
     for _ in range(2):
         site.publisher().publish_folder(site.landing)
@@ -125,7 +129,7 @@ def test_a_watched_folder_sends_each_file_once_even_if_its_progress_is_lost(site
 def test_ids_do_not_depend_on_where_loads_are_cut(spark, at_scale, tmp_path):
     emails = ["A@x", "", "b@x", " a@X ", "  ", "c@x", None]
     raw = raw_sales(spark, *({"customer_email": email} for email in emails))
-    registry = KeyRegistry(spark, str(tmp_path))
+    registry = KeyRegistry(spark, str(tmp_path)).create()
     for load, rows in enumerate(["row_no <= 5", "row_no > 5"]):
         registry.extend(raw.where(rows), str(load))
         registry.extend(raw.where(rows), str(load))

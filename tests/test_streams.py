@@ -56,12 +56,6 @@ def price_changes(inputs, topic, target, run):
     return events.track_prices(topic, inputs.dimension(PRODUCT), target, run)
 
 
-def drop_retries(inputs, topic, target, run):
-    output = FolderTopic(inputs.spark, f"{target}/output")
-    events.drop_retries(topic, output, f"{target}/seen", run)
-    return output.read()
-
-
 def append_facts(inputs, topic, target, run):
     star = Star(inputs.spark, target).create().adopt(dates=inputs.dates(), fact=inputs.fact())
     stream_facts(topic, star, run)
@@ -75,7 +69,7 @@ JOBS = {
     "visits": (following(totals.customer_visits), streams_sql.STREAM_CUSTOMER_VISITS),
     "country revenue": (country_revenue, streams_sql.STREAM_COUNTRY_REVENUE),
     "prices": (price_changes, streams_sql.STREAM_PRICE_CHANGES),
-    "retries": (drop_retries, streams_sql.STREAM_DROP_RETRIES),
+    "retries": (following(events.store_without_retries), streams_sql.STREAM_DROP_RETRIES),
     "facts": (append_facts, loads_sql.STREAM_APPEND_FACTS),
 }
 
