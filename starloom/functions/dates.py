@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from functools import cache
 
 from pyspark.sql import Column
@@ -44,6 +44,11 @@ def date_number(day: Column) -> Column:
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def date_literal(day: date | None) -> Column:
+    """A day, or null, as a date. ``lit`` fails on years before 1000."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import date_literal
 from starloom.functions.numbers import sum_or_zero
 from starloom.operators.facts import dated, with_category
 from starloom.scratch import stage
@@ -37,7 +38,7 @@ def backtest_demand(
     last_day, span = daily.agg(
         F.max("sale_date"), F.datediff(F.max("sale_date"), F.min("sale_date"))
     ).first()
-    cutoff = F.date_sub(F.lit(last_day).cast("date"), horizon)
+    cutoff = F.date_sub(date_literal(last_day), horizon)
     training_days = max((span or 0) - horizon + 1, 1)
 
     # ``age`` counts days back from the last one trained on; ``age`` mod 7 stands for the weekday.

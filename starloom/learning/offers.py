@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import date_literal
 from starloom.operators.joins import lookup, union_all
 from starloom.operators.ordering import in_order, total
 from starloom.scratch import stage
@@ -25,7 +26,7 @@ BOUGHT = ["customer_id", "product_id"]
 
 def before_last_days(purchases: DataFrame, days: int) -> DataFrame:
     """The purchases that remain when the last ``days`` days are held out for a backtest."""
-    last_day = F.lit(purchases.agg(F.max("sale_date")).first()[0]).cast("date")
+    last_day = date_literal(purchases.agg(F.max("sale_date")).first()[0])
     return purchases.where(F.datediff(last_day, "sale_date") >= days)
 
 

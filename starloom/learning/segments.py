@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import date_literal
 from starloom.functions.numbers import sum_money
 from starloom.operators.facts import dated, is_known_customer
 from starloom.scratch import cached, stage
@@ -36,7 +37,7 @@ def segment_customers(fact: DataFrame, dates: DataFrame, segments: int = 5) -> D
             sum_money("total_price").alias("revenue"),
         )
     )
-    today = F.lit(totals.agg(F.max("last_date")).first()[0]).cast("date")
+    today = date_literal(totals.agg(F.max("last_date")).first()[0])
     points = _with_point(totals.withColumn("recency_days", F.datediff(today, "last_date")))
     centres = _fit_centres(points, segments)
     return points.select("customer_id", *FEATURES, _nearest(centres).alias("segment"))

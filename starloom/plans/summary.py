@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.files import Folder
+from starloom.functions.dates import date_literal
 from starloom.operators.facts import sales_totals, with_sale_date
 from starloom.operators.joins import union_all
 from starloom.operators.totals import add_up
@@ -36,10 +37,11 @@ class MonthlySummary:
         month = F.trunc("sale_date", "month").alias("month_start")
         totals = with_sale_date(fact_load, dates).groupBy(month, "store_id").agg(*sales_totals())
         with cached(totals) as added:
+            # As many values as there are months, for the scan to prune its folders by.
             months = [row.month_start for row in added.select("month_start").distinct().collect()]
-            is_touched = F.coalesce(
-                F.col("month_start").isin([month for month in months if month]), F.lit(False)
-            ) | (F.col("month_start").isNull() & F.lit(None in months))
+            is_touched = F.col("month_start").isin(*map(date_literal, months))
+            if None in months:
+                is_touched |= F.isnull("month_start")
             merged = add_up(union_all([self.read().where(is_touched), added]), KEYS)
             self._table.append(merged, f"{len(refreshes):08d}-{load}")
 

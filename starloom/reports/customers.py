@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import date_literal
 from starloom.functions.numbers import ratio, sum_money
 from starloom.operators.facts import dated, is_known_customer, with_sale_date
 from starloom.operators.ordering import in_order, total
@@ -35,7 +36,7 @@ def customer_value(fact: DataFrame, dates: DataFrame) -> DataFrame:
     )
     return ranked.rows().select(
         *everyone.columns,
-        F.datediff(F.lit(today), "last_date").alias("recency_days"),
+        F.datediff(date_literal(today), "last_date").alias("recency_days"),
         (F.col("ahead") + 1).alias("place"),
         ratio(F.col("revenue_ahead") + revenue, F.lit(all_revenue)).alias("running_share"),
     )

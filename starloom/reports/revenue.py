@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import date_literal
 from starloom.functions.numbers import ratio, sum_money
 from starloom.functions.text import normalized
 from starloom.model import REVENUE
@@ -77,7 +78,7 @@ def rolling_category_revenue(fact: DataFrame, dates: DataFrame, products: DataFr
         with_category(sales, products).groupBy(day).agg(sum_money("total_price").alias("revenue"))
     )
     ends = F.min("sale_date"), F.max("sale_date")
-    span = (F.lit(end).cast("date") for end in daily.agg(*ends).first())
+    span = map(date_literal, daily.agg(*ends).first())
     categories = daily.select("category").distinct()
     calendar = categories.withColumn("sale_date", F.explode(F.sequence(*span)))
     gapless = union_all([daily, calendar]).groupBy(day).agg(sum_money("revenue").alias("revenue"))

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from starloom.operators.baskets import repeated_pairs
 from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup
-from starloom.operators.ordering import highest, in_order, lowest, split_in_order, total
+from starloom.operators.ordering import (
+    highest,
+    in_order,
+    lowest,
+    number_rows,
+    split_in_order,
+    total,
+)
 from starloom.operators.typos import one_edit_pairs
 from tests.support import frame, values
 
@@ -31,6 +38,13 @@ def test_running_aggregates_carry_across_slices(spark, at_scale):
     assert values(result.rows(), "n", "sum", "top", "next") == expected
 
 
+def test_numbers_stay_the_same_when_all_shuffle_output_is_lost(spark, at_scale):
+    numbered = number_rows(spark.range(1000).repartition(5), "n", ["id"], after=10)
+    runtime = spark.sparkContext._jsc.sc().env()
+    runtime.mapOutputTracker().removeOutputsOnHost(runtime.blockManager().blockManagerId().host())
+    assert values(numbered) == [(n, n + 11) for n in range(1000)]
+
+
 def test_splitting_in_order_keeps_every_row_once(spark):
     numbers = list(accumulate([-(2**62), *range(1, 50), 2**62, 1, 2**62 - 5000]))
     parts = split_in_order(frame(spark, [(n,) for n in numbers], "n bigint"), "n", 3)

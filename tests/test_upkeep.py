@@ -72,8 +72,8 @@ def test_rewriting_the_fact_again_doubles_nothing(spark, inputs, tmp_path):
 
 
 def test_a_refresh_rewrites_only_the_months_it_touches_and_counts_once(spark, tmp_path):
-    january, february = date(2024, 1, 1), date(2024, 2, 1)
-    dates = frame(spark, [(1, date(2024, 1, 9)), (2, date(2024, 2, 9))], DIM_DATE.schema())
+    january, february = date(24, 1, 1), date(2024, 2, 1)
+    dates = frame(spark, [(1, date(24, 1, 9)), (2, date(2024, 2, 9))], DIM_DATE.schema())
     summary = MonthlySummary(spark, str(tmp_path))
 
     def apply(load: str, *date_ids: int | None) -> set[str]:
