@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup, lookup_all, union_all
+from starloom.operators.planning import shuffle_tasks
 from starloom.scratch import stage
 
 # Baskets with more products are cut into parts of about this size.
@@ -65,12 +66,11 @@ def _pairs_by_parts(items: DataFrame, part_size: int) -> DataFrame:
     )
     parts = stage(_listed(cut, "basket", "part_count", "part"))
     tile = ["basket", "low", "high"]
-    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A fixed number of tasks: Spark would merge these few rows, not knowing how much they yield.
     sides = (
         parts.withColumn("partner", F.explode(F.sequence(F.lit(0), part_count - 1)))
         .withColumns({"low": F.least(part, "partner"), "high": F.greatest(part, "partner")})
-        .repartition(tasks, *tile)
+        .repartition(shuffle_tasks(items), *tile)
     )
     lower = sides.where(part < F.col("partner")).select(*tile, "products")
     upper = sides.where(part > F.col("partner")).select(*tile, F.col("products").alias("others"))

@@ -106,11 +106,12 @@ class Screening:
         self._marked = marked
         self._bad_row_no = F.col("_cause.cause_row_no")
         self._is_kept = F.coalesce(F.col("row_no") < self._bad_row_no, F.lit(True))
+        self._reads_all = policy == OnBadMeasure.SKIP_ROW
 
     def read(self) -> DataFrame:
         """The rows whose keys take ids: the kept ones and those with the bad measure."""
         is_read = F.coalesce(F.col("row_no") <= self._bad_row_no, F.lit(True))
-        return self._marked.where(is_read).drop("_cause")
+        return (self._marked if self._reads_all else self._marked.where(is_read)).drop("_cause")
 
     def kept(self) -> DataFrame:
         return self._marked.where(self._is_kept).drop("_cause")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import commonest
-from starloom.operators.planning import fits_broadcast
+from starloom.operators.planning import fits_broadcast, shuffle_tasks
 
 # Keys that hold at least this share of the rows can be spread over several tasks. There are at
 # most 200 of them, whatever the size of the data; adaptive execution evens out the rest.
@@ -82,11 +82,10 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 def _salts_per_key(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[dict[int, int]]:
     """For each set of key columns, the hashes of its hot keys and how many ways to split each."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sketches = (commonest(_key_hash(keys), int(1 / HOT_SHARE), TRACKED_KEYS) for keys in key_sets)
     size, *found = rows.agg(F.count("*"), *sketches).first()
     # A piece of a hot key adds at most a quarter to the task that gets it.
-    piece = size / tasks / 4
+    piece = size / shuffle_tasks(rows) / 4
     least = max(piece, size * HOT_SHARE)
     return [{key: math.ceil(count / piece) for key, count in top if count > least} for top in found]
 

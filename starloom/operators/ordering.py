@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starloom.operators.planning import shuffle_tasks
 from starloom.scratch import stage
 
 # Rows of one file are ranked in blocks of at most 2**16 places.
@@ -75,6 +76,8 @@ class OrderedRows:
         rows, carried = self.sliced, dict.fromkeys(columns, F.lit(None))
         if self.several_slices:
             rows = rows.join(self._carry(direction, columns), ["_slice", "_group"], "left")
+            # One slice per task. Hashing the slice numbers would pile several onto some tasks.
+            rows = rows.repartitionById(shuffle_tasks(rows), "_slice")
             carried = {name: F.col("_carry")[name] for name in columns}
         results = {
             name: running.combine(running.aggregate(running.value).over(in_slice), carried[name])

@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """How many partitions a shuffle has before adaptive execution merges the small ones."""
+    return rows.sparkSession._jconf.numShufflePartitions()
+
+
 def estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
