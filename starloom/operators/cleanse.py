@@ -19,6 +19,8 @@ from starloom.scratch import stage
 BAD_MEASURE = "bad_measure"
 UNREAD = "unread"
 
+ROW_COUNTS = ("rows_found", "rows_sent", "rows_lost")
+
 
 class OnBadMeasure(str, Enum):
     """What a measure that is not a number costs: the rest of its file, or only its row."""
@@ -134,7 +136,7 @@ class Screening:
 
 def with_load_total(file_counts: DataFrame) -> DataFrame:
     """File counts under scope ``file``, and their sums in one more row under scope ``total``."""
-    sums = (sum_or_zero(name).alias(name) for name in ("rows_found", "rows_sent", "rows_lost"))
+    sums = (sum_or_zero(name).alias(name) for name in ROW_COUNTS)
     return union_all(
         [
             file_counts.select(F.lit("file").alias("scope"), "*"),

@@ -45,7 +45,7 @@ class FileLoader:
 
         Messages that were published under the old ids must not be loaded into it afterwards.
         """
-        star = self.star
+        star, load = self.star, self._ledger.start_over(raw)
         with scratch_scope(star.spark):
             screening = Screening(raw, self.policy)
             kept = screening.kept()
@@ -71,18 +71,19 @@ class FileLoader:
             )
             star.fact.replace(self._facts(sales, keys))
             verify_foreign_keys(star.fact.read(), star.read_dimensions(), star.dates.read())
-            self._ledger.replace(screening.file_counts())
+            self._ledger.finish(screening.file_counts(), load)
 
     def append_folder(self, landing: Landing) -> list[str]:
         """Like ``append``, for the files of a landing folder."""
         with scratch_scope(self.star.spark):
-            return self.append(stage(landing.scan(self.star.spark, self._ledger.done())))
+            raw, files = landing.scan_recent(self.star.spark, self._ledger.done())
+            return self.append(stage(raw), files)
 
-    def append(self, raw: DataFrame) -> list[str]:
+    def append(self, raw: DataFrame, files: DataFrame | None = None) -> list[str]:
         """Add the files of ``raw`` that are not loaded yet; return the names of the loads run."""
         loads = []
         with scratch_scope(self.star.spark):
-            for load, rows in self._ledger.pending(raw):
+            for load, rows in self._ledger.pending(raw, files):
                 self._append_load(Screening(rows, self.policy), load)
                 loads.append(load)
         return loads
@@ -109,7 +110,7 @@ class FileLoader:
             ],
         )
         star.fact.append(self._facts(sales, keys), load)
-        self._ledger.finished.append(screening.file_counts(), load)
+        self._ledger.finish(screening.file_counts(), load)
 
     def _members(self, kept: DataFrame, keys: DataFrame, dimension: Dimension) -> DataFrame:
         """The rows to store. A weight that the table was not created to hold becomes null."""

@@ -53,17 +53,21 @@ class Publisher:
     def publish_folder(self, landing: Landing) -> None:
         """Publish the files of a landing folder that have not been published before."""
         with scratch_scope(self.spark):
-            self.publish(stage(landing.scan(self.spark, self._ledger.done())))
+            raw, files = landing.scan_recent(self.spark, self._ledger.done())
+            self.publish(stage(raw), files)
 
-    def publish(self, raw: DataFrame) -> None:
+    def publish(self, raw: DataFrame, files: DataFrame | None = None) -> None:
         """Finish a failed load, if any, then publish the new ones of the whole files in ``raw``."""
         with scratch_scope(self.spark):
-            for load, rows in self._ledger.pending(raw):
+            for load, rows in self._ledger.pending(raw, files):
                 self._publish_load(rows, load)
 
     def report(self) -> DataFrame:
         """Rows found, sent and lost per file and in total; a file cut short names its bad row."""
-        return with_load_total(self._ledger.finished.read())
+        done = self._ledger.done()
+        if done is None:
+            raise FileNotFoundError("no load has been published yet")
+        return with_load_total(done)
 
     def _publish_load(self, raw: DataFrame, load: str) -> None:
         screening = Screening(raw, self.policy)
@@ -80,7 +84,7 @@ class Publisher:
         send_numbers = order.select(*ARRIVAL, (F.col("seq") + sent_before).alias("send_no"))
         sales = clean_sales(join_by_arrival(attach_ids(kept, keys), send_numbers))
         self.topic.publish(encode_sales(sales, utc_now()), load)
-        _log_load(self._ledger.finished.append(screening.file_counts(), load).read(load), load)
+        _log_load(self._ledger.finish(screening.file_counts(), load), load)
 
     def _sent_so_far(self) -> int:
         done = self._ledger.done()

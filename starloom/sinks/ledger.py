@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.cleanse import ROW_COUNTS
 from starloom.operators.joins import lookup
 from starloom.scratch import stage
 from starloom.sinks.tables import Table
@@ -15,28 +16,31 @@ from starloom.sinks.tables import Table
 class FileLedger:
     """The files of every load, entered before its first write and signed off after its last.
 
-    A retry thus covers exactly the same files, even if others have arrived meanwhile.
-    ``finished`` holds the row counts of the files that are done. Jobs that share a ledger
-    share the files: each is taken by one of them only.
+    A retry thus covers exactly the same files, even if others have arrived meanwhile. Jobs that
+    share a ledger share the files: each is taken by one of them only.
     """
 
     def __init__(self, spark: SparkSession, path: str, job: str):
         self._job = job
         self._started = Table(spark, f"{path}/started")
-        self.finished = Table(spark, f"{path}/finished")
+        self._finished = Table(spark, f"{path}/finished")
 
-    def pending(self, raw: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-        """The name and rows of each load to run: an unfinished one, then one of all new files."""
+    def pending(
+        self, raw: DataFrame, files: DataFrame | None = None
+    ) -> Iterator[tuple[str, DataFrame]]:
+        """The name and rows of each load to run: an unfinished one, then one of all new files.
+
+        ``files`` may list the ``file_name`` of all files behind ``raw``, also those without rows.
+        """
         loads = self._started.loads()
-        files = raw.select("file_name").distinct()
-        # Unique, so that a topic or table shared with another ledger cannot mistake it for theirs.
-        next_load = f"{len(loads) + 1:06d}-{uuid.uuid4().hex[:12]}-{self._job}"
+        files = _files_of(raw) if files is None else files
+        next_load = _load_name(len(loads) + 1, self._job)
         if not loads:
             self._started.append(files, next_load)
             yield next_load, raw
             return
         files = stage(files)
-        for load in sorted(set(loads) - set(self.finished.loads())):
+        for load in sorted(set(loads) - set(self._finished.loads())):
             if not load.endswith(self._job):
                 raise ValueError(f"the load {load} must be finished by the job that began it")
             lost = self._started.read(load).join(files, "file_name", "left_anti").first()
@@ -48,16 +52,34 @@ class FileLedger:
             self._started.append(new_files, next_load)
             yield next_load, self._rows_of(raw, files, next_load)
 
+    def start_over(self, raw: DataFrame) -> str:
+        """Forget all earlier loads, and begin a backfill of ``raw``. Returns the load's name."""
+        load = _load_name(1, "backfill")
+        self._started.replace(_files_of(raw), load)
+        return load
+
+    def finish(self, file_counts: DataFrame, load: str) -> DataFrame:
+        """Sign a load off with the row counts of its files, and return those as stored."""
+        counts = self._started.read(load).join(file_counts, "file_name", "left")
+        is_first = self._started.loads() == [load]
+        write = self._finished.replace if is_first else self._finished.append
+        return write(counts.fillna(0, ROW_COUNTS), load).read(load)
+
     def done(self) -> DataFrame | None:
         """The row counts of the files of all finished loads, if there has been one."""
-        return self.finished.read() if self.finished.loads() else None
-
-    def replace(self, file_counts: DataFrame) -> None:
-        """Start over with the files of a finished backfill."""
-        self._started.replace(self.finished.replace(file_counts).read().select("file_name"))
+        return self._finished.read() if self._finished.loads() else None
 
     def _rows_of(self, raw: DataFrame, files: DataFrame, load: str) -> DataFrame:
         wanted = self._started.read(load)
         if wanted.count() == files.count():
             return raw
         return stage(lookup(raw, wanted, "file_name", "left_semi"))
+
+
+def _files_of(raw: DataFrame) -> DataFrame:
+    return raw.select("file_name").distinct()
+
+
+def _load_name(number: int, job: str) -> str:
+    """Unique, so that a topic or table shared with another ledger cannot mistake it for theirs."""
+    return f"{number:06d}-{uuid.uuid4().hex[:12]}-{job}"

@@ -52,7 +52,8 @@ class KeyRegistry:
 
         ``taken`` may list a ``last_id`` per ``dim_name`` that is in use outside the registry.
         """
-        known, claims, used = self.keys(), first_claims(raw), [] if taken is None else [taken]
+        known, claims = self.keys(), first_claims(raw)
+        used = [] if taken is None else [taken]
         if self._table.loads():
             known, claims = split_known(claims, known)
             used.append(self.counters())

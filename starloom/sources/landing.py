@@ -39,26 +39,38 @@ class Landing:
     whole_file_bytes: int = 16 << 20
     escaped_names: bool = False
 
-    def scan(self, spark: SparkSession, done: DataFrame | None = None) -> DataFrame:
+    def scan(self, spark: SparkSession) -> DataFrame:
         """One row per record: ``file_name``, ``row_no`` from 1, and the ``fields`` untouched.
 
         An empty field is empty text. A field that the header or a short record lacks is null.
+        """
+        records, _ = self.scan_recent(spark, done=None)
+        return records
+
+    def scan_recent(
+        self, spark: SparkSession, done: DataFrame | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The records, and the ``file_name`` of each file read, of at least all files not ``done``.
 
-        ``done`` may list the ``file_name`` of files that are no longer needed. Those older than
-        all the others are then not opened; the caller must still expect rows of the rest.
+        Files that are older than every one of those are not opened.
         """
         if not Folder(spark, self.folder).exists():
             log.warning("the landing folder %s does not exist", self.folder)
-            return self._from_texts(spark.createDataFrame([], "file_name string, content binary"))
+            nothing = spark.createDataFrame([], "file_name string, content binary")
+            return self._from_texts(nothing), nothing.select("file_name")
         files = spark.read.load(self.folder, "binaryFile", pathGlobFilter=self.pattern)
         is_due = F.lit(True) if done is None else self._is_recent(files, done)
         is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
-        small, large = files.where(is_due & is_small), files.where(is_due & ~is_small)
-        records = self._from_texts(small.select(self._file_name(), "content"))
-        if large.isEmpty():
-            return records
-        lines = spark.read.text(self.folder, lineSep="\n", pathGlobFilter=self.pattern)
-        return records.unionByName(self.from_lines(self._located(lines.where(is_due & ~is_small))))
+        files = files.where(is_due)
+        records = self._from_texts(files.where(is_small).select(self._file_name(), "content"))
+        large = files.where(~is_small).select(self._file_name())
+        if not large.isEmpty():
+            lines = spark.read.text(self.folder, lineSep="\n", pathGlobFilter=self.pattern)
+            lines = self._located(lines.where(is_due & ~is_small))
+            # This second listing may already have files that the first had not.
+            listed = lookup(self.from_lines(lines), stage(large), "file_name", "left_semi")
+            records = records.unionByName(listed)
+        return records, files.select(self._file_name()).hint("rebalance")
 
     def stream_lines(self, spark: SparkSession) -> DataFrame:
         """The lines of files as they arrive. Pass each micro-batch to ``from_lines``."""

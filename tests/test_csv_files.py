@@ -97,7 +97,8 @@ def test_old_files_that_are_done_are_not_read_again(spark, tmp_path, whole_file_
     landing = Landing(folder, fields=FIELDS, whole_file_bytes=whole_file_bytes)
     for count in (1, 3):
         done = frame(spark, [(name,) for name in names[:count]], "file_name string")
-        assert values(landing.scan(spark, done), "file_name") == names[count:]
+        records, files = landing.scan_recent(spark, done)
+        assert values(records, "file_name") == values(files, "file_name") == names[count:]
 
 
 def test_an_archive_cannot_write_outside_its_folder_or_over_files(spark, tmp_path):

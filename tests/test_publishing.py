@@ -83,12 +83,14 @@ def test_a_bad_row_takes_its_id_and_ends_its_file(site, caplog):
     site.land(" (10)", "d,1")
     site.land(" (2)", "b,1")
     site.land("", "c,1")
+    site.land("_no_sales")
     site.publisher().publish_folder(site.landing)
 
     assert site.sent() == [(1, "a", 1), (2, "d", 3), (3, "b", 2), (4, "c", 4)]
     assert "bad measures cost 2 rows in 1 files" in caplog.text
     report = values(site.publisher().report())
     assert report[0] == ("file", "MOCK_DATA (1).csv", 3, 1, 2, 2)
+    assert report[-2] == ("file", "MOCK_DATA_no_sales.csv", 0, 0, 0, None)
     assert report[-1] == ("total", None, 6, 4, 2, None)
     quarantine = site.publisher().quarantine.read()
     assert values(quarantine, "customer_email", "reason") == [("b", "bad_measure"), ("c", "unread")]

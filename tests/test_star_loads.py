@@ -54,6 +54,10 @@ def test_a_backfill_stores_the_last_kept_row_and_can_be_repeated(spark, tmp_path
     assert values(star.rejected_rows.read(), "customer_age") == ["99"]
 
     first = contents(star)
+    with failing(star.rejected_rows, "replace"):
+        FileLoader(star, MONDAY).backfill(raw)
+    with pytest.raises(ValueError, match="backfill must be finished"):
+        FileLoader(star, TUESDAY).append(raw)
     FileLoader(star, MONDAY).backfill(raw)
     assert FileLoader(star, TUESDAY).append(raw) == []
     assert contents(star) == first
