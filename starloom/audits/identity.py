@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import KEY_SEPARATOR, is_blank_key, natural_key, normalized
 from starloom.model import BLANK_ID, DIMENSIONS, MEMBER, Dimension
 from starloom.operators.components import connected_components, link_by_shared_value
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import lookup, lookup_all, union_all
 from starloom.operators.typos import one_edit_pairs
 from starloom.scratch import stage
 
@@ -116,16 +116,7 @@ def near_duplicate_customers(customers: DataFrame) -> DataFrame:
 
     # One address may be stored under very many ids. Its side of a pair is joined last, as the
     # side that gets spread, so that neither join has a hot key in the table it looks up.
-    uses = people.groupBy("email_key").count()
-    sized = lookup(typos, uses.toDF("text", "uses"), "text")
-    sized = lookup(sized, uses.toDF("other_text", "other_uses"), "other_text")
-    sides = F.array_sort(
-        F.array(
-            F.struct("uses", "text"),
-            F.struct(F.col("other_uses").alias("uses"), F.col("other_text").alias("text")),
-        )
-    )["text"]
-    links = stage(sized.select(sides[0].alias("email_key"), sides[1].alias("commoner")))
+    links = stage(_rarer_first(typos, people.groupBy("email_key").count()))
     halves = lookup(people, links, "email_key", "inner").select(
         F.col("commoner").alias("email_key"), F.col("person").alias("partner")
     )
@@ -140,6 +131,17 @@ def near_duplicate_customers(customers: DataFrame) -> DataFrame:
     )
 
 
+def _rarer_first(typos: DataFrame, uses: DataFrame) -> DataFrame:
+    """Each pair as the ``email_key`` that fewer customers have, and the ``commoner`` one."""
+    counts = [(uses.toDF(end, f"{end}_uses"), end) for end in ("text", "other_text")]
+    ends = [
+        F.struct(F.col(f"{end}_uses").alias("uses"), F.col(end).alias("text")) for _, end in counts
+    ]
+    return lookup_all(typos, counts).select(
+        F.least(*ends)["text"].alias("email_key"), F.greatest(*ends)["text"].alias("commoner")
+    )
+
+
 def supplier_clusters(raw: DataFrame) -> DataFrame:
     """Each supplier email with the least email that any chain of shared phones leads to."""
     contacts = stage(

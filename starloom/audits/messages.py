@@ -174,8 +174,8 @@ def erased_attributes(messages: DataFrame) -> DataFrame:
     A first pass keeps only offsets: per member its last, and per text its last filled one. The
     values are then fetched for just the members where those differ.
     """
-    texts = {key: [column for column in key.attributes if column.max_length] for key in DIMENSIONS}
-    fields = {key: [key.field_of(column) for column in columns] for key, columns in texts.items()}
+    texts = {dim: [column for column in dim.attributes if column.max_length] for dim in DIMENSIONS}
+    fields = {dim: [dim.field_of(column) for column in columns] for dim, columns in texts.items()}
     sales = stage(decode_sales(messages, [*ID_COLUMNS, *sum(fields.values(), [])]))
     members = (
         F.struct(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_literal
 from starloom.functions.numbers import sum_or_zero
 from starloom.operators.facts import dated, with_category
+from starloom.operators.joins import lookup
 from starloom.scratch import stage
 
 HALF_LIFE_DAYS = 14
@@ -23,6 +24,9 @@ YEAR_DAYS = 364
 # Factors are drawn toward 1 as if by this many sales that show no effect.
 PRIOR_SALES = 50
 
+# No day counts for more than this many times a busy one, the 90th percentile.
+FREAK_FACTOR = 2
+
 
 def backtest_demand(
     fact: DataFrame, dates: DataFrame, products: DataFrame, horizon: int = 28
@@ -43,7 +47,7 @@ def backtest_demand(
 
     # ``age`` counts days back from the last one trained on; ``age`` mod 7 stands for the weekday.
     age, count = F.datediff(cutoff, "sale_date"), F.col("actual")
-    training = daily.where(age >= 0)
+    training = _with_usual_sales(daily.where(age >= 0))
     weekdays = _weekday_factors(training, age, training_days)
     weekday = F.get(F.lit(weekdays), F.pmod(age, F.lit(7)))
     season = _season_factor(training, age, training_days, weekdays, horizon)
@@ -60,9 +64,17 @@ def backtest_demand(
     )
 
 
+def _with_usual_sales(training: DataFrame) -> DataFrame:
+    """Add ``usual``: the sales with freak days scaled down, which is what the model learns from."""
+    days = training.groupBy("sale_date").agg(F.sum("actual").alias("day_total"))
+    busy_day = days.agg(F.percentile_approx("day_total", 0.9)).first()[0] or 0
+    scale = F.least(F.lit(1.0), FREAK_FACTOR * busy_day / F.col("day_total"))
+    return lookup(training, days, "sale_date").withColumn("usual", F.col("actual") * scale)
+
+
 def _weekday_factors(training: DataFrame, age: Column, days: int) -> list[float]:
     """Sales on each weekday against what an even week would bring; days without sales count."""
-    on_weekday = (F.when(F.pmod(age, F.lit(7)) == n, F.col("actual")) for n in range(7))
+    on_weekday = (F.when(F.pmod(age, F.lit(7)) == n, F.col("usual")) for n in range(7))
     totals = training.agg(*map(sum_or_zero, on_weekday)).first()
     per_day = sum(totals) / days
     return [_factor(total, per_day * len(range(n, days, 7))) for n, total in enumerate(totals)]
@@ -71,7 +83,7 @@ def _weekday_factors(training: DataFrame, age: Column, days: int) -> list[float]
 def _level(age: Column, days: int, weekdays: list[float]) -> Column:
     """Aggregate: the sales of an average weekday, with recent days weighing most."""
     exposure = sum(0.5 ** (n / HALF_LIFE_DAYS) * weekdays[n % 7] for n in range(days))
-    weighted = F.when(age >= 0, F.col("actual") * F.pow(0.5, age / HALF_LIFE_DAYS))
+    weighted = F.when(age >= 0, F.col("usual") * F.pow(0.5, age / HALF_LIFE_DAYS))
     return sum_or_zero(weighted) / exposure
 
 
@@ -84,7 +96,7 @@ def _season_factor(
     age_then = age - YEAR_DAYS
     level, sales = training.agg(
         _level(age_then, days - YEAR_DAYS, weekdays),
-        sum_or_zero(F.when(age_then.between(-horizon, -1), F.col("actual"))),
+        sum_or_zero(F.when(age_then.between(-horizon, -1), F.col("usual"))),
     ).first()
     return _factor(sales, level * sum(weekdays[n % 7] for n in range(-horizon, 0)))
 

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +35,9 @@ CANDIDATE_RULES = [rule for size in (2, 3, 4) for rule in combinations(TRAITS, s
 # A rule is good if at most this share of the people it applies to agree with someone else.
 MAX_CONFUSION = 0.002
 
+# At most this share of the people is believed to appear under two unrelated addresses.
+MAX_MOVERS = 0.1
+
 # Emails this many edits apart are taken for spellings of one address.
 TYPO_EDITS = 3
 
@@ -95,21 +100,16 @@ def learn_rules(profiles: DataFrame) -> list[Rule]:
     )
     confused = F.sum(F.col("people") * F.col("is_mixed").cast("int")) / F.sum("people")
     confusion = dict(groups.groupBy("rule").agg(confused).collect())
-    limit = min(min(confusion.values(), default=0.0), 0.1) + MAX_CONFUSION
+    limit = min(min(confusion.values(), default=0.0), MAX_MOVERS) + MAX_CONFUSION
     good = [CANDIDATE_RULES[n] for n in sorted(confusion) if confusion[n] <= limit]
     return [rule for rule in good if not any(set(other) < set(rule) for other in good)]
 
 
 def _agreements(records: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFrame:
     """Per record and rule whose traits it has: the ``rule`` number and a hash of the ``values``."""
-    # A sum of hashes is null as soon as one trait is.
-    hashes = {
-        trait: F.when(F.isnotnull(trait), F.shiftright(F.xxhash64(F.lit(trait), trait), 3))
-        for trait in TRAITS
-    }
-    values = F.array(*(sum(map(F.col, rule)) for rule in rules)).cast("array<bigint>")
-    per_rule = F.posexplode(values).alias("rule", "values")
-    return records.withColumns(hashes).select(*keep, per_rule).where(F.isnotnull("values"))
+    hashes = (F.when(reduce(and_, map(F.isnotnull, rule)), F.xxhash64(*rule)) for rule in rules)
+    per_rule = F.posexplode(F.array(*hashes).cast("array<bigint>")).alias("rule", "values")
+    return records.select(*keep, per_rule).where(F.isnotnull("values"))
 
 
 def _is_mixed() -> Column:

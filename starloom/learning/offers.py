@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_literal
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import lookup, lookup_all, union_all
 from starloom.operators.ordering import in_order, total
 from starloom.scratch import stage
 
 PROPAGATION_PASSES = 2
 
+# A customer or product with this many times the mean number of purchases shows no taste.
+OUTSIZED = 20
+
 # A customer's walk down a ranking is shared among tasks in pages of this many products.
 PAGE = 4096
 
@@ -54,23 +57,37 @@ def recommend(purchases: DataFrame, offers: int = 10) -> DataFrame:
 
 def _taste_groups(bought: DataFrame) -> DataFrame:
     """Each customer's ``group`` and number of ``products``. Groups start as favourite products."""
-    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    favourite = F.max(F.struct("times", "buyers", "product_id"))["product_id"]
+    bought = _weighted(bought)
+    favourite = F.max(F.struct("weight", "product_volume", "product_id"))["product_id"]
     customers = stage(
-        lookup(bought, buyers, "product_id")
-        .groupBy("customer_id")
-        .agg(favourite.alias("group"), F.count("*").alias("products"))
+        bought.groupBy("customer_id").agg(favourite.alias("group"), F.count("*").alias("products"))
     )
     for _ in range(PROPAGATION_PASSES):
-        votes = lookup(bought, customers, "customer_id").withColumn("weight", F.col("times"))
+        votes = lookup(bought, customers, "customer_id")
         products = stage(_elect(votes, "product_id").drop("products"))
         # A product that all groups buy says little about its buyer.
-        weight = F.col("times") * F.col("percent")
+        weight = F.col("weight") * F.col("percent")
         votes = lookup(bought, products, "product_id").withColumn("weight", weight)
         customers = stage(_elect(votes, "customer_id").drop("percent"))
     return customers
 
 
+def _weighted(bought: DataFrame) -> DataFrame:
+    """Add the ``weight`` of each vote. Whole numbers keep the elections reproducible.
+
+    A staple that everyone buys, or a dealer who buys everything, would pull all into one group.
+    Their votes are muted, so that they decide only where there is no other.
+    """
+    volumes, is_outsized = [], F.lit(False)
+    for side in ("customer", "product"):
+        volume = f"{side}_volume"
+        totals = bought.groupBy(f"{side}_id").agg(F.sum("times").alias(volume))
+        is_outsized |= F.col(volume) > OUTSIZED * (totals.agg(F.avg(volume)).first()[0] or 0)
+        volumes.append((totals, f"{side}_id"))
+    weight = F.when(is_outsized, 1).otherwise(F.col("times") * 1000).alias("weight")
+    return stage(lookup_all(bought, volumes).select(*BOUGHT, "product_volume", weight))
+
+
 def _elect(votes: DataFrame, voter: str) -> DataFrame:
     """The ``group`` with the most weight for each voter, and its ``percent`` of that weight."""
     tally = votes.groupBy(voter, "group").agg(

@@ -128,8 +128,8 @@ class FileLoader:
 
     def _member_ids(self) -> DataFrame:
         return union_all(
-            rows.select(F.lit(key.name).alias("dim_name"), F.col(key.id_column).alias("last_id"))
-            for key, rows in self.star.read_dimensions().items()
+            rows.select(F.lit(dim.name).alias("dim_name"), F.col(dim.id_column).alias("last_id"))
+            for dim, rows in self.star.read_dimensions().items()
         )
 
 

@@ -85,7 +85,7 @@ def repair_message_ids(messages: DataFrame, registry: DataFrame, target: str) ->
     names = [dimension.name for dimension in DIMENSIONS]
     per_message = repairs.groupBy("msg_offset").pivot("dim_name", names).max("right_id")
     repaired = sales.join(per_message, "msg_offset", "left").withColumns(
-        {key.id_column: F.coalesce(key.name, key.id_column) for key in DIMENSIONS}
+        {dim.id_column: F.coalesce(dim.name, dim.id_column) for dim in DIMENSIONS}
     )
     write_table(repaired.drop(*names), f"{target}/sales")
     return repairs

@@ -50,7 +50,7 @@ def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five natural keys of each raw sale, as the key registry would store them."""
-    keys = (natural_key(*key.key_fields).alias(f"{key.name}_key") for key in DIMENSIONS)
+    keys = (natural_key(*dim.key_fields).alias(f"{dim.name}_key") for dim in DIMENSIONS)
     return InputTables(spark, data_dir).raw_sales().select(*ARRIVAL, *keys)
 
 
@@ -98,7 +98,7 @@ def composite_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product and store keys from several fields, and their ids in first-seen order."""
     raw = InputTables(spark, data_dir).raw_sales()
     dimensions = (PRODUCT, STORE)
-    keys = {f"{key.name}_key": natural_key(*key.key_fields) for key in dimensions}
+    keys = {f"{dim.name}_key": natural_key(*dim.key_fields) for dim in dimensions}
     sales = select_with_ids(
         raw.withColumns(keys), [*ARRIVAL, *keys], issue_ids(raw, dimensions), dimensions
     )

@@ -47,7 +47,7 @@ LOAD_TIME = datetime(2025, 1, 1)
 
 SALE_COLUMNS = ("date_id", *ID_COLUMNS, "quantity", "total_price")
 CONTACT_COLUMNS = ("name", "email", "country")
-ALL_ATTRIBUTES = tuple(dict.fromkeys(name for key in DIMENSIONS for name in key.attribute_names))
+ALL_ATTRIBUTES = tuple(dict.fromkeys(name for dim in DIMENSIONS for name in dim.attribute_names))
 
 
 def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that a backfill of the raw sales gives the five dimensions, fully typed."""
     screening = Screening(InputTables(spark, data_dir).raw_sales())
     kept, keys = screening.kept(), issue_ids(screening.read())
-    return _members({key: last_raw_rows(kept, keys, key) for key in DIMENSIONS}, *ALL_ATTRIBUTES)
+    return _members({dim: last_raw_rows(kept, keys, dim) for dim in DIMENSIONS}, *ALL_ATTRIBUTES)
 
 
 def batch_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +230,7 @@ def _progress(star: Star, name: str = "load") -> StreamRun:
 def _members(dimensions: Mapping[Dimension, DataFrame], *columns: str) -> DataFrame:
     """The rows of all five dimensions as one table; a column that a dimension lacks is null."""
     members = union_all(
-        rows.withColumns({"dim_name": F.lit(key.name), "member_id": F.col(key.id_column)})
-        for key, rows in dimensions.items()
+        rows.withColumns({"dim_name": F.lit(dim.name), "member_id": F.col(dim.id_column)})
+        for dim, rows in dimensions.items()
     )
     return members.select("dim_name", "member_id", *columns)

@@ -41,8 +41,8 @@ def dimension_sizes(raw: DataFrame) -> DataFrame:
 def hot_keys(raw: DataFrame, share: float = HOT_KEY_SHARE) -> DataFrame:
     """The natural keys that hold about ``share`` of the raw sales or more, in one pass."""
     sketches = (
-        commonest(natural_key(*key.key_fields), int(2 / share), TRACKED_KEYS).alias(key.name)
-        for key in DIMENSIONS
+        commonest(natural_key(*dim.key_fields), int(2 / share), TRACKED_KEYS).alias(dim.name)
+        for dim in DIMENSIONS
     )
     return (
         _per_dimension(raw, sketches, "keys")

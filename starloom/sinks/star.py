@@ -23,7 +23,7 @@ class Star:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.dimensions = {key: _dimension_table(spark, path, key) for key in DIMENSIONS}
+        self.dimensions = {dim: _dimension_table(spark, path, dim) for dim in DIMENSIONS}
         self.dates = Table(spark, f"{path}/{DIM_DATE.name}")
         self.fact = Table(spark, f"{path}/{FACT_SALES.name}")
         self.rejected_rows = Table(spark, f"{path}/quarantine/rows")
@@ -51,7 +51,7 @@ class Star:
         fact: DataFrame | None = None,
     ) -> Star:
         """Copy tables of an existing star, unchecked, into those that have had no load yet."""
-        copies = [(self.dimensions[key], rows) for key, rows in (dimensions or {}).items()]
+        copies = [(self.dimensions[dim], rows) for dim, rows in (dimensions or {}).items()]
         copies += [(self.dates, dates), (self.fact, fact)]
         run_together(
             self.spark,

@@ -44,7 +44,7 @@ SCHEMAS = {
     "key_counters": StructType().add("dim_name", "string").add("last_id", "long"),
     "star_date": model.DIM_DATE.schema(),
     "star_fact": model.FACT_SALES.schema(),
-    **{f"star_{key.name}": key.table.schema() for key in model.DIMENSIONS},
+    **{f"star_{dim.name}": dim.table.schema() for dim in model.DIMENSIONS},
 }
 
 
@@ -81,7 +81,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         key_counters=[("customer", 40), ("product", 2), ("supplier", -9), ("planet", 99)],
         star_date=[(n, _day(random), None, None, None, None, None) for n in range(1, 25)],
         star_fact=[_fact(random, sale_id) for sale_id in random.sample(range(-5, 900), 600)],
-        **{f"star_{key.name}": _members(random, key) for key in model.DIMENSIONS},
+        **{f"star_{dim.name}": _members(random, dim) for dim in model.DIMENSIONS},
     )
 
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from pathlib import Path
+from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from starloom.learning.segments import segment_customers
 from starloom.model import ARRIVAL, DIM_DATE, FACT_SALES, PRODUCT
 from starloom.queries import estimates, shared_sql
 from starloom.sources.tables import InputTables
+from tests.awkward import write_tables
 from tests.support import data_dir, frame, raw_sales, sql_rows, values
 
 
@@ -90,9 +94,23 @@ def checked_offers(result, bought: dict, wanted: int = 10) -> dict:
     return offered
 
 
-def test_offers_hit_far_more_often_than_the_best_sellers(spark):
-    bought, later = purchase_history(data_dir("sf0.1"))
-    offered = checked_offers(estimates.recommend_products(spark, data_dir("sf0.1")), bought)
+def with_hot_ids(folder: Path, **hot_ids: int) -> str:
+    """The largest sample star, in which each given id has taken over a third of the sales."""
+    tables = {
+        name: pq.read_table(f"{data_dir('sf0.1')}/{name}.parquet").to_pylist()
+        for name in ("star_fact", "star_date", "star_product")
+    }
+    random = Random(5)
+    for sale in tables["star_fact"]:
+        sale.update({name: hot for name, hot in hot_ids.items() if random.random() < 1 / 3})
+    return write_tables(folder, **tables)
+
+
+@pytest.mark.parametrize(("hot_ids", "gain"), [({}, 3), ({"product_id": 7, "customer_id": 9}, 1.5)])
+def test_offers_hit_far_more_often_than_the_best_sellers(spark, tmp_path, hot_ids, gain):
+    folder = with_hot_ids(tmp_path, **hot_ids)
+    bought, later = purchase_history(folder)
+    offered = checked_offers(estimates.recommend_products(spark, folder), bought)
     buyers = Counter(product for own in bought.values() for product in own)
     best = sorted(buyers, key=lambda product: (-buyers[product], product))
     popular = {
@@ -103,7 +121,7 @@ def test_offers_hit_far_more_often_than_the_best_sellers(spark):
     def hits(lists: dict) -> int:
         return sum(not later[customer].isdisjoint(products) for customer, products in lists.items())
 
-    assert hits(offered) > 3 * hits(popular)
+    assert hits(offered) > gain * hits(popular)
 
 
 def test_offers_are_complete_for_buyers_of_nearly_everything(spark, at_scale, monkeypatch):
@@ -114,8 +132,9 @@ def test_offers_are_complete_for_buyers_of_nearly_everything(spark, at_scale, mo
     checked_offers(offers.recommend(purchases), bought)
 
 
-def test_the_forecast_beats_the_recent_mean(spark):
-    rows = estimates.forecast_category_sales(spark, data_dir("sf0.1")).collect()
+@pytest.mark.parametrize("hot_ids", [{}, {"date_id": 100}])
+def test_the_forecast_beats_the_recent_mean(spark, tmp_path, hot_ids):
+    rows = estimates.forecast_category_sales(spark, with_hot_ids(tmp_path, **hot_ids)).collect()
     errors = [sum(abs(row[name] - row.actual) for row in rows) for name in ("forecast", "baseline")]
     assert errors[0] < 0.9 * errors[1]
 

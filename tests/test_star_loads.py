@@ -119,9 +119,9 @@ def test_a_batch_stopped_between_two_dimensions_is_not_counted_twice(spark, tmp_
     loader = DimensionLoader(star, [CUSTOMER, STORE], count_offers=True)
     with settings(spark, {BATCH_BYTES_SETTING: "1"}), failing(star.dimensions[STORE], "merge"):
         stream_dimensions(topic, loader, run)
-    assert [values(star.dimensions[key].read(), "offers") for key in (CUSTOMER, STORE)] == [[1], []]
+    assert [values(star.dimensions[dim].read(), "offers") for dim in (CUSTOMER, STORE)] == [[1], []]
     stream_dimensions(topic, loader, run)
-    assert [values(star.dimensions[key].read(), "offers") for key in (CUSTOMER, STORE)] == [[2]] * 2
+    assert [values(star.dimensions[dim].read(), "offers") for dim in (CUSTOMER, STORE)] == [[2]] * 2
 
 
 def test_the_streamed_star_survives_a_failure_and_a_replay(spark, tmp_path, star):
