@@ -20,10 +20,10 @@ def repeated_pairs(items: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
 
     ``items`` has distinct ``basket`` and ``product_id`` rows and is read several times.
 
-    A huge basket would yield a square number of pairs, nearly all of them seen just once. So each
-    product is taken out of its largest basket if that is a large one. This hides at most one
-    shared basket from any pair, namely their largest. Every repeated pair is therefore still
-    found, and is afterwards checked for the hidden basket.
+    A huge basket would yield a square number of pairs, nearly all of them seen just once. So a
+    product is taken out of its largest basket if that outweighs all its other large ones. This
+    hides at most one shared basket from any pair, namely their largest. Every repeated pair is
+    therefore still found, and is afterwards checked for the hidden basket.
     """
     sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
     large = stage(sizes.where(F.col("size") > part_size))
@@ -33,14 +33,16 @@ def repeated_pairs(items: DataFrame, part_size: int = PART_SIZE) -> DataFrame:
 
     large_items = stage(lookup(items, large, "basket", "inner"))
     largest = F.max(F.struct("size", "basket")).alias("largest")
-    hidden = stage(large_items.groupBy("product_id").agg(largest))
-    remaining = lookup(large_items, hidden, "product_id").where(
-        F.col("basket") != F.col("largest.basket")
-    )
+    per_product = large_items.groupBy("product_id").agg(largest, F.sum("size").alias("all_sizes"))
+    dominates = F.col("largest.size") * 2 >= F.col("all_sizes")
+    hidden = stage(per_product.where(dominates).drop("all_sizes"))
+    is_hidden = F.equal_null("basket", "largest.basket")
+    remaining = lookup(large_items, hidden, "product_id").where(~is_hidden)
     small_baskets = _listed(lookup(items, large, "basket", "left_anti"), "basket")
     pairs = union_all([_pairs_within(small_baskets), _pairs_by_parts(remaining, part_size)])
-    counts = _add_hidden(stage(_count(pairs)), hidden, large_items)
-    return counts.where(F.col("baskets") > 1)
+    counts = stage(_count(pairs))
+    repeated = [counts.where(F.col("baskets") > 1), _with_hidden(counts, hidden, large_items)]
+    return union_all(repeated).groupBy(PAIR).agg(F.max("baskets").alias("baskets"))
 
 
 def _listed(items: DataFrame, *group: str) -> DataFrame:
@@ -83,20 +85,18 @@ def _pairs_by_parts(items: DataFrame, part_size: int) -> DataFrame:
     return union_all([_pairs_within(parts), across])
 
 
-def _add_hidden(counts: DataFrame, hidden: DataFrame, large_items: DataFrame) -> DataFrame:
-    """Count one more basket where a product is in the basket that its partner was taken out of.
+def _with_hidden(counts: DataFrame, hidden: DataFrame, large_items: DataFrame) -> DataFrame:
+    """The pairs in which one product is in the basket that the other was taken out of, plus one.
 
-    Only the smaller of the two hidden baskets can hold both products.
+    If each has a hidden basket, only the smaller of the two can hold both products.
     """
     other_hidden = hidden.toDF("other_id", "other_largest")
-    both = lookup_all(counts, [(hidden, "product_id"), (other_hidden, "other_id")], "inner")
-    guest = F.when(F.col("largest") < F.col("other_largest"), F.col("other_id"))
-    probes = both.select(
-        *PAIR,
-        F.least("largest", "other_largest")["basket"].alias("basket"),
-        guest.otherwise(F.col("product_id")).alias("guest"),
+    both = lookup_all(counts, [(hidden, "product_id"), (other_hidden, "other_id")])
+    host = F.least("largest", "other_largest")
+    guest = F.when(host == F.col("largest"), F.col("other_id")).otherwise(F.col("product_id"))
+    probes = both.where(host.isNotNull()).select(
+        *counts.columns, host["basket"].alias("basket"), guest.alias("guest")
     )
     members = large_items.select("basket", F.col("product_id").alias("guest"))
     found = lookup(probes, members, ["basket", "guest"], "left_semi")
-    extra = found.select(*PAIR, F.lit(1).alias("baskets"))
-    return union_all([counts, extra]).groupBy(PAIR).agg(F.sum("baskets").alias("baskets"))
+    return found.select(*PAIR, (F.col("baskets") + 1).alias("baskets"))

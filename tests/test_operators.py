@@ -96,6 +96,7 @@ def test_every_pair_one_edit_apart_is_found(spark, at_scale):
 def test_shared_baskets_are_counted_exactly_whatever_counts_as_large(spark, part_size):
     random = Random(3)
     baskets = [random.sample(range(40), size) for size in (40, 30, 30, 12, 5, 5, 4, 4, 3, 2, 1)]
+    baskets += [random.sample(range(30, 90), size) for size in (35, 20, 20, 6, 5, 3, 3, 2)]
     items = [(n, item) for n, basket in enumerate(baskets) for item in basket]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     pairs = repeated_pairs(frame(spark, items, "basket int, product_id bigint"), part_size)
