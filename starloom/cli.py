@@ -162,8 +162,10 @@ def _stream_run(args: Namespace, usual_checkpoint: str) -> StreamRun:
 
 
 def _arguments() -> dict[str, dict]:
+    csv_dir, broker, name = map(os.environ.get, ("CSV_DATA_DIR", "KAFKA_BROKER", "KAFKA_TOPIC"))
+    topic = f"kafka://{broker}/{name}" if broker and name else None
     return {
-        "--csv-dir": {"required": True, "help": "landing folder of the sales files"},
+        "--csv-dir": {"default": csv_dir, "required": not csv_dir, "help": "the landing folder"},
         "--pattern": {"default": SALES_FILES, "help": "names to read (default: %(default)s)"},
         "--on-bad-measure": {
             "choices": [policy.value for policy in OnBadMeasure],
@@ -171,7 +173,8 @@ def _arguments() -> dict[str, dict]:
             "help": "what a measure that is not a number costs (default: %(default)s)",
         },
         "--topic": {
-            "required": True,
+            "default": topic,
+            "required": not topic,
             "help": "kafka://host:port/name, or a folder that stands in for a topic",
         },
         "--state": {"required": True, "help": "folder in which the job keeps its state"},

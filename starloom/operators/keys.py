@@ -15,6 +15,7 @@ from starloom.functions.text import natural_key
 from starloom.model import ARRIVAL, BLANK_ID, DIMENSIONS, Dimension
 from starloom.operators.joins import lookup_all, union_all
 from starloom.operators.ordering import number_rows
+from starloom.operators.planning import spread
 from starloom.scratch import stage
 
 KEY = ["dim_name", "natural_key"]
@@ -43,7 +44,7 @@ def first_claims(raw: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -
     is_blank = (F.col("natural_key") == "") & F.col("dim_name").isin(sharing)
     arrival = F.struct(*ARRIVAL)
     return (
-        natural_keys(raw, *ARRIVAL, dimensions=dimensions)
+        natural_keys(spread(raw), *ARRIVAL, dimensions=dimensions)
         .groupBy(
             F.when(~is_blank, F.col("natural_key")).alias("natural_key"),
             "dim_name",

@@ -15,6 +15,7 @@ from starloom.model import DIMENSIONS, ID_COLUMNS, Dimension
 from starloom.operators.dimensions import refused_offers, stamped, winning_offers
 from starloom.operators.facts import fact_rows, new_dates
 from starloom.operators.ordering import number_rows
+from starloom.operators.planning import spread
 from starloom.scratch import cached
 from starloom.session import run_together
 from starloom.sinks.star import Star
@@ -41,7 +42,7 @@ class DimensionLoader:
     def load_messages(self, messages: DataFrame, load: str) -> None:
         """Decode a table of messages once, and apply it."""
         fields = [field for dimension in self.dimensions for field in dimension.message_fields]
-        with cached(decode_sales(messages, fields)) as sales:
+        with cached(decode_sales(spread(messages), fields)) as sales:
             self.load(sales, load)
 
     def load(self, sales: DataFrame, load: str) -> None:

@@ -19,7 +19,6 @@ from starloom.model import (
     Dimension,
     TableSpec,
 )
-from starloom.operators.planning import spread
 from starloom.session import tune
 from starloom.sinks.registry import KeyRegistry
 from starloom.sinks.star import Star
@@ -41,7 +40,7 @@ class InputTables:
 
     def raw_sales(self) -> DataFrame:
         """CSV records split into fields, with their file and place."""
-        return spread(self._read("sale_rows", RAW_SCHEMA))
+        return self._read("sale_rows", RAW_SCHEMA)
 
     def csv_files(self) -> DataFrame:
         """An archived landing folder, one row per file."""
@@ -49,12 +48,11 @@ class InputTables:
 
     def messages(self) -> DataFrame:
         """The archived sales topic as a table."""
-        return spread(self._read("topic_messages", TOPIC_SCHEMA))
+        return self._read("topic_messages", TOPIC_SCHEMA)
 
     def topic(self) -> ArchivedTopic:
         """The archived sales topic, to be read as a stream."""
-        # As a pattern, the path may name a folder of files or a single file.
-        return ArchivedTopic(self.spark, f"{self.folder}/{{topic_messages.parquet}}")
+        return ArchivedTopic(self.spark, f"{self.folder}/topic_messages.parquet")
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._star_table(f"star_{dimension.name}", dimension.table)

@@ -7,6 +7,7 @@ sender's order, so consumers can recover that order however the topic is partiti
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -99,7 +100,9 @@ class ArchivedTopic:
             files = math.ceil(size / min(batch_bytes, BATCH_BYTES_PER_CORE))
             archive.repartitionByRange(files, "msg_offset").write.parquet(path)
             Folder(spark, path).date_in_name_order()
-        messages = _stream_files(spark, path, batch_bytes)
+        # A stream takes a single file, as well as a folder, only if it is given as a pattern.
+        parent, name = posixpath.split(path)
+        messages = _stream_files(spark, posixpath.join(parent, f"{{{name}}}"), batch_bytes)
         return messages.repartition(cores) if cores else messages
 
 

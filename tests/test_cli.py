@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from starloom.cli import main
+from starloom.cli import build_parser, main
 from starloom.sinks.database import embedded_database
 from tests.support import data_dir, values
 
@@ -56,3 +56,10 @@ def test_a_query_result_can_be_written(spark, starloom, tmp_path):
 def test_a_missing_star_is_reported_plainly(starloom):
     with pytest.raises(SystemExit, match="there is no table at"):
         starloom("verify --star @/nowhere")
+
+
+def test_folder_and_topic_can_come_from_the_environment(monkeypatch):
+    for name, value in {"CSV_DATA_DIR": "in", "KAFKA_BROKER": "b:1", "KAFKA_TOPIC": "t"}.items():
+        monkeypatch.setenv(name, value)
+    args = build_parser().parse_args(["publish", "--state", "state"])
+    assert (args.csv_dir, args.topic) == ("in", "kafka://b:1/t")
