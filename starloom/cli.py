@@ -127,7 +127,7 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     star = Star(spark, args.star)
     for table in star.dimensions.values():
         table.compact()
-    folders = [(spec.name, table.location()) for spec, table in star.tables().items()]
+    folders = [(spec.name, table.plain_location()) for spec, table in star.tables().items()]
     return spark.createDataFrame(folders, "table_name string, parquet_folder string")
 
 

@@ -30,7 +30,7 @@ def register_star(star: Star, schema: str = SCHEMA) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {home}")
     for spec, table in star.tables().items():
         name = f"`{schema}`.{spec.name}"
-        location = table.location() if table.is_plain() else staged_folder(table.read())
+        location = table.plain_location() or staged_folder(table.read())
         if not spark.catalog.tableExists(name):
             spark.catalog.createTable(
                 name,

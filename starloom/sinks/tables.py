@@ -32,7 +32,11 @@ VERSIONS_KEPT = 3
 
 
 class Table:
-    """A table that grows by named loads, or is replaced as a whole."""
+    """A table that grows by named loads, or is replaced as a whole.
+
+    Its columns are fixed by ``create`` or else by the first write. Later rows are matched to them
+    by name: other columns are left out, and missing ones are null.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
@@ -43,7 +47,7 @@ class Table:
         return self._folder.exists(SCHEMA_FILE)
 
     def create(self, schema: StructType) -> Table:
-        """Create the table if it is missing. Otherwise its first write does, with those columns."""
+        """Create the table if it is missing."""
         if not self.exists():
             self._folder.make(_version_name(0))
             self._folder.write_text(SCHEMA_FILE, schema.toNullable().json())
@@ -59,21 +63,20 @@ class Table:
         """The Parquet folder of the current version, or of one load in it."""
         return self._folder / self._entry(load)
 
-    def is_plain(self) -> bool:
-        """Whether any Parquet reader finds the table's rows at its ``location``."""
-        return True
+    def plain_location(self) -> str | None:
+        """A folder in which any Parquet reader finds the table's rows, if there is one now."""
+        return self.location()
 
     def loads(self) -> list[str]:
         """The loads since the table was last replaced, sorted by name."""
-        names = self._folder.names(self._entry())
-        return [name.removeprefix("load=") for name in names if name.startswith("load=")]
+        return self._loads_in(self._entry())
 
     def holds(self, load: str) -> bool:
         return self._folder.exists(self._entry(load))
 
     def read(self, load: str | None = None) -> DataFrame:
         """The rows that the table, or one load, has now. Later writes do not show in the result."""
-        return self._scan(self.schema, load)
+        return self._scan(self.schema, self.location(load))
 
     def append(self, rows: DataFrame, load: str) -> Table:
         """Add ``rows`` as ``load``, unless the table already holds a load of that name."""
@@ -102,8 +105,12 @@ class Table:
         with self._folder.publishing(self._entry(load)) as draft:
             rows.write.parquet(draft, partitionBy=self._partition_by)
 
-    def _scan(self, schema: StructType, load: str | None = None) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.location(load)).drop("load")
+    def _scan(self, schema: StructType, folder: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder).drop("load")
+
+    def _loads_in(self, version: str) -> list[str]:
+        names = self._folder.names(version)
+        return [name.removeprefix("load=") for name in names if name.startswith("load=")]
 
     def _version(self) -> int:
         versions = (int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name))
@@ -134,16 +141,20 @@ class MergeTable(Table):
         super().__init__(spark, path)
         self._merge_rows = merge_rows
 
-    def is_plain(self) -> bool:
-        return len(self.loads()) <= 1
+    def plain_location(self) -> str | None:
+        # The folder of the load itself, since changes may be stored next to it at any moment.
+        version = self._entry()
+        parts = [version, *map(_load_name, self._loads_in(version))]
+        return self._folder / "/".join(parts) if len(parts) <= 2 else None
 
     def holds(self, load: str) -> bool:
         return super().holds(load) or self._folder.exists(f"{self._entry()}/_merged-{load}")
 
     def read(self, load: str | None = None) -> DataFrame:
-        if load is None and not self.is_plain():
+        folder = self.plain_location() if load is None else self.location(load)
+        if folder is None:
             return self._conform(self._merge_rows(self._revisions()))
-        return super().read(load)
+        return self._scan(self.schema, folder)
 
     def merge(self, changes: DataFrame, load: str) -> MergeTable:
         """Apply ``changes``, which have one row per key. Repeating the last load does nothing."""
@@ -159,8 +170,8 @@ class MergeTable(Table):
         return self
 
     def compact(self) -> None:
-        """Merge pending changes now, so that ``location`` can be read as plain Parquet."""
-        if not self.is_plain():
+        """Merge pending changes now, so that the table has a ``plain_location``."""
+        if self.plain_location() is None:
             with self._next_version() as draft:
                 self.read().write.parquet(draft / _load_name("all"))
                 for load in self.loads():
@@ -169,7 +180,7 @@ class MergeTable(Table):
     def _revisions(self) -> DataFrame:
         """All stored rows. Those of the last rewrite have no revision and count as the oldest."""
         schema = StructType([*self.schema, StructField("revision", IntegerType())])
-        return self._scan(schema).fillna(0, ["revision"])
+        return self._scan(schema, self.location()).fillna(0, ["revision"])
 
     def _is_rewrite_due(self, loads: Sequence[str]) -> bool:
         if len(loads) > self.max_pending_loads:

@@ -35,7 +35,7 @@ def test_from_files_through_the_topic_to_every_target(spark, starloom):
     assert "|fact_sales|3|0|3.01|" in whole_star
     assert starloom("load --csv-dir @/in --star @/direct") == whole_star
     assert starloom("verify --star @/direct") == whole_star
-    assert "/direct/dim_customer/v000001|" in starloom("compact --star @/direct")
+    assert "/direct/dim_customer/v000001/load=" in starloom("compact --star @/direct")
     assert "|total|NULL|NULL|NULL|2|0|3.01|2|" in starloom(
         "query revenue_calendar_rollup --data-dir @/direct"
     )

@@ -55,12 +55,13 @@ def test_a_large_table_stores_only_the_changes_until_it_is_compacted(
     base = set(tmp_path.rglob("*.parquet"))
     table.merge(counts(spark, ("a", 2)), "two").merge(counts(spark, (None, 4)), "three")
     assert base < set(Path(table.location()).rglob("*.parquet"))
+    assert table.plain_location() is None
 
     merged = [(None, 4), ("a", 3), ("b", 1)]
     assert values(table.merge(counts(spark, (None, 4)), "three").read()) == merged
     table.compact()
     table.merge(counts(spark, (None, 4)), "three")
-    assert values(spark.read.parquet(table.location()), "key", "n") == merged
+    assert values(spark.read.parquet(table.plain_location()), "key", "n") == merged
 
 
 def test_pending_changes_are_folded_in_when_there_are_many(spark, tmp_path, deferred_merges):
