@@ -19,6 +19,7 @@ from starloom.operators.planning import spread
 from starloom.scratch import cached
 from starloom.session import run_together
 from starloom.sinks.star import Star
+from starloom.sinks.tables import MANY_LOADS
 from starloom.sources.messages import decode_sales
 
 FACT_FIELDS = (*ID_COLUMNS, "sale_date_sql", "sale_quantity", "sale_total_price")
@@ -81,6 +82,7 @@ class FactLoader:
         if star.fact.holds(load):
             return
         self._catch_up()
+        star.dates.compact(beyond=MANY_LOADS)
         sales = self._not_stored(
             sales.where(F.coalesce(*ID_COLUMNS).isNotNull())
             .select("msg_offset", *FACT_FIELDS, parse_iso_date("sale_date_sql").alias("sale_date"))

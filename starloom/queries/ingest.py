@@ -23,6 +23,7 @@ from starloom.operators import cleanse
 from starloom.operators.facts import attach_date_ids, new_dates
 from starloom.operators.keys import issue_ids, select_with_ids
 from starloom.operators.ordering import number_arrivals, number_rows
+from starloom.operators.planning import spread
 from starloom.plans import prepare
 from starloom.plans.publish import Publisher
 from starloom.scratch import new_folder, stage
@@ -154,9 +155,9 @@ def resume_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw = InputTables(spark, data_dir).raw_sales()
     comes_first = F.col("file_name") <= _middle_file(raw)
-    inbox.append(raw.where(comes_first), "first")
+    inbox.append(spread(raw).where(comes_first), "first")
     run_publisher()
-    inbox.append(raw.where(~comes_first), "second")
+    inbox.append(spread(raw).where(~comes_first), "second")
     run_publisher()
     # Nothing has arrived since, so this run sends nothing.
     run_publisher()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from starloom.model import DIMENSIONS, REGISTRY_SCHEMA
 from starloom.operators.joins import union_all
 from starloom.operators.keys import first_claims, number_claims, split_known
-from starloom.sinks.tables import Table
+from starloom.sinks.tables import MANY_LOADS, Table
 
 
 class KeyRegistry:
@@ -52,6 +52,7 @@ class KeyRegistry:
 
         ``taken`` may list a ``last_id`` per ``dim_name`` that is in use outside the registry.
         """
+        self._table.compact(beyond=MANY_LOADS)
         known, claims = self.keys(), first_claims(raw)
         used = [] if taken is None else [taken]
         if self._table.loads():

@@ -30,6 +30,9 @@ SCHEMA_FILE = "_schema.json"
 # How many superseded versions a running job leaves in place for readers that are still on them.
 VERSIONS_KEPT = 3
 
+# A job that reads one of its own tables for every load compacts it beyond this many loads.
+MANY_LOADS = 500
+
 
 class Table:
     """A table that grows by named loads, or is replaced as a whole.
@@ -72,7 +75,9 @@ class Table:
         return self._loads_in(self._entry())
 
     def holds(self, load: str) -> bool:
-        return self._folder.exists(self._entry(load))
+        """Whether the load has been applied, even if it has been compacted since."""
+        entries = self._entry(load), f"{self._entry()}/_merged-{load}"
+        return any(map(self._folder.exists, entries))
 
     def read(self, load: str | None = None) -> DataFrame:
         """The rows that the table, or one load, has now. Later writes do not show in the result."""
@@ -91,6 +96,21 @@ class Table:
             rows.write.parquet(draft / _load_name(load), partitionBy=self._partition_by)
         return self
 
+    def compact(self, beyond: int = 1, sort_by: str | None = None) -> None:
+        """Rewrite the table as a single load if it has more than ``beyond`` of them.
+
+        Their names are remembered until the next rewrite, so that a retry is still recognised.
+        ``sort_by`` lets readers skip most files by a range of that column.
+        """
+        loads = self.loads()
+        if len(loads) <= beyond:
+            return
+        rows = self.read().orderBy(sort_by) if sort_by else self.read()
+        with self._next_version() as draft:
+            rows.write.parquet(draft / _load_name("all"), partitionBy=self._partition_by)
+            for load in loads:
+                draft.make(f"_merged-{load}")
+
     @contextmanager
     def _next_version(self) -> Iterator[Folder]:
         version = self._version() + 1
@@ -147,9 +167,6 @@ class MergeTable(Table):
         parts = [version, *map(_load_name, self._loads_in(version))]
         return self._folder / "/".join(parts) if len(parts) <= 2 else None
 
-    def holds(self, load: str) -> bool:
-        return super().holds(load) or self._folder.exists(f"{self._entry()}/_merged-{load}")
-
     def read(self, load: str | None = None) -> DataFrame:
         folder = self.plain_location() if load is None else self.location(load)
         if folder is None:
@@ -169,14 +186,6 @@ class MergeTable(Table):
         self._add_load(changes, load)
         return self
 
-    def compact(self) -> None:
-        """Merge pending changes now, so that the table has a ``plain_location``."""
-        if self.plain_location() is None:
-            with self._next_version() as draft:
-                self.read().write.parquet(draft / _load_name("all"))
-                for load in self.loads():
-                    draft.make(f"_merged-{load}")
-
     def _revisions(self) -> DataFrame:
         """All stored rows. Those of the last rewrite have no revision and count as the oldest."""
         schema = StructType([*self.schema, StructField("revision", IntegerType())])

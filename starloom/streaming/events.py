@@ -18,7 +18,7 @@ from starloom.operators.dimensions import latest_per_key
 from starloom.operators.history import price_changes, price_quotes
 from starloom.operators.joins import unseen, within_range_of
 from starloom.scratch import stage
-from starloom.sinks.tables import MergeTable, Table
+from starloom.sinks.tables import MANY_LOADS, MergeTable, Table
 from starloom.sources.messages import decode_sales
 from starloom.sources.topic import FolderTopic, MessageSource, Topic
 from starloom.streaming.runner import StreamRun
@@ -75,6 +75,7 @@ def drop_retries(topic: MessageSource, output: Topic, state: str, run: StreamRun
     seen.create(StructType.fromDDL("sent_at timestamp_ntz, fingerprint binary"))
 
     def forward(batch: DataFrame, load: str) -> None:
+        seen.compact(beyond=MANY_LOADS, sort_by="sent_at")
         copies = batch.groupBy(*identity).agg(F.min("msg_offset").alias("msg_offset"))
         firsts = stage(unseen(copies, within_range_of(seen.read(), batch, "sent_at"), identity))
         # Retries are the few, so their list is often small enough to spare the values a shuffle.

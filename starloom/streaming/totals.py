@@ -23,7 +23,7 @@ from starloom.operators.facts import is_known_customer
 from starloom.operators.joins import lookup_all, union_all, unseen, within_range_of
 from starloom.operators.totals import add_up, join_visits, visits_of
 from starloom.scratch import stage
-from starloom.sinks.tables import MergeTable, Table
+from starloom.sinks.tables import MANY_LOADS, MergeTable, Table
 from starloom.sources.messages import decode_sales, with_field_texts
 from starloom.sources.topic import MessageSource
 from starloom.streaming.runner import StreamRun
@@ -96,6 +96,7 @@ def hourly_message_counts(topic: MessageSource, target: str, run: StreamRun) ->
     )
 
     def add(batch: DataFrame, load: str) -> None:
+        seen.compact(beyond=MANY_LOADS, sort_by="hour_start")
         pair = ["hour_start", "msg_key"]
         known = within_range_of(seen.read(), batch, "hour_start")
         new_keys = stage(unseen(batch.select(pair).dropna().distinct(), known, pair))

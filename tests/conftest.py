@@ -39,6 +39,13 @@ def deferred_merges(monkeypatch) -> None:
     monkeypatch.setattr(MergeTable, "max_pending_share", 100)
 
 
+@pytest.fixture
+def eager_compaction(monkeypatch) -> None:
+    """Make jobs compact their state as soon as it has two loads."""
+    for module in ("plans.upsert", "sinks.registry", "streaming.events", "streaming.totals"):
+        monkeypatch.setattr(f"starloom.{module}.MANY_LOADS", 1)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -128,7 +128,7 @@ def test_a_watched_folder_sends_each_file_once_even_if_its_progress_is_lost(site
         assert site.sent() == [(1, "a\nb", 1), (2, "", 0), (3, "c", 3)]
 
 
-def test_ids_do_not_depend_on_where_loads_are_cut(spark, at_scale, tmp_path):
+def test_ids_do_not_depend_on_where_loads_are_cut(spark, at_scale, eager_compaction, tmp_path):
     emails = ["A@x", "", "b@x", " a@X ", "  ", "c@x", None]
     raw = raw_sales(spark, *({"customer_email": email} for email in emails))
     registry = KeyRegistry(spark, str(tmp_path)).create()

@@ -75,7 +75,8 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_three_runs_with_a_retried_batch(spark, deferred_merges, awkward_dir, tmp_path, name):
+@pytest.mark.usefixtures("deferred_merges", "eager_compaction")
+def test_three_runs_with_a_retried_batch(spark, awkward_dir, tmp_path, name):
     job, sql = JOBS[name]
     inputs, topic = InputTables(spark, awkward_dir), FolderTopic(spark, f"{tmp_path}/topic")
     parts = split_in_order(inputs.messages(), "msg_offset", 3)
