@@ -45,11 +45,17 @@ def stage(rows: DataFrame) -> DataFrame:
 
 def staged_folder(rows: DataFrame) -> str:
     """Like ``stage``, but return the folder."""
-    path = f"{_scope.get() or _application_scratch(rows.sparkSession)}/{uuid.uuid4().hex}"
+    path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return path
 
 
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """A fresh path that is cleared like a staged table; if ``lasting``, only at the very end."""
+    scope = None if lasting else _scope.get()
+    return f"{scope or _application_scratch(spark)}/{uuid.uuid4().hex}"
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` once for the actions of a block. What an executor loses is recomputed."""
