@@ -10,16 +10,20 @@ import zlib
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import from_lists
+from starloom.llm.chosen_path import ChosenPathJoin
+from starloom.llm.cross_polytope import CrossPolytopeJoin
 from starloom.llm.exact_dedup import exact_duplicates
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.mixing import Mix, mix_sources
+from starloom.llm.pseudo_likelihood import MaskedLanguageModel
 from starloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from starloom.llm.tasks import Columns, map_pieces
 from starloom.llm.token_shards import TextEncoder, write_token_shards
+from starloom.llm.toxicity import ToxicityModel
 from starloom.llm.warc import write_warc
 from starloom.operators.joins import lookup
 from starloom.scratch import new_folder, stage
@@ -44,6 +48,16 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights=(3, 1, 2), budget_share=1.5, max_epochs=2)
 
 
+def is_held_out() -> Column:
+    """A fixed fifth of the documents, whose labels no model may learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return ToxicityModel.train(docs, labels.where(~is_held_out()))
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the largest id with the very same text, and how many have that text."""
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
@@ -66,6 +80,23 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_pieces(stored, checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links and class at a Jaccard similarity of 0.8 on five-word shingles."""
+    return ChosenPathJoin().classes(read_table(spark, data_dir, "documents"))
+
+
+def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a masked language model on all documents, and score each of them with it."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = MaskedLanguageModel.train(docs).score(docs)
+    return scored.select("doc_id", "n_words", "log_likelihood", "perplexity")
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and component at a cosine of 0.95."""
+    return CrossPolytopeJoin().components(read_table(spark, data_dir, "embeddings"))
+
+
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the files back, and resolve each revisit to its response."""
     archive = write_warc(read_table(spark, data_dir, "pages"), new_folder(spark, "warc"))
@@ -104,6 +135,14 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the labels of the held-out ones."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = toxicity_model(docs, data_dir).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes of each document, next to its source's target."""
     return training_mix(read_table(spark, data_dir, "documents")).report()
