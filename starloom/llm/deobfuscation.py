@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import owners_of, to_binary, to_lists
-from starloom.llm.tasks import Columns, map_pieces, whole_text, with_computed
+from starloom.llm.tasks import Columns, map_pieces, share, whole_text, with_computed
 from starloom.llm.words import WordMemo, Words
 
 # The model sees a character and the three before it, within a word.
@@ -152,7 +152,7 @@ class Restorer:
 
     def transform(self, docs: DataFrame) -> DataFrame:
         """Add ``restored``, which is empty for a null text or one without letters."""
-        shared = docs.sparkSession.sparkContext.broadcast(Restorer(self.followers))
+        shared = share(docs.sparkSession, self)
 
         def restore(piece: pa.RecordBatch) -> Columns:
             return [shared.value.restore(piece["text"])]

@@ -22,7 +22,7 @@ from starloom.llm.arrays import from_lists, offsets_of, owners_of, run_offsets,
 from starloom.llm.bits import BitVector
 from starloom.llm.perfect_hash import PerfectHash
 from starloom.llm.storage import TaskFolder
-from starloom.llm.tasks import Columns, map_pieces, whole_text, with_computed
+from starloom.llm.tasks import Columns, map_pieces, share, whole_text, with_computed
 from starloom.operators.planning import shuffle_tasks
 from starloom.scratch import scratch_folder, stage
 
@@ -204,8 +204,7 @@ def drop_repeated_lines(
 
 
 def _probe_in_place(docs: DataFrame, index: LineIndex, min_docs: int) -> DataFrame:
-    # Only the address is broadcast; that makes a worker keep its loaded shards between tasks.
-    shared = docs.sparkSession.sparkContext.broadcast(index)
+    shared = share(docs.sparkSession, index)
 
     def clean(piece: pa.RecordBatch) -> Columns:
         lines = Lines.of(piece["text"], shared.value.min_chars)

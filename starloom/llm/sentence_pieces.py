@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import from_binary, from_lists, owners_of, to_lists
 from starloom.llm.backtracking import BacktrackingEncoder
-from starloom.llm.tasks import whole_text, with_computed
+from starloom.llm.tasks import share, whole_text, with_computed
 from starloom.llm.words import WordMemo, Words
 
 # Field numbers and enumeration values of the model file's protocol buffer.
@@ -148,7 +148,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Rows are independent of each other, so repeated rows and null ids pass through, unshuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     return with_computed(
         docs, [whole_text()], lambda piece: [shared.value.encode(piece["text"])], "ids array<int>"
     )
@@ -159,7 +159,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
 
     A null list is empty. An id that is null or not in the model reads as the unknown piece.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = share(rows.sparkSession, model)
     return with_computed(
         rows, [F.col("ids")], lambda piece: [shared.value.decode(piece["ids"])], "decoded string"
     )

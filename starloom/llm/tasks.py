@@ -6,11 +6,14 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import replace
 from functools import cache
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +23,8 @@ from starloom.llm.arrays import run_starts
 from starloom.llm.storage import TaskFolder
 from starloom.scratch import scratch_folder
 
+T = TypeVar("T")
+
 # Working arrays are some twenty times the size of the text they are made from.
 PIECE_BYTES = 4 << 20
 
@@ -32,6 +37,11 @@ def whole_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
+def share(spark: SparkSession, model: T) -> Broadcast[T]:
+    """Broadcast a dataclass without its caches. A worker then keeps its own from task to task."""
+    return spark.sparkContext.broadcast(replace(model))
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:

@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from starloom.llm.arrays import from_lists, offsets_of, run_offsets, to_lists
 from starloom.llm.bits import WORD, BitVector, words_for
 from starloom.llm.storage import TaskFolder
-from starloom.llm.tasks import Columns, map_partitions, whole_text
+from starloom.llm.tasks import Columns, map_partitions, share, whole_text
 from starloom.llm.wavelet import WaveletMatrix
 from starloom.llm.words import WordMemo, Words
 from starloom.operators.joins import lookup
@@ -148,7 +148,7 @@ def write_token_shards(
     written, in the order of their texts.
     """
     spark = docs.sparkSession
-    folder, shared = TaskFolder.new(spark, path), spark.sparkContext.broadcast(encoder)
+    folder, shared = TaskFolder.new(spark, path), share(spark, encoder)
 
     def write(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoded = (

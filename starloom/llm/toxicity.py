@@ -7,7 +7,7 @@ negative, so abuse cannot be hidden by padding it with harmless text.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import from_lists, owners_of, sorted_distinct, to_lists
 from starloom.llm.deobfuscation import Restorer
-from starloom.llm.tasks import Columns, map_pieces, whole_text, with_computed
+from starloom.llm.tasks import Columns, map_pieces, share, whole_text, with_computed
 from starloom.llm.words import Words
 from starloom.scratch import stage
 
@@ -63,15 +63,15 @@ class ToxicityModel:
         readings = restorer.transform(labelled).groupBy("restored")
         examples = stage(readings.agg(F.max("toxic").alias("toxic")))
         size, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
-        share = (toxic + 0.1) / (size + 1)
-        stems, evidence = _telling_stems(examples, share, max_stems)
+        prior = (toxic + 0.1) / (size + 1)
+        stems, evidence = _telling_stems(examples, prior, max_stems)
 
         def features(piece: pa.RecordBatch) -> Columns:
             return piece["toxic"], to_lists(*_stems_held(Words.split(piece["restored"]), stems))
 
         table = map_pieces(examples, features, "toxic int, stems array<int>").toArrow()
         held = from_lists(table["stems"].combine_chunks())
-        weights, bias = _fit(*held, table["toxic"].to_numpy(), SPARSITY / evidence, share)
+        weights, bias = _fit(*held, table["toxic"].to_numpy(), SPARSITY / evidence, prior)
         return cls(restorer, stems.filter(weights > 0), weights[weights > 0], bias)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ class ToxicityModel:
 
         Only the text is looked at, so repeated rows and null ids pass through.
         """
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = share(docs.sparkSession, replace(self, restorer=replace(self.restorer)))
 
         def judge(piece: pa.RecordBatch) -> Columns:
             return [shared.value._scores(piece["text"])]
@@ -112,8 +112,8 @@ def _stems_held(words: Words, stems: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(words.offsets)))
 
 
-def _telling_stems(examples: DataFrame, share: float, most: int) -> tuple[pa.Array, np.ndarray]:
-    """The stems whose texts are toxic most surely more often than ``share``, and that evidence."""
+def _telling_stems(examples: DataFrame, prior: float, most: int) -> tuple[pa.Array, np.ndarray]:
+    """The stems whose texts are toxic most surely more often than ``prior``, and that evidence."""
 
     def count(piece: pa.RecordBatch) -> Columns:
         words = Words.split(piece["restored"])
@@ -125,9 +125,9 @@ def _telling_stems(examples: DataFrame, share: float, most: int) -> tuple[pa.Arr
     partial = map_pieces(examples, count, "stem string, texts long, toxic long")
     counts = partial.groupBy("stem").agg(*(F.sum(name).alias(name) for name in ("texts", "toxic")))
     toxic, clean, rate = F.col("toxic"), F.expr("texts - toxic"), F.expr("toxic / texts")
-    evidence = toxic * F.log(rate / share) + F.zeroifnull(clean * F.log((1 - rate) / (1 - share)))
+    evidence = toxic * F.log(rate / prior) + F.zeroifnull(clean * F.log((1 - rate) / (1 - prior)))
     best = (
-        counts.where((toxic > 1) & (rate > share) & (evidence >= LEAST_EVIDENCE))
+        counts.where((toxic > 1) & (rate > prior) & (evidence >= LEAST_EVIDENCE))
         .select("stem", evidence.alias("evidence"))
         .orderBy(F.desc("evidence"), "stem")
         .limit(most)
@@ -137,11 +137,11 @@ def _telling_stems(examples: DataFrame, share: float, most: int) -> tuple[pa.Arr
 
 
 def _fit(
-    held: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, charges: np.ndarray, share: float
+    held: np.ndarray, offsets: np.ndarray, toxic: np.ndarray, charges: np.ndarray, prior: float
 ) -> tuple[np.ndarray, float]:
     """Projected gradient descent with a step size per weight. The bias is the last parameter."""
     rows = owners_of(offsets)
-    values = np.append(np.zeros(len(charges)), math.log(share / (1 - share)))
+    values = np.append(np.zeros(len(charges)), math.log(prior / (1 - prior)))
     squares = np.full(len(values), 1e-3)
     for _ in range(FITTING_STEPS):
         errors = _sigmoid(values[-1] + np.bincount(rows, values[held], len(toxic))) - toxic
