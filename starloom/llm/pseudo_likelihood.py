@@ -76,7 +76,7 @@ class MaskedLanguageModel:
         shape: Shape = Shape(),
         epochs: int = 1,
         steps_per_epoch: int = 3,
-        learning_rate: float = 0.05,
+        learning_rate: float = 0.1,
     ) -> MaskedLanguageModel:
         """Each step covers a share of the documents, dealt by a hash of their text.
 

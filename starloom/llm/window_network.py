@@ -1,8 +1,8 @@
 """A small network that predicts a hidden token from the tokens on both sides of it.
 
-The tokens around the gap are embedded, and pass one tanh layer. The vocabulary is laid out as a
-square, so that a prediction takes two short softmaxes: one for the token's row, and one for its
-column given the row. Their biases are the corpus frequencies; the network learns what context adds.
+The tokens around the gap are embedded, and pass one tanh layer. A token is then predicted digit by
+digit, which takes a few short softmaxes instead of one over the vocabulary. Their biases are the
+corpus frequencies given the digits before; the network learns what the context adds to those.
 """
 
 from __future__ import annotations
@@ -19,9 +19,10 @@ BATCH_TOKENS = 1024
 
 @dataclass(frozen=True)
 class Shape:
-    """``side`` squared tokens, of which ``reach`` on either side of a gap are seen."""
+    """Tokens have ``digits`` in base ``base``. On either side of a gap, ``reach`` are seen."""
 
-    side: int = 64
+    base: int = 16
+    digits: int = 3
     reach: int = 2
     embedding: int = 16
     hidden: int = 32
@@ -29,14 +30,14 @@ class Shape:
     @property
     def tokens(self) -> int:
         """The size of the vocabulary, and the id that stands for "beyond the document"."""
-        return self.side**2
+        return self.base**self.digits
 
     @property
     def layers(self) -> list[tuple[int, int]]:
         return [
             (self.tokens + 1, self.embedding),
             (self.hidden, 2 * self.reach * self.embedding),
-            (2 * self.side, self.hidden),
+            (self.digits * self.base, self.hidden),
         ]
 
     def unpack(self, flat: np.ndarray) -> list[np.ndarray]:
@@ -55,12 +56,11 @@ class Shape:
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """``weights`` is one flat vector. ``column_bias`` is indexed by column, then row."""
+    """``weights`` is one flat vector. ``biases`` has a table per digit: its value by those before."""
 
     shape: Shape
     weights: np.ndarray
-    row_bias: np.ndarray
-    column_bias: np.ndarray
+    biases: list[np.ndarray]
 
     @classmethod
     def untrained(cls, shape: Shape, counts: np.ndarray, seed: int = 0) -> WindowNetwork:
@@ -69,22 +69,23 @@ class WindowNetwork:
         (table, inner, _), random = shape.unpack(weights), np.random.default_rng(seed)
         table[:] = random.normal(0, 0.1, table.shape)
         inner[:] = random.normal(0, inner.shape[1] ** -0.5, inner.shape)
-        square = counts.reshape(shape.side, shape.side) + 0.5
-        rows = square.sum(axis=0)
-        row_bias, column_bias = np.log(rows / rows.sum())[:, None], np.log(square / rows)
-        return cls(shape, weights, row_bias.astype(np.float32), column_bias.astype(np.float32))
+        biases = []
+        for place in range(shape.digits):
+            seen = (counts + 0.5).reshape(-1, shape.base, shape.base**place).sum(axis=0)
+            biases.append(np.log(seen / seen.sum(axis=0)).astype(np.float32))
+        return cls(shape, weights, biases)
 
     def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple:
         """Activations have one column per token, which keeps the softmax sums contiguous."""
         table, inner, outer = self.shape.unpack(self.weights)
-        columns, rows = np.divmod(targets, self.shape.side)
         inputs = table.take(contexts, axis=0).reshape(len(targets), -1)
         hidden = np.tanh(inner @ inputs.T)
-        scores = (outer @ hidden).reshape(2, self.shape.side, -1)
-        scores[0] += self.row_bias
-        scores[1] += self.column_bias.take(rows, axis=1)
+        base, places = self.shape.base, np.arange(self.shape.digits)[:, None]
+        scores = (outer @ hidden).reshape(len(places), base, -1)
+        for place, bias in enumerate(self.biases):
+            scores[place] += bias.take(targets % base**place, axis=1) if place else bias
         scores -= scores.max(axis=1, keepdims=True)
-        truth = np.array([[0], [1]]), np.stack([rows, columns]), np.arange(len(targets))
+        truth = places, targets // base**places % base, np.arange(len(targets))
         chosen, odds = scores[truth], np.exp(scores, out=scores)
         totals = odds.sum(axis=1, keepdims=True)
         odds *= 1 / totals
