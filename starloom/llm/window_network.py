@@ -56,7 +56,7 @@ class Shape:
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """``weights`` is one flat vector. ``biases`` has a table per digit: its value by those before."""
+    """``weights`` is one vector. ``biases`` has a table per digit: its value by those before."""
 
     shape: Shape
     weights: np.ndarray
