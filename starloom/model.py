@@ -298,6 +298,17 @@ TOPIC_SCHEMA = StructType(
         StructField("msg_value", StringType()),
     ]
 )
+
+# A sender's run is known by a number that is higher for later ones, and counts its sends from 1.
+SEND_ORDER = ("run_no", "send_no")
+
+# What a sender says about a message, outside its value: which send it is, and of which record.
+HEADERS = StructType([*(StructField(name, LongType()) for name in SEND_ORDER), *RAW_SCHEMA[:2]])
+SENT_SCHEMA = StructType([*TOPIC_SCHEMA, *HEADERS])
+
+# The column of raw sales that maps the names of a file's undeclared columns to their values.
+UNDECLARED = "undeclared"
+
 REGISTRY_SCHEMA = StructType(
     [
         StructField("dim_name", StringType()),

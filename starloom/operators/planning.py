@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# How much of a backlog one micro-batch or load takes. The setting overrides it for a session.
+BATCH_BYTES_SETTING = "spark.starloom.batchBytes"
+BATCH_BYTES_PER_CORE = 64 << 20
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    usual = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """How many partitions a shuffle has before adaptive execution merges the small ones."""
@@ -17,7 +30,7 @@ def estimated_bytes(table: DataFrame) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= broadcast_bytes(table.sparkSession)
 
 
 def idle_cores_to_fill(files: DataFrame) -> int | None:

@@ -19,7 +19,6 @@ from starloom.model import (
     Dimension,
     TableSpec,
 )
-from starloom.session import tune
 from starloom.sinks.registry import KeyRegistry
 from starloom.sinks.star import Star
 from starloom.sources.topic import ArchivedTopic
@@ -35,9 +34,6 @@ class InputTables:
     spark: SparkSession
     folder: str
 
-    def __post_init__(self) -> None:
-        tune(self.spark)
-
     def raw_sales(self) -> DataFrame:
         """CSV records split into fields, with their file and place."""
         return self._read("sale_rows", RAW_SCHEMA)
@@ -46,6 +42,10 @@ class InputTables:
         """An archived landing folder, one row per file."""
         return self._read("csv_files", "file_name string, file_text string")
 
+    def csv_arrivals(self) -> DataFrame:
+        """Files that landed later, each with the ``drop_no`` of the delivery that brought it."""
+        return self._read("csv_arrivals", "file_name string, drop_no int, file_text string")
+
     def messages(self) -> DataFrame:
         """The archived sales topic as a table."""
         return self._read("topic_messages", TOPIC_SCHEMA)
@@ -54,6 +54,15 @@ class InputTables:
         """The archived sales topic, to be read as a stream."""
         return ArchivedTopic(self.spark, f"{self.folder}/topic_messages.parquet")
 
+    def partitioned_topic(self, least_batches: int = 1) -> ArchivedTopic:
+        """A topic of several partitions, archived in the order in which it was delivered."""
+        schema = StructType.fromDDL(
+            "delivery_no bigint, sent_at timestamp_ntz, msg_key string, msg_value string, "
+            "run_no bigint, send_no bigint"
+        )
+        path = f"{self.folder}/partitioned_messages.parquet"
+        return ArchivedTopic(self.spark, path, schema, True, least_batches)
+
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._star_table(f"star_{dimension.name}", dimension.table)
 
