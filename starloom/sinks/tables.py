@@ -20,13 +20,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starloom.files import Folder
 from starloom.operators.joins import union_all
 
 SCHEMA_FILE = "_schema.json"
 
+# In a version that ``fold`` made, this file lists the loads of earlier versions that still count.
+CARRIED_FILE = "_carried"
+
 # How many superseded versions a running job leaves in place for readers that are still on them.
 VERSIONS_KEPT = 3
 
@@ -67,8 +70,9 @@ class Table:
         return self._folder / self._entry(load)
 
     def plain_location(self) -> str | None:
-        """A folder in which any Parquet reader finds the table's rows, if there is one now."""
-        return self.location()
+        """A folder or pattern in which a Parquet reader finds the rows, if there is one now."""
+        version = self._entry()
+        return self._pattern(self._parts(version) if self._carried(version) else [version])
 
     def loads(self) -> list[str]:
         """The loads since the table was last replaced, sorted by name."""
@@ -81,7 +85,7 @@ class Table:
 
     def read(self, load: str | None = None) -> DataFrame:
         """The rows that the table, or one load, has now. Later writes do not show in the result."""
-        return self._scan(self.schema, self.location(load))
+        return self._scan(self.schema, self.location(load) if load else self.plain_location())
 
     def append(self, rows: DataFrame, load: str) -> Table:
         """Add ``rows`` as ``load``, unless the table already holds a load of that name."""
@@ -102,21 +106,54 @@ class Table:
         Their names are remembered until the next rewrite, so that a retry is still recognised.
         ``sort_by`` lets readers skip most files by a range of that column.
         """
+        if len(self._parts(self._entry())) > beyond:
+            self._rewrite(self.read().orderBy(sort_by) if sort_by else self.read(), carried=[])
+
+    def fold(self, beyond: int) -> None:
+        """Like ``compact`` for an unpartitioned table, but the bulk of it stays where it is.
+
+        That is its largest load, and what earlier folds left alone.
+        """
+        version = self._entry()
+        loads = [f"{version}/{_load_name(load)}" for load in self._loads_in(version)]
+        if len(loads) > beyond:
+            *small, largest = sorted(loads, key=self._folder.size)
+            rows = self._scan(self._stored_schema(), self._pattern(small))
+            self._rewrite(rows, carried=[*self._carried(version), largest])
+
+    def _rewrite(self, rows: DataFrame, carried: Sequence[str]) -> None:
         loads = self.loads()
-        if len(loads) <= beyond:
-            return
-        rows = self.read().orderBy(sort_by) if sort_by else self.read()
         with self._next_version() as draft:
             rows.write.parquet(draft / _load_name("all"), partitionBy=self._partition_by)
             for load in loads:
                 draft.make(f"_merged-{load}")
+            if carried:
+                draft.write_text(CARRIED_FILE, "\n".join(carried))
 
     @contextmanager
     def _next_version(self) -> Iterator[Folder]:
         version = self._version() + 1
         with self._folder.publishing(_version_name(version)) as draft:
             yield Folder(self.spark, draft)
-        self._folder.discard(_version_name(version - VERSIONS_KEPT - 1))
+        kept = [_version_name(version - age) for age in range(VERSIONS_KEPT + 1)]
+        kept += [part.split("/")[0] for name in kept for part in self._carried(name)]
+        for name in set(self._versions()) - set(kept):
+            self._folder.discard(name)
+
+    def _carried(self, version: str) -> list[str]:
+        name = f"{version}/{CARRIED_FILE}"
+        return self._folder.read_text(name).split() if self._folder.exists(name) else []
+
+    def _parts(self, version: str) -> list[str]:
+        """The folders of all loads that a version consists of."""
+        own = (f"{version}/{_load_name(load)}" for load in self._loads_in(version))
+        return [*self._carried(version), *own]
+
+    def _pattern(self, parts: Sequence[str]) -> str:
+        return self._folder / (parts[0] if len(parts) == 1 else f"{{{','.join(parts)}}}")
+
+    def _stored_schema(self) -> StructType:
+        return self.schema
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.create(rows.schema).schema)
@@ -132,9 +169,11 @@ class Table:
         names = self._folder.names(version)
         return [name.removeprefix("load=") for name in names if name.startswith("load=")]
 
+    def _versions(self) -> list[str]:
+        return [name for name in self._folder.names() if re.fullmatch(r"v\d+", name)]
+
     def _version(self) -> int:
-        versions = (int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d+", name))
-        return max(versions, default=0)
+        return max((int(name[1:]) for name in self._versions()), default=0)
 
     def _entry(self, load: str | None = None) -> str:
         version = _version_name(self._version())
@@ -164,8 +203,8 @@ class MergeTable(Table):
     def plain_location(self) -> str | None:
         # The folder of the load itself, since changes may be stored next to it at any moment.
         version = self._entry()
-        parts = [version, *map(_load_name, self._loads_in(version))]
-        return self._folder / "/".join(parts) if len(parts) <= 2 else None
+        parts = self._parts(version) or [version]
+        return self._pattern(parts) if len(parts) == 1 else None
 
     def read(self, load: str | None = None) -> DataFrame:
         folder = self.plain_location() if load is None else self.location(load)
@@ -177,25 +216,25 @@ class MergeTable(Table):
         """Apply ``changes``, which have one row per key. Repeating the last load does nothing."""
         if self.holds(load):
             return self
-        loads = self.loads()
-        if not loads:
+        if not self.loads():
             return self.replace(changes, load)
-        changes = self._conform(changes).withColumn("revision", F.lit(len(loads)))
-        if self._is_rewrite_due(loads):
+        self.fold(beyond=self.max_pending_loads)
+        revision = F.lit(self._version() << 32 | len(self.loads())).cast("long")
+        changes = self._conform(changes).withColumn("revision", revision)
+        if self._is_rewrite_due():
             return self.replace(self._merge_rows(union_all([self._revisions(), changes])), load)
         self._add_load(changes, load)
         return self
 
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, StructField("revision", LongType())])
+
     def _revisions(self) -> DataFrame:
         """All stored rows. Those of the last rewrite have no revision and count as the oldest."""
-        schema = StructType([*self.schema, StructField("revision", IntegerType())])
-        return self._scan(schema, self.location()).fillna(0, ["revision"])
+        return self._scan(self._stored_schema(), super().plain_location()).fillna(0, ["revision"])
 
-    def _is_rewrite_due(self, loads: Sequence[str]) -> bool:
-        if len(loads) > self.max_pending_loads:
-            return True
-        version = self._entry()
-        *pending, base = sorted(self._folder.size(f"{version}/{_load_name(n)}") for n in loads)
+    def _is_rewrite_due(self) -> bool:
+        *pending, base = sorted(map(self._folder.size, self._parts(self._entry())))
         return base < self.rewrite_below_bytes or sum(pending) > base * self.max_pending_share
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.files import Folder
+from starloom.operators.dimensions import latest_per_key
 from starloom.operators.totals import add_up
 from starloom.scratch import scratch_scope, shared_root, stage
 from starloom.session import run_together
@@ -64,12 +65,29 @@ def test_a_large_table_stores_only_the_changes_until_it_is_compacted(
     assert values(spark.read.parquet(table.plain_location()), "key", "n") == merged
 
 
-def test_pending_changes_are_folded_in_when_there_are_many(spark, tmp_path, deferred_merges):
-    table = counter_table(spark, tmp_path)
+def test_many_batches_are_folded_together_without_rewriting_the_base(
+    spark, tmp_path, deferred_merges
+):
+    latest = partial(latest_per_key, keys=["key"], order_by=["revision"])
+    table = MergeTable(spark, str(tmp_path), latest)
     table.max_pending_loads = 2
-    sizes = [len(table.merge(counts(spark, ("a", 1)), str(n)).loads()) for n in range(5)]
-    assert sizes == [1, 2, 3, 1, 2]
-    assert values(table.read()) == [("a", 5)]
+    table.merge(counts(spark, *((str(n), 0) for n in range(5000))), "base")
+    base = set(tmp_path.rglob("*.parquet"))
+    for n in range(1, 12):
+        table.merge(counts(spark, ("0", n), (str(n), n)), str(n)).merge(counts(spark), str(n))
+        assert len(table.loads()) <= 3
+    assert base < set(tmp_path.rglob("*.parquet"))
+    changed = dict(values(table.read().where("n > 0")))
+    assert changed == {"0": 11, **{str(n): n for n in range(1, 12)}}
+    assert table.read().count() == 5000
+
+
+def test_a_folded_table_keeps_its_rows_and_knows_its_last_loads(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for n in range(6):
+        table.append(spark.range(n, n + 1), str(n)).fold(beyond=2)
+        assert table.holds(str(n)) and len(table.loads()) <= 2
+    assert values(spark.read.parquet(table.plain_location()), "id") == list(range(6))
 
 
 def test_a_run_removes_only_old_versions_that_it_wrote_itself(spark, tmp_path):
