@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# A quote only has meaning at the start of a field. Inside quotes, a doubled one stands for itself.
+# A quote only has meaning at the start of a field, and if it is ever closed. Inside quotes, a
+# doubled one stands for itself.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
-FIELD = rf'(?:"{QUOTED_TEXT}"?)?+[^,\n]*+'
+FIELD = rf'(?:"{QUOTED_TEXT}")?+[^,\n]*+'
 RECORD = rf"{FIELD}(?:,{FIELD})*+"
 CLOSED_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!"))[^,\n]*+'
 CLOSED_RECORD = rf"\A{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\z"
@@ -20,6 +21,8 @@ CLOSED_RECORD = rf"\A{CLOSED_FIELD}(?:,{CLOSED_FIELD})*+\z"
 # Lines are split at LF, so an empty line of a CRLF file is a lone CR.
 EMPTY_LINES = ["", "\r"]
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 def first_record(text: Column) -> Column:
     return F.regexp_extract(text, rf"\A{RECORD}", 0)
@@ -50,8 +53,9 @@ def data_records(records: Column) -> Column:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Give each line the ``row_no`` of its record, 0 for the header; drop lines that are in none.
 
-    ``lines`` has ``file_name``, the ``block`` of the file that one task read, a ``line_no`` that
-    rises within the block, and the ``line``. ``is_whole`` marks lines that are a record alone.
+    ``lines`` has ``file_name``, ``file_bytes``, the ``block`` of the file that one task read, a
+    ``line_no`` that rises within the block, and the ``line``. ``is_whole`` marks lines that are a
+    record alone.
 
     A block may begin inside a quoted field, which only the blocks before it can tell. So each
     block counts its records for both cases, and a pass over the block summaries picks one.
@@ -71,39 +75,75 @@ def number_lines(lines: DataFrame) -> DataFrame:
         in_block,
     ).withColumns(
         {
-            f"records_{case}": F.count_if(is_filled & ~F.col(f"open_{case}")).over(in_block)
-            for case in ("outside", "inside")
+            "filled": F.count_if(is_filled).over(in_block),
+            **{
+                f"records_{case}": F.count_if(is_filled & ~F.col(f"open_{case}")).over(in_block)
+                for case in ("outside", "inside")
+            },
         }
     )
+    continues = _pick("begins_inside", "open_inside", "open_outside")
+    # The lines after a quote that is never closed are records of their own, not part of its field.
+    since_quote = F.col("filled") - F.col("unclosed_at")
+    is_stray = F.coalesce((since_quote > 0) | (since_quote == 0) & ~is_filled, F.lit(False))
+    row_no = F.col("earlier") + _records() - 1 + F.greatest(since_quote, F.lit(0))
+    lost_mark = F.col("lost_mark") & is_filled & (F.col("filled") == 1)
+    return (
+        scanned.join(_block_starts(scanned), block)
+        .where(continues & ~is_stray | is_filled)
+        .select(
+            *block,
+            "line_no",
+            F.concat(F.when(lost_mark, BYTE_ORDER_MARK).otherwise(""), line).alias("line"),
+            row_no.alias("row_no"),
+            (~continues & ~F.col("opens") | is_stray).alias("is_whole"),
+        )
+    )
+
+
+def _block_starts(scanned: DataFrame) -> DataFrame:
+    """What each block needs to know of the rest of its file.
+
+    That is whether it ``begins_inside`` a quote, the records ``earlier`` than it, the filled line
+    (counted from the block's start) with a quote that is never closed, and whether Spark's text
+    reader dropped a byte order mark from it. The last shows in the bytes that the lines add up to.
+    """
 
     def open_at_end(case: str) -> Column:
         return F.max_by(_pick(f"open_{case}", "stays_open", "opens"), "line_no")
 
-    summaries = scanned.groupBy(*block).agg(
+    has_lone_quote = ~F.col("line").rlike(rf"\A{QUOTED_TEXT}\z")
+    summaries = scanned.groupBy("file_name", "block", "file_bytes").agg(
         open_at_end("outside").alias("opens"),
         open_at_end("inside").alias("stays_open"),
-        F.max("records_outside").alias("records_outside"),
-        F.max("records_inside").alias("records_inside"),
-    )
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    records = _pick("begins_inside", "records_inside", "records_outside")
-    starts = (
-        _track_quotes(summaries, in_file)
-        .withColumnRenamed("open_outside", "begins_inside")
-        .select(*block, "begins_inside", (F.sum(records).over(in_file) - records).alias("earlier"))
+        *(F.max(name).alias(name) for name in ("records_outside", "records_inside", "filled")),
+        F.max(F.when(has_lone_quote, F.col("filled"))).alias("last_quote"),
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
     )
-    continues = _pick("begins_inside", "open_inside", "open_outside")
+    whole_file = Window.partitionBy("file_name")
+    so_far = whole_file.orderBy("block")
+    filled_before = F.sum("filled").over(so_far) - F.col("filled")
+    ends_open = F.max_by(_pick("begins_inside", "stays_open", "opens"), "block").over(whole_file)
+    last_quote = F.max(F.col("filled_before") + F.col("last_quote")).over(whole_file)
+    is_short = F.sum("bytes").over(whole_file) < F.col("file_bytes")
     return (
-        scanned.join(starts, block)
-        .where(continues | is_filled)
+        _track_quotes(summaries, so_far)
+        .withColumns({"begins_inside": F.col("open_outside"), "filled_before": filled_before})
         .select(
-            *lines.columns,
-            (F.col("earlier") + records - 1).alias("row_no"),
-            (~continues & ~F.col("opens")).alias("is_whole"),
+            "file_name",
+            "block",
+            "begins_inside",
+            (F.sum(_records()).over(so_far) - _records()).alias("earlier"),
+            F.when(ends_open, last_quote - F.col("filled_before")).alias("unclosed_at"),
+            (is_short & (F.col("block") == 0)).alias("lost_mark"),
         )
     )
 
 
+def _records() -> Column:
+    return _pick("begins_inside", "records_inside", "records_outside")
+
+
 def join_lines(numbered: DataFrame) -> DataFrame:
     """``file_name``, ``row_no`` and ``record`` from the result of ``number_lines``."""
     whole = numbered.where("is_whole").select("file_name", "row_no", F.col("line").alias("record"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.files import Folder
-from starloom.model import RAW_FIELDS
+from starloom.model import RAW_FIELDS, UNDECLARED
 from starloom.operators.joins import lookup
 from starloom.scratch import stage
 from starloom.sources import csv_text
@@ -23,6 +24,10 @@ log = logging.getLogger(__name__)
 # How the exporter names sales files; case matters.
 SALES_FILES = "MOCK_DATA*.csv"
 
+# What a file system refuses in a name, and a percent sign that would be taken for one of these.
+ESCAPES = {"\0": "%00", "/": "%2F", ":": "%3A", ".": "%2E", "%": "%25"}
+NEEDS_ESCAPE = re.compile(r"[\0/:]|\A\.(?=\.?\Z)|%(?=00|2F|3A|2E|25)")
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -30,7 +35,7 @@ class Landing:
 
     Files up to ``whole_file_bytes`` are parsed where they are read, without a shuffle. Larger
     ones are split among tasks like plain text. ``escaped_names`` says that the names on disk are
-    percent-encoded, as ``restore_landing`` writes them.
+    escaped, as ``deliver`` writes them.
     """
 
     folder: str
@@ -45,45 +50,52 @@ class Landing:
         An empty field is empty text. A field that the header or a short record lacks is null.
         """
         records, _ = self.scan_recent(spark, done=None)
-        return records
+        return records.drop(UNDECLARED)
 
     def scan_recent(
         self, spark: SparkSession, done: DataFrame | None
     ) -> tuple[DataFrame, DataFrame]:
-        """The records, and the ``file_name`` of each file read, of at least all files not ``done``.
+        """The records, and each file's ``file_name`` and ``bytes``, of at least all not ``done``.
 
-        Files that are older than every one of those are not opened.
+        Files that are older than every one of those are not opened. The records also have the
+        columns beyond the ``fields``, as the map ``UNDECLARED``.
         """
         if not Folder(spark, self.folder).exists():
             log.warning("the landing folder %s does not exist", self.folder)
-            nothing = spark.createDataFrame([], "file_name string, content binary")
-            return self._from_texts(nothing), nothing.select("file_name")
+            nothing = spark.createDataFrame([], "file_name string, bytes long, content binary")
+            return self._from_texts(nothing), nothing.drop("content")
         files = spark.read.load(self.folder, "binaryFile", pathGlobFilter=self.pattern)
         is_due = F.lit(True) if done is None else self._is_recent(files, done)
-        is_small = F.col("_metadata.file_size") <= self.whole_file_bytes
+        size = F.col("_metadata.file_size")
+        is_small = size <= self.whole_file_bytes
         files = files.where(is_due)
         records = self._from_texts(files.where(is_small).select(self._file_name(), "content"))
         large = files.where(~is_small).select(self._file_name())
         if not large.isEmpty():
             lines = spark.read.text(self.folder, lineSep="\n", pathGlobFilter=self.pattern)
-            lines = self._located(lines.where(is_due & ~is_small))
+            split = self._from_lines(lines.where(is_due & ~is_small))
             # This second listing may already have files that the first had not.
-            listed = lookup(self.from_lines(lines), stage(large), "file_name", "left_semi")
-            records = records.unionByName(listed)
-        return records, files.select(self._file_name()).hint("rebalance")
+            records = records.unionByName(lookup(split, stage(large), "file_name", "left_semi"))
+        return records, files.select(self._file_name(), size.alias("bytes")).hint("rebalance")
 
-    def stream_lines(self, spark: SparkSession) -> DataFrame:
-        """The lines of files as they arrive. Pass each micro-batch to ``from_lines``."""
+    def arrivals(self, spark: SparkSession) -> DataFrame:
+        """A stream with the ``path`` of each file that lands."""
+        columns = "path string, modificationTime timestamp, length long, content binary"
         # A file that is moved in keeps its age, and by default Spark passes over one a week old.
-        reader = spark.readStream.option("maxFileAge", "36500d")
-        return self._located(reader.text(self.folder, lineSep="\n", pathGlobFilter=self.pattern))
-
-    def from_lines(self, lines: DataFrame) -> DataFrame:
-        """The rows that ``scan`` gives, from all lines of some files in the order read."""
-        in_read_order = lines.withColumn("line_no", F.monotonically_increasing_id())
-        records = csv_text.join_lines(stage(csv_text.number_lines(in_read_order)))
+        reader = spark.readStream.schema(columns).option("maxFileAge", "36500d")
+        return reader.load(self.folder, "binaryFile", pathGlobFilter=self.pattern).select("path")
+
+    def _from_lines(self, lines: DataFrame) -> DataFrame:
+        located = lines.select(
+            self._file_name(),
+            F.col("_metadata.file_size").alias("file_bytes"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.col("value").alias("line"),
+        )
+        records = csv_text.join_lines(stage(csv_text.number_lines(located)))
         headers = self._bind_header(records.where(F.col("row_no") == 0), F.col("record"))
-        places = stage(headers.select("file_name", "places"))
+        places = stage(headers.select("file_name", "places", "others"))
         return self._pick_fields(lookup(records.where(F.col("row_no") > 0), places, "file_name"))
 
     def _is_recent(self, files: DataFrame, done: DataFrame) -> Column:
@@ -93,14 +105,12 @@ class Landing:
         oldest = listing.join(done, "file_name", "left_anti").agg(F.min("modified")).first()[0]
         return modified >= F.lit(oldest).cast("long")
 
-    def _located(self, lines: DataFrame) -> DataFrame:
-        block = F.col("_metadata.file_block_start").alias("block")
-        return lines.select(self._file_name(), block, F.col("value").alias("line"))
-
     def _file_name(self) -> Column:
         # Spark percent-encodes the name but leaves '+', which url_decode would make a space.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return (F.url_decode(name) if self.escaped_names else name).alias("file_name")
+        for character, escape in ESCAPES.items() if self.escaped_names else ():
+            name = F.replace(name, F.lit(escape), F.lit(character))
+        return name.alias("file_name")
 
     def _from_texts(self, files: DataFrame) -> DataFrame:
         records = csv_text.split_records(F.col("content").cast("string"))
@@ -108,37 +118,49 @@ class Landing:
         exploded = self._bind_header(split, F.get("records", 0)).select(
             "file_name",
             "places",
+            "others",
             F.posexplode(csv_text.data_records(F.col("records"))).alias("place", "record"),
         )
         return self._pick_fields(exploded.withColumn("row_no", F.col("place").cast("long") + 1))
 
     def _bind_header(self, files: DataFrame, header: Column) -> DataFrame:
-        """Add ``places``: where the header has each of the fields, at its last mention."""
+        """Add where the header last mentions each field, as ``places``, and the ``others``."""
         names = files.withColumn("backwards", F.reverse(csv_text.split_fields(header)))
 
         def place(field: Column) -> Column:
             from_end = F.nullif(F.array_position("backwards", field), F.lit(0))
             return (F.size("backwards") - from_end).cast("int")
 
-        return names.withColumn("places", F.transform(F.lit(list(self.fields)), place))
+        fields = F.lit(list(self.fields))
+        others = F.reverse(F.array_except("backwards", fields))
+        return names.withColumns(
+            {
+                "places": F.transform(fields, place),
+                "others": F.map_from_arrays(others, F.transform(others, place)),
+            }
+        )
 
     def _pick_fields(self, records: DataFrame) -> DataFrame:
         split = records.withColumn("cells", csv_text.split_fields(F.col("record")))
         fields = (f"get(cells, places[{n}]) AS `{name}`" for n, name in enumerate(self.fields))
-        return split.selectExpr("file_name", "row_no", *fields)
+        others = f"transform_values(others, (name, place) -> get(cells, place)) AS {UNDECLARED}"
+        return split.selectExpr("file_name", "row_no", *fields, others)
 
 
 def restore_landing(files: DataFrame, folder: str) -> Landing:
-    """Write an archive of ``file_name`` and ``file_text`` rows out as a new landing folder.
-
-    The tasks write the files. Names are percent-encoded, so that none can leave the folder or be
-    one that the file system refuses.
-    """
+    """Write an archive of ``file_name`` and ``file_text`` rows out as a new landing folder."""
     target = Folder(files.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty")
     target.make()
-    uri = target.uri()
+    landing = Landing(folder, escaped_names=True)
+    deliver(files, landing)
+    return landing
+
+
+def deliver(files: DataFrame, landing: Landing) -> None:
+    """Let archived files land in a restored folder, over any of the same name. Tasks write them."""
+    uri = Folder(files.sparkSession, landing.folder).uri()
 
     # Nested, so that it is sent by value and executors need not have this package installed.
     def write_files(batches):
@@ -149,9 +171,9 @@ def restore_landing(files: DataFrame, folder: str) -> Landing:
                 draft = f"{root}/_draft-{uuid4().hex}"
                 with system.open_output_stream(draft) as output:
                     output.write(text.as_buffer())
-                system.move(draft, f"{root}/{quote(name, safe=' ()')}")
+                escaped = NEEDS_ESCAPE.sub(lambda found: ESCAPES[found[0]], name)
+                system.move(draft, f"{root}/{escaped}")
         return iter(())
 
     archive = files.select("file_name", "file_text")
     archive.mapInArrow(write_files, "written int").write.format("noop").mode("append").save()
-    return Landing(folder, escaped_names=True)

@@ -73,6 +73,34 @@ def test_large_files_give_the_same_records_wherever_they_are_split(
     assert_same_rows(rows, by_hand.scan(files, FIELDS))
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0])
+def test_a_byte_order_mark_and_an_unclosed_quote_read_the_same_at_any_size(
+    spark, tmp_path, whole_file_bytes
+):
+    files = {
+        "MOCK_DATA1.csv": "\N{BYTE ORDER MARK}a,b\n1,2\n",
+        "MOCK_DATA2.csv": "\N{BYTE ORDER MARK}a,b\n3,4",
+        "MOCK_DATA3.csv": 'a,b\n"x\ny","open\n\n5,6\n\r\n"",7\n',
+    }
+    landing = Landing(land(tmp_path, files), fields=FIELDS, whole_file_bytes=whole_file_bytes)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "7"}):
+        records, _ = landing.scan_recent(spark, done=None)
+        rows = values(records, "file_name", "row_no", "a", "b", "undeclared")
+    assert [row[1:] for row in rows] == [
+        (1, None, "2", {"\N{BYTE ORDER MARK}a": "1"}),
+        (1, None, "4", {"\N{BYTE ORDER MARK}a": "3"}),
+        (1, "x\ny", "open", {}),
+        (2, "5", "6", {}),
+        (3, "", "7", {}),
+    ]
+
+
+def test_any_name_that_a_file_can_have_is_restored(spark, tmp_path):
+    names = sorted(f"MOCK_DATA{middle}.csv" for middle in ("é" * 120, "%" * 240, "%2F%25%/:+"))
+    archive = frame(spark, [(name, "id\n1") for name in [*names, ".."]], SCHEMAS["csv_files"])
+    assert values(restore_landing(archive, str(tmp_path)).scan(spark), "file_name") == names
+
+
 def test_a_field_of_a_million_characters_is_read_whole(spark, tmp_path):
     cell = 'x"\n,' * 250_000
     text = 'a,b\n"{}",end\n'.format(cell.replace('"', '""'))
