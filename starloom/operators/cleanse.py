@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_number, parse_feed_date
 from starloom.functions.numbers import parse_number, plain_number, sum_or_zero
 from starloom.functions.text import or_empty
-from starloom.model import DATE_FIELDS, MEASURES, RAW_FIELDS
+from starloom.model import DATE_FIELDS, MEASURES, MESSAGE_FIELDS, RAW_FIELDS
 from starloom.operators.joins import lookup, union_all
 from starloom.operators.planning import fits_broadcast
 from starloom.scratch import stage
@@ -68,6 +68,19 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return normalize_dates(coerce_numbers(raw).drop("bad_measures"))
 
 
+def as_decoded(raw: DataFrame) -> DataFrame:
+    """Raw sales with their attributes typed as a consumer of the topic would get them."""
+    age = parse_number("customer_age", MESSAGE_FIELDS["customer_age"])
+    return clean_sales(raw).withColumn("customer_age", age)
+
+
+def with_cause(raw: DataFrame) -> DataFrame:
+    """Add ``_cause``. Sales that have it can be screened without their measures."""
+    if "_cause" in raw.columns:
+        return raw
+    return fill_missing_columns(raw).withColumn("_cause", _cause())
+
+
 @cache
 def _cause() -> Column:
     """The first bad measure of a row, null if there is none."""
@@ -96,12 +109,11 @@ class Screening:
     """
 
     def __init__(self, raw: DataFrame, policy: OnBadMeasure = OnBadMeasure.CUT_FILE):
-        raw = fill_missing_columns(raw)
-        marked = raw.withColumn("_cause", _cause())
+        marked = with_cause(raw)
         if policy == OnBadMeasure.CUT_FILE:
             bad_rows = marked.where(F.col("_cause").isNotNull())
             cuts = stage(bad_rows.groupBy("file_name").agg(F.min("_cause").alias("_cause")))
-            marked = lookup(raw, cuts, "file_name")
+            marked = lookup(marked.drop("_cause"), cuts, "file_name")
             if not fits_broadcast(cuts):
                 # The join shuffles the sales; do that once, not once for each of their readers.
                 marked = stage(marked)

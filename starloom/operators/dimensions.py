@@ -6,7 +6,7 @@ replaces all of its attributes, nulls included; ``created_at`` stays as first wr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cache, reduce
 from operator import or_
@@ -15,20 +15,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DecimalType, LongType, StructField
 
-from starloom.functions.dates import clock_literal, parse_feed_date, parse_iso_date
-from starloom.functions.numbers import half_up, parse_number
-from starloom.functions.text import natural_key
-from starloom.model import ARRIVAL, DIMENSIONS, MEASURES, ColumnSpec, Dimension
-from starloom.operators.cleanse import measure
-from starloom.operators.keys import select_with_ids
+from starloom.functions.dates import clock_literal, parse_iso_date
+from starloom.functions.numbers import half_up
+from starloom.model import DIMENSIONS, SEND_ORDER, ColumnSpec, Dimension
+from starloom.operators.joins import union_all
 
 TOO_LONG = "too_long"
 OUT_OF_RANGE = "out_of_range"
 
+# Messages compete in this order. The first two are null unless the topic has several partitions.
+LAST_MESSAGE = (*SEND_ORDER, "last_offset")
+
 # Stored beside the declared columns of a dimension.
 LOAD_COLUMNS = (
-    # The offset of the winning message; null for a row that did not come from the topic.
-    StructField("last_offset", LongType()),
+    # The latest message that the member has seen, if any, even if a file has overwritten its row.
+    *(StructField(name, LongType()) for name in LAST_MESSAGE),
     # How many offers the member has taken, if the load counts them.
     StructField("offers", LongType()),
     # True while the row only stands in for an id that sales refer to.
@@ -65,31 +66,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     return rows.groupBy(*keys).agg(last.alias("_last")).select(*keys, "_last.*")
 
 
-def last_raw_rows(raw: DataFrame, registry: DataFrame, dimension: Dimension) -> DataFrame:
-    """The id and typed attributes of each member, from the last raw sale that names it.
-
-    The sales are reduced by natural key first, so only the winners are joined and typed.
-    """
-    fields = [f"{dimension.name}_{name}" for name in dimension.attribute_names]
-    keyed = raw.select(natural_key(*dimension.key_fields).alias("key"), *ARRIVAL, *fields)
-    per_key = latest_per_key(keyed, ["key"], ARRIVAL)
-    with_id = select_with_ids(per_key, [*ARRIVAL, *fields], registry, [dimension])
-    # A stored registry may list several keys under one id.
-    per_id = latest_per_key(with_id, [dimension.id_column], ARRIVAL)
-    values = (_raw_value(field, a).alias(a.name) for field, a in zip(fields, dimension.attributes))
-    return per_id.select(dimension.id_column, *values)
-
-
-def _raw_value(field: str, attribute: ColumnSpec) -> Column:
-    if attribute.type == DateType():
-        return parse_feed_date(field)
-    if isinstance(attribute.type, DecimalType):
-        return half_up(measure(field), attribute.incoming_type)
-    if field in MEASURES:
-        return measure(field)
-    return F.col(field) if attribute.max_length else parse_number(field, attribute.type)
-
-
 def _violation(column_name: str, problem: str, text_length: Column) -> Column:
     return F.struct(
         F.lit(column_name).alias("column_name"),
@@ -116,11 +92,17 @@ def _limit_checks(dimension: Dimension, check_id: bool) -> list[tuple[Column, Co
     return checks
 
 
+@cache
+def exceeds_limit(dimension: Dimension, check_id: bool = False) -> Column:
+    """True if the dimension's table would refuse the values of a decoded sale."""
+    broken = reduce(or_, (breaks for breaks, _ in _limit_checks(dimension, check_id)))
+    return F.coalesce(broken, F.lit(False))
+
+
 @cache
 def breaks_limit(dimension: Dimension, check_id: bool = False) -> Column:
     """True if a decoded sale offers the dimension a row that its table would refuse."""
-    broken = reduce(or_, (breaks for breaks, _ in _limit_checks(dimension, check_id)))
-    return F.col(dimension.id_column).isNotNull() & F.coalesce(broken, F.lit(False))
+    return F.col(dimension.id_column).isNotNull() & exceeds_limit(dimension, check_id)
 
 
 @cache
@@ -136,38 +118,46 @@ def _refusal(dimension: Dimension, check_id: bool) -> Column:
 
 
 def refused_offers(
-    sales: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS, check_id: bool = False
+    sales: DataFrame,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
+    check_id: bool = False,
+    place: Sequence[str] = ("msg_offset",),
 ) -> DataFrame:
-    """Every offer that breaks a limit, with its ``violations`` and the ``offer`` as JSON.
+    """Every offer that breaks a limit: its ``place``, ``violations``, and the ``offer`` as JSON.
 
     ``check_id`` also refuses ids beyond 32 bits, for a target whose keys are that narrow.
     """
     refusals = F.array(*(_refusal(dimension, check_id) for dimension in dimensions))
     return (
-        sales.select("msg_offset", F.inline(refusals))
+        sales.select(*place, F.inline(refusals))
         .where(F.col("dim_name").isNotNull())
         .withColumn("violations", F.array_compact("violations"))
     )
 
 
-def winning_offers(sales: DataFrame, dimension: Dimension, placeholders: bool = False) -> DataFrame:
+def winning_offers(
+    sales: DataFrame, dimension: Dimension, placeholders: bool = False, by_send: bool = False
+) -> DataFrame:
     """Per id, the offer within limits that has the highest offset, with the ``LOAD_COLUMNS``.
 
-    With ``placeholders``, an id whose offers all break a limit gets a row of nulls.
+    With ``placeholders``, an id whose offers all break a limit gets a row of nulls. With
+    ``by_send``, the sender's run and send number count before the offset.
     """
-    offset = F.when(~breaks_limit(dimension), F.col("msg_offset"))
+    sent = (F.col(name) if by_send else F.lit(None).cast("long").alias(name) for name in SEND_ORDER)
+    order = F.struct(*sent, F.col("msg_offset").alias("last_offset"))
+    turn = F.when(~breaks_limit(dimension), order)
     offers = carrying(sales, dimension).select(
-        dimension.id_column, offered_row(dimension).alias("row"), offset.alias("offset")
+        dimension.id_column, offered_row(dimension).alias("row"), turn.alias("turn")
     )
     winners = offers.groupBy(dimension.id_column).agg(
-        F.max_by("row", "offset").alias("row"),
-        F.max("offset").alias("last_offset"),
-        F.count("offset").alias("offers"),
-        F.max("offset").isNull().alias("is_placeholder"),
+        F.max_by("row", "turn").alias("row"),
+        F.max("turn").alias("turn"),
+        F.count("turn").alias("offers"),
+        (F.count("turn") == 0).alias("is_placeholder"),
     )
     if not placeholders:
         winners = winners.where(~F.col("is_placeholder"))
-    return winners.select(dimension.id_column, "row.*", *(field.name for field in LOAD_COLUMNS))
+    return winners.select(dimension.id_column, "row.*", "turn.*", "offers", "is_placeholder")
 
 
 def stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
@@ -178,21 +168,23 @@ def stamped(rows: DataFrame, load_time: datetime) -> DataFrame:
 def merge_members(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """Reduce stored and incoming rows, whose ``revision`` says which came later, to one per id.
 
-    Rows from the topic compete by offset, so a replayed or delayed batch cannot undo a newer
-    message. Any other row replaces what was there before it. A placeholder replaces nothing.
+    A message counts only if it is later than every message that the member has seen, so a replayed
+    or delayed batch undoes nothing. Any other row replaces what was there before it. A placeholder
+    replaces nothing. Merging revisions all at once gives the same as merging them one by one.
     """
-    row = F.struct("revision", *dimension.attribute_names, "last_offset")
+    row, turn = F.struct("revision", *dimension.attribute_names), F.struct(*LAST_MESSAGE)
     is_placeholder = F.coalesce("is_placeholder", F.lit(False))
     from_topic = F.col("last_offset").isNotNull()
-    newest_message = F.max_by(row, F.when(from_topic, F.struct("last_offset", "revision")))
+    newest_message = F.max_by(row, F.when(from_topic, F.struct(turn, -F.col("revision"))))
     newest_other = F.max_by(row, F.when(~from_topic & ~is_placeholder, F.col("revision")))
     merged = versions.groupBy(dimension.id_column).agg(
         F.greatest(newest_message, newest_other).alias("row"),
+        F.max(turn).alias("turn"),
         F.min_by("created_at", "revision").alias("created_at"),
         F.sum("offers").alias("offers"),
         F.bool_and(is_placeholder).alias("is_placeholder"),
     )
-    return merged.select("*", "row.*").drop("row", "revision")
+    return merged.select("*", "row.*", "turn.*").drop("row", "turn", "revision")
 
 
 def compare_members(new: DataFrame, old: DataFrame, dimension: Dimension) -> DataFrame:
@@ -214,3 +206,12 @@ def compare_members(new: DataFrame, old: DataFrame, dimension: Dimension) -> Dat
         .withColumn("outcome", outcome)
         .drop("_old")
     )
+
+
+def list_members(dimensions: Mapping[Dimension, DataFrame], *columns: str) -> DataFrame:
+    """The rows of all five dimensions as one table; a column that a dimension lacks is null."""
+    members = union_all(
+        rows.withColumns({"dim_name": F.lit(dim.name), "member_id": F.col(dim.id_column)})
+        for dim, rows in dimensions.items()
+    )
+    return members.select("dim_name", "member_id", *columns)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.numbers import commonest
 from starloom.operators.planning import fits_broadcast, shuffle_tasks
+from starloom.scratch import stage
 
 # Keys that hold at least this share of the rows can be spread over several tasks. There are at
 # most 200 of them, whatever the size of the data; adaptive execution evens out the rest.
@@ -37,16 +38,22 @@ def within_range_of(history: DataFrame, batch: DataFrame, clock: str) -> DataFra
     return history.where(F.col(clock).between(*bounds))
 
 
-def unseen(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The ``rows``, distinct in ``on``, that a far longer ``history`` does not have.
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A large ``table`` cut down to the keys of a batch of ``rows``, by a scan without a shuffle.
 
-    An anti join can only broadcast the history. So where the rows are few, the history is first
-    narrowed to their keys, which takes a scan of it but no shuffle.
+    It comes back whole if it is small anyway, or if the keys are too many to broadcast.
     """
-    keys = rows.select(*on)
-    if fits_broadcast(keys) and not fits_broadcast(history):
-        history = history.join(F.broadcast(keys), list(on), "left_semi")
-    return rows.join(history, list(on), "left_anti")
+    if fits_broadcast(table):
+        return table
+    keys = stage(rows.select(*on).distinct())
+    if not fits_broadcast(keys):
+        return table
+    return stage(table.join(F.broadcast(keys), list(on), "left_semi"))
+
+
+def unseen(rows: DataFrame, history: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``rows``, distinct in ``on``, that a far longer ``history`` does not have."""
+    return rows.join(narrowed(history.select(*on), rows, on), list(on), "left_anti")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:

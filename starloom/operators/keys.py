@@ -7,20 +7,61 @@ reduced to their first rows, those are ranked, and the ids are joined back to th
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.numbers import sum_or_zero
 from starloom.functions.text import natural_key
-from starloom.model import ARRIVAL, BLANK_ID, DIMENSIONS, Dimension
+from starloom.model import ARRIVAL, BLANK_ID, DIMENSIONS, ID_COLUMNS, Dimension
 from starloom.operators.joins import lookup_all, union_all
 from starloom.operators.ordering import number_rows
-from starloom.operators.planning import spread
+from starloom.operators.planning import broadcast_bytes, spread
 from starloom.scratch import stage
 
 KEY = ["dim_name", "natural_key"]
 
 
+@dataclass(frozen=True)
+class Ids:
+    """Registry rows, and how many bytes they take in each dimension.
+
+    The planner knows only the size of all five together, and would broadcast all or none.
+    """
+
+    keys: DataFrame
+    sizes: Mapping[str, int]
+
+    @classmethod
+    def measure(cls, keys: DataFrame) -> Ids:
+        return cls(keys, dict(keys.groupBy("dim_name").agg(_key_bytes()).collect()))
+
+    def is_small(self, dimension: Dimension) -> bool:
+        return self.sizes.get(dimension.name, 0) <= broadcast_bytes(self.keys.sparkSession)
+
+    def of(self, dimension: Dimension) -> DataFrame:
+        """The ``key_column`` and the id of one dimension."""
+        return self.keys.where(F.col("dim_name") == dimension.name).select(
+            F.col("natural_key").alias(key_column(dimension)),
+            F.col("member_id").alias(dimension.id_column),
+        )
+
+
+def _key_bytes() -> Column:
+    return sum_or_zero(F.octet_length("natural_key") + 8)
+
+
+def key_column(dimension: Dimension) -> str:
+    return f"_{dimension.name}_key"
+
+
+def with_keys(sales: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+    """Add the natural key of each dimension, unless the sales already have its ``key_column``."""
+    missing = [dimension for dimension in dimensions if key_column(dimension) not in sales.columns]
+    return sales.withColumns({key_column(dim): natural_key(*dim.key_fields) for dim in missing})
+
+
 def natural_keys(
     sales: DataFrame, *keep: str, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
@@ -28,11 +69,11 @@ def natural_keys(
     keys = (
         F.struct(
             F.lit(dimension.name).alias("dim_name"),
-            natural_key(*dimension.key_fields).alias("natural_key"),
+            F.col(key_column(dimension)).alias("natural_key"),
         )
         for dimension in dimensions
     )
-    return sales.select(*keep, F.inline(F.array(*keys)))
+    return with_keys(sales, dimensions).select(*keep, F.inline(F.array(*keys)))
 
 
 def first_claims(raw: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
@@ -68,28 +109,38 @@ def split_known(claims: DataFrame, registry: DataFrame) -> tuple[DataFrame, Data
     return known, union_all([named.join(known, KEY, "left_anti"), claims.where(is_blank)])
 
 
-def number_claims(claims: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
+def number_claims(claims: DataFrame, last_ids: Mapping[str, int]) -> Ids:
     """Give each claim its ``member_id``, counting on from its dimension's ``last_ids``, or 0."""
     numbered = number_rows(claims, "number", ["dim_name", *ARRIVAL])
+    found = numbered.groupBy("dim_name").agg(F.min("number"), _key_bytes()).collect()
     shifts = [
         F.when(F.col("dim_name") == name, last_ids.get(name, 0) + 1 - first)
-        for name, first in numbered.groupBy("dim_name").agg(F.min("number")).collect()
+        for name, first, _ in found
     ]
-    member_id = F.col("number") + F.coalesce(*shifts, F.lit(0))
-    return numbered.select(*KEY, member_id.alias("member_id"))
+    member_id = (F.col("number") + F.coalesce(*shifts, F.lit(0))).alias("member_id")
+    return Ids(numbered.select(*KEY, member_id), {name: size for name, _, size in found})
 
 
-def issue_ids(raw: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+def issue_ids(raw: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> Ids:
     """The registry of a load that starts from nothing, with a null key for each skipped number."""
     return number_claims(first_claims(raw, dimensions), last_ids={})
 
 
-def attach_ids(sales: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add the five ids to raw sales whose keys are all in ``registry``.
+def attach_ids(sales: DataFrame, ids: Ids, numbered: DataFrame | None = None) -> DataFrame:
+    """Add the five ids to raw sales whose keys are all in ``ids``.
 
-    Only the keys go through the five joins; the wide rows move once.
+    Small dimensions are broadcast onto the sales. For the others only the keys go through the
+    joins, so the wide rows move once at most. ``numbered`` may be the same sales with further
+    columns, which then come along on that one move.
     """
-    return join_by_arrival(sales, select_with_ids(sales, ARRIVAL, registry))
+    small = [dimension for dimension in DIMENSIONS if ids.is_small(dimension)]
+    large = [dimension for dimension in DIMENSIONS if dimension not in small]
+    keyed = select_with_ids(sales, sales.columns, ids, small)
+    numbered = sales if numbered is None else numbered
+    further = [name for name in numbered.columns if name not in sales.columns]
+    if large or further:
+        keyed = join_by_arrival(keyed, select_with_ids(numbered, [*ARRIVAL, *further], ids, large))
+    return keyed.select(*sales.columns, *ID_COLUMNS, *further)
 
 
 def join_by_arrival(sales: DataFrame, columns: DataFrame) -> DataFrame:
@@ -98,27 +149,17 @@ def join_by_arrival(sales: DataFrame, columns: DataFrame) -> DataFrame:
 
 
 def select_with_ids(
-    sales: DataFrame,
-    keep: Sequence[str],
-    registry: DataFrame,
-    dimensions: Sequence[Dimension] = DIMENSIONS,
+    sales: DataFrame, keep: Sequence[str], ids: Ids, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
     """The ``keep`` columns of raw sales, followed by the id of each dimension."""
-    keys, tables, ids = [], [], []
+    rows = with_keys(sales, dimensions).select(*keep, *map(key_column, dimensions))
+    large = [(ids.of(dim), key_column(dim)) for dim in dimensions if not ids.is_small(dim)]
+    rows, columns = lookup_all(rows, large), []
     for dimension in dimensions:
-        key, member_id = f"_{dimension.name}_key", F.col(dimension.id_column)
-        keys.append(natural_key(*dimension.key_fields).alias(key))
-        tables.append((registered_ids(registry, dimension, key, dimension.id_column), key))
+        key, member_id = key_column(dimension), F.col(dimension.id_column)
+        if ids.is_small(dimension):
+            rows = rows.join(F.broadcast(ids.of(dimension)), key, "left")
         if dimension.shares_blank:
             member_id = F.when(F.col(key) == "", BLANK_ID).otherwise(member_id)
-        ids.append(member_id.alias(dimension.id_column))
-    return lookup_all(sales.select(*keep, *keys), tables).select(*keep, *ids)
-
-
-def registered_ids(
-    registry: DataFrame, dimension: Dimension, key_name: str, id_name: str
-) -> DataFrame:
-    """The keys and ids of one dimension, under the given column names."""
-    return registry.where(F.col("dim_name") == dimension.name).select(
-        F.col("natural_key").alias(key_name), F.col("member_id").alias(id_name)
-    )
+        columns.append(member_id.alias(dimension.id_column))
+    return rows.select(*keep, *columns)

@@ -1,6 +1,7 @@
 """Loading raw sales straight into the star, without the topic: a backfill, then increments.
 
-These loads refuse no dimension row, so every id in the fact has its member.
+A backfill refuses no dimension row. An increment sets aside those that break a limit, and gives an
+id without an acceptable row a placeholder. Either way every id in the fact has its member.
 """
 
 from __future__ import annotations
@@ -12,14 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.audits.integrity import verify_foreign_keys
-from starloom.functions.dates import parse_feed_date
-from starloom.model import DIMENSIONS, KEY_FIELDS, Dimension
-from starloom.operators.cleanse import OnBadMeasure, Screening, measure
-from starloom.operators.dimensions import last_raw_rows, stamped
+from starloom.model import DIMENSIONS, Dimension
+from starloom.operators.cleanse import OnBadMeasure
+from starloom.operators.dimensions import stamped
 from starloom.operators.facts import fact_rows, highest_id, new_dates
 from starloom.operators.joins import union_all
-from starloom.operators.keys import issue_ids, select_with_ids
-from starloom.operators.ordering import number_arrivals
+from starloom.operators.keys import issue_ids
+from starloom.operators.outline import Outline, StarRows
 from starloom.scratch import scratch_scope, stage
 from starloom.session import run_together
 from starloom.sinks.ledger import FileLedger
@@ -45,33 +45,32 @@ class FileLoader:
 
         Messages that were published under the old ids must not be loaded into it afterwards.
         """
-        star, load = self.star, self._ledger.start_over(raw)
+        star = self.star
         with scratch_scope(star.spark):
-            screening = Screening(raw, self.policy)
-            kept = screening.kept()
-            keys, sales, _ = run_together(
+            outline = Outline(raw, self.policy, limits=False)
+            load, rows = run_together(
                 star.spark,
                 [
-                    lambda: issue_ids(screening.read()),
-                    lambda: _numbered_sales(kept, last_sale_id=0),
-                    lambda: star.rejected_rows.replace(screening.rejected()),
+                    lambda: self._ledger.start_over(outline.rows),
+                    lambda: outline.star_rows(issue_ids),
                 ],
             )
 
             def write_members(dimension: Dimension) -> None:
-                star.dimensions[dimension].replace(self._members(kept, keys, dimension))
+                star.dimensions[dimension].replace(self._members(rows, dimension))
 
             run_together(
                 star.spark,
                 [
-                    lambda: star.dates.replace(new_dates(sales, ["sale_id"])),
-                    lambda: self.registry.replace(keys),
+                    lambda: star.dates.replace(new_dates(rows.sales, ["sale_id"])),
+                    lambda: self.registry.replace(rows.ids.keys),
+                    lambda: star.rejected_rows.replace(rows.rejected()),
                     *(partial(write_members, dimension) for dimension in DIMENSIONS),
                 ],
             )
-            star.fact.replace(self._facts(sales, keys))
+            star.fact.replace(fact_rows(rows.sales, star.dates.read(), self.load_time))
             verify_foreign_keys(star.fact.read(), star.read_dimensions(), star.dates.read())
-            self._ledger.finish(screening.file_counts(), load)
+            self._ledger.finish(outline.screening.file_counts(), load)
 
     def append_folder(self, landing: Landing) -> list[str]:
         """Like ``append``, for the files of a landing folder."""
@@ -84,35 +83,33 @@ class FileLoader:
         loads = []
         with scratch_scope(self.star.spark):
             for load, rows in self._ledger.pending(raw, files):
-                self._append_load(Screening(rows, self.policy), load)
+                self._append_load(Outline(rows, self.policy, limits=True), load)
                 loads.append(load)
         return loads
 
-    def _append_load(self, screening: Screening, load: str) -> None:
-        star, kept = self.star, screening.kept()
-        keys, sales, _ = run_together(
-            star.spark,
-            [
-                lambda: self.registry.extend(screening.read(), load, self._member_ids()),
-                lambda: _numbered_sales(kept, highest_id(star.fact.read(), "sale_id")),
-                lambda: star.rejected_rows.append(screening.rejected(), load),
-            ],
-        )
+    def _append_load(self, outline: Outline, load: str) -> None:
+        star, register = self.star, partial(self.registry.extend, load=load, taken=self._ids_used())
+        rows = outline.star_rows(register, highest_id(star.fact.read(), "sale_id"))
 
         def merge_members(dimension: Dimension) -> None:
-            star.dimensions[dimension].merge(self._members(kept, keys, dimension), load)
+            star.dimensions[dimension].merge(self._members(rows, dimension), load)
+
+        def add_dates() -> None:
+            star.dates.append(new_dates(rows.sales, ["sale_id"], star.dates.read()), load)
 
         run_together(
             star.spark,
             [
-                lambda: star.dates.append(new_dates(sales, ["sale_id"], star.dates.read()), load),
+                add_dates,
+                lambda: star.rejected_rows.append(rows.rejected(), load),
+                lambda: star.refused_rows.append(rows.refused(), load),
                 *(partial(merge_members, dimension) for dimension in DIMENSIONS),
             ],
         )
-        star.fact.append(self._facts(sales, keys), load)
-        self._ledger.finish(screening.file_counts(), load)
+        star.fact.append(fact_rows(rows.sales, star.dates.read(), self.load_time), load)
+        self._ledger.finish(outline.screening.file_counts(), load)
 
-    def _members(self, kept: DataFrame, keys: DataFrame, dimension: Dimension) -> DataFrame:
+    def _members(self, rows: StarRows, dimension: Dimension) -> DataFrame:
         """The rows to store. A weight that the table was not created to hold becomes null."""
         stored = self.star.dimensions[dimension].schema
         narrowed = {
@@ -120,26 +117,10 @@ class FileLoader:
             for column in dimension.attributes
             if column.feed_type
         }
-        return stamped(last_raw_rows(kept, keys, dimension).withColumns(narrowed), self.load_time)
+        return stamped(rows.members(dimension).withColumns(narrowed), self.load_time)
 
-    def _facts(self, sales: DataFrame, keys: DataFrame) -> DataFrame:
-        keyed = select_with_ids(sales, sales.drop(*KEY_FIELDS).columns, keys)
-        return fact_rows(keyed, self.star.dates.read(), self.load_time)
-
-    def _member_ids(self) -> DataFrame:
+    def _ids_used(self) -> DataFrame:
         return union_all(
             rows.select(F.lit(dim.name).alias("dim_name"), F.col(dim.id_column).alias("last_id"))
             for dim, rows in self.star.read_dimensions().items()
         )
-
-
-def _numbered_sales(kept: DataFrame, last_sale_id: int) -> DataFrame:
-    """The ``sale_id`` and the key fields of each sale, and its date and measures typed."""
-    return stage(
-        number_arrivals(kept).select(
-            (F.col("seq") + last_sale_id).alias("sale_id"),
-            parse_feed_date("sale_date").alias("sale_date"),
-            *(measure(name).alias(name) for name in ("sale_quantity", "sale_total_price")),
-            *KEY_FIELDS,
-        )
-    )

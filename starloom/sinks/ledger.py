@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.numbers import sum_or_zero
 from starloom.operators.cleanse import ROW_COUNTS
 from starloom.operators.joins import lookup
+from starloom.operators.ordering import in_order, total
 from starloom.scratch import stage
 from starloom.sinks.tables import Table
 
+# What a sale is taken to weigh where the sizes of its files are not known.
+ROW_BYTES = 500
+
 
 class FileLedger:
     """The files of every load, entered before its first write and signed off after its last.
@@ -26,20 +32,15 @@ class FileLedger:
         self._finished = Table(spark, f"{path}/finished")
 
     def pending(
-        self, raw: DataFrame, files: DataFrame | None = None
+        self, raw: DataFrame, files: DataFrame | None = None, load_bytes: int | None = None
     ) -> Iterator[tuple[str, DataFrame]]:
-        """The name and rows of each load to run: an unfinished one, then one of all new files.
+        """The name and rows of each load to run: an unfinished one, then those of the new files.
 
-        ``files`` may list the ``file_name`` of all files behind ``raw``, also those without rows.
+        ``files`` may list ``file_name`` and ``bytes`` of all files behind ``raw``, also those
+        without rows. New files are taken in the order of their names, whole, about ``load_bytes``
+        at a time; so where the loads are cut changes no id.
         """
-        loads = self._started.loads()
-        files = _files_of(raw) if files is None else files
-        next_load = _load_name(len(loads) + 1, self._job)
-        if not loads:
-            self._started.append(files, next_load)
-            yield next_load, raw
-            return
-        files = stage(files)
+        loads, files = self._started.loads(), stage(_files_of(raw) if files is None else files)
         for load in sorted(set(loads) - set(self._finished.loads())):
             if not load.endswith(self._job):
                 raise ValueError(f"the load {load} must be finished by the job that began it")
@@ -47,15 +48,22 @@ class FileLedger:
             if lost:
                 raise ValueError(f"the unfinished load {load} needs the rows of {lost.file_name}")
             yield load, self._rows_of(raw, files, load)
-        new_files = stage(files.join(self._started.read(), "file_name", "left_anti"))
-        if not new_files.isEmpty():
-            self._started.append(new_files, next_load)
-            yield next_load, self._rows_of(raw, files, next_load)
+        new = stage(files.join(self._started.read(), "file_name", "left_anti")) if loads else files
+        count, size = new.agg(F.count("*"), sum_or_zero("bytes")).first()
+        if load_bytes and size > load_bytes:
+            for share in _shares(new, load_bytes):
+                load = self._start(share)
+                yield load, self._rows_of(raw, files, load)
+        elif not loads:
+            yield self._start(new), raw
+        elif count:
+            load = self._start(new)
+            yield load, self._rows_of(raw, files, load)
 
-    def start_over(self, raw: DataFrame) -> str:
-        """Forget all earlier loads, and begin a backfill of ``raw``. Returns the load's name."""
+    def start_over(self, rows: DataFrame) -> str:
+        """Forget all earlier loads, and begin a backfill of ``rows``. Returns the load's name."""
         load = _load_name(1, "backfill")
-        self._started.replace(_files_of(raw), load)
+        self._started.replace(rows.select("file_name").distinct(), load)
         return load
 
     def finish(self, file_counts: DataFrame, load: str) -> DataFrame:
@@ -69,17 +77,40 @@ class FileLedger:
         """The row counts of the files of all finished loads, if there has been one."""
         return self._finished.read() if self._finished.loads() else None
 
+    def location(self, load: str) -> str:
+        """The Parquet folder with the row counts of a finished load."""
+        return self._finished.location(load)
+
+    def opened_at(self) -> int:
+        """The nanosecond at which the first load began, which tells this ledger from any other."""
+        return int(self._started.loads()[0].split("-")[1], 16)
+
+    def _start(self, files: DataFrame) -> str:
+        load = _load_name(len(self._started.loads()) + 1, self._job)
+        self._started.append(files.select("file_name"), load)
+        return load
+
     def _rows_of(self, raw: DataFrame, files: DataFrame, load: str) -> DataFrame:
-        wanted = self._started.read(load)
-        if wanted.count() == files.count():
-            return raw
-        return stage(lookup(raw, wanted, "file_name", "left_semi"))
+        """The range of names reaches the scan; a join is needed only if it holds other files."""
+        wanted, name = self._started.read(load), F.col("file_name")
+        count, first, last = wanted.agg(F.count("*"), F.min(name), F.max(name)).first()
+        rows = raw.where(name.between(first, last))
+        if files.where(name.between(first, last)).count() == count:
+            return rows
+        return lookup(rows, wanted, "file_name", "left_semi")
 
 
 def _files_of(raw: DataFrame) -> DataFrame:
-    return raw.select("file_name").distinct()
+    return raw.groupBy("file_name").agg((F.count("*") * ROW_BYTES).alias("bytes"))
+
+
+def _shares(files: DataFrame, load_bytes: int) -> Iterator[DataFrame]:
+    placed = in_order(files, ["file_name"]).with_preceding(before=total("bytes")).rows()
+    by_load = placed.groupBy(F.floor(F.col("before") / load_bytes))
+    for _, first, last in sorted(by_load.agg(F.min("file_name"), F.max("file_name")).collect()):
+        yield files.where(F.col("file_name").between(first, last))
 
 
 def _load_name(number: int, job: str) -> str:
     """Unique, so that a topic or table shared with another ledger cannot mistake it for theirs."""
-    return f"{number:06d}-{uuid.uuid4().hex[:12]}-{job}"
+    return f"{number:06d}-{time.time_ns():x}-{job}"

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.model import DIMENSIONS, REGISTRY_SCHEMA
 from starloom.operators.joins import union_all
-from starloom.operators.keys import first_claims, number_claims, split_known
+from starloom.operators.keys import Ids, first_claims, number_claims, split_known
 from starloom.sinks.tables import MANY_LOADS, Table
 
 
@@ -47,22 +47,22 @@ class KeyRegistry:
         """Start over with the numbers that ``issue_ids`` gave out."""
         self._table.replace(_parts(issued))
 
-    def extend(self, raw: DataFrame, load: str, taken: DataFrame | None = None) -> DataFrame:
+    def extend(self, raw: DataFrame, load: str, taken: DataFrame | None = None) -> Ids:
         """Register the new keys of raw sales, once per ``load``, and return the keys they use.
 
         ``taken`` may list a ``last_id`` per ``dim_name`` that is in use outside the registry.
         """
         self._table.compact(beyond=MANY_LOADS)
-        known, claims = self.keys(), first_claims(raw)
+        known, claims = None, first_claims(raw)
         used = [] if taken is None else [taken]
         if self._table.loads():
-            known, claims = split_known(claims, known)
+            known, claims = split_known(claims, self.keys())
             used.append(self.counters())
         if self._table.holds(load):
-            return known
+            return Ids.measure(known)
         issued = number_claims(claims, _last_ids(used))
-        self._table.append(_parts(issued), load)
-        return union_all([known, issued])
+        self._table.append(_parts(issued.keys), load)
+        return issued if known is None else Ids.measure(union_all([known, issued.keys]))
 
 
 def _last_ids(used: list[DataFrame]) -> dict[str, int]:

@@ -27,6 +27,7 @@ class Star:
         self.dates = Table(spark, f"{path}/{DIM_DATE.name}")
         self.fact = Table(spark, f"{path}/{FACT_SALES.name}")
         self.rejected_rows = Table(spark, f"{path}/quarantine/rows")
+        self.refused_rows = Table(spark, f"{path}/quarantine/members")
         self.refused_offers = refused_offers_table(spark, path)
 
     def tables(self) -> dict[TableSpec, Table]:
