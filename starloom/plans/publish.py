@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import utc_now
 from starloom.functions.numbers import sum_or_zero
-from starloom.model import ARRIVAL
 from starloom.operators.cleanse import OnBadMeasure, Screening, clean_sales, with_load_total
-from starloom.operators.keys import attach_ids, join_by_arrival
+from starloom.operators.keys import attach_ids
 from starloom.operators.ordering import number_arrivals
+from starloom.operators.planning import batch_bytes
 from starloom.scratch import scratch_scope, stage
 from starloom.session import run_together
 from starloom.sinks.ledger import FileLedger
@@ -24,12 +24,9 @@ from starloom.sources.topic import Topic
 
 log = logging.getLogger(__name__)
 
-# The log names only the files that lost most; the report has them all.
-FILES_LOGGED = 20
-
 
 class Publisher:
-    """Sends loads of raw sales to a topic.
+    """Sends raw sales to a topic, in loads of bounded size.
 
     The folder ``state`` keeps the key registry, the rejected rows and the counts of every file.
     Ids and send numbers go on from there, across loads and across restarts. Where it is the
@@ -54,13 +51,16 @@ class Publisher:
         """Publish the files of a landing folder that have not been published before."""
         with scratch_scope(self.spark):
             raw, files = landing.scan_recent(self.spark, self._ledger.done())
-            self.publish(stage(raw), files)
+            for load, rows in self._ledger.pending(raw, files, batch_bytes(self.spark)):
+                with scratch_scope(self.spark):
+                    self._publish_load(stage(rows), load)
 
-    def publish(self, raw: DataFrame, files: DataFrame | None = None) -> None:
+    def publish(self, raw: DataFrame) -> None:
         """Finish a failed load, if any, then publish the new ones of the whole files in ``raw``."""
         with scratch_scope(self.spark):
-            for load, rows in self._ledger.pending(raw, files):
-                self._publish_load(rows, load)
+            for load, rows in self._ledger.pending(raw, load_bytes=batch_bytes(self.spark)):
+                with scratch_scope(self.spark):
+                    self._publish_load(rows, load)
 
     def report(self) -> DataFrame:
         """Rows found, sent and lost per file and in total; a file cut short names its bad row."""
@@ -72,32 +72,29 @@ class Publisher:
     def _publish_load(self, raw: DataFrame, load: str) -> None:
         screening = Screening(raw, self.policy)
         kept = screening.kept()
-        keys, order, sent_before, _ = run_together(
+        ids, numbered, sent_before, _ = run_together(
             self.spark,
             [
                 lambda: self.registry.extend(screening.read(), load),
-                lambda: number_arrivals(kept.select(*ARRIVAL)),
+                lambda: number_arrivals(kept),
                 self._sent_so_far,
                 lambda: self.quarantine.append(screening.rejected(), load),
             ],
         )
-        send_numbers = order.select(*ARRIVAL, (F.col("seq") + sent_before).alias("send_no"))
-        sales = clean_sales(join_by_arrival(attach_ids(kept, keys), send_numbers))
-        self.topic.publish(encode_sales(sales, utc_now()), load)
-        _log_load(self._ledger.finish(screening.file_counts(), load), load)
+        numbers = {"run_no": F.lit(self._ledger.opened_at()), "send_no": F.col("seq") + sent_before}
+        sales = attach_ids(kept, ids, numbered.withColumns(numbers).drop("file_no", "seq"))
+        self.topic.publish(encode_sales(clean_sales(sales), utc_now()), load)
+        self._log_load(self._ledger.finish(screening.file_counts(), load), load)
 
     def _sent_so_far(self) -> int:
         done = self._ledger.done()
         return 0 if done is None else done.agg(sum_or_zero("rows_sent")).first()[0]
 
-
-def _log_load(file_counts: DataFrame, load: str) -> None:
-    files, sent, faulty, lost = file_counts.agg(
-        F.count("*"), sum_or_zero("rows_sent"), F.count("first_bad_row_no"), F.sum("rows_lost")
-    ).first()
-    level = logging.INFO if files else logging.WARNING
-    log.log(level, "load %s: %d messages from %d files", load, sent, files)
-    if faulty:
-        log.warning("load %s: bad measures cost %d rows in %d files", load, lost, faulty)
-        for file in file_counts.orderBy(F.desc("rows_lost")).take(min(faulty, FILES_LOGGED)):
-            log.info("%s: bad measure in row %d", file.file_name, file.first_bad_row_no)
+    def _log_load(self, file_counts: DataFrame, load: str) -> None:
+        files, sent, faulty, lost = file_counts.agg(
+            F.count("*"), sum_or_zero("rows_sent"), F.count("first_bad_row_no"), F.sum("rows_lost")
+        ).first()
+        level, report = logging.INFO if files else logging.WARNING, self._ledger.location(load)
+        log.log(level, "%d messages from %d files; each is listed in %s", sent, files, report)
+        if faulty:
+            log.warning("bad measures cost %d rows in %d files; see %s", lost, faulty, report)

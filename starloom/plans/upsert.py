@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -46,27 +46,30 @@ class DimensionLoader:
         with cached(decode_sales(spread(messages), fields)) as sales:
             self.load(sales, load)
 
-    def load(self, sales: DataFrame, load: str) -> None:
-        """Apply decoded sales. Tables that already hold ``load`` are skipped."""
+    def load(self, sales: DataFrame, load: str, by_send: bool = False) -> None:
+        """Apply decoded sales; see ``winning_offers``. Tables that hold ``load`` are skipped."""
+        run_together(self.star.spark, self.writes(sales, load, by_send))
+
+    def writes(self, sales: DataFrame, load: str, by_send: bool = False) -> list[Callable]:
+        """The independent table writes of a load: one per dimension, and the quarantine."""
         load_time = self.load_time or utc_now()
 
         def merge(dimension: Dimension) -> None:
-            winners = stamped(winning_offers(sales, dimension, self.placeholders), load_time)
+            winners = winning_offers(sales, dimension, self.placeholders, by_send)
             changes = winners if self.count_offers else winners.drop("offers")
-            self.star.dimensions[dimension].merge(changes, load)
+            self.star.dimensions[dimension].merge(stamped(changes, load_time), load)
 
         def quarantine() -> None:
             self.star.refused_offers.merge(refused_offers(sales, self.dimensions), load)
 
-        merges = (partial(merge, dimension) for dimension in self.dimensions)
-        run_together(self.star.spark, [quarantine, *merges])
+        return [*(partial(merge, dimension) for dimension in self.dimensions), quarantine]
 
 
 class FactLoader:
     """Appends decoded sales to the fact, after adding their new days to the date dimension.
 
     Every message that carries an id is one sale. Its offset is stored with it, so a message that
-    is delivered again, by a replay of the topic or a retry of the sender's task, is left out.
+    a replay of the topic delivers again is left out.
     """
 
     def __init__(self, star: Star, load_time: datetime | None = None):
@@ -83,6 +86,7 @@ class FactLoader:
             return
         self._catch_up()
         star.dates.compact(beyond=MANY_LOADS)
+        star.fact.fold(beyond=MANY_LOADS)
         sales = self._not_stored(
             sales.where(F.coalesce(*ID_COLUMNS).isNotNull())
             .select("msg_offset", *FACT_FIELDS, parse_iso_date("sale_date_sql").alias("sale_date"))

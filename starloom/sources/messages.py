@@ -6,7 +6,7 @@ if it is exactly one JSON object, but a value that does not fit its field costs
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,13 @@ from pyspark.sql.types import StringType
 from starloom.functions.dates import clock_literal
 from starloom.functions.numbers import parse_number
 from starloom.functions.text import or_empty
-from starloom.model import MESSAGE_FIELDS
+from starloom.model import HEADERS, MESSAGE_FIELDS, SEND_ORDER, UNDECLARED
 
 NUMBER_FIELDS = {name: kind for name, kind in MESSAGE_FIELDS.items() if kind != StringType()}
 
+JSON_SPACE = r"[ \t\n\r]*+"
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+
 STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -30,24 +33,36 @@ STRICT_JSON = {
 def encode_sales(sales: DataFrame, sent_at: datetime) -> DataFrame:
     """One message per enriched sale, keyed by its untouched supplier email.
 
-    The value holds every column, nulls included; ``send_no`` also becomes the offset.
+    The sales have the columns of ``HEADERS``. The value holds all others, nulls included, and the
+    file's undeclared columns as far as their names are free.
     """
+    names = [name for name in sales.columns if name not in (*HEADERS.names, UNDECLARED)]
+    value = F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+    if UNDECLARED in sales.columns:
+        free = F.map_filter(UNDECLARED, lambda name, _: ~name.isin(names))
+        opening = F.concat(F.rtrim(F.to_json(free), F.lit("}")), F.lit(","))
+        rest = F.substr(value, F.lit(2))
+        value = F.when(F.size(free) > 0, F.concat(opening, rest)).otherwise(value)
     return sales.select(
         F.col("send_no").alias("msg_offset"),
         clock_literal(sent_at).alias("sent_at"),
         or_empty("supplier_email").alias("msg_key"),
-        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("msg_value"),
+        value.alias("msg_value"),
+        *HEADERS.names,
     )
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str) -> DataFrame:
+def with_json_object(
+    rows: DataFrame, name: str, text: Column, object_type: str, source: Column | None = None
+) -> DataFrame:
     """Add column ``name``: ``text`` parsed as ``object_type``, null unless it is one JSON object.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed as the first
     item of a list whose second item is a seal; trailing content displaces the seal or breaks the
-    list. ``object_type`` is a map of strings, or a struct with a string field ``_seal``.
+    list. ``object_type`` is a map of strings, or a struct with a string field ``_seal``. If
+    ``text`` is costly, name the ``source`` that it is made from, and it is computed only once.
     """
-    seal = F.xxhash64(text).cast("string")
+    seal = F.xxhash64(text if source is None else source).cast("string")
     sealed = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
     envelope = F.from_json(sealed, f"items array<{object_type}>, corrupt string", STRICT_JSON)
 
@@ -61,8 +76,19 @@ def with_json_object(rows: DataFrame, name: str, text: Column, object_type: str)
 
 def with_field_texts(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
     """Add the struct ``body`` of ``fields`` as text; it is null if a message is unreadable."""
+    fields = list(fields)
     members = ", ".join(f"{name}: string" for name in ("_seal", *fields))
-    return with_json_object(messages, "body", F.col("msg_value"), f"struct<{members}>")
+    value = _quote_numbers(F.col("msg_value"), [f for f in fields if f not in NUMBER_FIELDS])
+    return with_json_object(messages, "body", value, f"struct<{members}>", F.col("msg_value"))
+
+
+def _quote_numbers(text: Column, fields: Sequence[str]) -> Column:
+    """Make strings of the numbers in these fields. The parser would respell them as doubles."""
+    if not fields:
+        return text
+    colon = f"{JSON_SPACE}:{JSON_SPACE}"
+    name_end = f'"(?={colon}[-0-9])(?<="(?:{"|".join(fields)})")'
+    return F.regexp_replace(text, f"{name_end}{colon}({JSON_NUMBER})", '":"$1"')
 
 
 def typed_field(name: str) -> Column:
@@ -71,11 +97,12 @@ def typed_field(name: str) -> Column:
 
 
 def decode_sales(messages: DataFrame, fields: Iterable[str] = tuple(MESSAGE_FIELDS)) -> DataFrame:
-    """``msg_offset``, ``sent_at`` and the typed ``fields`` of each readable message.
+    """``msg_offset``, ``sent_at``, any send numbers, and the typed ``fields`` of readable messages.
 
     Works on tables and streams. Naming only the fields a job needs spares it building the rest.
     """
     fields = list(fields)
     readable = with_field_texts(messages, fields).where(F.col("body").isNotNull())
-    texts = readable.select("msg_offset", "sent_at", "body.*").drop("_seal")
+    numbers = (name for name in SEND_ORDER if name in messages.columns)
+    texts = readable.select("msg_offset", "sent_at", *numbers, "body.*").drop("_seal")
     return texts.withColumns({name: typed_field(name) for name in fields if name in NUMBER_FIELDS})

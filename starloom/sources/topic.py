@@ -1,7 +1,8 @@
 """The sales topic, on Kafka or in a folder that stands in for it.
 
-All kinds deliver rows of ``TOPIC_SCHEMA``. ``msg_offset`` is the place of a message in the
-sender's order, so consumers can recover that order however the topic is partitioned.
+All kinds deliver the columns of ``TOPIC_SCHEMA``, where ``msg_offset`` is the position that the
+topic gave a message. Live topics add the sender's ``HEADERS``, which are null for senders that set
+none. A message that is sent twice has two positions, but the same run and send number.
 """
 
 from __future__ import annotations
@@ -12,25 +13,24 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from starloom.files import Folder
 from starloom.functions.dates import epoch_micros, from_epoch_micros
-from starloom.model import TOPIC_SCHEMA
-from starloom.operators.planning import estimated_bytes, idle_cores_to_fill
-from starloom.scratch import new_folder
+from starloom.model import HEADERS, SENT_SCHEMA, TOPIC_SCHEMA
+from starloom.operators.ordering import number_rows
+from starloom.operators.planning import (
+    BATCH_BYTES_PER_CORE,
+    batch_bytes,
+    estimated_bytes,
+    idle_cores_to_fill,
+)
+from starloom.scratch import stage
 
-# How much of a backlog one micro-batch takes. The setting overrides the bytes for a session.
-BATCH_BYTES_SETTING = "spark.starloom.batchBytes"
-BATCH_BYTES_PER_CORE = 64 << 20
 BATCH_MESSAGES_PER_CORE = 250_000
 
-SEND_NO_HEADER = "send_no"
-
-# Messages without the header are ordered by Kafka offset, and then by partition number.
-MAX_PARTITIONS = 10_000
-
 # Delivery settings of the sender: all replicas confirm, and a retry cannot overtake a message.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -38,88 +38,157 @@ PRODUCER_OPTIONS = {
     "kafka.max.in.flight.requests.per.connection": "1",
 }
 
+PARTITIONED_SCHEMA = (
+    StructType([*SENT_SCHEMA]).add("partition_no", "integer").add("partition_offset", "long")
+)
+
 
 class MessageSource(Protocol):
+    """If the topic ``is_partitioned``, offsets order only the messages within one partition."""
+
     spark: SparkSession
+    is_partitioned: bool
 
-    def stream(self, in_order: bool = False) -> DataFrame:
-        """All messages from the earliest on, as a stream.
+    def stream(self) -> DataFrame:
+        """All messages from the earliest on, as a stream of bounded micro-batches."""
 
-        A job asks for them ``in_order`` if it needs every micro-batch to have higher offsets than
-        the one before.
-        """
+    def stream_in_order(self, checkpoint: str) -> DataFrame:
+        """The same, for a job that needs each batch to come after the one before in the log."""
 
 
 class Topic(MessageSource, Protocol):
     def publish(self, messages: DataFrame, load: str) -> None:
-        """Send the messages of one named load."""
+        """Send the messages of one named load, in the order of their ``msg_offset``."""
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A log of Parquet files, in which each load appears at once and only once.
 
-    The files of a load have no order. So to be in order, a micro-batch takes whole loads: all
-    that have appeared, however large.
+    Senders take turns. A load keeps its own offsets if they lie beyond the end of the log, and is
+    otherwise moved up to there.
     """
 
     spark: SparkSession
     path: str
 
-    def stream(self, in_order: bool = False) -> DataFrame:
-        return _stream_files(self.spark, self.path, None if in_order else _batch_bytes(self.spark))
+    is_partitioned = False
+    schema = SENT_SCHEMA
+
+    def stream(self) -> DataFrame:
+        return _stream_files(self.spark, self.path, self.schema, batch_bytes(self.spark))
+
+    def stream_in_order(self, checkpoint: str) -> DataFrame:
+        return self.stream()
 
     def read(self) -> DataFrame:
         """The messages published so far, as a table."""
-        return self.spark.read.schema(TOPIC_SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        if not Folder(self.spark, self.path).exists():
+            return self.spark.createDataFrame([], self.schema)
+        return _read_files(self.spark, self.path, self.schema)
 
     def publish(self, messages: DataFrame, load: str) -> None:
         folder = Folder(self.spark, self.path)
-        if not folder.exists(load):
-            with folder.publishing(load) as draft:
-                messages.to(TOPIC_SCHEMA).write.parquet(draft)
+        segments = [name for name in folder.names() if not name.startswith(("_", "."))]
+        if load not in (name.partition("-")[2] for name in segments):
+            earlier = [folder / name for name in segments]
+            with folder.publishing(f"{len(segments):09d}-{load}") as draft:
+                self._append(stage(messages.to(SENT_SCHEMA)), earlier, draft)
+
+    def _append(self, messages: DataFrame, earlier: list[str], segment: str) -> None:
+        offset, size = F.col("msg_offset"), estimated_bytes(messages)
+        logs = (_read_files(self.spark, path, self.schema) for path in reversed(earlier))
+        ends = (log.agg(F.max(offset)).first()[0] for log in logs)
+        if (end := next((end for end in ends if end is not None), None)) is not None:
+            shift = messages.agg(F.greatest(end + 1 - F.min(offset), F.lit(0))).first()[0]
+            messages = messages.withColumn("msg_offset", offset + shift)
+        _write_in_order(messages, segment, _file_count(size, batch_bytes(self.spark)))
+
+
+@dataclass(frozen=True)
+class PartitionedFolderTopic(FolderTopic):
+    """A folder topic that deals messages to ``partitions`` by a hash of their key.
+
+    Each has a ``partition_no``, and a ``partition_offset`` that counts from 0 in send order. Even
+    the partition of a very frequent key is numbered and written by many tasks.
+    """
+
+    partitions: int = 8
+
+    is_partitioned = True
+    schema = PARTITIONED_SCHEMA
+
+    def _append(self, messages: DataFrame, earlier: list[str], segment: str) -> None:
+        partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int")
+        dealt = messages.withColumn("partition_no", partition)
+        numbered = number_rows(dealt, "place", ["partition_no", "msg_offset"])
+        firsts = dict(numbered.groupBy("partition_no").agg(F.min("place")).collect())
+        sizes = dict(self.read().groupBy("partition_no").count().collect()) if earlier else {}
+        shifts = F.lit([sizes.get(n, 0) - firsts.get(n, 0) for n in range(self.partitions)])
+        offset = F.col("place") + shifts[F.col("partition_no")]
+        position = _position(offset, F.col("partition_no"), self.partitions)
+        placed = numbered.withColumns({"partition_offset": offset, "msg_offset": position})
+        files = _file_count(estimated_bytes(messages), batch_bytes(self.spark))
+        _write_in_order(placed.drop("place"), segment, files, "partition_no")
 
 
 @dataclass(frozen=True)
 class ArchivedTopic:
     """A finished Parquet table of messages, stored in any order, replayed in bounded batches.
 
-    It is read in place, unless it takes several batches and they must be in order. It is then
-    sorted into a new folder first, and that stream needs a new checkpoint.
+    The first column of ``schema`` is the offset, under whatever name. For a job that needs them in
+    order, the messages are sorted once into the job's checkpoint folder, where a restart finds
+    them. That job gets them in ``least_batches`` batches or more.
     """
 
     spark: SparkSession
     path: str
+    schema: StructType = TOPIC_SCHEMA
+    is_partitioned: bool = False
+    least_batches: int = 1
+
+    def read(self) -> DataFrame:
+        return self._named(_read_files(self.spark, self.path, self.schema))
 
-    def stream(self, in_order: bool = False) -> DataFrame:
-        spark, path, batch_bytes = self.spark, self.path, _batch_bytes(self.spark)
-        archive = FolderTopic(spark, path).read()
-        size, cores = estimated_bytes(archive), idle_cores_to_fill(archive)
-        if in_order and size > batch_bytes:
-            path = new_folder(spark, "sorted-topic")
-            files = math.ceil(size / min(batch_bytes, BATCH_BYTES_PER_CORE))
-            archive.repartitionByRange(files, "msg_offset").write.parquet(path)
-            Folder(spark, path).date_in_name_order()
+    def stream(self) -> DataFrame:
         # A stream takes a single file, as well as a folder, only if it is given as a pattern.
-        parent, name = posixpath.split(path)
-        messages = _stream_files(spark, posixpath.join(parent, f"{{{name}}}"), batch_bytes)
-        return messages.repartition(cores) if cores else messages
+        parent, name = posixpath.split(self.path)
+        pattern = posixpath.join(parent, f"{{{name}}}")
+        return self._named(_stream_files(self.spark, pattern, self.schema, batch_bytes(self.spark)))
+
+    def stream_in_order(self, checkpoint: str) -> DataFrame:
+        archive, folder = self.read(), Folder(self.spark, checkpoint)
+        size, most_bytes = estimated_bytes(archive), batch_bytes(self.spark)
+        if not folder.exists("archive"):
+            with folder.publishing("archive") as draft:
+                files = max(_file_count(size, most_bytes), self.least_batches)
+                _write_in_order(archive, draft, files)
+        most_bytes = min(most_bytes, folder.size("archive") // self.least_batches + 1)
+        return _stream_files(self.spark, folder / "archive", archive.schema, most_bytes)
+
+    def _named(self, messages: DataFrame) -> DataFrame:
+        return messages.withColumnRenamed(self.schema[0].name, "msg_offset")
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; needs the ``spark-sql-kafka-0-10`` package. ``options`` go to the connector.
 
-    Spark writes to Kafka at least once; a message sent twice keeps its ``msg_offset``. Batches
-    are strictly in order only if the topic has one partition.
+    Spark writes to Kafka at least once. ``partitions`` is the most that the topic will ever have;
+    offsets depend on it, and a message from a further partition stops the stream.
     """
 
     spark: SparkSession
     bootstrap_servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    partitions: int = 1
 
-    def stream(self, in_order: bool = False) -> DataFrame:
+    @property
+    def is_partitioned(self) -> bool:
+        return self.partitions > 1
+
+    def stream(self) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
         options = {
             "kafka.bootstrap.servers": self.bootstrap_servers,
@@ -130,7 +199,11 @@ class KafkaTopic:
             "minPartitions": cores,
             **self.options,
         }
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        records = self.spark.readStream.format("kafka").options(**options).load()
+        return from_kafka_records(records, self.partitions)
+
+    def stream_in_order(self, checkpoint: str) -> DataFrame:
+        return self.stream()
 
     def publish(self, messages: DataFrame, load: str) -> None:
         options = {
@@ -142,48 +215,77 @@ class KafkaTopic:
         to_kafka_records(messages).write.format("kafka").options(**options).save()
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
+def open_topic(spark: SparkSession, address: str, partitions: int = 1) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else the folder at ``address``."""
     if not address.startswith("kafka://"):
+        if partitions > 1:
+            return PartitionedFolderTopic(spark, address, partitions)
         return FolderTopic(spark, address)
     servers, _, name = address.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"expected kafka://host:port/topic, got {address!r}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, servers, name, partitions=partitions)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """Topic rows in the connector's columns. No shuffle by key: the header carries the order."""
-    send_no = F.col("msg_offset").cast("string").cast("binary")
-    header = F.struct(F.lit(SEND_NO_HEADER).alias("key"), send_no.alias("value"))
-    return messages.select(
+    """Topic rows in the connector's columns.
+
+    Kafka keeps the order of one producer only, so each key is sent by one task, in order. That
+    task's share is bounded, because a publisher sends loads of bounded size.
+    """
+    headers = (
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in HEADERS.names
+    )
+    by_key = messages.to(SENT_SCHEMA).repartition("msg_key").sortWithinPartitions("msg_offset")
+    return by_key.select(
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),
-        F.array(header).alias("headers"),
+        F.array(*headers).alias("headers"),
         F.timestamp_micros(epoch_micros("sent_at")).alias("timestamp"),
     )
 
 
-def from_kafka_records(records: DataFrame) -> DataFrame:
+def from_kafka_records(records: DataFrame, partitions: int = 1) -> DataFrame:
     """The connector's records as topic rows."""
-    headers = F.filter("headers", lambda header: header["key"] == SEND_NO_HEADER)
-    send_no = F.get(headers, 0)["value"].cast("string").try_cast("long")
-    position = F.col("offset") * MAX_PARTITIONS + F.col("partition")
+
+    def header(column: StructField) -> Column:
+        found = F.filter("headers", lambda header: header["key"] == column.name)
+        return F.get(found, 0)["value"].cast("string").try_cast(column.dataType).alias(column.name)
+
     return records.select(
-        F.coalesce(send_no, position).alias("msg_offset"),
+        _position(F.col("offset"), F.col("partition"), partitions).alias("msg_offset"),
         from_epoch_micros(F.unix_micros("timestamp")).alias("sent_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
+        *map(header, HEADERS),
     )
 
 
-def _batch_bytes(spark: SparkSession) -> int:
-    usual = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(BATCH_BYTES_SETTING, str(usual)))
+def _position(offset: Column, partition: Column, partitions: int) -> Column:
+    too_many = F.raise_error(f"the topic has more than the {partitions} partitions declared")
+    return F.when(partition < partitions, offset * partitions + partition).otherwise(too_many)
+
+
+def _file_count(size: int, most_bytes: int) -> int:
+    return max(math.ceil(size / min(most_bytes, BATCH_BYTES_PER_CORE)), 1)
+
+
+def _write_in_order(messages: DataFrame, path: str, files: int, *first_by: str) -> None:
+    """Write files of consecutive messages, dated so that a file stream takes them in turn."""
+    order = [*first_by, "msg_offset"]
+    cut = messages.repartitionByRange(files, *order) if files > 1 else messages.coalesce(1)
+    cut.sortWithinPartitions(*order).write.parquet(path)
+    Folder(messages.sparkSession, path).date_in_name_order()
+
+
+def _read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def _stream_files(spark: SparkSession, path: str, batch_bytes: int | None) -> DataFrame:
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path, recursiveFileLookup=True)
+def _stream_files(spark: SparkSession, path: str, schema: StructType, most_bytes: int) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", most_bytes)
+    # By default Spark passes over a file that is a week older than the newest one.
+    messages = reader.option("maxFileAge", "36500d").parquet(path, recursiveFileLookup=True)
+    cores = idle_cores_to_fill(_read_files(spark, path, schema))
+    return messages.repartition(cores) if cores else messages

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from starloom.audits.messages import dead_letters
 from starloom.functions.text import fingerprint
+from starloom.model import TOPIC_SCHEMA
 from starloom.operators.dimensions import latest_per_key
 from starloom.operators.history import price_changes, price_quotes
 from starloom.operators.joins import unseen, within_range_of
@@ -21,7 +22,7 @@ from starloom.scratch import stage
 from starloom.sinks.tables import MANY_LOADS, MergeTable, Table
 from starloom.sources.messages import decode_sales
 from starloom.sources.topic import FolderTopic, MessageSource, Topic
-from starloom.streaming.runner import StreamRun
+from starloom.streaming.runner import StreamRun, in_log_order
 
 
 def store_decoded(topic: MessageSource, target: str, run: StreamRun) -> DataFrame:
@@ -59,8 +60,8 @@ def track_prices(
             changes.append(price_changes(quotes, known.read()), load)
         known.merge(latest(quotes, order_by=["msg_offset"]), load)
 
-    sales = decode_sales(topic.stream(in_order=True), ["product_id", "product_price"])
-    run.for_each_batch(price_quotes(sales), apply)
+    sales = decode_sales(topic.stream_in_order(run.checkpoint), ["product_id", "product_price"])
+    run.for_each_batch(price_quotes(sales), in_log_order(topic, apply))
     return changes.read()
 
 
@@ -83,12 +84,12 @@ def drop_retries(topic: MessageSource, output: Topic, state: str, run: StreamRun
         output.publish(batch.join(retries, "msg_offset", "left_anti").drop("fingerprint"), load)
         seen.append(firsts, load)
 
-    content = fingerprint("msg_key", "msg_value")
-    run.for_each_batch(topic.stream(in_order=True).withColumn("fingerprint", content), forward)
+    messages, content = topic.stream_in_order(run.checkpoint), fingerprint("msg_key", "msg_value")
+    run.for_each_batch(messages.withColumn("fingerprint", content), in_log_order(topic, forward))
 
 
 def store_without_retries(topic: MessageSource, target: str, run: StreamRun) -> DataFrame:
     """``drop_retries`` into a folder topic under ``target``, whose messages are returned."""
     output = FolderTopic(topic.spark, f"{target}/topic")
     drop_retries(topic, output, f"{target}/seen", run)
-    return output.read()
+    return output.read().select(TOPIC_SCHEMA.names)

@@ -1,28 +1,24 @@
 """Publishing sales files as they arrive. Files must appear whole, for instance by a rename.
 
-The stream's checkpoint only saves rereading files. What was sent is in the publisher's own
-ledger, so even a stream that has lost its progress sends nothing twice.
+The stream only notices new files. The publisher takes them in the order of their names, in loads of
+bounded size, and its own ledger says what was sent; so even a stream that has lost its progress
+sends nothing twice.
 """
 
 from __future__ import annotations
 
 from starloom.model import RAW_SCHEMA
 from starloom.plans.publish import Publisher
-from starloom.scratch import stage
 from starloom.sources.landing import Landing
 from starloom.streaming.runner import StreamRun
 
 
 def watch_landing(landing: Landing, publisher: Publisher, run: StreamRun) -> None:
-    """Publish each CSV file that arrives in a landing folder, reading only the new ones."""
-    run.for_each_batch(
-        landing.stream_lines(publisher.spark),
-        lambda lines, _: publisher.publish(stage(landing.from_lines(lines))),
-    )
+    """Publish each CSV file that arrives in a landing folder under a name not seen before."""
+    run.on_arrival(landing.arrivals(publisher.spark), lambda _: publisher.publish_folder(landing))
 
 
 def watch_raw_table(folder: str, publisher: Publisher, run: StreamRun) -> None:
     """Publish the raw sales that are appended to a Parquet folder, all rows of a file at once."""
     reader = publisher.spark.readStream.schema(RAW_SCHEMA)
-    arrivals = reader.parquet(folder, recursiveFileLookup=True)
-    run.for_each_batch(arrivals, lambda raw, _: publisher.publish(raw))
+    run.on_arrival(reader.parquet(folder, recursiveFileLookup=True), publisher.publish)

@@ -7,10 +7,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.files import Folder
 from starloom.scratch import cached, scratch_scope
+from starloom.sources.topic import MessageSource
 
 BatchHandler = Callable[[DataFrame, str], None]
 
@@ -40,6 +42,10 @@ class StreamRun:
 
         self._run(stream.writeStream.foreachBatch(on_batch))
 
+    def on_arrival(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> None:
+        """Call ``handle`` with all that is new, unread, for a job that bounds its own loads."""
+        self._run(stream.writeStream.foreachBatch(lambda batch, _: handle(batch)))
+
     def append_to(self, stream: DataFrame, target: str) -> DataFrame:
         """Append a stream to a Parquet folder through Spark's file sink, and read that back."""
         self._run(stream.writeStream.format("parquet").option("path", target))
@@ -52,3 +58,22 @@ class StreamRun:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def in_log_order(topic: MessageSource, handle: BatchHandler) -> BatchHandler:
+    """Fail before a batch whose offsets do not rise above those of the run's earlier batches.
+
+    A file stream goes by modification times, which not every file system lets a writer set.
+    """
+    highest = None
+
+    def handle_in_order(batch: DataFrame, load: str) -> None:
+        nonlocal highest
+        first, last = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if first is not None:
+            if highest is not None and first < highest:
+                raise ValueError(f"offset {first} was delivered after offset {highest}")
+            highest = last
+        handle(batch, load)
+
+    return handle if topic.is_partitioned else handle_in_order

@@ -20,7 +20,7 @@ from starloom.functions.numbers import half_up, sum_money, sum_or_zero
 from starloom.functions.text import normalized
 from starloom.model import SALE_TOTAL
 from starloom.operators.facts import is_known_customer
-from starloom.operators.joins import lookup_all, union_all, unseen, within_range_of
+from starloom.operators.joins import lookup_all, narrowed, union_all, unseen, within_range_of
 from starloom.operators.totals import add_up, join_visits, visits_of
 from starloom.scratch import stage
 from starloom.sinks.tables import MANY_LOADS, MergeTable, Table
@@ -30,6 +30,9 @@ from starloom.streaming.runner import StreamRun
 
 VISIT_GAP = timedelta(minutes=30)
 
+# Spark's watermark starts at 1970 and drops what is older, so event time runs this far ahead.
+EVENT_TIME_SHIFT = timedelta(days=1_000_000) // timedelta(microseconds=1)
+
 
 def daily_store_revenue(topic: MessageSource, target: str, run: StreamRun) -> DataFrame:
     """Sales, units and revenue per store and sale date. A late sale corrects its own day."""
@@ -67,7 +70,8 @@ def country_revenue(
     ]
 
     def add(batch: DataFrame, load: str) -> None:
-        table.merge(lookup_all(batch, labels).groupBy(*keys).agg(*_sales_and_revenue()), load)
+        needed = [(narrowed(members, batch, [key]), key) for members, key in labels]
+        table.merge(lookup_all(batch, needed).groupBy(*keys).agg(*_sales_and_revenue()), load)
 
     run.for_each_batch(sales.select(*ids, _revenue()), add)
     return table.read()
@@ -140,8 +144,8 @@ def closed_hours(
 
     A closed hour is never revised and leaves the state store; later messages for it are dropped.
     """
-    sales = decode_sales(topic.stream(in_order=True), ["product_category"]).select(
-        F.timestamp_micros(epoch_micros("sent_at")).alias("event_time"),
+    sales = decode_sales(topic.stream_in_order(run.checkpoint), ["product_category"]).select(
+        F.timestamp_micros(epoch_micros("sent_at") + EVENT_TIME_SHIFT).alias("event_time"),
         normalized("product_category").alias("category"),
     )
     hours = (
@@ -149,7 +153,7 @@ def closed_hours(
         .groupBy(F.window("event_time", "1 hour"), "category")
         .agg(F.count("*").alias("sales"))
     )
-    start = from_epoch_micros(F.unix_micros("window.start")).alias("hour_start")
+    start = from_epoch_micros(F.unix_micros("window.start") - EVENT_TIME_SHIFT).alias("hour_start")
     return run.append_to(hours.select(start, "category", "sales"), target)
 
 

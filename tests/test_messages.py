@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime, timezone
 from unittest import mock
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from starloom.audits.messages import dead_letters, field_inventory
+from starloom.model import SENT_SCHEMA
 from starloom.sources.messages import decode_sales
 from starloom.sources.topic import (
     FolderTopic,
@@ -79,10 +81,33 @@ def test_a_message_is_parsed_once_however_its_fields_are_filtered(spark):
     assert sales._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
 
 
-def test_kafka_records_keep_the_send_order_across_partitions(spark, at_scale):
-    sent = messages(spark, message(7, {"id": "é"}, minute=1), message(2**40, None, key=None))
-    stored = to_kafka_records(sent).withColumns({"offset": F.lit(0), "partition": F.lit(3)})
-    assert values(from_kafka_records(stored)) == values(sent)
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["-0", "1.50", "12345678901234567890.12", "1E+3", "1e400"]
+    texts = [f'{{"product_price": 1e3, "store_name"\n: {number} }}' for number in numbers]
+    rows = topic(spark, *texts, {"store_name": '"store_name": 1.50'}, '{"store_name": 01}')
+    assert values(decode_sales(rows), "msg_offset", "store_name", "product_price") == [
+        *((offset, number, 1000.0) for offset, number in enumerate(numbers)),
+        (5, '"store_name": 1.50', None),
+    ]
+
+
+def test_kafka_gives_the_offset_and_the_headers_carry_the_send(spark, at_scale):
+    rows = [(*message(7, {"id": "é"}, 1), 2**60, 7, "é.csv", 3), message(8, None, key=None)]
+    sent = frame(spark, rows, SENT_SCHEMA)
+    stored = to_kafka_records(sent).withColumns({"offset": F.lit(5), "partition": F.lit(3)})
+    received = from_kafka_records(stored, partitions=4)
+    assert values(received) == values(sent.withColumn("msg_offset", F.lit(23)))
+    with pytest.raises(Exception, match="more than the 3 partitions"):
+        from_kafka_records(stored, partitions=3).collect()
+
+
+def test_each_key_reaches_kafka_from_one_task_in_send_order(spark, at_scale):
+    sent = messages(spark, *(message(n, f"{n:03}", key=f"k{n % 5}") for n in range(200)))
+    records = to_kafka_records(sent.repartition(7)).select("key", F.spark_partition_id(), "value")
+    by_sender = defaultdict(list)
+    for key, task, value in records.collect():
+        by_sender[key, task].append(value)
+    assert len(by_sender) == 5 and all(sent == sorted(sent) for sent in by_sender.values())
 
 
 def test_kafka_records_of_other_senders_are_ordered_by_offset_then_partition(spark):
@@ -93,7 +118,7 @@ def test_kafka_records_of_other_senders_are_ordered_by_offset_then_partition(spa
         "key binary, value binary, headers array<struct<key: string, value: binary>>, "
         "timestamp timestamp, offset bigint, partition int",
     )
-    in_order = values(from_kafka_records(records), "msg_offset", "msg_key")
+    in_order = values(from_kafka_records(records, partitions=2), "msg_offset", "msg_key")
     assert [key for _, key in in_order] == ["a", "b", "c"]
 
 

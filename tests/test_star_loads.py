@@ -2,19 +2,25 @@ from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from random import Random
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom.audits.integrity import OrphanError, constraint_violations, verify_foreign_keys
-from starloom.model import CUSTOMER, PRODUCT, REGISTRY_SCHEMA, STORE
+from starloom.model import CUSTOMER, DIMENSIONS, ID_COLUMNS, PRODUCT, REGISTRY_SCHEMA, STORE
+from starloom.operators.planning import BATCH_BYTES_SETTING
 from starloom.plans.load import FileLoader
+from starloom.plans.publish import Publisher
 from starloom.plans.upsert import DimensionLoader
 from starloom.sinks.catalog import register_star
 from starloom.sinks.star import Star
-from starloom.sources.topic import BATCH_BYTES_SETTING, FolderTopic
-from starloom.streaming.loads import stream_dimensions, stream_star
+from starloom.sources.tables import InputTables
+from starloom.sources.topic import FolderTopic
+from starloom.streaming.loads import stop_inside_batch, stream_dimensions, stream_star
 from starloom.streaming.runner import StreamRun
-from tests.support import failing, frame, message, messages, raw_sales, settings, values
+from tests.support import data_dir, failing, frame, message, messages, raw_sales, settings, values
 
 MONDAY, TUESDAY = datetime(2025, 1, 6), datetime(2025, 1, 7)
 LONG_PHONE = "5" * 21
@@ -105,9 +111,82 @@ def test_a_file_load_overwrites_a_streamed_member(spark, tmp_path):
     DimensionLoader(star, [PRODUCT], MONDAY).load_messages(streamed, "topic")
     loader = FileLoader(star, TUESDAY)
     loader.registry.replace(frame(spark, [("product", "filed||", 1)], REGISTRY_SCHEMA))
-    loader.append(raw_sales(spark, {"product_name": "filed", "product_weight": "1e6"}))
+    loader.append(raw_sales(spark, {"product_name": "filed", "product_weight": "1e5"}))
     products = values(star.dimensions[PRODUCT].read(), "name", "weight", "created_at")
-    assert products == [("filed", None, MONDAY)]
+    assert products == [("filed", 100_000, MONDAY)]
+
+
+def test_an_append_sets_aside_rows_that_break_a_limit_but_keeps_their_sales(spark, tmp_path):
+    raw = raw_sales(
+        spark,
+        {"store_name": "a", "store_phone": "1"},
+        {"store_name": "A", "store_phone": LONG_PHONE, "product_weight": "1e6"},
+        {"store_name": "b", "store_phone": LONG_PHONE},
+    )
+    star = Star(spark, str(tmp_path))
+    FileLoader(star, MONDAY).append(raw)
+    stores = values(star.dimensions[STORE].read(), "store_id", "name", "is_placeholder")
+    assert stores == [(1, "a", None), (2, None, True)]
+    assert values(star.fact.read(), "sale_id", "store_id") == [(1, 1), (2, 1), (3, 2)]
+    refused = values(star.refused_rows.read(), "row_no", "dim_name", "member_id")
+    assert refused == [(2, "product", 1), (2, "store", 1), (3, "store", 2)]
+
+
+def test_a_backfill_reads_the_raw_sales_twice(spark, tmp_path):
+    write, scans = DataFrameWriter.parquet, []
+
+    def counted(writer: DataFrameWriter, *arguments, **options) -> None:
+        scans.extend(path for path in writer._df.inputFiles() if "sale_rows" in path)
+        write(writer, *arguments, **options)
+
+    raw = InputTables(spark, data_dir("sf0.001")).raw_sales()
+    with mock.patch.object(DataFrameWriter, "parquet", counted):
+        FileLoader(Star(spark, str(tmp_path)), MONDAY).backfill(raw)
+    assert len(scans) == 2
+
+
+def test_any_mix_of_file_and_topic_loads_ends_as_if_applied_one_by_one(spark, star):
+    random, table, expected = Random(1), star.create().dimensions[STORE], {}
+    for load in map(str, range(6)):
+        rows = [(n, load, random.choice([None, *range(4)])) for n in random.sample(range(99), 70)]
+        table.merge(frame(spark, rows, "store_id long, name string, last_offset long"), load)
+        for store_id, name, offset in rows:
+            _, highest = expected.get(store_id, (None, None))
+            if offset is None or highest is None or offset > highest:
+                expected[store_id] = name, highest if offset is None else offset
+    found = values(table.read(), "store_id", "name", "last_offset")
+    assert found == [(store_id, *row) for store_id, row in sorted(expected.items())]
+
+
+def test_a_fresh_sender_loses_no_sale_and_a_resend_counts_once(spark, tmp_path):
+    topic, star = FolderTopic(spark, f"{tmp_path}/topic"), Star(spark, f"{tmp_path}/star")
+    for sender, names in {"first": ["a", "b", "c"], "second": ["d", "e"]}.items():
+        sales = ({"customer_email": "x", "customer_first_name": name} for name in names)
+        Publisher(spark, topic, f"{tmp_path}/{sender}").publish(raw_sales(spark, *sales))
+        topic.publish(topic.read().where("send_no = 1"), f"resent-after-{sender}")
+        stream_star(topic, star, StreamRun(f"{tmp_path}/progress"))
+        assert values(star.dimensions[CUSTOMER].read(), "first_name") == names[-1:]
+    assert (topic.read().count(), star.fact.read().count()) == (9, 5)
+
+
+def test_wherever_a_batch_is_stopped_the_restart_ends_like_an_unbroken_run(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    too_long = {f"{dim.name}_{dim.attribute_names[0]}": "x" * 256 for dim in DIMENSIONS}
+    sale = dict.fromkeys(ID_COLUMNS, 1)
+    topic.publish(messages(spark, message(1, sale), message(2, sale | too_long)), "sales")
+
+    def outcome(stop: int | None) -> list:
+        star, run = Star(spark, f"{tmp_path}/{stop}"), StreamRun(f"{tmp_path}/{stop}/progress")
+        loader = DimensionLoader(star, load_time=MONDAY, count_offers=True)
+        if stop is not None:
+            stop_inside_batch(topic, loader, run, after_writes=stop)
+            assert sum(bool(table.loads()) for table in star.dimensions.values()) == min(stop, 5)
+        stream_dimensions(topic, loader, run)
+        return [contents(star), values(star.refused_offers.read(), "dim_name")]
+
+    unbroken = outcome(None)
+    assert len(unbroken[1]) == 5
+    assert all(outcome(stop) == unbroken for stop in range(7))
 
 
 def test_a_batch_stopped_between_two_dimensions_is_not_counted_twice(spark, tmp_path, star):
@@ -177,6 +256,14 @@ def test_sql_sees_merged_rows_under_the_declared_columns(spark, star):
     assert values(spark.sql("SELECT store_id, name FROM shop.dim_store")) == [(1, "v2")]
 
 
+def test_sql_sees_all_rows_of_a_folded_fact(spark, tmp_path):
+    star = Star(spark, str(tmp_path)).create()
+    for n in range(4):
+        star.fact.append(spark.range(n, n + 1).toDF("sale_id"), str(n)).fold(beyond=2)
+        register_star(star, "folded")
+        assert values(spark.table("folded.fact_sales"), "sale_id") == list(range(n + 1))
+
+
 def test_a_foreign_catalog_table_is_not_taken_over(spark, tmp_path):
     spark.sql("CREATE SCHEMA theirs")
     spark.range(3).write.saveAsTable("theirs.dim_customer")

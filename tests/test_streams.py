@@ -9,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from starloom.model import CUSTOMER, PRODUCT
+from starloom.operators.joins import narrowed
 from starloom.operators.ordering import split_in_order
+from starloom.operators.planning import fits_broadcast
 from starloom.queries import loads_sql, streams, streams_sql
 from starloom.queries.shared_sql import DECODED, normalized
 from starloom.sinks.star import Star
@@ -18,13 +20,14 @@ from starloom.sources.tables import InputTables
 from starloom.sources.topic import FolderTopic
 from starloom.streaming import events, totals
 from starloom.streaming.loads import stream_facts
-from starloom.streaming.runner import StreamRun
+from starloom.streaming.runner import StreamRun, in_log_order
 from tests.support import (
     START,
     assert_same_table,
     failing,
     message,
     messages,
+    settings,
     sql_result,
     sql_rows,
     values,
@@ -136,18 +139,44 @@ def test_an_hour_waits_for_stragglers_and_is_then_closed_for_good(spark, at_scal
     assert spark.read.format("statestore").load(f"{tmp_path}/progress").count() == 2
 
 
-def test_a_large_archive_is_replayed_in_bounded_batches_of_rising_offsets(
-    spark, at_scale, awkward_dir, tmp_path
+def test_an_hour_before_1970_is_closed_like_any_other(spark, tmp_path):
+    eve = datetime(1969, 12, 31, 23)
+    sent = [(1, eve, "k", "{}"), message(2, {})]
+    assert run_in_turn(spark, tmp_path, totals.closed_hours, sent) == [[(eve, "", 1)]]
+
+
+@pytest.mark.parametrize("kind", ["archive", "folder"])
+def test_a_backlog_comes_in_bounded_batches_of_rising_offsets_and_only_once(
+    spark, at_scale, awkward_dir, tmp_path, kind
 ):
-    inputs, batches = InputTables(spark, awkward_dir), []
-    StreamRun(str(tmp_path)).for_each_batch(
-        inputs.topic().stream(in_order=True),
-        lambda batch, _: batches.append(values(batch, "msg_offset")),
-    )
+    inputs, run, batches = InputTables(spark, awkward_dir), StreamRun(f"{tmp_path}/progress"), []
+    topic = inputs.topic()
+    if kind == "folder":
+        topic = FolderTopic(spark, f"{tmp_path}/topic")
+        topic.publish(inputs.messages(), "all")
+    for _ in range(2):
+        run.for_each_batch(
+            topic.stream_in_order(run.checkpoint),
+            lambda batch, _: batches.append(values(batch, "msg_offset")),
+        )
     assert len(batches) > 1
     assert sum(batches, []) == values(inputs.messages(), "msg_offset")
 
 
+def test_a_batch_that_comes_out_of_order_stops_the_job(spark, tmp_path):
+    handle = in_log_order(FolderTopic(spark, str(tmp_path)), lambda batch, load: None)
+    handle(messages(spark, message(5, {})), "later")
+    with pytest.raises(ValueError, match="offset 4 was delivered after offset 5"):
+        handle(messages(spark, message(4, {})), "earlier")
+
+
+def test_a_batch_does_not_shuffle_a_dimension_that_is_too_large_to_broadcast(spark):
+    customers, batch = spark.range(100_000).toDF("customer_id"), spark.range(9).toDF("customer_id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        needed = narrowed(customers, batch, ["customer_id"])
+        assert fits_broadcast(needed) and values(needed) == values(batch)
+
+
 # Per closed hour and category, the messages that came in time and all that were sent.
 CLOSED_HOURS = f"""
 WITH {DECODED}, timed AS (
