@@ -16,7 +16,7 @@ from starloom.audits.integrity import OrphanError, star_summary, verify_foreign_
 from starloom.functions.dates import utc_now
 from starloom.model import CUSTOMER, PRODUCT, STAR_TABLES
 from starloom.operators.cleanse import OnBadMeasure
-from starloom.plans.database import DatabaseLoader
+from starloom.plans.database import DatabaseLoader, copy_star
 from starloom.plans.load import FileLoader
 from starloom.plans.publish import Publisher
 from starloom.plans.upsert import DimensionLoader
@@ -28,7 +28,7 @@ from starloom.sinks.database import Database
 from starloom.sinks.star import Star
 from starloom.sources.landing import SALES_FILES, Landing
 from starloom.sources.tables import InputTables
-from starloom.sources.topic import open_topic
+from starloom.sources.topic import Topic, open_topic
 from starloom.streaming import events, loads, totals
 from starloom.streaming.publishing import watch_landing
 from starloom.streaming.runner import StreamRun
@@ -76,7 +76,7 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def consume(spark: SparkSession, args: Namespace) -> DataFrame:
     """Stream the topic into the five dimensions, or into the whole star."""
-    topic, star = open_topic(spark, args.topic), Star(spark, args.star)
+    topic, star = _topic(spark, args), Star(spark, args.star)
     # Each has its own progress, so that facts which are added later cover the whole topic.
     job = "star" if args.with_facts else "dimensions"
     stream_run = _stream_run(args, f"{args.star}/progress/{job}")
@@ -89,18 +89,20 @@ def consume(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def consume_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
     """Create the star in a database where missing, and stream the topic into its dimensions."""
-    properties = dict(setting.split("=", 1) for setting in args.jdbc_property)
-    if PASSWORD_VARIABLE in os.environ:
-        properties["password"] = os.environ[PASSWORD_VARIABLE]
-    database = Database(spark, args.jdbc_url, properties)
+    database = _database(spark, args)
     for spec in STAR_TABLES:
         database.create_table(spec)
-    topic, loader = open_topic(spark, args.topic), DatabaseLoader(database, args.state)
+    topic, loader = _topic(spark, args), DatabaseLoader(database, args.state)
     loads.stream_to_database(topic, loader, _stream_run(args, f"{args.state}/progress/jdbc"))
     counts = [(spec.name, database.count(spec)) for spec in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def copy_jdbc(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Copy all seven tables of a star into a database, setting aside the rows it would refuse."""
+    return copy_star(InputTables(spark, args.star).star(), _database(spark, args), args.state)
+
+
 def follow(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table of events or totals current from the topic."""
     job, needs = FOLLOWERS[args.table]
@@ -108,7 +110,7 @@ def follow(spark: SparkSession, args: Namespace) -> DataFrame:
         raise SystemExit(f"starloom: {args.table} needs --lookup-in")
     stored = [InputTables(spark, args.lookup_in).dimension(dimension) for dimension in needs]
     stream_run = _stream_run(args, f"{args.state}/progress/{args.table}")
-    return job(open_topic(spark, args.topic), *stored, f"{args.state}/{args.table}", stream_run)
+    return job(_topic(spark, args), *stored, f"{args.state}/{args.table}", stream_run)
 
 
 def load(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -153,8 +155,19 @@ def _landing(args: Namespace) -> Landing:
     return Landing(args.csv_dir, args.pattern)
 
 
+def _topic(spark: SparkSession, args: Namespace) -> Topic:
+    return open_topic(spark, args.topic, args.partitions)
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    properties = dict(setting.split("=", 1) for setting in args.jdbc_property)
+    if PASSWORD_VARIABLE in os.environ:
+        properties["password"] = os.environ[PASSWORD_VARIABLE]
+    return Database(spark, args.jdbc_url, properties)
+
+
 def _publisher(spark: SparkSession, args: Namespace, state: str) -> Publisher:
-    return Publisher(spark, open_topic(spark, args.topic), state, OnBadMeasure(args.on_bad_measure))
+    return Publisher(spark, _topic(spark, args), state, OnBadMeasure(args.on_bad_measure))
 
 
 def _stream_run(args: Namespace, usual_checkpoint: str) -> StreamRun:
@@ -177,6 +190,7 @@ def _arguments() -> dict[str, dict]:
             "required": not topic,
             "help": "kafka://host:port/name, or a folder that stands in for a topic",
         },
+        "--partitions": {"type": int, "default": 1, "help": "of the topic (default: %(default)s)"},
         "--state": {"required": True, "help": "folder in which the job keeps its state"},
         "--star": {"required": True, "help": "folder of the star's tables"},
         "--checkpoint": {"help": "folder of the stream's progress; a new one rereads everything"},
@@ -197,13 +211,14 @@ def _arguments() -> dict[str, dict]:
 
 def build_parser() -> argparse.ArgumentParser:
     files = ("--csv-dir", "--pattern", "--on-bad-measure")
-    stream = ("--topic", "--checkpoint", "--every")
+    stream = ("--topic", "--partitions", "--checkpoint", "--every")
     commands = {
         create: ("--star",),
-        run: (*files, "--topic", "--checkpoint", "--star"),
+        run: (*files, "--topic", "--partitions", "--checkpoint", "--star"),
         publish: (*files, *stream, "--state"),
         consume: (*stream, "--star", "--with-facts"),
         consume_jdbc: (*stream, "--state", "--jdbc-url", "--jdbc-property"),
+        copy_jdbc: ("--star", "--state", "--jdbc-url", "--jdbc-property"),
         follow: ("table", *stream, "--state", "--lookup-in"),
         load: (*files, "--star", "--backfill"),
         compact: ("--star",),

@@ -7,18 +7,22 @@ table, which one ``MERGE`` then applies inside the database, as a single transac
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing, contextmanager, suppress
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import TimestampNTZType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, TimestampNTZType
 
 from starloom.model import CREATED_AT, ColumnSpec, TableSpec
 
 SETTINGS_PREFIX = "spark.starloom.jdbc."
 
+# Up to three numbers as text that sorts like them.
+VERSION = ColumnSpec("version", StringType(), max_length=48)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -70,22 +74,34 @@ class Database:
             index = f"{spec.name}_by_{column.name}"
             self._execute(f'CREATE INDEX {index} ON {self._name(spec)} ("{column.name}")')
 
-    def upsert(self, rows: DataFrame, spec: TableSpec) -> None:
-        """Insert or update ``rows``, which have one row per key. Updates keep ``created_at``."""
+    def upsert(self, rows: DataFrame, spec: TableSpec, newest_by: Sequence[str] = ()) -> None:
+        """Insert or update ``rows``, which have one row per key. Updates keep ``created_at``.
+
+        With ``newest_by``, a row is applied only if those columns sort after the ones of the row
+        that was applied before. They are kept in a second table, so this one needs no new column.
+        """
         # Derby refuses the way Spark binds a null string, so nulls are staged as a random token.
-        null_token = uuid.uuid4().hex
+        null_token, staged, targets = uuid.uuid4().hex, spec, [spec]
+        if newest_by:
+            rows = rows.withColumn(VERSION.name, _sortable(newest_by))
+            staged = TableSpec(spec.name, (*spec.columns, VERSION))
+            targets.append(TableSpec(f"{spec.name}_versions", (spec.columns[0], VERSION)))
+            self.create_table(targets[-1])
         with ExitStack() as cleanup:
-            staging = cleanup.enter_context(self._staging_table(spec, len(null_token)))
-            writer = rows.select(spec.column_names).fillna(null_token).write
+            staging = cleanup.enter_context(self._staging_table(staged, len(null_token)))
+            writer = rows.select(staged.column_names).fillna(null_token).write
             writer.options(numPartitions=self.connections, batchsize=10_000).jdbc(
                 self.url, staging, "append", dict(self.properties)
             )
             # A task that is lost just after its commit runs again and stages its rows twice.
             if self._number(f'SELECT COUNT(*) - COUNT(DISTINCT "{spec.key}") FROM {staging}'):
                 repeated = staging
-                staging = cleanup.enter_context(self._staging_table(spec, len(null_token)))
+                staging = cleanup.enter_context(self._staging_table(staged, len(null_token)))
                 self._execute(f"INSERT INTO {staging} SELECT DISTINCT * FROM {repeated}")
-            self._execute(self._merge_statement(staging, spec, null_token))
+            self._execute(
+                *(self._stale_rows_statement(staging, versions) for versions in targets[1:]),
+                *(self._merge_statement(staging, target, null_token) for target in targets),
+            )
 
     def count(self, spec: TableSpec) -> int:
         return self._number(f"SELECT COUNT(*) FROM {self._name(spec)}")
@@ -120,6 +136,13 @@ class Database:
         finally:
             self._execute(f"DROP TABLE {name}")
 
+    def _stale_rows_statement(self, staging: str, versions: TableSpec) -> str:
+        key, version = f'"{versions.key}"', f'"{VERSION.name}"'
+        return (
+            f"DELETE FROM {staging} WHERE {version} <= "
+            f"(SELECT v.{version} FROM {self._name(versions)} v WHERE v.{key} = {staging}.{key})"
+        )
+
     def _merge_statement(self, staging: str, spec: TableSpec, null_token: str) -> str:
         values = {}
         for column in spec.columns:
@@ -150,9 +173,16 @@ class Database:
     def _name(self, spec: TableSpec) -> str:
         return f"{self.schema}.{spec.name}"
 
-    def _execute(self, sql: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         with self._connect() as connection, closing(connection.createStatement()) as statement:
-            statement.executeUpdate(sql)
+            connection.setAutoCommit(False)
+            try:
+                for sql in statements:
+                    statement.executeUpdate(sql)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _number(self, sql: str) -> int:
         with self._connect() as connection, closing(connection.createStatement()) as statement:
@@ -172,6 +202,20 @@ class Database:
         return closing(jvm.java.sql.DriverManager.getConnection(self.url, settings))
 
 
+def _sortable(columns: Sequence[str]) -> Column:
+    """Signed integers in fixed-width hexadecimal, with null as the lowest."""
+    unsigned = (F.zeroifnull(F.col(name).bitwiseXOR(-(2**63))) for name in columns)
+    return F.concat(*(F.lpad(F.hex(number), 16, "0") for number in unsigned))
+
+
+@contextmanager
+def open_database(spark: SparkSession, given: Database | None = None) -> Iterator[Database]:
+    """The ``given`` database, or the one in the session's settings, or else an embedded one."""
+    with ExitStack() as cleanup:
+        named = given or Database.from_settings(spark)
+        yield named or cleanup.enter_context(embedded_database(spark))
+
+
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A throwaway in-memory Derby database. Only this process sees it, so it needs local mode."""

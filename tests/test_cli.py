@@ -45,7 +45,8 @@ def test_from_files_through_the_topic_to_every_target(spark, starloom):
     )
     with embedded_database(spark) as database:
         counts = starloom(f"consume-jdbc --topic @/topic --state @/db --jdbc-url {database.url}")
-    assert "|dim_customer|2|" in counts
+        copied = starloom(f"copy-jdbc --star @/star --state @/db --jdbc-url {database.url}")
+    assert "|dim_customer|2|" in counts and "|fact_sales|3|0|3.01|" in copied
 
 
 def test_a_query_result_can_be_written(spark, starloom, tmp_path):

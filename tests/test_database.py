@@ -6,9 +6,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.model import FACT_SALES, STAR_TABLES, STORE
-from starloom.plans.database import DatabaseLoader
+from starloom.model import DIM_DATE, FACT_SALES, STAR_TABLES, STORE
+from starloom.plans.database import DatabaseLoader, copy_star
 from starloom.sinks.database import Database, embedded_database
+from starloom.sinks.tables import Table
 from starloom.sources.topic import FolderTopic
 from starloom.streaming.loads import stream_to_database
 from starloom.streaming.runner import StreamRun
@@ -49,6 +50,46 @@ def test_a_stream_inserts_and_updates_but_keeps_created_at(spark, database, tmp_
     assert values(loader.quarantine.read(), "msg_offset") == [4]
 
 
+def test_a_delayed_batch_cannot_overwrite_a_newer_row(spark, database, tmp_path):
+    database.create_table(STORE.table)
+    for offsets in ([9, -5], [-3, -4, 0], [8, -9, 2**40]):
+        rows = stores(spark, *({"store_id": n, "name": str(o)} for n, o in enumerate(offsets)))
+        versions = rows.withColumn("offset", F.col("name").cast("long"))
+        database.upsert(versions, STORE.table, newest_by=["offset"])
+    stored = values(database.read(STORE.table), "store_id", "name")
+    assert stored == [(0, "9"), (1, "-4"), (2, str(2**40))]
+
+
+def test_a_copy_sets_aside_what_the_database_would_refuse_and_can_be_rerun(
+    spark, database, tmp_path
+):
+    day = MONDAY.date()
+    rows = {
+        STORE.table: [{"store_id": 0}, {"store_id": 1, "phone": "5" * 21}],
+        DIM_DATE: [{"date_id": 1, "sale_date": day, "day_of_week": "x" * 11}, (2, day), (3, day)],
+        FACT_SALES: [
+            {"sale_id": 1, "date_id": 2, "store_id": 0, "total_price": 4},
+            {"sale_id": 2, "date_id": 3},
+            {"sale_id": 3, "store_id": 1},
+            {"sale_id": 4},
+        ],
+    }
+    star = {spec: frame(spark, rows.get(spec, []), spec.schema()) for spec in STAR_TABLES}
+    for _ in range(2):
+        report = copy_star(star, database, str(tmp_path)).where("rows_copied > 0")
+        assert values(report) == [
+            ("dim_date", 1, 2, None),
+            ("dim_store", 1, 1, None),
+            ("fact_sales", 2, 2, 4),
+        ]
+    reasons = {
+        "dim_date": ["repeated: sale_date", "too long: day_of_week"],
+        "fact_sales": ["no such row: date_id", "no such row: store_id"],
+    }
+    for name, expected in reasons.items():
+        assert values(Table(spark, f"{tmp_path}/quarantine/{name}").read(), "reason") == expected
+
+
 def test_rows_that_a_repeated_task_staged_twice_are_applied_once(spark, database):
     database.create_table(STORE.table)
     database.upsert(stores(spark, {"store_id": 1}, {"store_id": 1}), STORE.table)
