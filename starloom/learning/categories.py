@@ -1,7 +1,7 @@
 """Filling in blank product categories with a naive Bayes classifier.
 
-The model is a table of token and label weights that stays distributed, so neither the vocabulary
-nor the number of categories has to fit on one machine.
+The model is a table with one sparse vector of label weights per token. It stays distributed, so the
+vocabulary does not have to fit on one machine.
 """
 
 from __future__ import annotations
@@ -52,21 +52,32 @@ def _classify(unknown: DataFrame, training: DataFrame, size: int) -> DataFrame:
     priors = stage(training.groupBy("label").agg((F.count("*") / max(size, 1)).alias("prior")))
     commonest = priors.agg(F.min(F.struct(-prior, "label"))["label"]).first()[0]
 
-    # Weights are relative to a label never seen with the token, so unseen pairs need no row.
+    # Weights are relative to a label never seen with the token, so unseen pairs need no entry.
     counts = training.select("label", F.explode("tokens").alias("token")).groupBy("token", "label")
-    weight = F.log1p(F.col("count") / (SMOOTHING * prior)).alias("weight")
-    weights = stage(
-        lookup(counts.count(), priors, "label").select("token", "label", "prior", weight)
-    )
+    entry = F.struct(F.struct("label", prior), F.log1p(F.col("count") / (SMOOTHING * prior)))
+    vector = F.map_from_entries(F.collect_list(entry)).alias("vector")
+    vectors = stage(lookup(counts.count(), priors, "label").groupBy("token").agg(vector))
     tokens = unknown.select("product_id", F.explode("tokens").alias("token"))
-    # Rounded, so that the order of the additions cannot decide a tie.
-    score = F.round(F.log(F.max(prior)) + F.sum("weight"), 9)
     best = (
-        lookup(tokens, weights, "token", "inner")
-        .groupBy("product_id", "label")
-        .agg((-score).alias("best_first"))
+        lookup(tokens, vectors, "token", "inner")
         .groupBy("product_id")
-        .agg(F.min(F.struct("best_first", "label"))["label"].alias("predicted"))
+        .agg(_best_label(F.collect_list("vector")).alias("predicted"))
     )
     predicted = F.coalesce("predicted", F.lit(commonest)).alias("predicted")
     return unknown.join(best, "product_id", "left").select("product_id", "label", predicted)
+
+
+def _best_label(vectors: Column) -> Column:
+    """Add up maps from label and prior to weight, and pick the label with the highest score."""
+
+    def add(total: Column, vector: Column) -> Column:
+        return F.map_zip_with(total, vector, lambda _, a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+    def rank(entry: Column) -> Column:
+        # Rounded, so that the order of the additions cannot decide a tie.
+        score = F.round(F.log(entry["key"]["prior"]) + entry["value"], 9)
+        return F.struct(-score, entry["key"]["label"].alias("label"))
+
+    nothing = F.create_map().cast("map<struct<label: string, prior: double>, double>")
+    scores = F.map_entries(F.aggregate(vectors, nothing, add))
+    return F.array_min(F.transform(scores, rank))["label"]

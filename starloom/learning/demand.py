@@ -24,17 +24,19 @@ YEAR_DAYS = 364
 # Factors are drawn toward 1 as if by this many sales that show no effect.
 PRIOR_SALES = 50
 
-# No day counts for more than this many times a busy one, the 90th percentile.
-FREAK_FACTOR = 2
-
 
 def backtest_demand(
-    fact: DataFrame, dates: DataFrame, products: DataFrame, horizon: int = 28
+    fact: DataFrame,
+    dates: DataFrame,
+    products: DataFrame,
+    horizon: int = 28,
+    freak_factor: float = 2,
 ) -> DataFrame:
     """Hold out the last ``horizon`` days, and forecast them from the sales before.
 
     Gives the ``actual`` count, the ``forecast``, and as a ``baseline`` the mean of the last
-    ``horizon`` days of training, for every category trained on and every day held out.
+    ``horizon`` days of training, for every category trained on and every day held out. In
+    training, no day weighs more than ``freak_factor`` times a busy one, the 90th percentile.
     """
     day = ["category", "sale_date"]
     sales = with_category(dated(fact.select("date_id", "product_id"), dates), products)
@@ -47,7 +49,7 @@ def backtest_demand(
 
     # ``age`` counts days back from the last one trained on; ``age`` mod 7 stands for the weekday.
     age, count = F.datediff(cutoff, "sale_date"), F.col("actual")
-    training = _with_usual_sales(daily.where(age >= 0))
+    training = _with_usual_sales(daily.where(age >= 0), freak_factor)
     weekdays = _weekday_factors(training, age, training_days)
     weekday = F.get(F.lit(weekdays), F.pmod(age, F.lit(7)))
     season = _season_factor(training, age, training_days, weekdays, horizon)
@@ -64,11 +66,11 @@ def backtest_demand(
     )
 
 
-def _with_usual_sales(training: DataFrame) -> DataFrame:
+def _with_usual_sales(training: DataFrame, freak_factor: float) -> DataFrame:
     """Add ``usual``: the sales with freak days scaled down, which is what the model learns from."""
     days = training.groupBy("sale_date").agg(F.sum("actual").alias("day_total"))
     busy_day = days.agg(F.percentile_approx("day_total", 0.9)).first()[0] or 0
-    scale = F.least(F.lit(1.0), FREAK_FACTOR * busy_day / F.col("day_total"))
+    scale = F.least(F.lit(1.0), freak_factor * busy_day / F.col("day_total"))
     return lookup(training, days, "sale_date").withColumn("usual", F.col("actual") * scale)
 
 

@@ -14,7 +14,7 @@ from functools import reduce
 from itertools import combinations
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -41,6 +41,9 @@ MAX_MOVERS = 0.1
 # Emails this many edits apart are taken for spellings of one address.
 TYPO_EDITS = 3
 
+# The records that agree under one rule.
+GROUP = ["values", "rule"]
+
 
 def link_customers(raw: DataFrame) -> DataFrame:
     """The person behind each raw sale.
@@ -93,13 +96,9 @@ def learn_rules(profiles: DataFrame) -> list[Rule]:
     usual = F.max(F.struct("sales", *TRAITS)).alias("usual")
     known = profiles.where(F.isnotnull("email"))
     people = known.groupBy("email").agg(usual).select("email", "usual.*")
-    groups = (
-        _agreements(people, CANDIDATE_RULES, "email")
-        .groupBy("values", "rule")
-        .agg(F.count("*").alias("people"), _is_mixed().alias("is_mixed"))
-    )
-    confused = F.sum(F.col("people") * F.col("is_mixed").cast("int")) / F.sum("people")
-    confusion = dict(groups.groupBy("rule").agg(confused).collect())
+    agreements = _agreements(stage(people), CANDIDATE_RULES, "email")
+    confused = F.count_if("is_mixed") / F.count("*")
+    confusion = dict(_in_groups(agreements).groupBy("rule").agg(confused).collect())
     limit = min(min(confusion.values(), default=0.0), MAX_MOVERS) + MAX_CONFUSION
     good = [CANDIDATE_RULES[n] for n in sorted(confusion) if confusion[n] <= limit]
     return [rule for rule in good if not any(set(other) < set(rule) for other in good)]
@@ -112,20 +111,25 @@ def _agreements(records: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFr
     return records.select(*keep, per_rule).where(F.isnotnull("values"))
 
 
-def _is_mixed() -> Column:
-    """Aggregate: whether the group has emails that are more than spellings of each other."""
-    return F.coalesce(F.levenshtein(F.min("email"), F.max("email"), TYPO_EDITS) < 0, F.lit(False))
+def _in_groups(agreements: DataFrame) -> DataFrame:
+    """Add ``is_mixed``: whether any email of the group is more than a spelling of its least one.
+
+    It is null for a record that agrees with no other.
+    """
+    summary = F.min("email").alias("least"), F.count("*").alias("size")
+    groups = agreements.groupBy(GROUP).agg(*summary)
+    members = lookup(agreements, stage(groups.where(F.col("size") > 1)), GROUP, "inner")
+    strangers = F.count_if(F.levenshtein("email", "least", TYPO_EDITS) < 0)
+    judged = stage(members.groupBy(GROUP).agg((strangers > 0).alias("is_mixed")))
+    return lookup(agreements, judged, GROUP)
 
 
 def _links(profiles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """An edge from each node to the least it agrees with, unless that would mix known people."""
     agreements = stage(_agreements(profiles, rules, "node", "email").distinct())
-    hubs = (
-        agreements.groupBy("values", "rule")
-        .agg(F.min("node").alias("root"), ((F.count("*") > 1) & ~_is_mixed()).alias("links"))
-        .where("links")
-    )
-    return lookup(agreements, hubs, ["values", "rule"], "inner").select("node", "root")
+    linking = stage(_in_groups(agreements).where(~F.col("is_mixed")))
+    hubs = linking.groupBy(GROUP).agg(F.min("node").alias("root"))
+    return lookup(linking, hubs, GROUP, "inner").select("node", "root")
 
 
 def _people(profiles: DataFrame, roots: DataFrame) -> DataFrame:

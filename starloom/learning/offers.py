@@ -18,9 +18,6 @@ from starloom.scratch import stage
 
 PROPAGATION_PASSES = 2
 
-# A customer or product with this many times the mean number of purchases shows no taste.
-OUTSIZED = 20
-
 # A customer's walk down a ranking is shared among tasks in pages of this many products.
 PAGE = 4096
 
@@ -33,13 +30,15 @@ def before_last_days(purchases: DataFrame, days: int) -> DataFrame:
     return purchases.where(F.datediff(last_day, "sale_date") >= days)
 
 
-def recommend(purchases: DataFrame, offers: int = 10) -> DataFrame:
+def recommend(purchases: DataFrame, offers: int = 10, outsized: float = 20) -> DataFrame:
     """``customer_id``, ``place`` and ``product_id`` of the best products new to each customer.
 
-    Where the customer's group has too few, the products with the most buyers overall follow.
+    Where the customer's group has too few, the products with the most buyers overall follow. A
+    customer or product with ``outsized`` times the mean number of purchases shows no taste, and
+    counts for little when the groups are formed.
     """
     bought = stage(purchases.groupBy(BOUGHT).agg(F.count("*").alias("times")))
-    customers = _taste_groups(bought)
+    customers = _taste_groups(bought, outsized)
     rankings = _ranked(lookup(bought, customers, "customer_id"))
     in_group = stage(_best_unseen(customers, rankings, bought, offers))
 
@@ -55,9 +54,9 @@ def recommend(purchases: DataFrame, offers: int = 10) -> DataFrame:
     return union_all([in_group, top_up]).select("customer_id", "place", "product_id")
 
 
-def _taste_groups(bought: DataFrame) -> DataFrame:
+def _taste_groups(bought: DataFrame, outsized: float) -> DataFrame:
     """Each customer's ``group`` and number of ``products``. Groups start as favourite products."""
-    bought = _weighted(bought)
+    bought = _weighted(bought, outsized)
     favourite = F.max(F.struct("weight", "product_volume", "product_id"))["product_id"]
     customers = stage(
         bought.groupBy("customer_id").agg(favourite.alias("group"), F.count("*").alias("products"))
@@ -72,7 +71,7 @@ def _taste_groups(bought: DataFrame) -> DataFrame:
     return customers
 
 
-def _weighted(bought: DataFrame) -> DataFrame:
+def _weighted(bought: DataFrame, outsized: float) -> DataFrame:
     """Add the ``weight`` of each vote. Whole numbers keep the elections reproducible.
 
     A staple that everyone buys, or a dealer who buys everything, would pull all into one group.
@@ -82,7 +81,7 @@ def _weighted(bought: DataFrame) -> DataFrame:
     for side in ("customer", "product"):
         volume = f"{side}_volume"
         totals = bought.groupBy(f"{side}_id").agg(F.sum("times").alias(volume))
-        is_outsized |= F.col(volume) > OUTSIZED * (totals.agg(F.avg(volume)).first()[0] or 0)
+        is_outsized |= F.col(volume) > outsized * (totals.agg(F.avg(volume)).first()[0] or 0)
         volumes.append((totals, f"{side}_id"))
     weight = F.when(is_outsized, 1).otherwise(F.col("times") * 1000).alias("weight")
     return stage(lookup_all(bought, volumes).select(*BOUGHT, "product_volume", weight))

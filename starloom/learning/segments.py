@@ -17,11 +17,6 @@ from starloom.session import run_together
 
 FEATURES = ("recency_days", "sales", "revenue")
 
-# Customers closer than this many standard deviations train as one weighted point, which bounds
-# the cost of an iteration however many customers there are.
-CELL_WIDTH = 0.02
-CELLS_PER_TASK = 100_000
-
 # k-means finds only a local optimum, so the best of several starts is kept.
 STARTS = 4
 
@@ -57,20 +52,13 @@ def _with_point(customers: DataFrame) -> DataFrame:
 
 
 def _fit_centres(points: DataFrame, segments: int) -> list[list[float]]:
-    axes = [F.col("point")[n] for n in range(len(FEATURES))]
-    weight = F.count("*").alias("weight")
-    grid = points.groupBy(F.array(*(F.floor(axis / CELL_WIDTH) for axis in axes)).alias("cell"))
-    cells = stage(grid.agg(F.array(*map(F.avg, axes)).alias("point"), weight))
-    size = cells.count()
-    if size < 20 * segments:
-        # The grid is too coarse for so few, or so alike, customers.
-        cells = stage(points.groupBy("point").agg(weight))
-        size = cells.count()
-    if size <= segments:
-        return sorted(cell.point for cell in cells.collect())
+    """Customers with equal features train as one point, weighted by their number."""
+    distinct = stage(points.groupBy("point").agg(F.count("*").alias("weight")))
+    if distinct.count() <= segments:
+        return sorted(row.point for row in distinct.collect())
 
     training = (
-        cells.repartition(size // CELLS_PER_TASK + 1, "point")
+        distinct.repartition(points.sparkSession.sparkContext.defaultParallelism, "point")
         .sortWithinPartitions("point")
         .select(array_to_vector("point").alias("features"), "weight")
     )

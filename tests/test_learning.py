@@ -228,3 +228,16 @@ def test_namesakes_stay_apart_while_typos_and_blanks_are_linked(spark, at_scale)
         ("vale@elsewhere.example", "email"),
         *[(None, "anonymous")] * 2,
     ]
+
+
+def test_a_stranger_whose_email_sorts_between_two_spellings_stays_apart(spark):
+    names = "email", "postal_code", "pet_name", "age", "first_name", "last_name"
+    people = [
+        ("john.smith@x.example", "11", "Rex", "30", "John", "Smith"),
+        ("mr.smith77@other.example", "22", "Tom", "70", "John", "Smith"),
+        ("ohn.smith@x.example", "11", "Rex", "30", "John", "Smith"),
+    ]
+    sales = ({f"customer_{name}": value for name, value in zip(names, row)} for row in people)
+    linked = link_customers(raw_sales(spark, *sales))
+    first, stranger, typo = (key for _, key in values(linked, "row_no", "person_key"))
+    assert first == typo != stranger
