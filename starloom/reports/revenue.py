@@ -11,6 +11,7 @@ from starloom.functions.text import normalized
 from starloom.model import REVENUE
 from starloom.operators.facts import dated, is_known_customer, sales_totals, with_category
 from starloom.operators.joins import lookup_all, union_all
+from starloom.operators.planning import shuffle_tasks
 from starloom.scratch import stage
 
 
@@ -71,22 +72,38 @@ def store_growth(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def rolling_category_revenue(fact: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
-    """Daily revenue per category on a gapless calendar, with trailing 7-day and 28-day totals."""
+    """Daily revenue per category on a gapless calendar, with trailing 7-day and 28-day totals.
+
+    Each year of a category is built apart, with the 27 days before it, so that no task gets a long
+    calendar because of one stray date.
+    """
     sales = dated(fact.select("date_id", "product_id", "total_price"), dates)
     day = ["category", "sale_date"]
     daily = stage(
         with_category(sales, products).groupBy(day).agg(sum_money("total_price").alias("revenue"))
     )
     ends = F.min("sale_date"), F.max("sale_date")
-    span = map(date_literal, daily.agg(*ends).first())
-    categories = daily.select("category").distinct()
-    calendar = categories.withColumn("sale_date", F.explode(F.sequence(*span)))
-    gapless = union_all([daily, calendar]).groupBy(day).agg(sum_money("revenue").alias("revenue"))
-    in_time = Window.partitionBy("category").orderBy("sale_date")
-    spans = {f"revenue_{days}d": in_time.rowsBetween(1 - days, 0) for days in (7, 28)}
-    return gapless.withColumns(
-        {name: F.sum("revenue").over(days).cast(REVENUE) for name, days in spans.items()}
+    first, last = map(date_literal, daily.agg(*ends).first())
+    start = F.greatest(first, F.date_sub(F.make_date("year", F.lit(1), F.lit(1)), 27))
+    end = F.least(last, F.make_date("year", F.lit(12), F.lit(31)))
+    calendar = (
+        daily.select("category")
+        .distinct()
+        .withColumn("year", F.explode(F.sequence(F.year(first), F.year(last))))
+        .repartition(shuffle_tasks(daily), "category", "year")
+        .withColumn("sale_date", F.explode(F.sequence(start, end)))
     )
+    years = F.sequence(F.year("sale_date"), F.year(F.date_add("sale_date", 27)))
+    gapless = (
+        union_all([daily.withColumn("year", F.explode(years)), calendar])
+        .repartition("category", "year")
+        .groupBy(*day, "year")
+        .agg(sum_money("revenue").alias("revenue"))
+    )
+    in_time = Window.partitionBy("category", "year").orderBy("sale_date")
+    spans = {f"revenue_{days}d": in_time.rowsBetween(1 - days, 0) for days in (7, 28)}
+    totals = {name: F.sum("revenue").over(days).cast(REVENUE) for name, days in spans.items()}
+    return gapless.withColumns(totals).where(F.year("sale_date") == F.col("year")).drop("year")
 
 
 def _summed_again() -> tuple[Column, ...]:
