@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import sum_money
-from starloom.model import DIM_DATE, FACT_SALES, MEMBER, Dimension, TableSpec
+from starloom.model import DIM_DATE, DIMENSIONS, FACT_SALES, MEMBER, Dimension, TableSpec
 from starloom.operators.joins import lookup, union_all
 from starloom.scratch import stage
 from starloom.sinks.star import Star
@@ -82,15 +82,18 @@ def missing_members(
         rows.select(F.lit(name).alias("dim_name"), F.col(f"{name}_id").alias("member_id"))
         for name, rows in tables.items()
     )
-    return (
-        _id_uses(fact, tables)
-        .groupBy(MEMBER)
-        .agg(
-            F.count("*").alias("sales"),
-            F.min("sale_id").alias("first_sale_id"),
-            F.min("created_at").alias("created_at"),
-        )
-        .join(stored, MEMBER, "left_anti")
+    return sales_per_member(fact, tables).join(stored, MEMBER, "left_anti")
+
+
+def sales_per_member(
+    fact: DataFrame, names: Iterable[str] = tuple(dimension.name for dimension in DIMENSIONS)
+) -> DataFrame:
+    """The number of ``sales`` of each id in the named dimensions, and the earliest of them."""
+    members = _id_uses(fact, names).groupBy(MEMBER)
+    return members.agg(
+        F.count("*").alias("sales"),
+        F.min("sale_id").alias("first_sale_id"),
+        F.min("created_at").alias("created_at"),
     )
 
 
@@ -123,10 +126,10 @@ def _by_name(
     return tables if dates is None else {**tables, "date": dates}
 
 
-def _id_uses(fact: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def _id_uses(fact: DataFrame, names: Iterable[str]) -> DataFrame:
     ids = (
         F.struct(F.lit(name).alias("dim_name"), F.col(f"{name}_id").alias("member_id"))
-        for name in tables
+        for name in names
     )
     uses = fact.select("sale_id", "created_at", F.inline(F.array(*ids)))
     return uses.where(F.isnotnull("member_id"))

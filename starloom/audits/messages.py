@@ -42,6 +42,9 @@ from starloom.sources.messages import (
 # A JSON string, without its opening quote in group 1. The closing one may be cut off.
 JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
+# Send numbers are checked in blocks of 2**12.
+SEND_BLOCK_BITS = 12
+
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that decoding loses all or part of, with ``reason`` and ``lost_fields``."""
@@ -119,6 +122,34 @@ def late_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def lost_sends(messages: DataFrame) -> DataFrame:
+    """The stretches of send numbers, below the highest of their run, that no message has.
+
+    Numbers are first reduced, block by block, to the unbroken stretches that did arrive. Only those
+    are put in order, so a run with few losses costs little more than one shuffle of its numbers.
+    """
+    send_no, sends = F.col("send_no"), F.col("sends")
+
+    def edges(step: int) -> Column:
+        return F.filter(sends, lambda n, at: ~(F.get(sends, at + step) - n).eqNullSafe(step))
+
+    arrived = (
+        messages.where(send_no >= 1)
+        .groupBy("run_no", F.shiftright(send_no, SEND_BLOCK_BITS))
+        .agg(F.sort_array(F.collect_set(send_no)).alias("sends"))
+        .select("run_no", F.inline(F.arrays_zip(edges(-1), edges(1))).alias("first", "last"))
+    )
+    ordered = in_order(stage(arrived), ["first"], ["run_no"]).with_preceding(seen=highest("last"))
+    first_lost, last_lost = F.zeroifnull("seen") + 1, F.col("first") - 1
+    gaps = ordered.rows().where(first_lost <= last_lost)
+    return gaps.select(
+        "run_no",
+        first_lost.alias("first_lost"),
+        last_lost.alias("last_lost"),
+        (last_lost - first_lost + 1).alias("lost_sends"),
+    )
+
+
 def limit_violations(messages: DataFrame) -> DataFrame:
     """Every offered value that a database with the declared limits and 32-bit ids would refuse."""
     refused = refused_offers(decode_sales(messages), check_id=True)

@@ -61,6 +61,11 @@ def late_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.late_messages(InputTables(spark, data_dir).messages())
 
 
+def find_lost_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of send numbers that never arrived on any partition of the topic."""
+    return messages.lost_sends(InputTables(spark, data_dir).partitioned_topic().read())
+
+
 def erased_attribute_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension texts that a later blank write wipes out, with the value to restore."""
     return messages.erased_attributes(InputTables(spark, data_dir).messages())

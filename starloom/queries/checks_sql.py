@@ -218,3 +218,9 @@ WITH RECURSIVE contacts AS MATERIALIZED (
     WHERE changed.cluster_key < known.cluster_key GROUP BY b.email_key
 )
 SELECT *, count(*) OVER (PARTITION BY cluster_key) AS cluster_size FROM labels"""
+
+FIND_LOST_SENDS = """
+SELECT run_no, lag(send_no, 1, 0) OVER (PARTITION BY run_no ORDER BY send_no) + 1 AS first_lost,
+       send_no - 1 AS last_lost, send_no - first_lost AS lost_sends
+FROM (SELECT DISTINCT run_no, send_no FROM partitioned_messages WHERE send_no >= 1)
+QUALIFY first_lost < send_no"""

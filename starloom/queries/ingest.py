@@ -29,10 +29,10 @@ from starloom.plans.publish import Publisher
 from starloom.scratch import new_folder, stage
 from starloom.sinks.registry import KeyRegistry
 from starloom.sinks.tables import Table, write_table
-from starloom.sources.landing import restore_landing
+from starloom.sources.landing import deliver, restore_landing
 from starloom.sources.tables import InputTables
-from starloom.sources.topic import FolderTopic
-from starloom.streaming.publishing import watch_raw_table
+from starloom.sources.topic import FolderTopic, PartitionedFolderTopic
+from starloom.streaming.publishing import watch_landing, watch_raw_table
 from starloom.streaming.runner import StreamRun
 
 
@@ -141,7 +141,7 @@ def publish_csv_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = restore_landing(InputTables(spark, data_dir).csv_files(), f"{work}/landing")
     Publisher(spark, topic, f"{work}/state").publish_folder(landing)
     fields = (*ID_COLUMNS, "sale_date_sql", "sale_quantity", "sale_total_price")
-    return _sent_sales(spark, topic).select(*ARRIVAL, "msg_key", "msg_value", *fields)
+    return _sent_sales(topic).select(*ARRIVAL, "msg_key", "msg_value", *fields)
 
 
 def resume_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +161,35 @@ def resume_file_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     run_publisher()
     # Nothing has arrived since, so this run sends nothing.
     run_publisher()
-    return _sent_sales(spark, topic).select(*ARRIVAL, "send_no", "msg_key", *ID_COLUMNS)
+    return _sent_sales(topic).select(*ARRIVAL, "send_no", "msg_key", *ID_COLUMNS)
+
+
+def watch_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a watched folder delivery by delivery, restarting from stored state each time."""
+    inputs, work = InputTables(spark, data_dir), new_folder(spark, "watch")
+    topic, arrivals = FolderTopic(spark, f"{work}/topic"), inputs.csv_arrivals()
+    landing = restore_landing(inputs.csv_files(), f"{work}/landing")
+
+    def run_publisher() -> None:
+        publisher = Publisher(spark, topic, f"{work}/state")
+        watch_landing(landing, publisher, StreamRun(f"{work}/progress"))
+
+    run_publisher()
+    for (drop_no,) in sorted(arrivals.select("drop_no").distinct().collect()):
+        deliver(arrivals.where(F.col("drop_no") == drop_no), landing)
+        run_publisher()
+    # Nothing has arrived since, so this run sends nothing.
+    run_publisher()
+    return _sent_sales(topic).select(*ARRIVAL, "send_no", "msg_key", "msg_value", *ID_COLUMNS)
+
+
+def publish_in_key_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the raw sales to eight partitions, in which each key's messages keep their order."""
+    work = new_folder(spark, "key-order")
+    topic = PartitionedFolderTopic(spark, f"{work}/topic", partitions=8)
+    Publisher(spark, topic, f"{work}/state").publish(InputTables(spark, data_dir).raw_sales())
+    place = "msg_key", "partition_no", "partition_offset"
+    return _sent_sales(topic).select(*ARRIVAL, *place, *ID_COLUMNS)
 
 
 def _middle_file(raw: DataFrame) -> str:
@@ -171,9 +199,9 @@ def _middle_file(raw: DataFrame) -> str:
     return first_half.agg(F.max("file_name")).first()[0] or ""
 
 
-def _sent_sales(spark: SparkSession, topic: FolderTopic) -> DataFrame:
-    """The published messages, next to the fields that say which sale each one is."""
-    numbers = ", ".join(f"{name} bigint" for name in ("row_no", "send_no", *ID_COLUMNS))
+def _sent_sales(topic: FolderTopic) -> DataFrame:
+    """The published messages, next to the ids and measures in their values."""
+    numbers = ", ".join(f"{name} bigint" for name in ID_COLUMNS)
     measures = "sale_date_sql string, sale_quantity int, sale_total_price double"
-    sale = F.from_json("msg_value", f"file_name string, {numbers}, {measures}")
+    sale = F.from_json("msg_value", f"{numbers}, {measures}")
     return topic.read().withColumn("sale", sale).select("*", "sale.*")

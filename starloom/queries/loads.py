@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,29 +14,37 @@ from starloom.model import (
     ID_COLUMNS,
     PRODUCT,
     SELLER,
+    SEND_ORDER,
     STORE,
     SUPPLIER,
     Dimension,
 )
-from starloom.operators.cleanse import Screening
-from starloom.operators.dimensions import compare_members, last_raw_rows
-from starloom.operators.joins import union_all
+from starloom.operators.cleanse import OnBadMeasure
+from starloom.operators.dimensions import compare_members, list_members
 from starloom.operators.keys import issue_ids
 from starloom.operators.ordering import split_in_order
+from starloom.operators.outline import Outline
 from starloom.plans import prepare
-from starloom.plans.database import DatabaseLoader
+from starloom.plans.database import DatabaseLoader, copy_star
 from starloom.plans.load import FileLoader
 from starloom.plans.publish import Publisher
 from starloom.plans.upsert import DimensionLoader
-from starloom.scratch import new_folder
+from starloom.scratch import new_folder, stage
 from starloom.sinks.catalog import list_columns, register_star
-from starloom.sinks.database import Database, embedded_database
+from starloom.sinks.database import Database, open_database
 from starloom.sinks.star import Star
 from starloom.sources.landing import restore_landing
 from starloom.sources.messages import decode_sales
 from starloom.sources.tables import InputTables
 from starloom.sources.topic import FolderTopic
-from starloom.streaming.loads import load_csv_folder, stream_dimensions, stream_facts, stream_star
+from starloom.streaming.loads import (
+    load_csv_folder,
+    stop_inside_batch,
+    stream_dimensions,
+    stream_facts,
+    stream_star,
+    stream_to_database,
+)
 from starloom.streaming.runner import StreamRun
 
 # These runs create rows at a fixed time, so that their results can be reproduced.
@@ -68,9 +73,9 @@ def build_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that a backfill of the raw sales gives the five dimensions, fully typed."""
-    screening = Screening(InputTables(spark, data_dir).raw_sales())
-    kept, keys = screening.kept(), issue_ids(screening.read())
-    return _members({dim: last_raw_rows(kept, keys, dim) for dim in DIMENSIONS}, *ALL_ATTRIBUTES)
+    raw = InputTables(spark, data_dir).raw_sales()
+    rows = Outline(raw, OnBadMeasure.CUT_FILE, limits=False).star_rows(issue_ids)
+    return list_members({dim: rows.members(dim) for dim in DIMENSIONS}, *ALL_ATTRIBUTES)
 
 
 def batch_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,14 +128,41 @@ def database_upsert_dimensions(
 
     Without a ``database`` it uses the one in the session's settings, or else an embedded one.
     """
-    database = database or Database.from_settings(spark)
-    if database is None:
-        with embedded_database(spark) as embedded:
-            return database_upsert_dimensions(spark, data_dir, embedded)
     inputs = InputTables(spark, data_dir)
-    loader = DatabaseLoader(database, new_folder(spark, "database"), LOAD_TIME)
-    loader.adopt(inputs.dimensions())
-    return loader.load_and_report(inputs.messages(), "topic")
+    with open_database(spark, database) as target:
+        loader = DatabaseLoader(target, new_folder(spark, "database"), LOAD_TIME)
+        loader.adopt(inputs.dimensions())
+        return loader.load_and_report(inputs.messages(), "topic")
+
+
+def stream_database_load(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Stream the topic into a database, with a restart halfway and the first batch again at last.
+
+    The database is chosen as in ``database_upsert_dimensions``. Returns the members read from it.
+    """
+    work = new_folder(spark, "stream-database")
+    topic = FolderTopic(spark, f"{work}/topic")
+    halves = split_in_order(InputTables(spark, data_dir).messages(), "msg_offset", 2)
+    with open_database(spark, database) as target:
+        for name, half in zip(("first", "second"), halves):
+            topic.publish(half, name)
+            loader = DatabaseLoader(target, f"{work}/state", LOAD_TIME)
+            stream_to_database(topic, loader, StreamRun(f"{work}/progress"))
+        loader.load(stage(decode_sales(halves[0])), "delayed")
+        return list_members(loader.snapshot(), *ALL_ATTRIBUTES)
+
+
+def copy_star_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Copy the stored star into a database that enforces its keys, and count what it took.
+
+    The database is chosen as in ``database_upsert_dimensions``.
+    """
+    with open_database(spark, database) as target:
+        return copy_star(InputTables(spark, data_dir).star(), target, new_folder(spark, "copy"))
 
 
 def load_csv_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +172,7 @@ def load_csv_to_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     publisher = Publisher(spark, FolderTopic(spark, f"{work}/topic"), f"{work}/publisher")
     star = Star(spark, f"{work}/star")
     load_csv_folder(landing, publisher, star, _progress(star))
-    return _members(star.read_dimensions(), *CONTACT_COLUMNS, "age", "price")
+    return list_members(star.read_dimensions(), *CONTACT_COLUMNS, "age", "price")
 
 
 def stream_load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +180,15 @@ def stream_load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     star = Star(spark, new_folder(spark, "dimensions"))
     loader = DimensionLoader(star, load_time=LOAD_TIME)
     stream_dimensions(InputTables(spark, data_dir).topic(), loader, _progress(star))
-    return _members(star.read_dimensions(), *ALL_ATTRIBUTES)
+    return list_members(star.read_dimensions(), *ALL_ATTRIBUTES)
+
+
+def partitioned_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream a topic of several partitions into five empty dimensions; the last send wins."""
+    star = Star(spark, new_folder(spark, "partitioned"))
+    topic = InputTables(spark, data_dir).partitioned_topic(least_batches=3)
+    stream_dimensions(topic, DimensionLoader(star, load_time=LOAD_TIME), _progress(star))
+    return list_members(star.read_dimensions(), *SEND_ORDER, *ALL_ATTRIBUTES)
 
 
 def replay_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +198,7 @@ def replay_topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in (0, 1):
         loader = DimensionLoader(star, load_time=LOAD_TIME + timedelta(days=day))
         stream_dimensions(inputs.topic(), loader, _progress(star, f"day-{day}"))
-    return _members(star.read_dimensions(), *CONTACT_COLUMNS, "created_at")
+    return list_members(star.read_dimensions(), *CONTACT_COLUMNS, "created_at")
 
 
 def resume_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,10 +214,10 @@ def resume_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     topic.publish(first, "first")
     stream_dimensions(topic, loader, run)
     topic.publish(second, "second")
-    _stop_inside_batch(topic, replace(loader, dimensions=DIMENSIONS[:2]), run)
+    stop_inside_batch(topic, loader, run, after_writes=2)
     topic.publish(third, "third")
     stream_dimensions(topic, loader, run)
-    return _members(star.read_dimensions(), "offers", "last_offset", *CONTACT_COLUMNS)
+    return list_members(star.read_dimensions(), "offers", "last_offset", *CONTACT_COLUMNS)
 
 
 def stream_append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,29 +248,5 @@ def _upsert_dimension(inputs: InputTables, dimension: Dimension) -> DataFrame:
     return merged.select(*dimension.table.column_names, "outcome")
 
 
-def _stop_inside_batch(topic: FolderTopic, loader: DimensionLoader, run: StreamRun) -> None:
-    """Let ``loader`` write the next batch, then end the stream before that counts as done."""
-    notice = "stopped by the recovery drill"
-
-    def load_and_stop(sales: DataFrame, load: str) -> None:
-        loader.load(sales, load)
-        raise InterruptedError(notice)
-
-    try:
-        run.for_each_batch(decode_sales(topic.stream()), load_and_stop)
-    except StreamingQueryException as failure:
-        if f"InterruptedError: {notice}" not in str(failure):
-            raise
-
-
 def _progress(star: Star, name: str = "load") -> StreamRun:
     return StreamRun(f"{star.path}/progress/{name}")
-
-
-def _members(dimensions: Mapping[Dimension, DataFrame], *columns: str) -> DataFrame:
-    """The rows of all five dimensions as one table; a column that a dimension lacks is null."""
-    members = union_all(
-        rows.withColumns({"dim_name": F.lit(dim.name), "member_id": F.col(dim.id_column)})
-        for dim, rows in dimensions.items()
-    )
-    return members.select("dim_name", "member_id", *columns)

@@ -118,8 +118,12 @@ UPSERT_DIM_STORE = f"WITH {OFFERS} {_merged('store')}"
 UPSERT_DIM_SUPPLIER = f"WITH {OFFERS} {_merged('supplier')}"
 
 
+def _fits(dimension: str) -> str:
+    limits = text_limits(dimension).items()
+    return " AND ".join(f"coalesce(length({name}), 0) <= {limit}" for name, limit in limits)
+
+
 def _database_report(dimension: str) -> str:
-    fits = (f"coalesce(length({name}), 0) <= {n}" for name, n in text_limits(dimension).items())
     key = f"{dimension}_id"
     return f"""
 SELECT '{dimension}' AS dim_name, count(s.{key}) AS rows_before,
@@ -127,7 +131,7 @@ SELECT '{dimension}' AS dim_name, count(s.{key}) AS rows_before,
        count(*) FILTER (s.{key} = w.{key} AND ({differs(dimension)})) AS rows_changed,
        count(*) AS rows_after,
        (SELECT count(*) FROM {dimension}_offers WHERE is_refused) AS offers_rejected
-FROM (FROM star_{dimension} WHERE {" AND ".join(fits)}) s
+FROM (FROM star_{dimension} WHERE {_fits(dimension)}) s
 FULL JOIN {dimension}_winners w USING ({key})"""
 
 
@@ -136,6 +140,39 @@ DATABASE_UPSERT_DIMENSIONS = f"WITH {OFFERS} {union(map(_database_report, DIMENS
 STREAM_LOAD_DIMENSIONS = f"""
 WITH {OFFERS} SELECT * EXCLUDE (msg_offset, sent_at, is_refused, offers) FROM ({_WINNERS})"""
 
+STREAM_DATABASE_LOAD = STREAM_LOAD_DIMENSIONS
+
+PARTITIONED_TOPIC_LOAD = f"""
+WITH topic_messages AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY run_no, send_no, delivery_no) AS msg_offset, *
+    FROM partitioned_messages
+), {OFFERS}
+SELECT dim_name, member_id, run_no, send_no,
+       w.* EXCLUDE (dim_name, member_id, msg_offset, sent_at, is_refused, offers)
+FROM ({_WINNERS}) w JOIN topic_messages USING (msg_offset)"""
+
+
+def _copied(table: str, source: str, accepted: str, revenue: str = "NULL") -> str:
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows_copied,
+       (SELECT count(*) FROM {source}) - count(*) AS rows_refused,
+       {revenue}::DECIMAL(22, 2) AS revenue
+FROM {accepted}"""
+
+
+_FIT_MEMBERS = ", ".join(f"fit_{d} AS (FROM star_{d} WHERE {_fits(d)})" for d in DIMENSION_NAMES)
+_LINKED = (*DIMENSION_NAMES, "date")
+_HAS_MEMBERS = " AND ".join(
+    f"({d}_id IS NULL OR {d}_id IN (SELECT {d}_id FROM fit_{d}))" for d in _LINKED
+)
+COPY_STAR_TO_DATABASE = f"""
+WITH {_FIT_MEMBERS}, fit_date AS (
+    FROM star_date WHERE coalesce(length(day_of_week), 0) <= 10
+    QUALIFY sale_date IS NULL OR date_id = min(date_id) OVER (PARTITION BY sale_date)
+), fit_sales AS (FROM star_fact WHERE {_HAS_MEMBERS})
+{union(_copied(f"dim_{d}", f"star_{d}", f"fit_{d}") for d in _LINKED)}
+UNION ALL {_copied("fact_sales", "star_fact", "fit_sales", "coalesce(sum(total_price), 0)")}"""
+
 _ALL_MERGED = union(
     f"SELECT '{d}' AS dim_name, {d}_id AS member_id, * FROM ({_merged(d)})" for d in DIMENSION_NAMES
 )

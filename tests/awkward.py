@@ -11,7 +11,7 @@ from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
-from pyspark.sql.types import DateType, DecimalType, IntegerType, StructType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, LongType, StructField, StructType
 
 from starloom import model
 from tests.support import START, arrow_table
@@ -35,11 +35,19 @@ ISO_DATES += ["2024-01-02", "0001-01-01"]
 IDS = [None, 0, 1, 1, 1, 2, 3, 4, 5, 6, 7, 9, -1, 2**31]
 FILE_NAMES = ["MOCK_DATA (2).csv", "MOCK_DATA (10).csv", "MOCK_DATA.csv", "MOCK_DATA+é 1%.csv"]
 FILE_NAMES += [f"MOCK_DATA{PAW}.csv", "MOCK_DATA\N{FULLWIDTH TILDE}.csv", "MOCK_DATA[a]{b}:*.csv"]
+UNDECLARED_COLUMNS = ["id", "a, b.c", "ID", "store_id", "row_no"]
 
 SCHEMAS = {
     "sale_rows": model.RAW_SCHEMA,
     "csv_files": StructType().add("file_name", "string").add("file_text", "string"),
+    "csv_arrivals": StructType()
+    .add("file_name", "string")
+    .add("drop_no", "integer")
+    .add("file_text", "string"),
     "topic_messages": model.TOPIC_SCHEMA,
+    "partitioned_messages": StructType(
+        [StructField("delivery_no", LongType()), *model.TOPIC_SCHEMA[1:], *model.HEADERS[:2]]
+    ),
     "key_registry": model.REGISTRY_SCHEMA,
     "key_counters": StructType().add("dim_name", "string").add("last_id", "long"),
     "star_date": model.DIM_DATE.schema(),
@@ -82,6 +90,14 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         star_date=[(n, _day(random), None, None, None, None, None) for n in range(1, 25)],
         star_fact=[_fact(random, sale_id) for sale_id in random.sample(range(-5, 900), 600)],
         **{f"star_{dim.name}": _members(random, dim) for dim in model.DIMENSIONS},
+        csv_arrivals=[
+            (name.replace("(", "(0"), place % 2 + 1, text)
+            for place, (name, text) in enumerate(_csv_files(random))
+        ],
+        partitioned_messages=[
+            (*row, random.choice([-1, 1, 2**40]), random.choice([*range(-2, 90), 4096, 2**63 - 1]))
+            for row in _messages(random)
+        ],
     )
 
 
@@ -105,13 +121,13 @@ def _csv_files(random: Random) -> list[tuple[str, str]]:
     files = [("MOCK_DATA empty.csv", ""), ("MOCK_DATA header.csv", "id,id, id")]
     files.append(("MOCK_DATA headless.csv", "\nid\n1\n"))
     for name in [*FILE_NAMES, "mock_data.csv", "MOCK_DATA.csv.bak"]:
-        header = random.sample(model.RAW_FIELDS, 42) + random.choice([[], ["id", "a, b", "ID"]])
+        header = random.sample(model.RAW_FIELDS, 42) + random.choice([[], UNDECLARED_COLUMNS])
         text = io.StringIO()
         csv.writer(text).writerow(header)
         for record in _records(random, 20):
-            cells = [record.get(field) for field in header] + ["surplus"]
+            cells = [record.get(field, '"}') for field in header] + ["surplus"]
             writer = csv.writer(text, lineterminator=random.choice(["\n", "\r\n", "\n\r\n\n"]))
-            writer.writerow(cells[: random.choice([30, 42, 42, 46])])
+            writer.writerow(cells[: random.choice([30, 42, 42, 48])])
         files.append((name, text.getvalue().rstrip("\r\n")))
     return files
 

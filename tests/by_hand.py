@@ -14,11 +14,12 @@ from itertools import zip_longest
 import pyarrow.parquet as pq
 from pyspark.sql.types import IntegerType
 
-from starloom.model import DATE_FIELDS, DIMENSIONS, MEASURES, RAW_FIELDS
+from starloom.model import DATE_FIELDS, DIMENSIONS, MEASURES, RAW_FIELDS, Dimension
 
 
-def archived_files(folder: str) -> dict[str, str]:
-    table = pq.read_table(f"{folder}/csv_files.parquet").to_pydict()
+def archived_files(folder: str, name: str = "csv_files", **equal) -> dict[str, str]:
+    filters = [(column, "=", value) for column, value in equal.items()] or None
+    table = pq.read_table(f"{folder}/{name}.parquet", filters=filters).to_pydict()
     return dict(sorted(zip(table["file_name"], table["file_text"])))
 
 
@@ -37,6 +38,25 @@ def scan(files: dict[str, str], fields=RAW_FIELDS) -> list[dict]:
     return rows
 
 
+def undeclared(files: dict[str, str]) -> dict[tuple[str, int], dict]:
+    """The columns beyond the declared ones, by file name and row number."""
+    found = {}
+    for name, text in files.items():
+        header, records = split_csv(text)
+        for row_no, record in enumerate(records, start=1):
+            cells = dict(zip_longest(header, record))
+            found[name, row_no] = {field: cells[field] for field in set(header) - set(RAW_FIELDS)}
+    return found
+
+
+def acceptable_row(sale: dict, dimension: Dimension) -> dict | None:
+    """The attributes that a published sale offers, unless they break a limit."""
+    row = {a.name: sale[dimension.field_of(a)] for a in dimension.attributes}
+    texts = [a for a in dimension.attributes if a.max_length]
+    too_long = any(len(row[a.name] or "") > a.max_length for a in texts)
+    return None if too_long or abs(cents(row.get("weight", 0.0)) or 0) >= 10**6 else row
+
+
 def number(text: str | None, is_whole: bool) -> float | None:
     text = (text or "").strip()
     if is_whole:

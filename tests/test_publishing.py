@@ -2,16 +2,22 @@ from __future__ import annotations
 
 import json
 import os
+from collections import Counter
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
-from starloom.model import DIMENSIONS
+from starloom.model import ARRIVAL, DIMENSIONS
 from starloom.operators.cleanse import OnBadMeasure
+from starloom.operators.keys import attach_ids, issue_ids
+from starloom.operators.planning import BATCH_BYTES_SETTING
 from starloom.plans.load import FileLoader
 from starloom.plans.prepare import enrich_sales, isolate_bad_rows
 from starloom.plans.publish import Publisher
-from starloom.queries.ingest import publish_csv_sales
+from starloom.queries.ingest import publish_csv_sales, publish_in_key_order, watch_csv_folder
+from starloom.queries.ingest_sql import RESUME_FILE_PUBLISH
 from starloom.queries.loads import load_csv_to_dimensions
 from starloom.sinks.registry import KeyRegistry
 from starloom.sinks.star import Star
@@ -21,7 +27,18 @@ from starloom.sources.topic import FolderTopic
 from starloom.streaming.publishing import watch_landing
 from starloom.streaming.runner import StreamRun
 from tests import by_hand
-from tests.support import START, assert_same_rows, failing, frame, raw_sales, values
+from tests.support import (
+    START,
+    assert_same_rows,
+    assert_same_table,
+    data_dir,
+    failing,
+    frame,
+    raw_sales,
+    settings,
+    sql_result,
+    values,
+)
 
 
 class Site:
@@ -49,25 +66,53 @@ def site(spark, tmp_path) -> Site:
     return Site(spark, tmp_path)
 
 
-def test_messages_hold_the_whole_enriched_sale(spark, tables_dir):
-    expected = by_hand.published(by_hand.scan(by_hand.archived_files(tables_dir)))
-    rows = publish_csv_sales(spark, tables_dir).orderBy("file_name", "row_no").collect()
+def assert_published(messages: DataFrame, *deliveries: dict[str, str]) -> None:
+    """The messages hold each enriched sale whole. A file counts in its first delivery only."""
+    files, raw = {}, []
+    for delivery in deliveries:
+        raw += by_hand.scan({name: text for name, text in delivery.items() if name not in files})
+        files = delivery | files
+    expected, undeclared = by_hand.published(raw), by_hand.undeclared(files)
+    rows = messages.toArrow().to_pylist()
+    by_place = {(row["file_name"], row["row_no"]): row for row in rows}
     assert len(rows) == len(expected)
-    for send_no, (row, sale) in enumerate(zip(rows, expected), start=1):
-        columns = row.asDict()
-        assert json.loads(columns.pop("msg_value")) == {**sale, "send_no": send_no}
-        assert columns.pop("msg_key") == (sale["supplier_email"] or "")
-        assert columns.items() <= sale.items()
+    for send_no, sale in enumerate(expected, start=1):
+        place = sale["file_name"], sale["row_no"]
+        row, fields = by_place[place], {name: sale[name] for name in sale if name not in ARRIVAL}
+        assert json.loads(row.pop("msg_value")) == undeclared[place] | fields
+        assert row.pop("msg_key") == (sale["supplier_email"] or "")
+        assert row.items() <= (sale | {"send_no": send_no}).items()
+
+
+def test_messages_hold_the_whole_enriched_sale(spark, tables_dir):
+    assert_published(publish_csv_sales(spark, tables_dir), by_hand.archived_files(tables_dir))
+
+
+def test_a_watched_folder_is_published_delivery_by_delivery(spark):
+    folder = data_dir("sf0.001")
+    later = (by_hand.archived_files(folder, "csv_arrivals", drop_no=n) for n in (1, 2))
+    assert_published(watch_csv_folder(spark, folder), by_hand.archived_files(folder), *later)
+
+
+def test_each_partition_holds_its_keys_in_send_order_across_loads(spark):
+    folder = data_dir("sf0.01")
+    with settings(spark, {BATCH_BYTES_SETTING: "2000000"}):
+        rows = publish_in_key_order(spark, folder).toArrow()
+    sales = sql_result(RESUME_FILE_PUBLISH, folder).drop("send_no")
+    assert_same_table(rows.drop(["partition_no", "partition_offset"]), sales)
+    homes, sizes = {}, Counter()
+    for row in sorted(rows.to_pylist(), key=itemgetter(*ARRIVAL)):
+        assert row["partition_no"] == homes.setdefault(row["msg_key"], row["partition_no"])
+        assert row["partition_offset"] == sizes[row["partition_no"]]
+        sizes[row["partition_no"]] += 1
+    assert sorted(sizes) == list(range(8))
 
 
 def test_files_end_up_as_the_last_acceptable_row_of_each_member(spark, tables_dir):
     members = {}
     for sale in by_hand.published(by_hand.scan(by_hand.archived_files(tables_dir))):
         for dimension in DIMENSIONS:
-            row = {a.name: sale[dimension.field_of(a)] for a in dimension.attributes}
-            texts = [a for a in dimension.attributes if a.max_length]
-            too_long = any(len(row[a.name] or "") > a.max_length for a in texts)
-            if too_long or abs(by_hand.cents(row.get("weight", 0.0)) or 0) >= 10**6:
+            if (row := by_hand.acceptable_row(sale, dimension)) is None:
                 continue
             members[dimension.name, sale[dimension.id_column]] = {
                 **{name: row.get(name) for name in ("name", "email", "country")},
@@ -128,6 +173,25 @@ def test_a_watched_folder_sends_each_file_once_even_if_its_progress_is_lost(site
         assert site.sent() == [(1, "a\nb", 1), (2, "", 0), (3, "c", 3)]
 
 
+def test_a_backlog_is_taken_in_bounded_loads_in_the_order_of_its_names(site):
+    for suffix in ("2", "1"):
+        site.land(suffix, f"{suffix},1", "shared,1")
+    with settings(site.spark, {BATCH_BYTES_SETTING: "10"}):
+        watch_landing(site.landing, site.publisher(), StreamRun(f"{site.home}/progress"))
+    assert site.sent() == [(1, "1", 1), (2, "shared", 2), (3, "2", 3), (4, "shared", 2)]
+    assert len(list((site.home / "topic").iterdir())) == 2
+
+
+def test_one_large_dimension_does_not_cost_the_others_their_broadcast(spark):
+    raw = raw_sales(spark, *({"customer_email": f"{n}@x.example"} for n in range(400)))
+    ids = issue_ids(raw)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        plan = attach_ids(raw, ids)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 4
+    # One exchange moves the wide rows, and the other brings the customer ids to them.
+    assert plan.count("hashpartitioning(file_name") == plan.count("SortMergeJoin") == 2
+
+
 def test_ids_do_not_depend_on_where_loads_are_cut(spark, at_scale, eager_compaction, tmp_path):
     emails = ["A@x", "", "b@x", " a@X ", "  ", "c@x", None]
     raw = raw_sales(spark, *({"customer_email": email} for email in emails))
