@@ -3,14 +3,14 @@
 See Christiani, Pagh and Sivertsen, "Scalable and robust set similarity join" (2018). Each set is
 embedded as ``TOKENS`` MinHash tokens. A bucket samples 1/threshold token positions on average and
 splits into one child per token found there, so a pair at the threshold shares one child on average
-and less similar pairs die out. Small buckets are brute-forced. So are those whose members are so
-alike that a split would not thin them. Every candidate is then checked on its whole shingle set.
+and less similar pairs die out. Small buckets are brute-forced. So are those with so many
+close pairs that no split could thin them. Candidates are checked on their whole shingle sets.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count, pairwise
 
@@ -24,7 +24,7 @@ from starloom.llm.arrays import mix, owners_of, run_offsets, to_binary, to_matri
 from starloom.llm.graphs import connect_in_buckets, overlaps
 from starloom.llm.links import Items, cells_of, crowded
 from starloom.llm.shingles import shingle_sets, signatures
-from starloom.llm.tasks import Columns, map_groups, map_pieces, whole_text
+from starloom.llm.tasks import Columns, map_groups, map_partitions, whole_text
 from starloom.operators.joins import lookup, union_all
 from starloom.scratch import stage
 
@@ -33,14 +33,20 @@ TOKENS = 128
 # Every run begins with this many splits, before any bucket is counted.
 FIRST_DEPTH = 2
 
-# The first runs suffice for paths of this depth. Documents on deeper ones get further runs.
+# Buckets too large for a task are followed down this many levels at a time.
+LEVELS_PER_STEP = 4
+
+# A batch has the runs that suffice for paths of this depth. Sets on deeper ones may need another.
 USUAL_DEPTH = 6
 
-# A bucket is dense if its members agree on this share of the threshold, on average.
-DENSE_SHARE = 0.9
+# A pair is close if its tokens agree on this share of the threshold.
+CLOSE_SHARE = 0.9
+
+# A bucket is dense if brute force would find a close pair in every so many that it looks at.
+PAIRS_PER_FIND = 8
 
 # Members by which the density of a bucket is judged if it is too large for a task.
-DENSITY_SAMPLE = 64
+DENSITY_SAMPLE = 128
 
 
 @dataclass(frozen=True)
@@ -113,54 +119,87 @@ class ChosenPathJoin:
         return shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
 
     def _cells(self, sets: DataFrame) -> DataFrame:
-        """Repeat runs until every set has had enough of them for the deepest path it went down."""
-        found, done, covered = [], 0, USUAL_DEPTH
-        while done < (needed := self.runs_needed(covered)):
-            found.append(stage(union_all(self._descend(sets, range(done, needed), covered))))
-            deep = found[-1].where(F.col("depth") > covered)
-            done, covered = needed, deep.agg(F.max("depth")).first()[0] or covered
-            sets = sets.join(deep, "id", "left_semi")
-        return union_all(found).where(F.col("cell").isNotNull())
-
-    def _descend(self, sets: DataFrame, runs: range, covered: int) -> Iterator[DataFrame]:
-        """Split buckets across the cluster, level by level, until each fits a task or is dense."""
-        sets = sets.select("id", "sketch")
-        growing = sets.withColumn("bucket", F.explode(F.lit([*runs])))
-        levels, depth = FIRST_DEPTH, 0
-        while True:
-            entries, depth = stage(self._children(growing, levels)), depth + levels
+        """Repeat batches of runs, each over the sets that the earlier ones left short.
+
+        A run is worth 1 / ``runs_needed`` of the deepest path that it took a set down. By Hölder's
+        inequality, a set whose runs add up to 1 has met each of its partners at the recall.
+        """
+        batch, usual = self.runs_needed(USUAL_DEPTH), 1 / self.runs_needed(FIRST_DEPTH)
+        sets, batches = sets.select("id", "sketch"), []
+        for runs in count(batch, batch):
+            batches.append(stage(self._descend(sets, range(runs - batch, runs))))
+            found = union_all(batches)
+            deepest = found.agg(F.max("depth")).first()[0] or FIRST_DEPTH
+            if runs >= self.runs_needed(deepest):
+                break
+            lost = F.lit([usual - 1 / self.runs_needed(depth) for depth in range(deepest + 1)])
+            paths = found.where(F.col("depth") > FIRST_DEPTH).repartition("id").groupBy("id", "run")
+            losses = paths.agg(F.max(lost[F.col("depth")]).alias("lost")).groupBy("id")
+            worth = losses.agg((runs * usual - F.sum("lost")).alias("worth"))
+            short = stage(worth.where(F.col("worth") < 1))
+            if short.isEmpty():
+                break
+            sets = stage(sets.join(short, "id", "left_semi"))
+        return found.where(F.col("cell").isNotNull())
+
+    def _descend(self, sets: DataFrame, runs: range) -> DataFrame:
+        """Split buckets across the cluster until each fits a task or is dense.
+
+        A step counts several levels at once. Buckets only shrink on the way down, so a path is
+        handed to a task at the one bucket that fits it and has a parent that does not.
+        """
+        roots = sets.withColumn("run", F.explode(F.lit([*runs]))).withColumn("bucket", F.col("run"))
+        entries, small, dense = stage(self._descendants(roots, 0, [FIRST_DEPTH])), [], []
+        for depth in count(FIRST_DEPTH, LEVELS_PER_STEP):
             buckets = crowded(entries)
-            members = stage(lookup(entries, buckets, "bucket", "inner")).join(sets, "id")
-            is_large = F.col("size") > self.task_rows
-            yield self._finish(members.where(~is_large), depth, covered)
-            if buckets.where(is_large).isEmpty():
-                return
-            sparse = stage(self._sparse_buckets(members.where(is_large)))
-            dense = lookup(members.where(is_large), sparse, "bucket", "left_anti")
-            yield dense.select("cell", "id", F.lit(depth).alias("depth"))
+            large = stage(buckets.where(F.col("size") > self.task_rows))
+            fitting = lookup(entries, large, "bucket", "left_anti")
+            with_parent = lookup(fitting, large.withColumnRenamed("bucket", "parent"), "parent")
+            handed = with_parent.where(F.isnull("parent") | F.isnotnull("size"))
+            small.append(handed.join(buckets, "bucket", "left_semi"))
+            if large.isEmpty():
+                break
+            members = lookup(entries.where(F.col("depth") == depth), large, "bucket", "inner")
+            sparse = stage(self._sparse_buckets(members, sets))
+            dense.append(lookup(members, sparse, "bucket", "left_anti"))
             if sparse.isEmpty():
-                return
-            growing, levels = lookup(members.where(is_large), sparse, "bucket", "left_semi"), 1
+                break
+            growing = lookup(members, sparse, "bucket", "left_semi").join(sets, "id")
+            deeper = range(depth + 1, depth + 1 + LEVELS_PER_STEP)
+            entries = stage(self._descendants(growing, depth, deeper))
+        finished = self._finish(union_all(small).join(sets, "id"))
+        return union_all([finished, *dense]).select(finished.columns)
+
+    def _branches(self, buckets: np.ndarray) -> np.ndarray:
+        """How many token positions each bucket samples."""
+        return np.floor(1 / self.threshold + mix(buckets) / 2.0**64).astype(int)
 
     def _split(
         self, tokens: np.ndarray, rows: np.ndarray, buckets: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The children of entries. All choices are hashes of the bucket, so every task agrees."""
-        chance = mix(buckets) / 2.0**64
-        branches = np.floor(1 / self.threshold + chance).astype(int)
+        branches = self._branches(buckets)
         branch = np.arange(branches.sum()) - np.repeat(branches.cumsum(), branches)
         rows, choices = rows.repeat(branches), mix(mix(buckets.repeat(branches)) + mix(branch))
         return rows, mix(choices + tokens[rows, choices % TOKENS]).view(np.int64)
 
-    def _children(self, entries: DataFrame, levels: int) -> DataFrame:
-        def split(piece: pa.RecordBatch) -> Columns:
-            tokens = to_matrix(piece["sketch"], np.uint16)
-            rows, buckets = np.arange(len(piece)), piece["bucket"].to_numpy()
-            for _ in range(levels):
-                rows, buckets = self._split(tokens, rows, buckets)
-            return buckets, piece["id"].take(rows)
+    def _descendants(self, entries: DataFrame, depth: int, listed: Sequence[int]) -> DataFrame:
+        """The entries at the ``listed`` depths, each with its ``parent`` if that is listed too."""
 
-        return map_pieces(entries.select("bucket", "id", "sketch"), split, "bucket long, id long")
+        def split(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for piece in pieces:
+                tokens = to_matrix(piece["sketch"], np.uint16)
+                rows, buckets = np.arange(len(piece)), piece["bucket"].to_numpy()
+                for level in range(depth + 1, listed[-1] + 1):
+                    parents = buckets.repeat(self._branches(buckets))
+                    rows, buckets = self._split(tokens, rows, buckets)
+                    if level in listed:
+                        parents = parents if level - 1 in listed else pa.nulls(len(rows))
+                        owners = piece.select(["id", "run"]).take(rows).columns
+                        yield buckets, parents, *owners, np.full(len(rows), level)
+
+        schema = "bucket long, parent long, id long, run int, depth int"
+        return map_partitions(entries.select("bucket", "id", "run", "sketch"), split, schema)
 
     def _is_dense(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Judge each bucket by how each member agrees with a randomly chosen other one."""
@@ -168,10 +207,10 @@ class ChosenPathJoin:
         places = np.arange(len(tokens)) - offsets[owners]
         steps = 1 + mix(places).view(np.int64) % np.maximum(sizes[owners] - 1, 1)
         partners = offsets[owners] + (places + steps) % sizes[owners]
-        agreement = np.bincount(owners, (tokens == tokens[partners]).mean(axis=1)) / sizes
-        return agreement >= DENSE_SHARE * self.threshold
+        are_close = (tokens == tokens[partners]).mean(axis=1) >= CLOSE_SHARE * self.threshold
+        return np.bincount(owners, are_close) * PAIRS_PER_FIND >= sizes
 
-    def _sparse_buckets(self, members: DataFrame) -> DataFrame:
+    def _sparse_buckets(self, members: DataFrame, sets: DataFrame) -> DataFrame:
         def judge(sample: pa.RecordBatch) -> Columns:
             buckets = sample["bucket"].to_numpy()
             offsets = run_offsets(buckets)
@@ -179,16 +218,16 @@ class ChosenPathJoin:
             return [buckets[offsets[:-1][~is_dense]]]
 
         sample = members.where(F.pmod(F.xxhash64("bucket", "id"), "size") < DENSITY_SAMPLE)
-        return map_groups(sample, ["bucket"], judge, "bucket long")
+        return map_groups(sample.join(sets, "id"), ["bucket"], judge, "bucket long")
 
-    def _finish(self, members: DataFrame, first_depth: int, covered: int) -> DataFrame:
-        """The cells below some buckets. Rows without one report paths deeper than ``covered``."""
+    def _finish(self, members: DataFrame) -> DataFrame:
+        """The cells below some buckets. Rows without a cell report how deep a run went."""
         least = self._least_agreeing()
 
         def recurse(entries: pa.RecordBatch) -> Columns:
             tokens, ids = to_matrix(entries["sketch"], np.uint16), entries["id"].to_numpy()
             rows, buckets, found = np.arange(len(ids)), entries["bucket"].to_numpy(), []
-            depths = np.full(len(ids), first_depth - 1)
+            depths = entries["depth"].to_numpy() - 1
             while len(rows):
                 order = np.lexsort([ids[rows], buckets])
                 rows, buckets = rows[order], buckets[order]
@@ -199,16 +238,13 @@ class ChosenPathJoin:
                 labels = _brute_force(buckets[ends], tokens[rows[ends]], least)
                 found.append(cells_of(ids[rows[ends]], labels))
                 rows, buckets = self._split(tokens, rows[~ends], buckets[~ends])
-            cells, joined = np.hstack(found)
-            deep = depths > covered
-            return (
-                pa.concat_arrays([pa.array(cells), pa.nulls(deep.sum(), pa.int64())]),
-                np.append(joined, ids[deep]),
-                np.append(np.zeros_like(joined), depths[deep]),
-            )
-
-        entries = members.select("bucket", "id", "sketch")
-        return map_groups(entries, ["bucket"], recurse, "cell long, id long, depth int")
+            cells = pa.table([*np.hstack(found)], ["cell", "id"])
+            paths = pa.table({"id": ids, "run": entries["run"], "depth": depths})
+            parts = [cells, paths.filter(depths > FIRST_DEPTH)]
+            return pa.concat_tables(parts, promote_options="default").columns
+
+        entries = members.select("bucket", "id", "run", "depth", "sketch")
+        return map_groups(entries, ["bucket"], recurse, "cell long, id long, run int, depth int")
 
 
 def _brute_force(buckets: np.ndarray, tokens: np.ndarray, least: int) -> np.ndarray:

@@ -97,10 +97,13 @@ class Items:
         A cell joins the first cell of the item it is named after. A group of near copies, which a
         search finds many times with small differences, is thereby compared once.
         """
-        cells = stage(cells.select("cell", "id").distinct())
-        firsts = cells.groupBy("id").agg(F.min("cell").alias("first"))
-        merged = lookup(cells, firsts.withColumnRenamed("id", "cell"), "cell")
-        lists = merged.groupBy("id").agg(F.collect_set("first").alias("cells"))
+        lists = stage(cells.groupBy("id").agg(F.collect_set("cell").alias("cells")))
+        moves = lists.where(F.array_contains("cells", F.col("id"))).select(
+            F.col("id").alias("cell"), F.array_min("cells").alias("first")
+        )
+        entries = lists.select("id", F.explode("cells").alias("cell"))
+        moved = lookup(entries, stage(moves.where(F.col("first") < F.col("cell"))), "cell")
+        lists = moved.groupBy("id").agg(F.collect_set(F.coalesce("first", "cell")).alias("cells"))
         joined = lists.join(self.distinct.select("id", "copies"), "id").join(self.rows, "id")
         chosen = F.max_by(F.struct("cells", "copies", "content", "bytes"), F.xxhash64("content"))
         return stage(joined.groupBy("id").agg(chosen.alias("chosen")).select("id", "chosen.*"))

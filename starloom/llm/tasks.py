@@ -120,13 +120,16 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
-    arrays = [
-        column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
-        for column, kind in zip(columns, fields.types, strict=True)
-    ]
+    arrays = [_array(column, kind) for column, kind in zip(columns, fields.types, strict=True)]
     return pa.RecordBatch.from_arrays(arrays, schema=fields)
 
 
+def _array(column: Sequence, kind: pa.DataType) -> pa.Array:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
+
+
 @cache
 def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, which need not have it installed."""
