@@ -99,8 +99,8 @@ def _violations(dimension: str):
 CHECK_TABLE_LIMITS = f"WITH {OFFERS} {union(v for d in DIMENSION_NAMES for v in _violations(d))}"
 
 _DECIMAL_LOSSES = (
-    f"""SELECT msg_offset, o.product_id, '{name}' AS column_name, {name}::VARCHAR AS stored_value,
-               if({name} IS NULL, 'overflow', 'rounded') AS problem
+    f"""SELECT msg_offset, o.product_id, '{name}' AS column_name,
+               if({name} IS NULL, 'overflow', 'rounded') AS problem, {name}::VARCHAR AS stored_value
         FROM product_offers o JOIN decoded USING (msg_offset)
         WHERE stored_value::DOUBLE IS DISTINCT FROM product_{name}"""
     for name in ("price", "weight", "rating")

@@ -14,8 +14,9 @@ from starloom.queries.shared_sql import (
 
 _MEASURES = ", ".join(MEASURE_PARSERS)
 _ISO_DATES = ", ".join(f"{name}::VARCHAR AS {name}_sql" for name in DATE_FIELDS)
-_DATE_NUMBERS = ", ".join(
-    f"replace({name}::VARCHAR, '-', '')::INTEGER AS {name}_number" for name in DATE_FIELDS
+_DATE_FORMS = ", ".join(
+    f"{name}::VARCHAR AS {name}_sql, replace({name}_sql, '-', '')::INTEGER AS {name}_number"
+    for name in DATE_FIELDS
 )
 USED_NUMBERS = "SELECT dim_name, member_id FROM key_registry UNION ALL FROM key_counters"
 
@@ -28,7 +29,7 @@ NORMALIZE_KEYS = f"""
 SELECT file_name, row_no, {", ".join(f"{key_of(d)} AS {d}_key" for d in DIMENSION_NAMES)}
 FROM sale_rows"""
 
-NORMALIZE_DATES = f"WITH {RAW} SELECT file_name, row_no, {_ISO_DATES}, {_DATE_NUMBERS} FROM raw"
+NORMALIZE_DATES = f"WITH {RAW} SELECT file_name, row_no, {_DATE_FORMS} FROM raw"
 
 COERCE_NUMBERS = f"""
 WITH {RAW}

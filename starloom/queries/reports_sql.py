@@ -99,8 +99,9 @@ WITH sold AS (
     SELECT {normalized("p.category")} AS category, product_id, name, {TOTALS}
     FROM star_fact JOIN star_product p USING (product_id) GROUP BY ALL
 )
-SELECT *, (row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id))::INTEGER
-          AS place
+SELECT category,
+       (row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id))::INTEGER
+       AS place, * EXCLUDE (category)
 FROM sold QUALIFY place <= 10"""
 
 PRODUCTS_BOUGHT_TOGETHER = f"""

@@ -191,13 +191,14 @@ def _offers(dimension: str) -> str:
     values = (f"{converted.get(a, f'{dimension}_{a}')} AS {a}" for a in attributes(dimension))
     limits = [f"length({name}) > {limit}" for name, limit in text_limits(dimension).items()]
     limits += [TOO_HEAVY] if dimension == "product" else []
+    as_stored = "REPLACE (weight::DECIMAL(8, 2) AS weight)" if dimension == "product" else ""
     return f"""
 {dimension}_offers AS (
     SELECT *, coalesce({" OR ".join(limits)}, false) AS is_refused
     FROM (SELECT msg_offset, sent_at, {dimension}_id, {", ".join(values)}
           FROM decoded WHERE {dimension}_id IS NOT NULL)
 ), {dimension}_winners AS (
-    SELECT *, count(*) OVER (PARTITION BY {dimension}_id) AS offers
+    SELECT * {as_stored}, count(*) OVER (PARTITION BY {dimension}_id) AS offers
     FROM {dimension}_offers WHERE NOT is_refused
     QUALIFY msg_offset = max(msg_offset) OVER (PARTITION BY {dimension}_id)
 )"""

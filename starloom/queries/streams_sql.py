@@ -5,6 +5,7 @@ from starloom.queries.shared_sql import (
     IDS,
     NUMBER_FIELDS,
     SALE_TOTAL,
+    attributes,
     half_up,
     iso_date,
     normalized,
@@ -15,18 +16,31 @@ _LOST = ", ".join(
     f"if((body ->> '{name}') <> '' AND {name} IS NULL, '{name}', NULL)" for name in NUMBER_FIELDS
 )
 
-DECODE_MESSAGES = f"WITH {DECODED} SELECT * EXCLUDE (sent_at) FROM decoded"
 
-DEAD_LETTER_MESSAGES = f"""
+def _member(dimension: str) -> str:
+    return ", ".join(f"{dimension}_{name}" for name in ("id", *attributes(dimension)))
+
+
+DECODE_MESSAGES = f"""
 WITH {DECODED}
+SELECT msg_offset, id, {_member("customer")}, {_member("seller")},
+       product_id, product_name, product_category, product_price, product_quantity, product_weight,
+       product_color, product_size, product_brand, product_material, product_rating,
+       product_reviews, product_release_date_sql, product_expiry_date_sql,
+       {_member("store")}, {_member("supplier")}, sale_date_sql, sale_quantity, sale_total_price
+FROM decoded"""
+
+DEAD_LETTER_MESSAGES = f"""
+WITH {DECODED}, checked AS (
+    SELECT *, list_sort(list_filter([{_LOST}], lambda name: name IS NOT NULL)) AS lost_fields
+    FROM bodies LEFT JOIN decoded USING (msg_offset)
+)
 SELECT msg_offset, msg_key,
-       list_sort(list_filter([{_LOST}], lambda name: name IS NOT NULL)) AS lost_fields,
        CASE WHEN {normalized("msg_value")} = '' THEN 'empty'
             WHEN body IS NULL THEN 'unreadable'
             WHEN coalesce({IDS}) IS NULL THEN 'no_ids'
-            WHEN len(lost_fields) > 0 THEN 'unfit_fields' END AS reason
-FROM bodies LEFT JOIN decoded USING (msg_offset)
-WHERE reason IS NOT NULL"""
+            WHEN len(lost_fields) > 0 THEN 'unfit_fields' END AS reason, lost_fields
+FROM checked WHERE reason IS NOT NULL"""
 
 STREAM_DROP_RETRIES = """
 SELECT min(msg_offset) AS msg_offset, sent_at, msg_key, msg_value
@@ -37,8 +51,9 @@ WITH {DECODED}, quotes AS (
     SELECT msg_offset, product_id, sent_at, {half_up("product_price", 10)} AS new_price
     FROM decoded WHERE product_id IS NOT NULL AND new_price > 0
 )
-SELECT quotes.*, coalesce(lag(new_price) OVER (PARTITION BY product_id ORDER BY msg_offset),
-                          if(price > 0, price, NULL)) AS old_price
+SELECT msg_offset, product_id, sent_at,
+       coalesce(lag(new_price) OVER (PARTITION BY product_id ORDER BY msg_offset),
+                if(price > 0, price, NULL)) AS old_price, new_price
 FROM quotes LEFT JOIN star_product USING (product_id)
 QUALIFY old_price <> new_price"""
 

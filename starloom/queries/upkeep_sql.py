@@ -29,7 +29,7 @@ WITH retired AS (
     FROM star_customer WHERE customer_id <> 0 AND email_key <> ''
     QUALIFY customer_id > survivor_id
 )
-SELECT retired.*, count(sale_id) AS sales_moved,
+SELECT customer_id, survivor_id, email_key, count(sale_id) AS sales_moved,
        coalesce(sum(total_price), 0)::DECIMAL(22, 2) AS revenue_moved
 FROM retired LEFT JOIN star_fact USING (customer_id) GROUP BY ALL"""
 

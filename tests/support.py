@@ -15,7 +15,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.model import RAW_SCHEMA, TOPIC_SCHEMA
@@ -93,7 +93,12 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    assert sorted(actual.column_names) == sorted(expected.column_names)
+    """The same columns, in the same order and of the same types, and the same rows."""
+
+    def columns(table: pa.Table) -> str:
+        return from_arrow_schema(table.schema, prefer_timestamp_ntz=True).simpleString()
+
+    assert columns(actual) == columns(expected), f"{columns(actual)}\n{columns(expected)}"
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 

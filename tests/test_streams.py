@@ -13,6 +13,7 @@ from starloom.operators.joins import narrowed
 from starloom.operators.ordering import split_in_order
 from starloom.operators.planning import fits_broadcast
 from starloom.queries import loads_sql, streams, streams_sql
+from starloom.queries.loads import SALE_COLUMNS
 from starloom.queries.shared_sql import DECODED, normalized
 from starloom.sinks.star import Star
 from starloom.sinks.tables import MergeTable, Table
@@ -63,7 +64,8 @@ def append_facts(inputs, topic, target, run):
     star = Star(inputs.spark, target).create().adopt(dates=inputs.dates(), fact=inputs.fact())
     stream_facts(topic, star, run)
     assert star.fact.read().where("msg_offset IS NULL").count() == inputs.fact().count()
-    return star.fact.read().where("msg_offset IS NOT NULL").drop("created_at")
+    appended = star.fact.read().where("msg_offset IS NOT NULL")
+    return appended.select("sale_id", "msg_offset", *SALE_COLUMNS)
 
 
 JOBS = {
