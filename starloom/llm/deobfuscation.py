@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import owners_of, to_binary, to_lists
+from starloom.llm.bounded import commonest
 from starloom.llm.tasks import Columns, map_pieces, share, whole_text, with_computed
 from starloom.llm.words import WordMemo, Words
+from starloom.scratch import stage
 
 # The model sees a character and the three before it, within a word.
 ORDER = 4
@@ -85,10 +87,9 @@ class Restorer:
     def train(cls, docs: DataFrame, model_grams: int = 200_000) -> Restorer:
         """Count the n-grams of all plain words. The model holds the ``model_grams`` commonest."""
         partial = map_pieces(docs.select(whole_text()), _count_grams, "gram binary, uses long")
-        grams = partial.groupBy("gram").agg(F.sum("uses").alias("uses"))
-        commonest = grams.orderBy(F.desc("uses"), "gram").limit(model_grams).toArrow()
+        grams = stage(partial.groupBy("gram").agg(F.sum("uses").alias("uses")))
         followers = defaultdict(dict)
-        for encoded, uses in zip(*commonest.to_pydict().values()):
+        for encoded, uses in zip(*commonest(grams, model_grams).toArrow().to_pydict().values()):
             gram = encoded.decode("utf-32-le")
             for start in range(ORDER):
                 counts = followers[gram[start:-1]]
@@ -216,4 +217,4 @@ def _count_grams(piece: pa.RecordBatch) -> Columns:
     in_word = np.flatnonzero((grams[:, -1] != ord(" ")) | (grams[:, -2] != ord(" ")))
     table = pa.table({"gram": to_binary(grams[in_word]), "uses": uses[in_word]})
     summed = table.group_by("gram", use_threads=False).aggregate([("uses", "sum")])
-    return summed["gram"].combine_chunks(), summed["uses_sum"].combine_chunks()
+    return summed["gram"], summed["uses_sum"]

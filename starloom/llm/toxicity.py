@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import from_lists, owners_of, sorted_distinct, to_lists
+from starloom.llm.bounded import sample
 from starloom.llm.deobfuscation import Restorer
 from starloom.llm.tasks import Columns, map_pieces, share, whole_text, with_computed
 from starloom.llm.words import Words
@@ -54,11 +55,8 @@ class ToxicityModel:
         """
         restorer = Restorer.train(docs)
         known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
-        chosen = (
-            known.join(docs.select("doc_id"), "doc_id", "left_semi")
-            .orderBy(F.xxhash64("doc_id"), F.desc("toxic"))
-            .limit(max_rows)
-        )
+        present = stage(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+        chosen = sample(present, F.xxhash64("doc_id", "toxic"), max_rows)
         labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
         readings = restorer.transform(labelled).groupBy("restored")
         examples = stage(readings.agg(F.max("toxic").alias("toxic")))

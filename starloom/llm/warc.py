@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.bounded import sample
 from starloom.llm.storage import TaskFolder
 from starloom.llm.tasks import Columns, map_partitions
 from starloom.operators.joins import lookup
@@ -117,14 +118,9 @@ def _with_originals(captures: DataFrame, least_bytes: int) -> DataFrame:
 
 
 def _train_dictionary(captures: DataFrame, date: str, records: int, size: int) -> bytes:
-    draw = F.xxhash64("page_id", "url")
-    sample = (
-        captures.where(F.pmod(draw, F.lit(max(captures.count(), 1))) < records)
-        .withColumn("payload", F.substring("payload", 1, SAMPLE_BYTES))
-        .orderBy(draw)
-        .limit(records)
-    )
-    samples = [_record(date, row.page_id, row.url, bytes(row.payload)) for row in sample.collect()]
+    starts = captures.withColumn("payload", F.substring("payload", 1, SAMPLE_BYTES))
+    chosen = sample(starts, F.xxhash64("page_id", "url"), records).collect()
+    samples = [_record(date, row.page_id, row.url, bytes(row.payload)) for row in chosen]
     try:
         return zstandard.train_dictionary(size, samples, k=256, d=8).as_bytes()
     except zstandard.ZstdError:
