@@ -12,12 +12,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import owners_of
-from starloom.llm.tasks import Columns, map_partitions, map_pieces, whole_text, with_computed
+from starloom.llm.bounded import commonest
+from starloom.llm.tasks import Columns, map_partitions, map_pieces, share, whole_text, with_computed
 from starloom.llm.window_network import Shape, Trainer, WindowNetwork
 from starloom.llm.words import Words
 from starloom.scratch import stage
@@ -25,46 +25,57 @@ from starloom.scratch import stage
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``frequent`` word hashes have a token each; all other words share the remaining tokens.
+    """The commonest words have a token each; all others share the remaining tokens, by hash.
 
-    Per token, ``counts`` has its uses and ``sharers`` the number of words that it stands for.
+    ``words`` lists word hashes in ascending order, with their ``tokens`` and the logarithm of their
+    ``shares`` in those. ``counts`` has the uses of each token, and ``rare_shares`` the mean share
+    of its words that are too rare to be listed.
     """
 
-    frequent: np.ndarray
+    words: np.ndarray
+    tokens: np.ndarray
+    shares: np.ndarray
     counts: np.ndarray
-    sharers: np.ndarray
+    rare_shares: np.ndarray
 
     @classmethod
-    def of(cls, docs: DataFrame, size: int) -> Vocabulary:
+    def of(cls, docs: DataFrame, size: int, listed_words: int) -> Vocabulary:
         def count(piece: pa.RecordBatch) -> Columns:
             words = Words.split(piece["text"])
             return words.caseless_hashes().view(np.int64), words.counts()
 
         partial = map_pieces(docs.select(whole_text()), count, "word long, uses long")
-        words = stage(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
-        top = words.orderBy(F.desc("uses"), "word").limit(size - size // 8).toArrow()
-        frequent, uses = top["word"].to_numpy(), top["uses"].to_numpy()
-        shared = np.zeros((size - len(frequent), 2), np.int64)
-        by_token = words.groupBy(F.pmod("word", F.lit(len(shared))))
+        counted = stage(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
+        listed = commonest(counted, listed_words).toArrow().sort_by("word")
+        words, uses, shared = listed["word"].to_numpy(), listed["uses"].to_numpy(), size // 8
+        tokens, rare = words % shared, np.zeros((shared, 2), np.int64)
+        by_token = counted.groupBy(F.pmod("word", F.lit(shared)))
         for token, *totals in by_token.agg(F.sum("uses"), F.count("*")).collect():
-            shared[token] = totals
-        own = np.column_stack([uses, np.ones_like(uses)])
-        np.subtract.at(shared, frequent % len(shared), own)
-        counts, sharers = np.vstack([own, shared]).T
-        return cls(frequent, counts, np.maximum(sharers, 1))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of consecutive texts, and their offsets."""
-        words, own = Words.split(texts), len(self.frequent)
+            rare[token] = totals
+        np.subtract.at(rare, tokens, np.column_stack([uses, np.ones_like(uses)]))
+        # One more use of one more word makes room for those that the corpus does not have.
+        rare_uses, rare_words = rare.T + 1
+
+        own = np.argsort(-uses, kind="stable")[: size - shared]
+        tokens[own] = shared + np.arange(len(own))
+        counts = np.bincount(tokens, uses, size) + np.pad(rare_uses, (0, size - shared))
+        rare_shares = np.log(rare_uses / rare_words / counts[:shared])
+        return cls(words, tokens, np.log(uses / counts[tokens]), counts, rare_shares)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens of consecutive texts, each word's log-share of its token, and the offsets."""
+        words = Words.split(texts)
         hashes = words.caseless_hashes().view(np.int64)
-        places = pc.index_in(hashes, value_set=pa.array(self.frequent)).fill_null(-1).to_numpy()
-        tokens = np.where(places >= 0, places, own + hashes % (len(self.counts) - own))
-        return tokens[words.codes], words.offsets
+        places, tokens = np.searchsorted(self.words, hashes), hashes % len(self.rare_shares)
+        shares, listed = self.rare_shares[tokens], np.flatnonzero(places < len(self.words))
+        listed = listed[self.words[places[listed]] == hashes[listed]]
+        tokens[listed], shares[listed] = self.tokens[places[listed]], self.shares[places[listed]]
+        return tokens[words.codes], shares[words.codes], words.offsets
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A vocabulary and a network over it. Its size depends on the ``Shape`` alone."""
+    """A network that predicts tokens, and a vocabulary that shares each out among its words."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
@@ -77,24 +88,27 @@ class MaskedLanguageModel:
         epochs: int = 1,
         steps_per_epoch: int = 3,
         learning_rate: float = 0.1,
+        listed_words: int = 1 << 20,
     ) -> MaskedLanguageModel:
         """Each step covers a share of the documents, dealt by a hash of their text.
 
-        Without any words to learn from, all tokens stay equally likely.
+        The model knows the count of up to ``listed_words`` words, and the mean of the rarer ones.
         """
-        vocabulary, texts = Vocabulary.of(docs, shape.tokens), docs.select(whole_text())
+        vocabulary = Vocabulary.of(docs, shape.tokens, listed_words)
         model = cls(vocabulary, WindowNetwork.untrained(shape, vocabulary.counts))
-        share = F.pmod(F.xxhash64("text"), F.lit(steps_per_epoch))
+        texts, turn = docs.select(whole_text()), F.pmod(F.xxhash64("text"), F.lit(steps_per_epoch))
         for step in range(epochs * steps_per_epoch):
-            model = model._step(texts.where(share == step % steps_per_epoch), learning_rate)
+            model = model._step(texts.where(turn == step % steps_per_epoch), learning_rate)
         return model
 
     def _step(self, texts: DataFrame, learning_rate: float) -> MaskedLanguageModel:
+        model = share(texts.sparkSession, self)
+
         def learn(pieces: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            trainer = Trainer(self.network, learning_rate)
+            trainer = Trainer(model.value.network, learning_rate)
             for piece in pieces:
-                tokens, offsets = self.vocabulary.encode(piece["text"])
-                trainer.learn(self.network.shape.contexts(tokens, offsets), tokens)
+                tokens, _, offsets = model.value.vocabulary.encode(piece["text"])
+                trainer.learn(trainer.network.shape.contexts(tokens, offsets), tokens)
             if trainer.tokens_seen:
                 weights = trainer.network.weights
                 yield np.arange(len(weights)), weights, np.full(len(weights), trainer.tokens_seen)
@@ -108,15 +122,16 @@ class MaskedLanguageModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_words``, ``log_likelihood`` (their summed log-probabilities) and ``perplexity``.
 
-        Words that share a token share its probability evenly. A null or empty text has a
-        log-likelihood of 0 and a null perplexity. Rows are scored independently of each other.
+        A null or empty text has a log-likelihood of 0 and a null perplexity. Rows are scored
+        independently of each other, so repeated rows and null ids pass through.
         """
+        model = share(docs.sparkSession, self)
 
         def judge(piece: pa.RecordBatch) -> Columns:
-            tokens, offsets = self.vocabulary.encode(piece["text"])
-            contexts = self.network.shape.contexts(tokens, offsets)
-            each = self.network.log_probabilities(contexts, tokens)
-            each -= np.log(self.vocabulary.sharers)[tokens]
+            vocabulary, network = model.value.vocabulary, model.value.network
+            tokens, shares, offsets = vocabulary.encode(piece["text"])
+            contexts = network.shape.contexts(tokens, offsets)
+            each = network.log_probabilities(contexts, tokens) + shares
             return np.diff(offsets), np.bincount(owners_of(offsets), each, len(piece))
 
         scored = with_computed(docs, [whole_text()], judge, "n_words long, log_likelihood double")

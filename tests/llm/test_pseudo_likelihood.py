@@ -5,9 +5,10 @@ from dataclasses import replace
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starloom.llm.pseudo_likelihood import MaskedLanguageModel
+from starloom.llm.pseudo_likelihood import MaskedLanguageModel, Vocabulary
 from starloom.llm.window_network import Shape, WindowNetwork
 from tests.llm.corpus import documents, numbered
 from tests.support import values
@@ -60,8 +61,14 @@ def test_the_gradient_matches_finite_differences(network):
     assert network.gradient(contexts, targets) == pytest.approx(slopes, abs=1e-4)
 
 
-def test_every_word_of_the_corpus_is_counted(model):
-    assert model.vocabulary.counts.sum() == 300_000 and len(model.vocabulary.frequent) == 56
+def test_every_word_is_counted_and_shares_its_token_by_its_count(spark):
+    texts = [f"w{n} " * n for n in range(1, 41)]
+    vocabulary = Vocabulary.of(numbered(spark, texts), size=16, listed_words=30)
+    assert len(vocabulary.words) == 30 and vocabulary.counts.sum() == sum(range(41)) + 2
+    tokens, shares, _ = vocabulary.encode(pa.array([f"W{n}" for n in range(1, 41)]))
+    implied = vocabulary.counts[tokens] * np.exp(shares)
+    assert implied[10:] == pytest.approx(range(11, 41)) and implied[:10].max() <= 10
+    assert not shares[-14:].any()
 
 
 def test_held_out_text_scores_far_better_than_the_same_words_shuffled(spark, model):
