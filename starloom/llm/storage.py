@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -36,7 +37,7 @@ class TaskFolder:
         return f"{self.uri}/{name}"
 
     def _locate(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(quote(self.uri, safe=":/@"))
+        return FileSystem.from_uri(quote(re.sub(r"\As3a:", "s3:", self.uri), safe=":/@"))
 
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
