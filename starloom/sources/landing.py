@@ -160,6 +160,8 @@ def restore_landing(files: DataFrame, folder: str) -> Landing:
 
 def deliver(files: DataFrame, landing: Landing) -> None:
     """Let archived files land in a restored folder, over any of the same name. Tasks write them."""
+    if not landing.escaped_names:
+        raise ValueError(f"{landing.folder} is not a folder that restore_landing made")
     uri = Folder(files.sparkSession, landing.folder).uri()
 
     # Nested, so that it is sent by value and executors need not have this package installed.

@@ -7,6 +7,7 @@ none. A message that is sent twice has two positions, but the same run and send
 
 from __future__ import annotations
 
+import json
 import math
 import posixpath
 from collections.abc import Mapping
@@ -38,6 +39,9 @@ PRODUCER_OPTIONS = {
     "kafka.max.in.flight.requests.per.connection": "1",
 }
 
+# In each load of a partitioned folder topic: how many messages every partition has after it.
+SIZES_FILE = "_sizes.json"
+
 PARTITIONED_SCHEMA = (
     StructType([*SENT_SCHEMA]).add("partition_no", "integer").add("partition_offset", "long")
 )
@@ -122,14 +126,20 @@ class PartitionedFolderTopic(FolderTopic):
         partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int")
         dealt = messages.withColumn("partition_no", partition)
         numbered = number_rows(dealt, "place", ["partition_no", "msg_offset"])
-        firsts = dict(numbered.groupBy("partition_no").agg(F.min("place")).collect())
-        sizes = dict(self.read().groupBy("partition_no").count().collect()) if earlier else {}
-        shifts = F.lit([sizes.get(n, 0) - firsts.get(n, 0) for n in range(self.partitions)])
-        offset = F.col("place") + shifts[F.col("partition_no")]
+        sizes, shifts = [0] * self.partitions, [0] * self.partitions
+        if earlier:
+            sizes = json.loads(Folder(self.spark, earlier[-1]).read_text(SIZES_FILE))
+        if len(sizes) != self.partitions:
+            raise ValueError(f"{self.path} has {len(sizes)} partitions, not {self.partitions}")
+        per_partition = numbered.groupBy("partition_no").agg(F.min("place"), F.count("*"))
+        for number, first, count in per_partition.collect():
+            shifts[number], sizes[number] = sizes[number] - first, sizes[number] + count
+        offset = F.col("place") + F.lit(shifts)[F.col("partition_no")]
         position = _position(offset, F.col("partition_no"), self.partitions)
         placed = numbered.withColumns({"partition_offset": offset, "msg_offset": position})
         files = _file_count(estimated_bytes(messages), batch_bytes(self.spark))
         _write_in_order(placed.drop("place"), segment, files, "partition_no")
+        Folder(self.spark, segment).write_text(SIZES_FILE, json.dumps(sizes))
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 from random import Random
 from unittest import mock
 
@@ -14,6 +15,7 @@ from starloom.operators.planning import BATCH_BYTES_SETTING
 from starloom.plans.load import FileLoader
 from starloom.plans.publish import Publisher
 from starloom.plans.upsert import DimensionLoader
+from starloom.session import run_together
 from starloom.sinks.catalog import register_star
 from starloom.sinks.star import Star
 from starloom.sources.tables import InputTables
@@ -184,9 +186,9 @@ def test_wherever_a_batch_is_stopped_the_restart_ends_like_an_unbroken_run(spark
         stream_dimensions(topic, loader, run)
         return [contents(star), values(star.refused_offers.read(), "dim_name")]
 
-    unbroken = outcome(None)
+    unbroken, *resumed = run_together(spark, (partial(outcome, n) for n in (None, *range(7))))
     assert len(unbroken[1]) == 5
-    assert all(outcome(stop) == unbroken for stop in range(7))
+    assert resumed == [unbroken] * 7
 
 
 def test_a_batch_stopped_between_two_dimensions_is_not_counted_twice(spark, tmp_path, star):
