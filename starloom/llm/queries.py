@@ -20,7 +20,7 @@ from starloom.llm.exact_dedup import exact_duplicates
 from starloom.llm.line_dedup import drop_repeated_lines
 from starloom.llm.mixing import Mix, mix_sources
 from starloom.llm.pseudo_likelihood import MaskedLanguageModel
-from starloom.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
+from starloom.llm.sentence_pieces import PieceModel, round_trip_pieces
 from starloom.llm.tasks import Columns, map_pieces
 from starloom.llm.token_shards import TextEncoder, write_token_shards
 from starloom.llm.toxicity import ToxicityModel
@@ -125,8 +125,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and of that text."""
-    model = piece_model()
-    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model)
+    decoded = round_trip_pieces(read_table(spark, data_dir, "documents"), piece_model())
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import from_binary, from_lists, owners_of, to_lists
 from starloom.llm.backtracking import BacktrackingEncoder
-from starloom.llm.tasks import share, whole_text, with_computed
+from starloom.llm.tasks import Columns, share, whole_text, with_computed
 from starloom.llm.words import WordMemo, Words
 
 # Field numbers and enumeration values of the model file's protocol buffer.
@@ -165,6 +165,17 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
+def round_trip_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``decode_pieces`` of ``encode_pieces``, with one Python worker per task instead of two."""
+    shared = share(docs.sparkSession, model)
+
+    def there_and_back(piece: pa.RecordBatch) -> Columns:
+        ids = shared.value.encode(piece["text"])
+        return ids, shared.value.decode(ids)
+
+    return with_computed(docs, [whole_text()], there_and_back, "ids array<int>, decoded string")
+
+
 def _text(content: bytes) -> str:
     try:
         return content.decode()
