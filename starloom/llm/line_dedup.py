@@ -175,6 +175,9 @@ def build_line_index(
 
     texts = docs.select(_doc_id(), whole_text())
     held = map_pieces(texts, once_per_document, "high long, low long, doc_id long")
+    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        # Only rows that share an id need this further shuffle of all hashes.
+        held = held.distinct()
     counted = F.count("*").alias("count"), F.max("doc_id").alias("owner")
     keys = stage(held.groupBy("high", "low").agg(*counted))
     sizes = np.zeros(max(math.ceil(keys.count() / keys_per_shard), shuffle_tasks(docs)), np.int64)
@@ -193,8 +196,8 @@ def drop_repeated_lines(
     ``doc_id`` that has it. While the index fits a worker's memory, documents probe it where they
     are. Beyond that their hashes travel to the shards instead, with the same result.
 
-    A null or empty text is one empty line. Each repeated row counts as a document, and all rows of
-    the owning id keep the line. A null id counts as the smallest.
+    A null or empty text is one empty line. Rows that share an id count as one document, and all
+    rows of the owning id keep the line. A null id counts as the smallest.
     """
     if not 2 <= min_docs <= MOST_COUNTED:
         raise ValueError(f"min_docs must be from 2 to {MOST_COUNTED}")

@@ -24,7 +24,7 @@ def by_hand(rows: list[tuple]) -> list[tuple]:
             holders[key].append(doc_id)
 
     def stays(key: str, doc_id: int | None) -> bool:
-        return len(key) < 20 or len(holders[key]) < 3 or holders[key][-1] == doc_id
+        return len(key) < 20 or len({*holders[key]}) < 3 or holders[key][-1] == doc_id
 
     for doc_id, text in rows:
         lines = (text or "").split("\n")
@@ -63,6 +63,12 @@ def test_both_ways_of_probing_match_a_plain_count(spark, at_scale, tmp_path):
         assert values(cleaned, "doc_id", "text", "n_lines", "n_dropped", "row") == by_hand(rows)
 
 
+def test_a_repeated_row_is_not_a_further_document(spark):
+    line = "a line that only two documents have"
+    docs = documents(spark, [(1, line), (1, line), (1, f"{line}\nand more"), (2, line)])
+    assert values(drop_repeated_lines(docs), "n_dropped") == [0] * 4
+
+
 def test_documents_are_not_shuffled_while_the_index_fits_a_worker(spark):
     cleaned = drop_repeated_lines(documents(spark, [(1, "a line that is long enough")]))
     assert "Exchange" not in cleaned._jdf.queryExecution().executedPlan().toString()
