@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import mix, owners_of, run_offsets, to_binary, to_matrix
-from starloom.llm.graphs import connect_in_buckets, overlaps
+from starloom.llm.graphs import connect_in_buckets
 from starloom.llm.links import Items, cells_of, crowded
-from starloom.llm.shingles import shingle_sets, signatures
+from starloom.llm.shingles import Jaccard, shingle_sets, signatures
 from starloom.llm.tasks import Columns, map_groups, map_partitions, whole_text
 from starloom.operators.joins import lookup, union_all
 from starloom.scratch import stage
@@ -74,15 +74,13 @@ class ChosenPathJoin:
         shingle, a null or empty one too, links only with texts of the same words. Rows without an
         id are left out. Rows that share an id are one document, with one of their texts.
         """
-        rows = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("content"))
-        items = Items.of(rows.withColumn("bytes", F.octet_length("content")), self._sign, "binary")
-        found = items.classes(self._cells(items.distinct), self._are_linked)
-        kept = (F.col("id") == F.col("class_id")).alias("kept")
-        return found.select(F.col("id").alias("doc_id"), "class_id", "n_links", kept)
+        found = self._classes(docs, count_links=True)
+        kept = (F.col("doc_id") == F.col("class_id")).alias("kept")
+        return found.select("doc_id", "class_id", "n_links", kept)
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """One row of ``docs`` for each class, that of its least id. Rows without an id all stay."""
-        keepers = self.classes(docs).where("kept").select("doc_id")
+        keepers = self._classes(docs, count_links=False).where("doc_id = class_id").select("doc_id")
         rows = docs.select("doc_id", F.struct("*").alias("row")).join(keepers, "doc_id", "semi")
         once = rows.groupBy("doc_id").agg(F.max_by("row", F.xxhash64("row.text")).alias("row"))
         return once.select("row.*").union(docs.where(F.col("doc_id").isNull()))
@@ -113,10 +111,12 @@ class ChosenPathJoin:
         digests = [xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(offsets)]
         return digests, to_binary(signatures(sets, TOKENS))
 
-    def _are_linked(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        sets = shingle_sets(texts, self.shingle_words)
-        shared, sizes = overlaps(sets, left, right), np.diff(sets[1])
-        return shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
+    def _classes(self, docs: DataFrame, count_links: bool) -> DataFrame:
+        rows = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("content"))
+        items = Items.of(rows.withColumn("bytes", F.octet_length("content")), self._sign, "binary")
+        similarity = Jaccard(self.threshold, self.shingle_words)
+        found = items.classes(self._cells(items.distinct), similarity, count_links)
+        return found.withColumnRenamed("id", "doc_id")
 
     def _cells(self, sets: DataFrame) -> DataFrame:
         """Repeat batches of runs, each over the sets that the earlier ones left short.

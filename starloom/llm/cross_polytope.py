@@ -70,7 +70,7 @@ class CrossPolytopeJoin:
         )
         size = rows.count()
         items = Items.of(rows, lambda vectors: self._describe(vectors, size), SKETCH_TYPE)
-        found = items.classes(self._cells(items.distinct), self._are_linked)
+        found = items.classes(self._cells(items.distinct), Cosine(self.threshold))
         return found.select(
             F.col("id").alias("vec_id"),
             "n_links",
@@ -149,11 +149,31 @@ class CrossPolytopeJoin:
         screened = map_groups(small, ["bucket"], screen, "cell long, id long")
         return screened.unionByName(members.where(is_large).select("cell", "id"))
 
-    def _are_linked(self, vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+
+@dataclass(frozen=True)
+class Cosine:
+    """The similarity of vectors of one length, in double precision. Their angle is a metric."""
+
+    threshold: float
+
+    def are_linked(self, vectors: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         units, lengths = unit_rows(vectors), vectors.value_lengths().to_numpy()
         are_comparable = lengths[left, None] == lengths[right]
         return are_comparable & (units[left] @ units[right].T >= self.threshold)
 
+    def centre(self, vectors: pa.Array) -> bytes:
+        """The mean direction, at length 1."""
+        return unit_rows(pa.array([unit_rows(vectors).sum(axis=0)])).tobytes()
+
+    def to_centre(self, vectors: pa.Array, centre: bytes) -> np.ndarray:
+        direction, cosines = np.frombuffer(centre), np.zeros(len(vectors))
+        if (comparable := vectors.value_lengths().to_numpy() == len(direction)).any():
+            cosines[comparable] = unit_rows(vectors.filter(comparable)) @ direction
+        return cosines
+
+    def halfway(self) -> float:
+        return math.cos(math.acos(self.threshold) / 2)
+
 
 @lru_cache(16)
 def _layout(join: CrossPolytopeJoin, length: int, size: int) -> tuple[int, int]:

@@ -3,6 +3,10 @@
 A search proposes *cells*: groups of items that may be linked, each named after its least id. Every
 cell is compared exactly, in tiles of bounded size. A tile returns a count and one spanning edge per
 item, and a pair that meets in several cells is counted in the first of them only.
+
+A large cell has a *core*, whose items are not compared with each other. Where links are counted, it
+has those so near the centre that, by the triangle inequality, any two of them are linked. Otherwise
+it has all that a sample connects. The rest of the cell is compared with the whole of it.
 """
 
 from __future__ import annotations
@@ -10,10 +14,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import from_lists, offsets_of, run_offsets
@@ -27,8 +32,29 @@ from starloom.scratch import stage
 BLOCK_ROWS = 1024
 BLOCK_BYTES = 4 << 20
 
-# Takes the contents of a tile and two lists of places; says for each combination if it is a link.
-LinkTest = Callable[[pa.Array, np.ndarray, np.ndarray], np.ndarray]
+# A core grows from about so many items. They decide only what is compared, never what is linked.
+SEED_ROWS = 256
+
+# An item that rounding alone might have brought into a core is compared instead.
+CORE_MARGIN = 1e-9
+
+
+class Similarity(Protocol):
+    """A measure of contents that falls with some metric distance, and links from ``threshold``."""
+
+    threshold: float
+
+    def are_linked(self, contents: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For each combination of two lists of places, whether it is a link."""
+
+    def centre(self, contents: pa.Array) -> bytes:
+        """A point amid the contents."""
+
+    def to_centre(self, contents: pa.Array, centre: bytes) -> np.ndarray:
+        """How similar each content is to a centre."""
+
+    def halfway(self) -> float:
+        """The similarity at half the distance of the threshold."""
 
 
 @dataclass(frozen=True)
@@ -63,20 +89,16 @@ class Items:
         usable = stage(distinct.where(F.col("digest").isNotNull()))
         return cls(rows, each.select("id", "digest"), usable)
 
-    def classes(self, cells: DataFrame, are_linked: LinkTest) -> DataFrame:
+    def classes(
+        self, cells: DataFrame, similarity: Similarity, count_links: bool = True
+    ) -> DataFrame:
         """Each ``id`` with its ``n_links``, and as ``class_id`` the least id that links lead to.
 
         ``cells`` has rows of ``cell`` and ``id``. Copies are linked with each other, and with every
-        copy of what they are linked to.
+        copy of what they are linked to. Without ``count_links`` there is no ``n_links``, and the
+        same classes take fewer comparisons.
         """
-        found = stage(
-            map_groups(
-                _tiled(self._members(cells)),
-                ["cell", "left", "right"],
-                lambda tiles: _compare_tiles(tiles, are_linked),
-                "node long, root long, links long",
-            )
-        )
+        found = _links(self._members(cells), similarity, count_links)
         counts = found.groupBy(F.col("node").alias("id")).agg(F.sum("links").alias("links"))
         roots = connected_components(found).withColumnRenamed("node", "id")
         outcomes = self.distinct.join(counts, "id", "left").join(roots, "id", "left")
@@ -85,11 +107,12 @@ class Items:
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
             F.coalesce("root", "id").alias("class_id"),
         )
-        return lookup(self.digests, stage(linked.where(F.col("n_links") > 0)), "digest").select(
+        each = lookup(self.digests, stage(linked.where(F.col("n_links") > 0)), "digest").select(
             "id",
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             F.coalesce("class_id", "id").alias("class_id"),
         )
+        return each if count_links else each.drop("n_links")
 
     def _members(self, cells: DataFrame) -> DataFrame:
         """The items that are in any cell, with their contents and the list of their ``cells``.
@@ -121,36 +144,110 @@ def cells_of(ids: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return ids[labels[joined]], ids[joined]
 
 
+def _links(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Rows of a ``node``, some of its ``links``, and the least id (``root``) that they lead to."""
+    entries = members.withColumn("cell", F.explode("cells"))
+    sizes = _blocks(BLOCK_ROWS).alias("blocks"), _blocks(SEED_ROWS).alias("per_seed")
+    large = stage(entries.groupBy("cell").agg(*sizes).where(F.col("blocks") > 1))
+    if large.isEmpty():
+        whole = entries.withColumns(dict.fromkeys(["block", "left", "right"], F.lit(0)))
+        return _compared(whole.withColumn("core", F.col("id")), similarity)
+    # An item may join a core of its first cell only, so that cores do not overlap.
+    at_first = lookup(members.withColumn("cell", F.array_min("cells")), large, "cell", "inner")
+    seeded = at_first.withColumn("is_seed", F.pmod(F.xxhash64("cell", "id"), "per_seed") == 0)
+    in_cores = (_central_cores if count_links else _connected_cores)(seeded, similarity)
+    cores = in_cores.select(F.col("node").alias("id"), F.col("root").alias("core"))
+    return _compared(_tiled(members.join(cores, "id", "left")), similarity).unionByName(in_cores)
+
+
+def _blocks(rows: int) -> Column:
+    """How many blocks of about so many rows, and no more than the usual bytes, a group needs."""
+    return F.ceil(F.greatest(F.count("*") / rows, F.sum("bytes") / BLOCK_BYTES))
+
+
+def _connected_cores(seeded: DataFrame, similarity: Similarity) -> DataFrame:
+    """A link to the least id of its core for each item that comparing with the seeds connects."""
+    block = F.when(F.col("is_seed"), 0).otherwise(1 + F.pmod(F.xxhash64("id"), "blocks"))
+    met = F.when(F.col("is_seed"), F.sequence(F.lit(0), "blocks")).otherwise(F.array(block))
+    placed = seeded.withColumns({"block": block, "left": F.lit(0), "core": F.col("id")})
+    stars = connected_components(_compared(placed.withColumn("right", F.explode(met)), similarity))
+    roots = stars.select(F.col("root").alias("node"), "root").distinct()
+    return stage(stars.unionByName(roots).withColumn("links", F.lit(1).cast("long")))
+
+
+def _central_cores(seeded: DataFrame, similarity: Similarity) -> DataFrame:
+    """All links among the items within half the threshold's distance of the seeds' centre."""
+    least = similarity.halfway() + CORE_MARGIN
+
+    def find_centres(seeds: pa.RecordBatch) -> Columns:
+        offsets, contents = run_offsets(seeds["cell"].to_numpy()), seeds["content"]
+        centres = [similarity.centre(contents[start:end]) for start, end in pairwise(offsets)]
+        return seeds["cell"].take(offsets[:-1]), centres
+
+    def keep_central(piece: pa.RecordBatch) -> Columns:
+        piece = piece.sort_by("cell")
+        nearness = [
+            similarity.to_centre(piece["content"][start:end], piece["centre"][start].as_py())
+            for start, end in pairwise(run_offsets(piece["cell"].to_numpy()))
+        ]
+        return piece.select(["cell", "id", "copies"]).filter(np.hstack(nearness) >= least).columns
+
+    seeds = seeded.where("is_seed").select("cell", "id", "content")
+    centres = stage(map_groups(seeds, ["cell"], find_centres, "cell long, centre binary"))
+    measured = lookup(seeded.select("cell", "id", "copies", "content"), centres, "cell", "inner")
+    central = stage(map_pieces(measured, keep_central, "cell long, node long, copies long"))
+    totals = central.groupBy("cell").agg(F.min("node").alias("root"), F.sum("copies").alias("all"))
+    others = (F.col("all") - F.col("copies")).alias("links")
+    return stage(lookup(central, totals, "cell").select("node", "root", others))
+
+
 def _tiled(members: DataFrame) -> DataFrame:
-    """A row for each item and each tile that its block is the ``left`` or ``right`` side of."""
+    """A row for each item and each tile that its block is the ``left`` or ``right`` side of.
+
+    The ``main`` core of a cell has blocks of its own, which meet only those of the cell's ``rim``.
+    """
     entries = members.withColumn("cell", F.explode("cells"))
-    needed = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES))
-    large = stage(entries.groupBy("cell").agg(needed.alias("blocks")).where(F.col("blocks") > 1))
-    blocks = F.coalesce("blocks", F.lit(1))
+    parts = entries.groupBy("cell", "core").agg(_blocks(BLOCK_ROWS).alias("blocks"))
+    main = F.max(F.when(F.isnotnull("core"), F.struct("blocks", "core"))).alias("main")
+    layout = parts.groupBy("cell").agg(F.sum("blocks").alias("blocks"), main)
+    laid_out = lookup(entries, stage(layout.where("blocks > 1 OR main IS NOT NULL")), "cell")
+    blocks, draw = F.coalesce("blocks", F.lit(1)), F.xxhash64("id")
+    rim, in_main = blocks - F.zeroifnull("main.blocks"), F.col("core") == F.col("main.core")
+    block = F.when(in_main, rim + F.pmod(draw, "main.blocks")).otherwise(F.pmod(draw, rim))
+    partners = F.when(in_main, rim).otherwise(blocks)
     return (
-        lookup(entries, large, "cell")
-        .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        laid_out.where(partners > 0)
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-        .drop("blocks", "other", "bytes")
+        .withColumn("core", F.coalesce("core", "id"))
     )
 
 
-def _compare_tiles(tiles: pa.RecordBatch, are_linked: LinkTest) -> Columns:
-    names = "cell", "left", "right", "block", "id", "copies"
-    cell, left_block, right_block, block, ids, copies = (tiles[name].to_numpy() for name in names)
+def _compared(tiled: DataFrame, similarity: Similarity) -> DataFrame:
+    tile = ["cell", "left", "right"]
+    rows = tiled.select(*tile, "block", "id", "copies", "core", "cells", "content")
+    schema = "node long, root long, links long"
+    return stage(map_groups(rows, tile, lambda tiles: _compare_tiles(tiles, similarity), schema))
+
+
+def _compare_tiles(tiles: pa.RecordBatch, similarity: Similarity) -> Columns:
+    cell, left_block, right_block = (tiles[name].to_numpy() for name in ("cell", "left", "right"))
+    ids, copies = tiles["id"].to_numpy(), tiles["copies"].to_numpy()
+    block, core = tiles["block"].to_numpy(), tiles["core"].to_numpy()
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
     for start, end in pairwise(run_offsets(cell, left_block, right_block)):
         tile = slice(start, end)
         left = np.flatnonzero(block[tile] == left_block[start])
         right = np.flatnonzero(block[tile] == right_block[start])
         is_new = (left[:, None] < right) | (left_block[start] != right_block[start])
+        is_new &= core[start + left, None] != core[start + right]
         cells, offsets = from_lists(tiles["cells"][tile])
         if (earlier := cells < cell[start]).any():
             is_new &= overlaps((cells[earlier], offsets_of(earlier)[offsets]), left, right) == 0
         if not is_new.any():
             continue
-        linked = is_new & are_linked(tiles["content"][tile], left, right)
+        linked = is_new & similarity.are_linked(tiles["content"][tile], left, right)
         links[start + left] += linked @ copies[start + right]
         links[start + right] += copies[start + left] @ linked
         rows, columns = np.nonzero(linked)

@@ -1,14 +1,15 @@
-"""Texts as sets of hashed word n-grams, and MinHash signatures of those sets."""
+"""Texts as sets of hashed word n-grams: their Jaccard similarity and their MinHash signatures."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from starloom.llm.arrays import mix, offsets_of, owners_of, run_starts
-from starloom.llm.graphs import Sets
+from starloom.llm.arrays import mix, offsets_of, owners_of, run_offsets, run_starts
+from starloom.llm.graphs import Sets, overlaps
 from starloom.llm.words import Words
 
 # Any odd number with well-mixed bits makes a shingle's hash depend on the order of its words.
@@ -35,6 +36,34 @@ def shingle_sets(texts: pa.Array, width: int) -> Sets:
     return ordered[firsts], np.searchsorted(firsts, offsets)
 
 
+@dataclass(frozen=True)
+class Jaccard:
+    """The similarity of texts by their shingles of ``width`` words. One minus it is a metric."""
+
+    threshold: float
+    width: int
+
+    def are_linked(self, texts: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        sets = shingle_sets(texts, self.width)
+        shared, sizes = overlaps(sets, left, right), np.diff(sets[1])
+        return shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
+
+    def centre(self, texts: pa.Array) -> bytes:
+        """The shingles that most of the texts have."""
+        shingles = np.sort(shingle_sets(texts, self.width)[0])
+        offsets = run_offsets(shingles)
+        return shingles[offsets[:-1][2 * np.diff(offsets) > len(texts)]].tobytes()
+
+    def to_centre(self, texts: pa.Array, centre: bytes) -> np.ndarray:
+        shingles, offsets = shingle_sets(texts, self.width)
+        central = np.frombuffer(centre, np.uint64)
+        shared = np.bincount(owners_of(offsets), np.isin(shingles, central))
+        return shared / (np.diff(offsets) + len(central) - shared)
+
+    def halfway(self) -> float:
+        return (1 + self.threshold) / 2
+
+
 def signatures(sets: Sets, size: int) -> np.ndarray:
     """For each set, 16 bits of its first element under each of ``size`` fixed permutations."""
     elements, offsets = sets

@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-from functools import cache
 from random import Random
 from unittest import mock
 
@@ -8,32 +7,10 @@ import pytest
 
 from starloom.llm import links
 from starloom.llm.chosen_path import ChosenPathJoin
-from tests.llm.corpus import brute_force_classes, documents, numbered, prose
+from tests.llm.corpus import documents, expected_classes, mutated, numbered, prose
 from tests.support import values
 
 
-@cache
-def shingles(text: str | None) -> set[tuple]:
-    words = (text or "").lower().split()
-    return {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, 1))}
-
-
-def expected_classes(texts: list[str | None]) -> list[tuple]:
-    def are_linked(a: int, b: int) -> bool:
-        one, other = shingles(texts[a]), shingles(texts[b])
-        shared = len(one & other)
-        return 5 * shared >= 4 * (len(one) + len(other) - shared)
-
-    return brute_force_classes(list(range(len(texts))), are_linked)
-
-
-def mutated(random: Random, text: str, changes: int) -> str:
-    words = text.split()
-    for place in random.sample(range(len(words)), changes):
-        words[place] = prose(random, 1)
-    return " ".join(words)
-
-
 def test_copies_chains_templates_and_odd_texts_match_brute_force(spark, at_scale, monkeypatch):
     """Buckets and blocks are made so small that every way of splitting them is taken."""
     random = Random(4)
@@ -75,6 +52,16 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert [row[0] for row in found] == [None, 2, 7, 8] and set(found) < set(values(docs))
 
 
+def test_a_loose_group_keeps_the_same_rows_when_links_are_not_counted(spark, monkeypatch):
+    random = Random(7)
+    base = prose(random, 120)
+    texts = [mutated(random, base, random.randint(0, 5)) for _ in range(150)]
+    monkeypatch.setattr(links, "BLOCK_ROWS", 20)
+    monkeypatch.setattr(links, "SEED_ROWS", 5)
+    kept = values(ChosenPathJoin().drop_duplicates(numbered(spark, texts)), "doc_id")
+    assert kept == sorted({least for _, least, _ in expected_classes(texts)})
+
+
 def test_deeper_paths_and_higher_recall_take_more_runs():
     usual = ChosenPathJoin()
     assert usual.runs_needed(2) < usual.runs_needed(6) < usual.runs_needed(20)
