@@ -7,12 +7,13 @@ their rows, and the copies are averaged by the words they saw.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import owners_of
@@ -20,7 +21,7 @@ from starloom.llm.bounded import commonest
 from starloom.llm.tasks import Columns, map_partitions, map_pieces, share, whole_text, with_computed
 from starloom.llm.window_network import Shape, Trainer, WindowNetwork
 from starloom.llm.words import Words
-from starloom.scratch import stage
+from starloom.scratch import scratch_folder, stage
 
 
 @dataclass(frozen=True)
@@ -28,15 +29,17 @@ class Vocabulary:
     """The commonest words have a token each; all others share the remaining tokens, by hash.
 
     ``words`` lists word hashes in ascending order, with their ``tokens`` and the logarithm of their
-    ``shares`` in those. ``counts`` has the uses of each token, and ``rare_shares`` the mean share
-    of its words that are too rare to be listed.
+    ``shares`` in those. ``counts`` has the uses of each token. The counts of words too rare to be
+    listed are in the Parquet folder ``unlisted``. A word that is in neither place counts as used
+    once, so there is no folder if all repeated words are listed.
     """
 
     words: np.ndarray
     tokens: np.ndarray
     shares: np.ndarray
     counts: np.ndarray
-    rare_shares: np.ndarray
+    shared_tokens: int
+    unlisted: str | None
 
     @classmethod
     def of(cls, docs: DataFrame, size: int, listed_words: int) -> Vocabulary:
@@ -46,32 +49,75 @@ class Vocabulary:
 
         partial = map_pieces(docs.select(whole_text()), count, "word long, uses long")
         counted = stage(partial.groupBy("word").agg(F.sum("uses").alias("uses")))
-        listed = commonest(counted, listed_words).toArrow().sort_by("word")
-        words, uses, shared = listed["word"].to_numpy(), listed["uses"].to_numpy(), size // 8
-        tokens, rare = words % shared, np.zeros((shared, 2), np.int64)
+        head, shared = commonest(counted, listed_words).toArrow(), size // 8
+        # Picked apart from the head, so that no word's token depends on how many are listed.
+        top = counted.orderBy(F.desc("uses"), "word").limit(size - shared).collect()
+        own, own_uses = np.array(top, np.int64).reshape(-1, 2).T
+        words, first = np.unique(np.append(own, head["word"].to_numpy()), return_index=True)
+        uses, tokens = np.append(own_uses, head["uses"].to_numpy())[first], words % shared
+        tokens[np.searchsorted(words, own)] = shared + np.arange(len(own))
+
+        # One more use of each shared token makes room for words that the corpus does not have.
+        counts = np.pad(np.append(np.ones(shared), own_uses), (0, size - shared - len(own)))
         by_token = counted.groupBy(F.pmod("word", F.lit(shared)))
-        for token, *totals in by_token.agg(F.sum("uses"), F.count("*")).collect():
-            rare[token] = totals
-        np.subtract.at(rare, tokens, np.column_stack([uses, np.ones_like(uses)]))
-        # One more use of one more word makes room for those that the corpus does not have.
-        rare_uses, rare_words = rare.T + 1
-
-        own = np.argsort(-uses, kind="stable")[: size - shared]
-        tokens[own] = shared + np.arange(len(own))
-        counts = np.bincount(tokens, uses, size) + np.pad(rare_uses, (0, size - shared))
-        rare_shares = np.log(rare_uses / rare_words / counts[:shared])
-        return cls(words, tokens, np.log(uses / counts[tokens]), counts, rare_shares)
+        totals = by_token.agg(F.sum("uses"), F.count_if(F.col("uses") > 1)).collect()
+        used_tokens, token_uses, repeated = np.array(totals, np.int64).reshape(-1, 3).T
+        counts[used_tokens] += token_uses
+        np.subtract.at(counts, own % shared, own_uses)
+
+        unlisted = None
+        if repeated.sum() > np.count_nonzero(uses > 1):
+            unlisted = scratch_folder(docs.sparkSession, lasting=True)
+            least_listed = int(head["uses"].to_numpy().min(initial=np.iinfo(np.int64).max))
+            counted.where(F.col("uses").between(2, least_listed - 1)).write.parquet(unlisted)
+        return cls(words, tokens, np.log(uses / counts[tokens]), counts, shared, unlisted)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes`` are listed, and their places in ``words``."""
+        places = np.searchsorted(self.words, hashes)
+        listed = np.flatnonzero(places < len(self.words))
+        listed = listed[self.words[places[listed]] == hashes[listed]]
+        return listed, places[listed]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens of consecutive texts, each word's log-share of its token, and the offsets."""
+        """The tokens of consecutive texts, each word's log-share of its token, and the offsets.
+
+        An unlisted word gets the share of a single use; ``unlisted_shares`` has the remainder.
+        """
         words = Words.split(texts)
         hashes = words.caseless_hashes().view(np.int64)
-        places, tokens = np.searchsorted(self.words, hashes), hashes % len(self.rare_shares)
-        shares, listed = self.rare_shares[tokens], np.flatnonzero(places < len(self.words))
-        listed = listed[self.words[places[listed]] == hashes[listed]]
-        tokens[listed], shares[listed] = self.tokens[places[listed]], self.shares[places[listed]]
+        (listed, places), tokens = self._find(hashes), hashes % self.shared_tokens
+        shares = -np.log(self.counts[: self.shared_tokens])[tokens]
+        tokens[listed], shares[listed] = self.tokens[places], self.shares[places]
         return tokens[words.codes], shares[words.codes], words.offsets
 
+    def unlisted_shares(self, docs: DataFrame) -> DataFrame:
+        """By the ``digest`` of a text, the summed logarithms of its unlisted words' counts."""
+        vocabulary = share(docs.sparkSession, self)
+
+        def ask(piece: pa.RecordBatch) -> Columns:
+            words = Words.split(piece["text"])
+            hashes = words.caseless_hashes().view(np.int64)
+            is_unlisted = np.ones(len(hashes), bool)
+            is_unlisted[vocabulary.value._find(hashes)[0]] = False
+            asked = np.flatnonzero(is_unlisted[words.codes])
+            distinct, codes = np.unique(hashes[words.codes[asked]], return_inverse=True)
+            pairs = owners_of(words.offsets)[asked] << 32 | codes
+            pairs, times = np.unique(pairs, return_counts=True)
+            return piece["digest"].take(pairs >> 32), distinct[pairs & 0xFFFFFFFF], times
+
+        texts = docs.select(_digest(), whole_text())
+        asked = map_pieces(texts, ask, "digest binary, word long, times long")
+        counted = docs.sparkSession.read.schema("word long, uses long").parquet(self.unlisted)
+        # Copies of a text ask the same questions, which must count once.
+        answers = asked.join(counted, "word").distinct().groupBy("digest")
+        # Staged, so that Spark can split a much copied text among tasks when this is joined.
+        return stage(answers.agg(F.sum(F.col("times") * F.log("uses")).alias("shares")))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
@@ -92,7 +138,8 @@ class MaskedLanguageModel:
     ) -> MaskedLanguageModel:
         """Each step covers a share of the documents, dealt by a hash of their text.
 
-        The model knows the count of up to ``listed_words`` words, and the mean of the rarer ones.
+        Workers hold the counts of the ``listed_words`` commonest words. Those of the rarer ones are
+        joined in when scoring, with the same result.
         """
         vocabulary = Vocabulary.of(docs, shape.tokens, listed_words)
         model = cls(vocabulary, WindowNetwork.untrained(shape, vocabulary.counts))
@@ -135,4 +182,10 @@ class MaskedLanguageModel:
             return np.diff(offsets), np.bincount(owners_of(offsets), each, len(piece))
 
         scored = with_computed(docs, [whole_text()], judge, "n_words long, log_likelihood double")
+        if self.vocabulary.unlisted:
+            key, rest = f"_{uuid.uuid4().hex}", f"_{uuid.uuid4().hex}"
+            unlisted = self.vocabulary.unlisted_shares(docs).toDF(key, rest)
+            joined = scored.withColumn(key, _digest()).join(unlisted, key, "left")
+            whole = F.col("log_likelihood") + F.zeroifnull(rest)
+            scored = joined.withColumn("log_likelihood", whole).drop(key, rest)
         return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))

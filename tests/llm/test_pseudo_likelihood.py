@@ -10,7 +10,7 @@ import pytest
 
 from starloom.llm.pseudo_likelihood import MaskedLanguageModel, Vocabulary
 from starloom.llm.window_network import Shape, WindowNetwork
-from tests.llm.corpus import documents, numbered
+from tests.llm.corpus import ODD_TEXTS, documents, numbered
 from tests.support import values
 
 SMALL = Shape(base=3, digits=2, reach=2, embedding=2, hidden=4)
@@ -71,6 +71,20 @@ def test_every_word_is_counted_and_shares_its_token_by_its_count(spark):
     assert not shares[-14:].any()
 
 
+@pytest.mark.parametrize("listed_words", [0, 20, 60])
+def test_scores_do_not_depend_on_how_many_words_are_listed(spark, at_scale, listed_words):
+    rows = list(enumerate([*(f"w{n} " * n for n in range(1, 41)), *ODD_TEXTS]))
+    rows += [(None, "w2 W2 w3"), (1, "w2 W2 w3"), (1, "w2 W2 w3"), (1, "w4 w40")]
+    corpus, docs = documents(spark, rows), documents(spark, [*rows, (99, "never seen w5")])
+
+    def scores(**options) -> list[float]:
+        scored = MaskedLanguageModel.train(corpus, SMALL, steps_per_epoch=1, **options).score(docs)
+        assert scored.columns == [*docs.columns, "n_words", "log_likelihood"]
+        return [row[-1] for row in values(scored, "doc_id", "text", "log_likelihood")]
+
+    assert scores(listed_words=listed_words) == pytest.approx(scores())
+
+
 def test_held_out_text_scores_far_better_than_the_same_words_shuffled(spark, model):
     random = Random(2)
     words = counting(random, 200)
