@@ -7,12 +7,15 @@ under these costs and a character language model, which is counted over the whol
 
 from __future__ import annotations
 
+import io
 import math
 import re
 import unicodedata
-from collections import defaultdict
+import uuid
+from bisect import bisect_right
+from collections import OrderedDict
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -22,11 +25,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import owners_of, to_binary, to_lists
-from starloom.llm.bounded import commonest
+from starloom.llm.arrays import from_lists, offsets_of, owners_of, to_binary, to_lists
+from starloom.llm.storage import TaskFolder
 from starloom.llm.tasks import Columns, map_pieces, share, whole_text, with_computed
 from starloom.llm.words import WordMemo, Words
-from starloom.scratch import stage
+from starloom.scratch import scratch_folder
 
 # The model sees a character and the three before it, within a word.
 ORDER = 4
@@ -77,32 +80,90 @@ DOUBLED = re.compile(r"(.)\1")
 RUN = re.compile(r"((.)\2*)", re.DOTALL)
 
 
+@dataclass(frozen=True)
+class GramShard:
+    """Ascending ``contexts``. Number ``i`` is followed by ``followers[offsets[i]:offsets[i + 1]]``.
+
+    ``running`` has the uses of all followers before each one, and at its end their total.
+    """
+
+    contexts: np.ndarray
+    offsets: np.ndarray
+    followers: str
+    running: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> GramShard:
+        contexts = np.array(rows["context"].to_pylist(), f"U{ORDER - 1}")
+        uses, offsets = from_lists(rows["uses"])
+        return cls(contexts, offsets, "".join(rows["followers"].to_pylist()), offsets_of(uses))
+
+    def to_bytes(self) -> bytes:
+        content, followers = io.BytesIO(), np.frombuffer(self.followers.encode(), np.uint8)
+        np.savez(content, self.contexts, self.offsets, followers, self.running)
+        return content.getvalue()
+
+    @classmethod
+    def from_bytes(cls, content: bytes) -> GramShard:
+        contexts, offsets, followers, running = np.load(io.BytesIO(content)).values()
+        return cls(contexts, offsets, followers.tobytes().decode(), running)
+
+    def counts(self, context: str, character: str) -> tuple[int, int, int]:
+        """After ``context``: the uses of ``character``, of all characters, and how many differ."""
+        place = self.contexts.searchsorted(context)
+        if place == len(self.contexts) or self.contexts[place] != context:
+            return 0, 0, 0
+        start, end, running = self.offsets.item(place), self.offsets.item(place + 1), self.running
+        found = self.followers.find(character, start, end)
+        uses = running.item(found + 1) - running.item(found) if found >= 0 else 0
+        return uses, running.item(end) - running.item(start), end - start
+
+
 @dataclass
 class Restorer:
-    """``followers`` counts the characters after each short context. A space ends a word."""
+    """The files in ``folder`` count the characters after each short context. A space ends a word.
+
+    The file ``names[i]`` has the contexts from ``starts[i]`` on, in ``sizes[i]`` bytes, so that a
+    script needs few files. A worker keeps the last used ``memory_bytes`` of them loaded.
+    """
 
-    followers: dict[str, dict[str, int]]
+    folder: TaskFolder
+    starts: list[str]
+    names: list[str]
+    sizes: list[int]
+    memory_bytes: int
+    _loaded: OrderedDict = field(default_factory=OrderedDict, init=False, repr=False)
 
     @classmethod
-    def train(cls, docs: DataFrame, model_grams: int = 200_000) -> Restorer:
-        """Count the n-grams of all plain words. The model holds the ``model_grams`` commonest."""
-        partial = map_pieces(docs.select(whole_text()), _count_grams, "gram binary, uses long")
-        grams = stage(partial.groupBy("gram").agg(F.sum("uses").alias("uses")))
-        followers = defaultdict(dict)
-        for encoded, uses in zip(*commonest(grams, model_grams).toArrow().to_pydict().values()):
-            gram = encoded.decode("utf-32-le")
-            for start in range(ORDER):
-                counts = followers[gram[start:-1]]
-                counts[gram[-1]] = counts.get(gram[-1], 0) + uses
-        return cls(dict(followers))
+    def train(cls, docs: DataFrame, memory_bytes: int = 64 << 20) -> Restorer:
+        """Count and keep every n-gram of all plain words, of each length up to ``ORDER``."""
+        folder = TaskFolder.new(docs.sparkSession, scratch_folder(docs.sparkSession, lasting=True))
+
+        def write_shard(piece: pa.RecordBatch) -> Columns:
+            name = f"shard-{uuid.uuid4().hex}.npz"
+            with folder.create(name) as stream:
+                return piece["context"][:1], [name], [stream.write(GramShard.of(piece).to_bytes())]
+
+        contexts = _followers(docs).orderBy("context")
+        written = map_pieces(contexts, write_shard, "start string, name string, bytes long")
+        return cls(folder, *written.toArrow().sort_by("start").to_pydict().values(), memory_bytes)
+
+    def _shard(self, number: int) -> GramShard:
+        if number not in self._loaded:
+            held = sum(self.sizes[each] for each in (number, *self._loaded))
+            while self._loaded and held > self.memory_bytes:
+                held -= self.sizes[self._loaded.popitem(last=False)[0]]
+            self._loaded[number] = GramShard.from_bytes(self.folder.read(self.names[number]))
+        self._loaded.move_to_end(number)
+        return self._loaded[number]
 
     def probability(self, context: str, character: str) -> float:
         """Witten-Bell smoothing: the more varied a context, the more a shorter one has to say."""
         shorter = self.probability(context[1:], character) if context else 1e-3
-        if not (counts := self.followers.get(context)):
+        if (number := bisect_right(self.starts, context) - 1) < 0:
             return shorter
-        seen, kinds = sum(counts.values()), len(counts)
-        return (counts.get(character, 0) + kinds * shorter) / (seen + kinds)
+        uses, seen, kinds = self._shard(number).counts(context, character)
+        return (uses + kinds * shorter) / (seen + kinds) if seen else shorter
 
     @cached_property
     def _advance(self) -> Callable[[str, str], tuple[str, float]]:
@@ -204,6 +265,21 @@ def _spans(texts: pa.Array) -> Words:
     return Words(distinct, codes[stays], np.searchsorted(np.flatnonzero(stays), words.offsets))
 
 
+def _followers(docs: DataFrame) -> DataFrame:
+    """Each ``context``, the characters after it as one string of ``followers``, and their ``uses``.
+
+    No row is longer than the alphabet.
+    """
+    partial = map_pieces(docs.select(whole_text()), _count_grams, "gram binary, uses long")
+    uses, gram = F.sum("uses").alias("uses"), F.decode("gram", "UTF-32")
+    lengths = (F.substring(gram, ORDER - length, length) for length in range(ORDER))
+    context, last = F.explode(F.array(*lengths)).alias("context"), F.substring(gram, ORDER, 1)
+    grams = partial.groupBy("gram").agg(uses).select(context, last.alias("last"), "uses")
+    by_context = grams.groupBy("context", "last").agg(uses).groupBy("context")
+    listed = by_context.agg(F.collect_list(F.struct("last", "uses")).alias("next"))
+    return listed.select("context", F.array_join("next.last", "").alias("followers"), "next.uses")
+
+
 def _count_grams(piece: pa.RecordBatch) -> Columns:
     words = Words.split(piece["text"])
     bare = pc.utf8_lower(pc.utf8_trim(words.distinct, ".,;:?!\"'()"))
@@ -215,6 +291,6 @@ def _count_grams(piece: pa.RecordBatch) -> Columns:
     stream = pc.binary_join(to_lists(padded, [0, len(padded)]), "")[0].as_py()
     grams = sliding_window_view(np.frombuffer(stream.encode("utf-32-le"), np.uint32), ORDER)
     in_word = np.flatnonzero((grams[:, -1] != ord(" ")) | (grams[:, -2] != ord(" ")))
-    table = pa.table({"gram": to_binary(grams[in_word]), "uses": uses[in_word]})
+    table = pa.table({"gram": to_binary(grams[in_word].astype(">u4")), "uses": uses[in_word]})
     summed = table.group_by("gram", use_threads=False).aggregate([("uses", "sum")])
     return summed["gram"], summed["uses_sum"]

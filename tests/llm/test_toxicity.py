@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections import Counter, defaultdict
+from dataclasses import replace
 from itertools import product
 from random import Random
 
 import pyarrow as pa
 import pytest
 
-from starloom.llm.deobfuscation import WORD_START, lattice
+from starloom.llm.deobfuscation import WORD_START, Restorer, lattice
 from starloom.llm.toxicity import ToxicityModel
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose
 from tests.support import frame, values
@@ -66,6 +68,38 @@ def test_viterbi_finds_the_best_of_all_paths(model, written):
     assert model.restorer.read(written) == min(map(reading, product(*lattice(written))))[1]
 
 
+def test_rare_spellings_keep_their_counts_among_very_many_grams(spark):
+    # Made-up words of random ideographs, which have over 300,000 different 4-grams.
+    random, letters = Random(3), [*map(chr, range(0x4E00, 0x5200)), "\U00020000"]
+    words = ["".join(random.choices(letters, k=8)) for _ in range(40_000)] * 2 + ["žluva"]
+    texts = [" ".join(words[n : n + 1000]) for n in range(0, len(words), 1000)]
+    restorer, followers = Restorer.train(numbered(spark, texts)), defaultdict(Counter)
+
+    def steps(word: str) -> list[tuple[str, str]]:
+        padded = f"{WORD_START}{word} "
+        return [(padded[n - 3 : n], padded[n]) for n in range(3, len(padded))]
+
+    def expected(context: str, character: str) -> float:
+        shorter, counts = expected(context[1:], character) if context else 1e-3, followers[context]
+        seen, kinds = counts.total(), len(counts)
+        return (counts[character] + kinds * shorter) / (seen + kinds) if seen else shorter
+
+    for word in words:
+        for (context, character), start in product(steps(word), range(4)):
+            followers[context[start:]][character] += 1
+    asked = [step for word in [*words[::2000], "unseen", "\U00020000a"] for step in steps(word)]
+    exact = [expected(*step) for step in asked]
+    assert [restorer.probability(*step) for step in asked] == exact
+    assert restorer.read("ž1uv4") == "žluva"
+    cramped = replace(restorer, memory_bytes=1)
+    assert [cramped.probability(*step) for step in asked] == exact
+    assert len(cramped._loaded) == 1 < len(cramped.names)
+
+
+def test_a_corpus_without_words_still_gives_a_restorer(spark):
+    assert Restorer.train(numbered(spark, [None, "42"])).read("ab-c") == "abc"
+
+
 def test_held_out_abuse_is_caught_however_it_is_spelt_or_padded(spark, model):
     random = Random(2)
     toxic = [f"{prose(random, 15)} {word} {prose(random, 5)}" for word in [*INSULTS, *DISGUISES]]
