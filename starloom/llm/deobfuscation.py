@@ -72,6 +72,11 @@ FILLER = 1.0
 SECOND_OF_A_KIND = 6.0
 DRAWN_OUT = 0.5
 
+# A span without letters may be just the number or sign that it shows, at this cost per symbol.
+# The other look-alikes are punctuation, which may as well stand around a word.
+SYMBOLS = "0123456789$+@€"
+AS_WRITTEN = 4.0
+
 # So many single characters in a row may be one word, spaced out.
 SPACED_FROM = 3
 
@@ -177,23 +182,28 @@ class Restorer:
         return advance
 
     def read(self, written: str) -> str:
-        """The likeliest lower-case words behind a span of text. One without letters has none."""
+        """The likeliest lower-case words behind a span of text. A number or a sign has none."""
         written = unicodedata.normalize("NFKC", written).lower()
         if (plain := PLAIN.fullmatch(written)) and not DOUBLED.search(written):
             return plain[1]
-        if not any(map(str.isalpha, written)):
-            return ""
+        if any(map(str.isalpha, written)):
+            return self._search(lattice(plain[1] if plain else written))
+        return self._search(*_word_or_number(written))
+
+    def _search(self, steps: list[tuple[tuple[str, float], ...]], rival: float = math.inf) -> str:
+        """The words on the cheapest path, or none unless that costs less than ``rival``."""
         # The best reading for each context, as its cost and a list linked from the last character.
         advance, best = self._advance, {WORD_START: (0.0, None)}
-        for arcs in lattice(plain[1] if plain else written):
+        for arcs in steps:
             onward = {}
             for context, (cost, trail) in best.items():
                 for character, channel_cost in arcs:
                     state, model_cost = advance(context, character)
                     total = cost + channel_cost + model_cost
-                    if state not in onward or total < onward[state][0]:
+                    if total < (onward[state][0] if state in onward else rival):
                         onward[state] = total, (character, trail)
-            best = onward
+            if not (best := onward):
+                return ""
         characters, (_, trail) = [], best[WORD_START]
         while trail:
             character, trail = trail
@@ -213,7 +223,7 @@ class Restorer:
         return pc.binary_join(lists, " ")
 
     def transform(self, docs: DataFrame) -> DataFrame:
-        """Add ``restored``, which is empty for a null text or one without letters."""
+        """Add ``restored``, which is empty for a null text or one without words."""
         shared = share(docs.sparkSession, self)
 
         def restore(piece: pa.RecordBatch) -> Columns:
@@ -230,6 +240,18 @@ def lattice(written: str) -> list[tuple[tuple[str, float], ...]]:
     return [*steps, ((" ", 0.0),)]
 
 
+def _word_or_number(written: str) -> tuple[list[tuple[tuple[str, float], ...]], float]:
+    """For a span without letters, its lattice with symbols as letters, and its cost as written."""
+    steps, as_written = [], FILLER * written.count(" ")
+    for run, character in RUN.findall(written):
+        for arcs in _steps_of_run(character, min(len(run), 3)):
+            if character in SYMBOLS:
+                arcs = tuple(arc for arc in arcs if arc[0].isalpha() or arc == ("", DRAWN_OUT))
+            as_written += min([AS_WRITTEN, *(cost for meant, cost in arcs if not meant.isalpha())])
+            steps.append(arcs)
+    return [*steps, ((" ", 0.0),)], as_written
+
+
 @lru_cache(1 << 14)
 def _steps_of_run(character: str, length: int) -> list[tuple[tuple[str, float], ...]]:
     arcs = dict.fromkeys(LOOKALIKES.get(character, ""), STAND_IN)

@@ -110,6 +110,21 @@ def test_held_out_abuse_is_caught_however_it_is_spelt_or_padded(spark, model):
     assert all(0 < score < 1 for _, score in scores)
 
 
+def test_abuse_written_wholly_in_stand_ins_is_caught_and_numbers_are_not(spark):
+    random = Random(4)
+    words = ["coffee" if n % 4 else "ass" for n in range(400)]
+    texts = [f"{prose(random, 20)} {word} {prose(random, 9)}" for word in words]
+    known = labels(spark, [(n, int(n % 4 == 0)) for n in range(400)])
+    model = ToxicityModel.train(numbered(spark, texts), known)
+    toxic = ["@$$", "455", "4 5 5", "@$$!", "(@$$)", "@.$.$", "@$$$$$"]
+    clean = ["2024", "42", "45", "$5", "3.14159", "1000000", "1 2 3", "555-0145", "$$$", "!!!"]
+    restored = model.restorer.restore(pa.array(toxic + clean)).to_pylist()
+    assert restored == ["ass"] * len(toxic) + [""] * len(clean)
+    docs = numbered(spark, [f"{prose(random, 9)} {span} coffee" for span in toxic + clean])
+    scores = values(model.score(docs), "doc_id", "score")
+    assert [score >= 0.5 for _, score in scores] == [True] * len(toxic) + [False] * len(clean)
+
+
 def test_filtering_leaves_the_other_rows_untouched(spark, model):
     docs = documents(spark, [(None, "Coffee"), (1, None), (2, "x"), (2, "x"), (3, "you 1diot")])
     assert values(model.drop_toxic(docs)) == values(docs)[:-1]
