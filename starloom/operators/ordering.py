@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from starloom.operators.planning import shuffle_tasks
 from starloom.scratch import stage
 
-# Rows of one file are ranked in blocks of at most 2**16 places.
-BLOCK_BITS = 16
+# The places of a file are taken in blocks of 64, so that any set of them is one 64-bit mask.
+BLOCK_BITS = 6
+BLOCK = ["file_name", "_block"]
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 PLACE_BITS = 33
@@ -141,26 +142,43 @@ def number_rows(rows: DataFrame, name: str, order_by: Sequence[str], after: int
     return placed.withColumn(name, number)
 
 
+def in_blocks(rows: DataFrame) -> DataFrame:
+    """Add ``_block``: which stretch of 64 places of its file a raw sale is in."""
+    return rows.withColumn("_block", F.shiftright("row_no", BLOCK_BITS))
+
+
+def block_mask() -> Column:
+    """Aggregate: the places that the rows of a block take, as ``_mask``."""
+    return F.bit_or(F.expr("shiftleft(1L, int(row_no & 63))")).alias("_mask")
+
+
+def mask_up_to_row() -> Column:
+    """The bits of ``_mask`` up to a row's own, which becomes the sign."""
+    return F.expr("shiftleft(_mask, 63 - int(row_no & 63))")
+
+
 def number_arrivals(rows: DataFrame) -> DataFrame:
     """Add ``file_no`` and ``seq``, which count files and rows from 1 in arrival order.
 
-    Only the sizes of blocks are sorted. The rows, however wide, move once, to their block.
+    Only a summary of each block is sorted, and its mask gives a row its rank in the block. So the
+    rows, however wide, stay where they are while the summaries fit a broadcast.
     """
-    block = ["file_name", "_block"]
-    blocked = rows.withColumn("_block", F.shiftright("row_no", BLOCK_BITS))
+    blocked = in_blocks(rows)
     # The subtotal of a file has a null block, sorts ahead of its blocks and counts the file.
-    sizes = blocked.groupingSets([block, ["file_name"]], *block).count()
+    sizes = blocked.groupingSets([BLOCK, ["file_name"]], *BLOCK).agg(
+        F.count("*").alias("_size"), block_mask()
+    )
     opens_file = F.col("_block").isNull()
-    starts = in_order(sizes, block).with_preceding(
+    running = in_order(sizes, BLOCK).with_preceding(
         file_no=total(opens_file.cast("long")),
-        seq=total(F.when(~opens_file, F.col("count"))),
-    )
-    place = F.row_number().over(Window.partitionBy(*block).orderBy("row_no"))
-    return (
-        blocked.join(starts.rows().drop("count"), block)
-        .withColumn("seq", F.col("seq") + place)
-        .drop("_block")
+        seq=total(F.when(~opens_file, F.col("_size"))),
     )
+    starts, place = stage(running.rows().where(~opens_file)), F.bit_count(mask_up_to_row())
+    # A mask cannot tell apart rows that share a place.
+    if starts.agg(F.bool_or(F.col("_size") > F.bit_count("_mask"))).first()[0]:
+        place = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("row_no"))
+    numbered = blocked.join(starts, BLOCK).withColumn("seq", F.col("seq") + place)
+    return numbered.drop("_block", "_size", "_mask")
 
 
 def split_in_order(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:

@@ -71,18 +71,17 @@ class Publisher:
 
     def _publish_load(self, raw: DataFrame, load: str) -> None:
         screening = Screening(raw, self.policy)
-        kept = screening.kept()
         ids, numbered, sent_before, _ = run_together(
             self.spark,
             [
                 lambda: self.registry.extend(screening.read(), load),
-                lambda: number_arrivals(kept),
+                lambda: number_arrivals(screening.kept()),
                 self._sent_so_far,
                 lambda: self.quarantine.append(screening.rejected(), load),
             ],
         )
         numbers = {"run_no": F.lit(self._ledger.opened_at()), "send_no": F.col("seq") + sent_before}
-        sales = attach_ids(kept, ids, numbered.withColumns(numbers).drop("file_no", "seq"))
+        sales = attach_ids(numbered.withColumns(numbers).drop("file_no", "seq"), ids)
         self.topic.publish(encode_sales(clean_sales(sales), utc_now()), load)
         self._log_load(self._ledger.finish(screening.file_counts(), load), load)
 

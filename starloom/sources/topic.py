@@ -10,18 +10,17 @@ from __future__ import annotations
 import json
 import math
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starloom.files import Folder
 from starloom.functions.dates import epoch_micros, from_epoch_micros
 from starloom.model import HEADERS, SENT_SCHEMA, TOPIC_SCHEMA
-from starloom.operators.ordering import number_rows
 from starloom.operators.planning import (
     BATCH_BYTES_PER_CORE,
     batch_bytes,
@@ -32,6 +31,9 @@ from starloom.scratch import stage
 
 BATCH_MESSAGES_PER_CORE = 250_000
 
+# What a message is taken to weigh when a load is cut into files, before any is encoded.
+MESSAGE_BYTES = 500
+
 # Delivery settings of the sender: all replicas confirm, and a retry cannot overtake a message.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -70,7 +72,8 @@ class FolderTopic:
     """A log of Parquet files, in which each load appears at once and only once.
 
     Senders take turns. A load keeps its own offsets if they lie beyond the end of the log, and is
-    otherwise moved up to there.
+    otherwise moved up to there. Its files are laid out from a first pass over the offsets and keys
+    alone, so those must be the same each time they are computed. The values then move only once.
     """
 
     spark: SparkSession
@@ -97,16 +100,18 @@ class FolderTopic:
         if load not in (name.partition("-")[2] for name in segments):
             earlier = [folder / name for name in segments]
             with folder.publishing(f"{len(segments):09d}-{load}") as draft:
-                self._append(stage(messages.to(SENT_SCHEMA)), earlier, draft)
+                self._append(messages.to(SENT_SCHEMA), earlier, draft)
 
     def _append(self, messages: DataFrame, earlier: list[str], segment: str) -> None:
-        offset, size = F.col("msg_offset"), estimated_bytes(messages)
+        offset = F.col("msg_offset")
+        offsets = stage(messages.select(offset))
+        ordered = _deal(messages, _file_cuts(offsets)).sortWithinPartitions(offset).drop("_file")
         logs = (_read_files(self.spark, path, self.schema) for path in reversed(earlier))
         ends = (log.agg(F.max(offset)).first()[0] for log in logs)
         if (end := next((end for end in ends if end is not None), None)) is not None:
-            shift = messages.agg(F.greatest(end + 1 - F.min(offset), F.lit(0))).first()[0]
-            messages = messages.withColumn("msg_offset", offset + shift)
-        _write_in_order(messages, segment, _file_count(size, batch_bytes(self.spark)))
+            shift = offsets.agg(F.greatest(end + 1 - F.min(offset), F.lit(0))).first()[0]
+            ordered = ordered.withColumn("msg_offset", offset + shift)
+        _write_in_turn(ordered, segment, compression="zstd")
 
 
 @dataclass(frozen=True)
@@ -125,20 +130,30 @@ class PartitionedFolderTopic(FolderTopic):
     def _append(self, messages: DataFrame, earlier: list[str], segment: str) -> None:
         partition = F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)).cast("int")
         dealt = messages.withColumn("partition_no", partition)
-        numbered = number_rows(dealt, "place", ["partition_no", "msg_offset"])
-        sizes, shifts = [0] * self.partitions, [0] * self.partitions
+        sizes = [0] * self.partitions
         if earlier:
             sizes = json.loads(Folder(self.spark, earlier[-1]).read_text(SIZES_FILE))
         if len(sizes) != self.partitions:
             raise ValueError(f"{self.path} has {len(sizes)} partitions, not {self.partitions}")
-        per_partition = numbered.groupBy("partition_no").agg(F.min("place"), F.count("*"))
-        for number, first, count in per_partition.collect():
-            shifts[number], sizes[number] = sizes[number] - first, sizes[number] + count
-        offset = F.col("place") + F.lit(shifts)[F.col("partition_no")]
-        position = _position(offset, F.col("partition_no"), self.partitions)
-        placed = numbered.withColumns({"partition_offset": offset, "msg_offset": position})
-        files = _file_count(estimated_bytes(messages), batch_bytes(self.spark))
-        _write_in_order(placed.drop("place"), segment, files, "partition_no")
+        offsets = stage(dealt.select("partition_no", "msg_offset"))
+        cuts, stretch = _file_cuts(offsets), ["_file", "partition_no"]
+        counts = offsets.withColumn("_file", _file_of(cuts)).groupBy(stretch).count()
+        so_far = F.sum("count").over(Window.partitionBy("partition_no").orderBy("_file"))
+        start = F.lit(sizes)[F.col("partition_no")] + so_far - F.col("count")
+        # There is one start for each partition in each file.
+        starts = F.broadcast(counts.select(*stretch, start.alias("_start")))
+        place = F.row_number().over(Window.partitionBy(stretch).orderBy("msg_offset"))
+        position = _position(F.col("partition_offset"), F.col("partition_no"), self.partitions)
+        placed = (
+            _deal(dealt, cuts)
+            .join(starts, stretch, "left")
+            .withColumn("partition_offset", F.col("_start") + place - 1)
+            .sortWithinPartitions(*stretch, "msg_offset")
+            .withColumn("msg_offset", position)
+        )
+        _write_in_turn(placed.select(self.schema.names), segment, compression="zstd")
+        for number, count in offsets.groupBy("partition_no").count().collect():
+            sizes[number] += count
         Folder(self.spark, segment).write_text(SIZES_FILE, json.dumps(sizes))
 
 
@@ -281,12 +296,47 @@ def _file_count(size: int, most_bytes: int) -> int:
     return max(math.ceil(size / min(most_bytes, BATCH_BYTES_PER_CORE)), 1)
 
 
-def _write_in_order(messages: DataFrame, path: str, files: int, *first_by: str) -> None:
-    """Write files of consecutive messages, dated so that a file stream takes them in turn."""
-    order = [*first_by, "msg_offset"]
-    cut = messages.repartitionByRange(files, *order) if files > 1 else messages.coalesce(1)
-    cut.sortWithinPartitions(*order).write.parquet(path)
-    Folder(messages.sparkSession, path).date_in_name_order()
+def _file_cuts(offsets: DataFrame) -> list[int]:
+    """The last ``msg_offset`` of each file of a load, except for its last file."""
+    files = _file_count(offsets.count() * MESSAGE_BYTES, batch_bytes(offsets.sparkSession))
+    if files == 1:
+        return []
+    shares = [file / files for file in range(1, files)]
+    cuts = offsets.agg(F.percentile_approx("msg_offset", shares, 100 * files)).first()[0]
+    return sorted(set(cuts or ()))
+
+
+def _file_of(cuts: Sequence[int]) -> Column:
+    """The number of a message's file, by binary search."""
+
+    def among(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        return f"if(msg_offset > {cuts[middle]}, {among(middle + 1, last)}, {among(first, middle)})"
+
+    return F.expr(among(0, len(cuts)))
+
+
+def _deal(messages: DataFrame, cuts: Sequence[int]) -> DataFrame:
+    """Bring the messages of each ``_file`` to the task of that number."""
+    numbered = messages.withColumn("_file", _file_of(cuts))
+    if cuts:
+        return numbered.repartitionById(len(cuts) + 1, "_file")
+    # Staged, or else the one task would also do all the work that leads to these few messages.
+    return stage(numbered).coalesce(1)
+
+
+def _write_in_order(messages: DataFrame, path: str, files: int) -> None:
+    """Write stored messages as files of consecutive ones."""
+    cut = messages.repartitionByRange(files, "msg_offset") if files > 1 else messages.coalesce(1)
+    _write_in_turn(cut.sortWithinPartitions("msg_offset"), path)
+
+
+def _write_in_turn(ordered: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write a file per task, dated so that a file stream takes them in turn."""
+    ordered.write.parquet(path, compression=compression)
+    Folder(ordered.sparkSession, path).date_in_name_order()
 
 
 def _read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
