@@ -9,14 +9,16 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starloom.functions.numbers import sum_or_zero
 from starloom.functions.text import natural_key
 from starloom.model import ARRIVAL, BLANK_ID, DIMENSIONS, ID_COLUMNS, Dimension
 from starloom.operators.joins import lookup_all, union_all
-from starloom.operators.ordering import number_rows
+from starloom.operators.ordering import BLOCK, in_blocks, number_rows
+from starloom.operators.packing import pack, quoted, unpack
 from starloom.operators.planning import broadcast_bytes, spread
 from starloom.scratch import stage
 
@@ -25,31 +27,58 @@ KEY = ["dim_name", "natural_key"]
 
 @dataclass(frozen=True)
 class Ids:
-    """Registry rows, and how many bytes they take in each dimension.
+    """Registry rows, and how many bytes they take in each dimension's join.
 
-    The planner knows only the size of all five together, and would broadcast all or none.
+    The planner knows only the size of all five together, and would broadcast all or none. Keys are
+    joined by their hashes, except in the ``clashing`` dimensions, where two of them share one.
     """
 
     keys: DataFrame
     sizes: Mapping[str, int]
+    clashing: frozenset[str]
 
     @classmethod
     def measure(cls, keys: DataFrame) -> Ids:
-        return cls(keys, dict(keys.groupBy("dim_name").agg(_key_bytes()).collect()))
+        return cls.from_summary(keys, _summarize(keys))
+
+    @classmethod
+    def from_summary(cls, keys: DataFrame, summary: Sequence[Row]) -> Ids:
+        sizes = {row.dim_name: row.text_bytes if row.clash else row.hash_bytes for row in summary}
+        return cls(keys, sizes, frozenset(row.dim_name for row in summary if row.clash))
 
     def is_small(self, dimension: Dimension) -> bool:
         return self.sizes.get(dimension.name, 0) <= broadcast_bytes(self.keys.sparkSession)
 
+    def join_key(self, dimension: Dimension, column: str) -> Column:
+        """The ``key_column`` by which a natural key finds its id; null for a shared blank."""
+        key = F.col(column) if dimension.name in self.clashing else _key_hash(column)
+        if dimension.shares_blank:
+            key = F.when(F.col(column) != "", key)
+        return key.alias(key_column(dimension))
+
     def of(self, dimension: Dimension) -> DataFrame:
-        """The ``key_column`` and the id of one dimension."""
-        return self.keys.where(F.col("dim_name") == dimension.name).select(
-            F.col("natural_key").alias(key_column(dimension)),
-            F.col("member_id").alias(dimension.id_column),
+        """The ``join_key`` and the id of one dimension."""
+        named = self.keys.where((F.col("dim_name") == dimension.name) & F.isnotnull("natural_key"))
+        return named.select(
+            self.join_key(dimension, "natural_key"), F.col("member_id").alias(dimension.id_column)
         )
 
 
-def _key_bytes() -> Column:
-    return sum_or_zero(F.octet_length("natural_key") + 8)
+def _key_hash(column: str) -> Column:
+    return F.xxhash64(column)
+
+
+def _summarize(keys: DataFrame, *further: Column) -> list[Row]:
+    """Per dimension, whether hashes ``clash``, and the bytes of ids with texts and with hashes."""
+    count = F.count("natural_key")
+    hashes = F.count_distinct(F.when(F.isnotnull("natural_key"), _key_hash("natural_key")))
+    summary = keys.groupBy("dim_name").agg(
+        (hashes < count).alias("clash"),
+        sum_or_zero(F.octet_length("natural_key") + 8).alias("text_bytes"),
+        (count * 16).alias("hash_bytes"),
+        *further,
+    )
+    return summary.collect()
 
 
 def key_column(dimension: Dimension) -> str:
@@ -112,13 +141,13 @@ def split_known(claims: DataFrame, registry: DataFrame) -> tuple[DataFrame, Data
 def number_claims(claims: DataFrame, last_ids: Mapping[str, int]) -> Ids:
     """Give each claim its ``member_id``, counting on from its dimension's ``last_ids``, or 0."""
     numbered = number_rows(claims, "number", ["dim_name", *ARRIVAL])
-    found = numbered.groupBy("dim_name").agg(F.min("number"), _key_bytes()).collect()
+    found = _summarize(numbered, F.min("number").alias("first"))
     shifts = [
-        F.when(F.col("dim_name") == name, last_ids.get(name, 0) + 1 - first)
-        for name, first, _ in found
+        F.when(F.col("dim_name") == row.dim_name, last_ids.get(row.dim_name, 0) + 1 - row.first)
+        for row in found
     ]
     member_id = (F.col("number") + F.coalesce(*shifts, F.lit(0))).alias("member_id")
-    return Ids(numbered.select(*KEY, member_id), {name: size for name, _, size in found})
+    return Ids.from_summary(numbered.select(*KEY, member_id), found)
 
 
 def issue_ids(raw: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> Ids:
@@ -126,33 +155,46 @@ def issue_ids(raw: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> I
     return number_claims(first_claims(raw, dimensions), last_ids={})
 
 
-def attach_ids(sales: DataFrame, ids: Ids, numbered: DataFrame | None = None) -> DataFrame:
+def attach_ids(sales: DataFrame, ids: Ids) -> DataFrame:
     """Add the five ids to raw sales whose keys are all in ``ids``.
 
     Small dimensions are broadcast onto the sales. For the others only the keys go through the
-    joins, so the wide rows move once at most. ``numbered`` may be the same sales with further
-    columns, which then come along on that one move.
+    joins, so the wide rows move once at most.
     """
     small = [dimension for dimension in DIMENSIONS if ids.is_small(dimension)]
     large = [dimension for dimension in DIMENSIONS if dimension not in small]
-    keyed = select_with_ids(sales, sales.columns, ids, small)
-    numbered = sales if numbered is None else numbered
-    further = [name for name in numbered.columns if name not in sales.columns]
-    if large or further:
-        keyed = join_by_arrival(keyed, select_with_ids(numbered, [*ARRIVAL, *further], ids, large))
-    return keyed.select(*sales.columns, *ID_COLUMNS, *further)
+    keyed = join_by_arrival(sales, select_with_ids(sales, ARRIVAL, ids, large)) if large else sales
+    return select_with_ids(keyed, keyed.columns, ids, small).select(*sales.columns, *ID_COLUMNS)
 
 
 def join_by_arrival(sales: DataFrame, columns: DataFrame) -> DataFrame:
-    """Put columns that were computed apart back on their raw sales. Neither side is small."""
-    return sales.join(columns.hint("merge"), list(ARRIVAL))
+    """Put columns that were computed apart back on their raw sales, and drop the other sales.
+
+    Neither side is small. The sales move packed and in runs of neighbours, which compress better
+    than scattered rows. Each run meets one row with the columns of all its places.
+    """
+    texts = [f.name for f in sales.schema if f.dataType == StringType() and f.name not in ARRIVAL]
+    added = [name for name in columns.columns if name not in ARRIVAL]
+    # The columns come scattered, so collecting them ahead of the shuffle would gain nothing.
+    by_run = in_blocks(columns).repartition(*BLOCK).groupBy(BLOCK)
+    runs = by_run.agg(F.collect_list(F.struct("row_no", *added)).alias("_run"))
+    runs = runs.withColumn("_places", F.col("_run.row_no"))
+    moved = in_blocks(pack(sales, texts, "_texts")).join(runs.hint("merge"), BLOCK)
+    place = F.array_position("_places", F.col("row_no")).cast("int")
+    found = moved.where(place > 0).withColumn("_own", F.get("_run", place - 1))
+    return unpack(found, texts, "_texts").select(
+        *ARRIVAL,
+        *(quoted(name) for name in sales.columns if name not in ARRIVAL),
+        *(F.col("_own")[name].alias(name) for name in added),
+    )
 
 
 def select_with_ids(
     sales: DataFrame, keep: Sequence[str], ids: Ids, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> DataFrame:
-    """The ``keep`` columns of raw sales, followed by the id of each dimension."""
-    rows = with_keys(sales, dimensions).select(*keep, *map(key_column, dimensions))
+    """The ``keep`` columns of raw sales, whose keys are all in ``ids``, and their ids."""
+    join_keys = (ids.join_key(dimension, key_column(dimension)) for dimension in dimensions)
+    rows = with_keys(sales, dimensions).select(*keep, *join_keys)
     large = [(ids.of(dim), key_column(dim)) for dim in dimensions if not ids.is_small(dim)]
     rows, columns = lookup_all(rows, large), []
     for dimension in dimensions:
@@ -160,6 +202,6 @@ def select_with_ids(
         if ids.is_small(dimension):
             rows = rows.join(F.broadcast(ids.of(dimension)), key, "left")
         if dimension.shares_blank:
-            member_id = F.when(F.col(key) == "", BLANK_ID).otherwise(member_id)
+            member_id = F.when(F.isnull(key), BLANK_ID).otherwise(member_id)
         columns.append(member_id.alias(dimension.id_column))
     return rows.select(*keep, *columns)

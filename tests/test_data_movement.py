@@ -9,9 +9,12 @@ from dataclasses import dataclass, field
 from unittest import mock
 
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from starloom.operators import keys
 from starloom.operators.ordering import number_arrivals
 from starloom.operators.planning import BATCH_BYTES_SETTING
+from starloom.plans.prepare import enrich_sales
 from starloom.plans.publish import Publisher
 from starloom.sources.topic import PartitionedFolderTopic
 from tests.support import frame, raw_sales, settings, values
@@ -65,3 +68,22 @@ def test_arrivals_are_numbered_across_gaps_block_ends_and_repeats(spark):
         assert values(numbered, "file_name", "row_no", "seq") == [
             (*row, n) for n, row in enumerate(rows, start=1)
         ]
+
+
+def test_sales_move_packed_and_keep_every_byte(spark, at_scale, tmp_path):
+    # Made up for the test: the marks of the packed form, and bytes that are not UTF-8.
+    codes = [None, "", "1E", "1F", "611F62", "FF61", "20C3A920"]
+    raw = raw_sales(spark, *({"store_phone": code} for code in codes))
+    raw = raw.withColumn("store_phone", F.unhex("store_phone").cast("string"))
+    with traffic() as seen:
+        sales = enrich_sales(raw, str(tmp_path))
+    assert not any("store_phone" in columns for columns in seen.shuffled)
+    assert sum("_texts" in columns for columns in seen.shuffled) == 1
+    assert values(sales.select("row_no", F.hex("store_phone"))) == list(enumerate(codes, start=1))
+
+
+def test_keys_that_share_a_hash_keep_their_own_ids(spark, monkeypatch):
+    monkeypatch.setattr(keys, "_key_hash", F.length)
+    raw = raw_sales(spark, *({"customer_email": email} for email in ("a", "b", "", "A")))
+    sales = keys.attach_ids(raw, keys.issue_ids(raw))
+    assert values(sales, "row_no", "customer_id") == [(1, 1), (2, 2), (3, 0), (4, 1)]
