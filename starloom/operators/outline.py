@@ -24,9 +24,15 @@ from starloom.operators.cleanse import (
 )
 from starloom.operators.dimensions import carrying, exceeds_limit, offered_row, refused_offers
 from starloom.operators.joins import union_all
-from starloom.operators.keys import Ids, key_column, select_with_ids, with_keys
-from starloom.operators.ordering import number_arrivals
-from starloom.operators.planning import spread
+from starloom.operators.keys import Ids, join_by_arrival, key_column, select_with_ids, with_keys
+from starloom.operators.ordering import (
+    BLOCK,
+    block_mask,
+    in_blocks,
+    mask_up_to_row,
+    number_arrivals,
+)
+from starloom.operators.planning import fits_broadcast, spread
 from starloom.scratch import stage
 from starloom.session import run_together
 
@@ -70,7 +76,7 @@ class Outline:
         )
         chosen = union_all(needed).groupBy(*ARRIVAL).agg(*id_columns)
         wanted = stage(union_all([chosen, self.screening.rejected().select(*ARRIVAL, *REJECTION)]))
-        fetched = stage(self._raw.join(wanted, list(ARRIVAL)))
+        fetched = stage(_fetch(self._raw, wanted))
         return StarRows(ids, sales, fetched, members.where(F.isnull("last")), self._limits)
 
 
@@ -107,6 +113,21 @@ class StarRows:
         return self.fetched.where(F.isnotnull("reason")).drop(*ID_COLUMNS)
 
 
+def _fetch(raw: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The raw sales at the ``wanted`` places, with the further columns given there.
+
+    A list that is too long to broadcast may still fit as one bit per sale. The other sales are
+    then dropped where they are read, and only the wanted ones move.
+    """
+    if fits_broadcast(wanted):
+        return raw.join(F.broadcast(wanted), list(ARRIVAL))
+    masks = stage(in_blocks(wanted).groupBy(BLOCK).agg(block_mask()))
+    if fits_broadcast(masks):
+        marked = in_blocks(raw).join(F.broadcast(masks), BLOCK)
+        raw = marked.where(mask_up_to_row() < 0).drop("_block", "_mask")
+    return join_by_arrival(raw, wanted)
+
+
 def _is_refused(dimension: Dimension, limits: bool) -> Column:
     return exceeds_limit(dimension) if limits else F.lit(False)
 

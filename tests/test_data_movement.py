@@ -11,7 +11,9 @@ from unittest import mock
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from starloom.operators import keys
+from starloom.model import CUSTOMER
+from starloom.operators import keys, outline
+from starloom.operators.cleanse import OnBadMeasure
 from starloom.operators.ordering import number_arrivals
 from starloom.operators.planning import BATCH_BYTES_SETTING
 from starloom.plans.prepare import enrich_sales
@@ -87,3 +89,29 @@ def test_keys_that_share_a_hash_keep_their_own_ids(spark, monkeypatch):
     raw = raw_sales(spark, *({"customer_email": email} for email in ("a", "b", "", "A")))
     sales = keys.attach_ids(raw, keys.issue_ids(raw))
     assert values(sales, "row_no", "customer_id") == [(1, 1), (2, 2), (3, 0), (4, 1)]
+
+
+@contextmanager
+def moving_only_winners(spark) -> Iterator[DataFrame]:
+    """Three sales for each of 2,000 customers, of which only the last may enter the shuffle."""
+    sales = ({"customer_email": f"{n % 2000}", "customer_age": f"{n}"} for n in range(6000))
+    moved = []
+
+    def counted_join(raw: DataFrame, wanted: DataFrame) -> DataFrame:
+        moved.append(raw.count())
+        return keys.join_by_arrival(raw, wanted)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8000"}):
+        with mock.patch.object(outline, "join_by_arrival", counted_join):
+            yield raw_sales(spark, *sales)
+    assert moved == [2000]
+
+
+def assert_last_sales_won(customers: DataFrame) -> None:
+    assert values(customers, "customer_id", "age") == [(n + 1, n + 4000) for n in range(2000)]
+
+
+def test_building_dimensions_moves_only_the_winning_sales(spark):
+    with moving_only_winners(spark) as raw:
+        rows = outline.Outline(raw, OnBadMeasure.CUT_FILE, limits=False).star_rows(keys.issue_ids)
+    assert_last_sales_won(rows.members(CUSTOMER))
