@@ -16,10 +16,12 @@ from starloom.operators import keys, outline
 from starloom.operators.cleanse import OnBadMeasure
 from starloom.operators.ordering import number_arrivals
 from starloom.operators.planning import BATCH_BYTES_SETTING
+from starloom.plans.load import FileLoader
 from starloom.plans.prepare import enrich_sales
 from starloom.plans.publish import Publisher
+from starloom.sinks.star import Star
 from starloom.sources.topic import PartitionedFolderTopic
-from tests.support import frame, raw_sales, settings, values
+from tests.support import START, frame, raw_sales, settings, values
 
 
 @dataclass
@@ -115,3 +117,11 @@ def test_building_dimensions_moves_only_the_winning_sales(spark):
     with moving_only_winners(spark) as raw:
         rows = outline.Outline(raw, OnBadMeasure.CUT_FILE, limits=False).star_rows(keys.issue_ids)
     assert_last_sales_won(rows.members(CUSTOMER))
+
+
+def test_a_backfill_moves_only_the_winning_sales(spark, tmp_path):
+    star = Star(spark, str(tmp_path))
+    with moving_only_winners(spark) as raw:
+        FileLoader(star, START).backfill(raw)
+    assert_last_sales_won(star.dimensions[CUSTOMER].read())
+    assert values(star.fact.read(), "sale_id") == list(range(1, 6001))
