@@ -125,3 +125,11 @@ def test_a_backfill_moves_only_the_winning_sales(spark, tmp_path):
         FileLoader(star, START).backfill(raw)
     assert_last_sales_won(star.dimensions[CUSTOMER].read())
     assert values(star.fact.read(), "sale_id") == list(range(1, 6001))
+
+
+def test_an_increment_moves_only_the_winning_sales(spark, tmp_path):
+    star = Star(spark, str(tmp_path))
+    with moving_only_winners(spark) as raw:
+        FileLoader(star, START).append(raw)
+    assert_last_sales_won(star.dimensions[CUSTOMER].read())
+    assert values(star.fact.read(), "sale_id") == list(range(1, 6001))
