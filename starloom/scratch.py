@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,14 @@ from starloom.files import Folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
+# Files of ``stage_parts`` are this short, so that a single part can keep many tasks busy.
+PART_FILE_ROWS = 25_000
+
+# A task writes up to this many parts side by side, and sorts its rows only if it meets more.
+OPEN_PARTS = 16
+OPEN_PARTS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_open_parts_lock = threading.Lock()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -43,6 +52,19 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(staged_folder(rows))
 
 
+def stage_parts(rows: DataFrame, by: str) -> DataFrame:
+    """Like ``stage``, but so that a filter on the column ``by`` opens only that part's files."""
+    spark, path = rows.sparkSession, scratch_folder(rows.sparkSession)
+    with _open_parts_lock:
+        before = spark.conf.get(OPEN_PARTS_SETTING)
+        spark.conf.set(OPEN_PARTS_SETTING, OPEN_PARTS)
+        try:
+            rows.write.option("maxRecordsPerFile", PART_FILE_ROWS).parquet(path, partitionBy=by)
+        finally:
+            spark.conf.set(OPEN_PARTS_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def staged_folder(rows: DataFrame) -> str:
     """Like ``stage``, but return the folder."""
     path = scratch_folder(rows.sparkSession)

@@ -12,7 +12,7 @@ from starloom.functions.numbers import sum_or_zero
 from starloom.operators.cleanse import ROW_COUNTS
 from starloom.operators.joins import lookup
 from starloom.operators.ordering import in_order, total
-from starloom.scratch import stage
+from starloom.scratch import stage, stage_parts
 from starloom.sinks.tables import Table
 
 # What a sale is taken to weigh where the sizes of its files are not known.
@@ -38,9 +38,11 @@ class FileLedger:
 
         ``files`` may list ``file_name`` and ``bytes`` of all files behind ``raw``, also those
         without rows. New files are taken in the order of their names, whole, about ``load_bytes``
-        at a time; so where the loads are cut changes no id.
+        at a time; so where the loads are cut changes no id. Without that list ``raw`` is a table
+        in any order, and is split up once, as otherwise each load would search all of it.
         """
-        loads, files = self._started.loads(), stage(_files_of(raw) if files is None else files)
+        is_table = files is None
+        loads, files = self._started.loads(), stage(_files_of(raw) if is_table else files)
         for load in sorted(set(loads) - set(self._finished.loads())):
             if not load.endswith(self._job):
                 raise ValueError(f"the load {load} must be finished by the job that began it")
@@ -51,9 +53,14 @@ class FileLedger:
         new = stage(files.join(self._started.read(), "file_name", "left_anti")) if loads else files
         count, size = new.agg(F.count("*"), sum_or_zero("bytes")).first()
         if load_bytes and size > load_bytes:
-            for share in _shares(new, load_bytes):
-                load = self._start(share)
-                yield load, self._rows_of(raw, files, load)
+            shares = _shares(new, load_bytes)
+            if is_table:
+                raw = stage_parts(lookup(raw, shares, "file_name", "inner"), "_share")
+            for (share,) in sorted(shares.select("_share").distinct().collect()):
+                is_due = F.col("_share") == share
+                load = self._start(shares.where(is_due))
+                rows = raw.where(is_due) if is_table else self._rows_of(raw, files, load)
+                yield load, rows.drop("_share")
         elif not loads:
             yield self._start(new), raw
         elif count:
@@ -104,11 +111,10 @@ def _files_of(raw: DataFrame) -> DataFrame:
     return raw.groupBy("file_name").agg((F.count("*") * ROW_BYTES).alias("bytes"))
 
 
-def _shares(files: DataFrame, load_bytes: int) -> Iterator[DataFrame]:
+def _shares(files: DataFrame, load_bytes: int) -> DataFrame:
+    """Each ``file_name`` with the ``_share`` of the backlog that it falls in."""
     placed = in_order(files, ["file_name"]).with_preceding(before=total("bytes")).rows()
-    by_load = placed.groupBy(F.floor(F.col("before") / load_bytes))
-    for _, first, last in sorted(by_load.agg(F.min("file_name"), F.max("file_name")).collect()):
-        yield files.where(F.col("file_name").between(first, last))
+    return stage(placed.select("file_name", F.floor(F.col("before") / load_bytes).alias("_share")))
 
 
 def _load_name(number: int, job: str) -> str:

@@ -7,6 +7,11 @@ sends nothing twice.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+
 from starloom.model import RAW_SCHEMA
 from starloom.plans.publish import Publisher
 from starloom.sources.landing import Landing
@@ -20,5 +25,17 @@ def watch_landing(landing: Landing, publisher: Publisher, run: StreamRun) -> Non
 
 def watch_raw_table(folder: str, publisher: Publisher, run: StreamRun) -> None:
     """Publish the raw sales that are appended to a Parquet folder, all rows of a file at once."""
-    reader = publisher.spark.readStream.schema(RAW_SCHEMA)
-    run.on_arrival(reader.parquet(folder, recursiveFileLookup=True), publisher.publish)
+    spark = publisher.spark
+
+    # A micro-batch can skip neither columns nor rows, so its files are opened again as a table.
+    def publish(arrivals: DataFrame) -> None:
+        paths = [_literal_path(uri) for (uri,) in arrivals.distinct().collect()]
+        publisher.publish(spark.read.schema(RAW_SCHEMA).parquet(*paths))
+
+    stream = spark.readStream.schema(RAW_SCHEMA).parquet(folder, recursiveFileLookup=True)
+    run.on_arrival(stream.select("_metadata.file_path"), publish)
+
+
+def _literal_path(uri: str) -> str:
+    """A file's URI as a pattern that matches only that file."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

@@ -20,7 +20,9 @@ from starloom.plans.load import FileLoader
 from starloom.plans.prepare import enrich_sales
 from starloom.plans.publish import Publisher
 from starloom.sinks.star import Star
-from starloom.sources.topic import PartitionedFolderTopic
+from starloom.sources.topic import FolderTopic, PartitionedFolderTopic
+from starloom.streaming.publishing import watch_raw_table
+from starloom.streaming.runner import StreamRun
 from tests.support import START, frame, raw_sales, settings, values
 
 
@@ -133,3 +135,18 @@ def test_an_increment_moves_only_the_winning_sales(spark, tmp_path):
         FileLoader(star, START).append(raw)
     assert_last_sales_won(star.dimensions[CUSTOMER].read())
     assert values(star.fact.read(), "sale_id") == list(range(1, 6001))
+
+
+def test_each_load_of_a_backlog_opens_only_its_own_rows(spark, tmp_path):
+    inbox, opened = f"{tmp_path}/in box+1", []
+    raw_sales(spark, *({"file_name": name} for name in "cabcab")).coalesce(1).write.parquet(inbox)
+
+    def note_files(raw: DataFrame, load: str) -> None:
+        files = set(values(raw.select(F.input_file_name().alias("path")), "path"))
+        opened.append(values(spark.read.parquet(*files), "file_name"))
+
+    publisher = Publisher(spark, FolderTopic(spark, f"{tmp_path}/topic"), f"{tmp_path}/state")
+    with settings(spark, {BATCH_BYTES_SETTING: "1000"}):
+        with mock.patch.object(publisher, "_publish_load", note_files):
+            watch_raw_table(inbox, publisher, StreamRun(f"{tmp_path}/progress"))
+    assert opened == [["a", "a"], ["b", "b"], ["c", "c"]]
