@@ -34,6 +34,9 @@ BATCH_MESSAGES_PER_CORE = 250_000
 # What a message is taken to weigh when a load is cut into files, before any is encoded.
 MESSAGE_BYTES = 500
 
+# Files are not made smaller than this just to give every core one.
+SMALL_FILE_BYTES = 1 << 20
+
 # Delivery settings of the sender: all replicas confirm, and a retry cannot overtake a message.
 PRODUCER_OPTIONS = {
     "kafka.acks": "all",
@@ -296,9 +299,16 @@ def _file_count(size: int, most_bytes: int) -> int:
     return max(math.ceil(size / min(most_bytes, BATCH_BYTES_PER_CORE)), 1)
 
 
+def _file_bytes(spark: SparkSession, backlog: int) -> int:
+    """A file is decoded by one task, so a batch out of ``backlog`` bytes needs one per core."""
+    batch, cores = batch_bytes(spark), spark.sparkContext.defaultParallelism
+    return min(max(math.ceil(min(backlog, batch) / cores), SMALL_FILE_BYTES), batch)
+
+
 def _file_cuts(offsets: DataFrame) -> list[int]:
     """The last ``msg_offset`` of each file of a load, except for its last file."""
-    files = _file_count(offsets.count() * MESSAGE_BYTES, batch_bytes(offsets.sparkSession))
+    size = offsets.count() * MESSAGE_BYTES
+    files = _file_count(size, _file_bytes(offsets.sparkSession, size))
     if files == 1:
         return []
     shares = [file / files for file in range(1, files)]

@@ -150,3 +150,17 @@ def test_each_load_of_a_backlog_opens_only_its_own_rows(spark, tmp_path):
         with mock.patch.object(publisher, "_publish_load", note_files):
             watch_raw_table(inbox, publisher, StreamRun(f"{tmp_path}/progress"))
     assert opened == [["a", "a"], ["b", "b"], ["c", "c"]]
+
+
+def many_messages(spark, count: int) -> DataFrame:
+    return spark.range(count).select(
+        F.col("id").alias("msg_offset"), F.sha2(F.col("id").cast("string"), 512).alias("msg_value")
+    )
+
+
+def test_a_load_is_published_as_files_for_several_cores(spark, tmp_path):
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
+    topic.publish(many_messages(spark, 10_000), "all")
+    assert len(topic.read().inputFiles()) >= min(spark.sparkContext.defaultParallelism, 4)
+    in_turn = values(topic.read(), "_metadata.file_name", "_metadata.row_index", "msg_offset")
+    assert [offset for _, _, offset in in_turn] == list(range(10_000))
