@@ -14,7 +14,7 @@ from functools import reduce
 from itertools import combinations
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -22,7 +22,7 @@ from starloom.functions.numbers import parse_number
 from starloom.functions.text import fingerprint, normalized
 from starloom.model import ARRIVAL
 from starloom.operators.components import connected_components
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, union_all
 from starloom.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -97,8 +97,10 @@ def learn_rules(profiles: DataFrame) -> list[Rule]:
     known = profiles.where(F.isnotnull("email"))
     people = known.groupBy("email").agg(usual).select("email", "usual.*")
     agreements = _agreements(stage(people), CANDIDATE_RULES, "email")
-    confused = F.count_if("is_mixed") / F.count("*")
-    confusion = dict(_in_groups(agreements).groupBy("rule").agg(confused).collect())
+    applies = dict(agreements.groupBy("rule").count().collect())
+    mixed = _shared_groups(agreements, F.col("size") > 1).where("is_mixed")
+    confused = dict(mixed.groupBy("rule").agg(F.sum("size")).collect())
+    confusion = {rule: confused.get(rule, 0) / count for rule, count in applies.items()}
     limit = min(min(confusion.values(), default=0.0), MAX_MOVERS) + MAX_CONFUSION
     good = [CANDIDATE_RULES[n] for n in sorted(confusion) if confusion[n] <= limit]
     return [rule for rule in good if not any(set(other) < set(rule) for other in good)]
@@ -111,25 +113,40 @@ def _agreements(records: DataFrame, rules: Sequence[Rule], *keep: str) -> DataFr
     return records.select(*keep, per_rule).where(F.isnotnull("values"))
 
 
-def _in_groups(agreements: DataFrame) -> DataFrame:
-    """Add ``is_mixed``: whether any email of the group is more than a spelling of its least one.
+def _shared_groups(agreements: DataFrame, is_shared: Column, *further: Column) -> DataFrame:
+    """Each group that ``is_shared``, with its ``size``, ``further`` aggregates and ``is_mixed``.
 
-    It is null for a record that agrees with no other.
+    A group is mixed if any of its emails is more than a spelling of its least one. The greatest
+    nearly always settles that, so only the records of the few other groups are looked at again.
     """
-    summary = F.min("email").alias("least"), F.count("*").alias("size")
-    groups = agreements.groupBy(GROUP).agg(*summary)
-    members = lookup(agreements, stage(groups.where(F.col("size") > 1)), GROUP, "inner")
-    strangers = F.count_if(F.levenshtein("email", "least", TYPO_EDITS) < 0)
-    judged = stage(members.groupBy(GROUP).agg((strangers > 0).alias("is_mixed")))
-    return lookup(agreements, judged, GROUP)
+
+    def is_stranger(email: str) -> Column:
+        return F.coalesce(F.levenshtein(email, "least", TYPO_EDITS) < 0, F.lit(False))
+
+    ends = F.min("email").alias("least"), F.max("email").alias("greatest")
+    is_open = ~F.col("is_mixed") & (F.col("size") > 2) & (F.col("least") != F.col("greatest"))
+    groups = stage(
+        agreements.groupBy(GROUP)
+        .agg(*ends, F.count("*").alias("size"), *further)
+        .where(is_shared)
+        .withColumn("is_mixed", is_stranger("greatest"))
+        .withColumn("least", F.when(is_open, F.col("least")))
+        .drop("greatest")
+    )
+    unsettled = stage(groups.where(F.isnotnull("least")).drop("is_mixed"))
+    members = lookup(agreements, unsettled.select(*GROUP, "least"), GROUP, "inner")
+    judged = members.groupBy(GROUP).agg(F.bool_or(is_stranger("email")).alias("is_mixed"))
+    settled = groups.where(F.isnull("least"))
+    return union_all([settled, unsettled.join(judged, GROUP)]).drop("least")
 
 
 def _links(profiles: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """An edge from each node to the least it agrees with, unless that would mix known people."""
-    agreements = stage(_agreements(profiles, rules, "node", "email").distinct())
-    linking = stage(_in_groups(agreements).where(~F.col("is_mixed")))
-    hubs = linking.groupBy(GROUP).agg(F.min("node").alias("root"))
-    return lookup(linking, hubs, GROUP, "inner").select("node", "root")
+    agreements = _agreements(profiles, rules, "node", "email")
+    nodes = F.min("node").alias("root"), F.max("node").alias("last_node")
+    groups = _shared_groups(agreements, F.col("root") != F.col("last_node"), *nodes)
+    hubs = stage(groups.where(~F.col("is_mixed")).select(*GROUP, "root"))
+    return lookup(agreements, hubs, GROUP, "inner").select("node", "root")
 
 
 def _people(profiles: DataFrame, roots: DataFrame) -> DataFrame:

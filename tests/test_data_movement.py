@@ -11,6 +11,7 @@ from unittest import mock
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from starloom.learning import linkage
 from starloom.model import CUSTOMER
 from starloom.operators import keys, outline
 from starloom.operators.cleanse import OnBadMeasure
@@ -164,3 +165,13 @@ def test_a_load_is_published_as_files_for_several_cores(spark, tmp_path):
     assert len(topic.read().inputFiles()) >= min(spark.sparkContext.defaultParallelism, 4)
     in_turn = values(topic.read(), "_metadata.file_name", "_metadata.row_index", "msg_offset")
     assert [offset for _, _, offset in in_turn] == list(range(10_000))
+
+
+def test_rules_are_learned_without_joining_settled_groups_back(spark):
+    # Made up for the test: strangers who share their names in pairs, and nothing else.
+    people = [(f"{n}" * 9, 1, f"{n // 2}", f"{n // 2}", *[f"{n}"] * 4) for n in range(10)]
+    traits = ", ".join(f"{name} string" for name in linkage.TRAITS)
+    with mock.patch.object(linkage, "lookup", wraps=linkage.lookup) as joins:
+        rules = linkage.learn_rules(frame(spark, people, f"email string, sales bigint, {traits}"))
+    assert sum(call.args[1].count() for call in joins.call_args_list) == 0
+    assert len(rules) == 14 and ("first_name", "last_name") not in rules
