@@ -189,9 +189,10 @@ class ArchivedTopic:
         size, most_bytes = estimated_bytes(archive), batch_bytes(self.spark)
         if not folder.exists("archive"):
             with folder.publishing("archive") as draft:
-                files = max(_file_count(size, most_bytes), self.least_batches)
-                _write_in_order(archive, draft, files)
-        most_bytes = min(most_bytes, folder.size("archive") // self.least_batches + 1)
+                files = _file_count(size, _file_bytes(self.spark, size // self.least_batches + 1))
+                _write_in_order(archive, draft, max(files, self.least_batches))
+        # A batch takes whole files. Without some room, the last few would need one of their own.
+        most_bytes = min(most_bytes, int(folder.size("archive") / (self.least_batches - 0.5)) + 1)
         return _stream_files(self.spark, folder / "archive", archive.schema, most_bytes)
 
     def _named(self, messages: DataFrame) -> DataFrame:

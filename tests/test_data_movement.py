@@ -21,7 +21,7 @@ from starloom.plans.load import FileLoader
 from starloom.plans.prepare import enrich_sales
 from starloom.plans.publish import Publisher
 from starloom.sinks.star import Star
-from starloom.sources.topic import FolderTopic, PartitionedFolderTopic
+from starloom.sources.topic import ArchivedTopic, FolderTopic, PartitionedFolderTopic
 from starloom.streaming.publishing import watch_raw_table
 from starloom.streaming.runner import StreamRun
 from tests.support import START, frame, raw_sales, settings, values
@@ -175,3 +175,13 @@ def test_rules_are_learned_without_joining_settled_groups_back(spark):
         rules = linkage.learn_rules(frame(spark, people, f"email string, sales bigint, {traits}"))
     assert sum(call.args[1].count() for call in joins.call_args_list) == 0
     assert len(rules) == 14 and ("first_name", "last_name") not in rules
+
+
+def test_each_batch_of_an_archive_has_files_for_several_cores(spark, tmp_path):
+    many_messages(spark, 120_000).write.parquet(f"{tmp_path}/archive")
+    topic = ArchivedTopic(spark, f"{tmp_path}/archive", least_batches=3)
+    run, sizes = StreamRun(f"{tmp_path}/progress"), []
+    run.on_arrival(topic.stream_in_order(run.checkpoint), lambda batch: sizes.append(batch.count()))
+    assert len(sizes) == 3 and sum(sizes) == 120_000
+    files = list((tmp_path / "progress" / "archive").glob("*.parquet"))
+    assert len(files) >= 3 * min(spark.sparkContext.defaultParallelism, 4)
