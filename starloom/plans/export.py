@@ -11,6 +11,9 @@ from pyspark.sql.types import DateType
 from starloom.functions.dates import format_feed_date
 from starloom.model import RAW_FIELDS, ColumnSpec, Dimension
 from starloom.operators.joins import lookup_all
+from starloom.operators.packing import pack, unpack
+from starloom.operators.planning import fits_broadcast
+from starloom.scratch import stage
 
 # Quoting every field, and trimming none, lets commas, quotes, line breaks and padding survive.
 CSV_FORMAT = {
@@ -32,12 +35,20 @@ def flat_sales(
 ) -> DataFrame:
     """``sale_id`` and the feed's fields of each sale as text, empty where the star has no value."""
     days = dates.select("date_id", format_feed_date(F.col("sale_date")).alias("sale_date"))
-    tables = [(days, "date_id")]
-    # Narrow dimensions first: every join that shuffles moves the columns of those before it.
+    small, large, packed = [(days, "date_id")], [], {}
     for dimension in sorted(dimensions, key=lambda dimension: len(dimension.attributes)):
         fields = (_as_text(a).alias(f"{dimension.name}_{a.name}") for a in dimension.attributes)
         members = dimensions[dimension].select(dimension.id_column, *fields)
-        tables.append((members, dimension.id_column))
+        if fits_broadcast(members):
+            small.append((members, dimension.id_column))
+        else:
+            name = f"_{dimension.name}"
+            packed[name] = members.columns[1:]
+            # Staged, as the planner would take a table of so few columns for a small one.
+            large.append((stage(pack(members, packed[name], name)), dimension.id_column))
+    # Every join that shuffles moves the columns of those before it. So the broadcast tables come
+    # last, and of the others the narrow ones first.
+    tables = [*large, *small]
     sales = fact.select(
         "sale_id",
         *(key for _, key in tables),
@@ -45,6 +56,8 @@ def flat_sales(
         F.col("total_price").cast("string").alias("sale_total_price"),
     )
     wide = lookup_all(sales, tables)
+    for name, texts in packed.items():
+        wide = unpack(wide, texts, name)
     present = set(wide.columns)
     return wide.select("sale_id", *(name for name in RAW_FIELDS if name in present)).fillna("")
 

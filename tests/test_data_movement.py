@@ -17,10 +17,12 @@ from starloom.operators import keys, outline
 from starloom.operators.cleanse import OnBadMeasure
 from starloom.operators.ordering import number_arrivals
 from starloom.operators.planning import BATCH_BYTES_SETTING
+from starloom.plans.export import flat_sales
 from starloom.plans.load import FileLoader
 from starloom.plans.prepare import enrich_sales
 from starloom.plans.publish import Publisher
 from starloom.sinks.star import Star
+from starloom.sources.tables import InputTables
 from starloom.sources.topic import ArchivedTopic, FolderTopic, PartitionedFolderTopic
 from starloom.streaming.publishing import watch_raw_table
 from starloom.streaming.runner import StreamRun
@@ -185,3 +187,12 @@ def test_each_batch_of_an_archive_has_files_for_several_cores(spark, tmp_path):
     assert len(sizes) == 3 and sum(sizes) == 120_000
     files = list((tmp_path / "progress" / "archive").glob("*.parquet"))
     assert len(files) >= 3 * min(spark.sparkContext.defaultParallelism, 4)
+
+
+def test_an_export_shuffles_no_attribute_as_a_column_of_its_own(spark, at_scale, awkward_dir):
+    inputs = InputTables(spark, awkward_dir)
+    records = flat_sales(inputs.fact(), inputs.dimensions(), inputs.dates())
+    moved = set().union(*shuffles(records))
+    assert "sale_id" in moved
+    assert not moved & {"customer_email", "seller_email", "product_name", "store_name"}
+    assert records.count() == inputs.fact().count()
