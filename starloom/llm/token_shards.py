@@ -8,7 +8,9 @@ The Parquet table ``manifest`` is written last and says where in the corpus each
 from __future__ import annotations
 
 import io
+import json
 import os
+import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -18,6 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +48,38 @@ MANIFEST = "manifest"
 # Tokens per batch that a reader hands to Spark.
 BATCH_TOKENS = 1 << 20
 
+# A plain word is a run of ASCII letters, closed by at most one of these signs.
+CLOSING_SIGNS = ".,;:!?"
+
+# All that these steps do to a plain word is to lower its case and to split off its sign.
+CLIP_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
+        ],
+    },
+}
+
 
 @dataclass
 class TextEncoder:
@@ -78,7 +113,33 @@ class TextEncoder:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._tokenize)
+        return WordMemo(self._tokenize_words if self._knows_plain_words() else self._tokenize)
+
+    def _knows_plain_words(self) -> bool:
+        """Whether the tokenizer has the ``CLIP_STEPS``, and no added token fits in a plain word."""
+        parts = json.loads(self.definition)
+        return all(parts.get(name) == step for name, step in CLIP_STEPS.items()) and not any(
+            token["normalized"] or re.fullmatch(f"[A-Za-z{CLOSING_SIGNS}]*", token["content"])
+            for token in parts.get("added_tokens", ())
+        )
+
+    def _tokenize_words(self, texts: list[str]) -> pa.ListArray:
+        """Hand plain words straight to the tokenizer's model; the steps before it cost the most."""
+        words = pa.array(texts, pa.string())
+        is_plain = pc.match_substring_regex(words, rf"\A[A-Za-z]+[{CLOSING_SIGNS}]?\z")
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        if not is_plain.any():
+            return self._tokenize(texts)
+        lowered = pc.ascii_lower(words.filter(is_plain))
+        pieces = Words.split(pc.replace_substring_regex(lowered, f"[{CLOSING_SIGNS}]", r" \0"))
+        ids, ends, tokenize = [], [0], self._tokenizer.model.tokenize
+        for piece in pieces.distinct.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(piece)]
+            ends.append(len(ids))
+        plain = pieces.expand(to_lists(np.array(ids, np.int32), np.array(ends)))
+        others = self._tokenize(words.filter(~is_plain).to_pylist())
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays([plain, others]).take(places)
 
     def _tokenize(self, texts: list[str]) -> pa.ListArray:
         ids, ends = [], [0]

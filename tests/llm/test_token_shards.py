@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import json
 from itertools import accumulate
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -105,3 +107,21 @@ def test_a_shard_is_smaller_than_its_ids_and_damage_is_noticed():
     assert len(content) < 1.1 * len(ids.flatten())
     with pytest.raises(zstandard.ZstdError):
         Shard.from_bytes(content[:5000] + bytes(8) + content[5008:])
+
+
+def test_only_unusual_words_take_every_step_of_the_tokenizer(tokenizer):
+    unusual = ["it's", "na\u00efve", "R2D2", "wait...", "<|endoftext|>"]
+    text, encoder = " ".join(["Plain", "WORDS,", *unusual, "zzxqy?", "words"]), word_encoder()
+    with mock.patch.object(encoder, "_tokenize", wraps=encoder._tokenize) as every_step:
+        (ids,) = encoder(pa.array([text])).to_pylist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids + [2]
+    assert [word for call in every_step.call_args_list for word in call.args[0]] == unusual
+
+
+def test_plain_words_still_follow_added_tokens_and_other_normalisers(tokenizer):
+    extended = Tokenizer.from_str(tokenizer.to_str())
+    extended.add_special_tokens(["Pla"])
+    cased = Tokenizer.from_str(json.dumps(json.loads(tokenizer.to_str()) | {"normalizer": None}))
+    for other in (extended, cased):
+        (ids,) = TextEncoder(other.to_str(), 2, by_words=True)(pa.array(["Plain."])).to_pylist()
+        assert ids == other.encode("Plain.", add_special_tokens=False).ids + [2]
