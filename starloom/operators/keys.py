@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,9 +22,13 @@ from starloom.operators.ordering import BLOCK, in_blocks, number_rows
 from starloom.operators.packing import pack, quoted, unpack
 from starloom.operators.planning import broadcast_bytes, spread
 from starloom.scratch import stage
+from starloom.session import run_together
 
 KEY = ["dim_name", "natural_key"]
 
+# Numbered sales are put together in runs of 4,096 neighbours, which compress better than strangers.
+RUN_BITS = 12
+
 
 @dataclass(frozen=True)
 class Ids:
@@ -205,3 +210,24 @@ def select_with_ids(
             member_id = F.when(F.isnull(key), BLANK_ID).otherwise(member_id)
         columns.append(member_id.alias(dimension.id_column))
     return rows.select(*keep, *columns)
+
+
+def select_numbered_with_ids(
+    sales: DataFrame, number: str, keep: Sequence[str], ids: Ids
+) -> DataFrame:
+    """Like ``select_with_ids``, for sales that have a unique ``number`` and are cheap to reread.
+
+    In a chain of joins every column moves once per large dimension. Here each key goes to its join
+    with only the number, and the ids meet the other columns in one shuffle. Columns of fixed width
+    need no sort there.
+    """
+    small = [dimension for dimension in DIMENSIONS if ids.is_small(dimension)]
+    large = [dimension for dimension in DIMENSIONS if dimension not in small]
+    if len(large) <= 1:
+        return select_with_ids(sales, [number, *keep], ids)
+    lookups = (partial(select_with_ids, sales, [number], ids, [dimension]) for dimension in large)
+    found = run_together(sales.sparkSession, lookups)
+    parts = union_all([select_with_ids(sales, [number, *keep], ids, small), *found])
+    run, names = F.shiftright(number, RUN_BITS), [*keep, *ID_COLUMNS]
+    by_sale = parts.repartition(run).groupBy(run, number)
+    return by_sale.agg(*(F.max(name).alias(name) for name in names)).select(number, *names)

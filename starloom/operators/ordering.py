@@ -14,13 +14,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.planning import shuffle_tasks
+from starloom.operators.planning import broadcast_bytes, estimated_bytes, shuffle_tasks
 from starloom.scratch import stage
 
 # The places of a file are taken in blocks of 64, so that any set of them is one 64-bit mask.
 BLOCK_BITS = 6
 BLOCK = ["file_name", "_block"]
 
+# Bounds the memory of block summaries that are broadcast although they exceed the threshold.
+BROADCAST_BLOCKS = 1 << 20
+
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 PLACE_BITS = 33
 
@@ -157,11 +160,23 @@ def mask_up_to_row() -> Column:
     return F.expr("shiftleft(_mask, 63 - int(row_no & 63))")
 
 
-def number_arrivals(rows: DataFrame) -> DataFrame:
+def blocks_fit_broadcast(summaries: DataFrame) -> bool:
+    """Whether to broadcast a staged table that has one row per block.
+
+    Each of its rows spares a whole block the shuffle, so it may exceed the threshold that often.
+    """
+    size, threshold = estimated_bytes(summaries), broadcast_bytes(summaries.sparkSession)
+    if size <= threshold:
+        return True
+    return size <= threshold << BLOCK_BITS and summaries.count() <= BROADCAST_BLOCKS
+
+
+def number_arrivals(rows: DataFrame, reread: bool = False) -> DataFrame:
     """Add ``file_no`` and ``seq``, which count files and rows from 1 in arrival order.
 
     Only a summary of each block is sorted, and its mask gives a row its rank in the block. So the
-    rows, however wide, stay where they are while the summaries fit a broadcast.
+    rows, however wide, stay where they are while the summaries fit a broadcast. If they do move
+    and the result will be ``reread``, it is staged, so that all readers see the same numbers.
     """
     blocked = in_blocks(rows)
     # The subtotal of a file has a null block, sorts ahead of its blocks and counts the file.
@@ -175,10 +190,13 @@ def number_arrivals(rows: DataFrame) -> DataFrame:
     )
     starts, place = stage(running.rows().where(~opens_file)), F.bit_count(mask_up_to_row())
     # A mask cannot tell apart rows that share a place.
-    if starts.agg(F.bool_or(F.col("_size") > F.bit_count("_mask"))).first()[0]:
+    has_repeats = starts.agg(F.bool_or(F.col("_size") > F.bit_count("_mask"))).first()[0]
+    if has_repeats:
         place = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("row_no"))
-    numbered = blocked.join(starts, BLOCK).withColumn("seq", F.col("seq") + place)
-    return numbered.drop("_block", "_size", "_mask")
+    fits = blocks_fit_broadcast(starts)
+    joined = blocked.join(F.broadcast(starts) if fits else starts, BLOCK)
+    numbered = joined.withColumn("seq", F.col("seq") + place).drop("_block", "_size", "_mask")
+    return stage(numbered) if reread and (has_repeats or not fits) else numbered
 
 
 def split_in_order(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:

@@ -23,11 +23,18 @@ from starloom.operators.cleanse import (
     with_cause,
 )
 from starloom.operators.dimensions import carrying, exceeds_limit, offered_row, refused_offers
-from starloom.operators.joins import union_all
-from starloom.operators.keys import Ids, join_by_arrival, key_column, select_with_ids, with_keys
+from starloom.operators.joins import lookup, union_all
+from starloom.operators.keys import (
+    Ids,
+    join_by_arrival,
+    key_column,
+    select_numbered_with_ids,
+    with_keys,
+)
 from starloom.operators.ordering import (
     BLOCK,
     block_mask,
+    blocks_fit_broadcast,
     in_blocks,
     mask_up_to_row,
     number_arrivals,
@@ -39,13 +46,19 @@ from starloom.session import run_together
 SALE_COLUMNS = ("sale_date", "sale_quantity", "sale_total_price")
 REJECTION = ("reason", "cause_row_no", "cause_column", "cause_value")
 
+# The place of a kept sale. Aggregates of numbers are hashed, while those of a name need a sort.
+PLACE = ("file_no", "row_no")
+
 
 class Outline:
     """The outline ``rows`` of ``raw``. With ``limits``, a sale that breaks one cannot win there."""
 
     def __init__(self, raw: DataFrame, policy: OnBadMeasure, limits: bool):
         self._raw, self._limits = fill_missing_columns(raw), limits
-        refusals = F.array(*(_is_refused(dimension, limits) for dimension in DIMENSIONS))
+        refusals = sum(
+            F.shiftleft(_is_refused(dimension, limits).cast("int"), bit)
+            for bit, dimension in enumerate(DIMENSIONS)
+        )
         self.rows = stage(
             as_decoded(with_keys(with_cause(spread(self._raw))))
             .withColumns({"sale_date": parse_feed_date("sale_date"), "refusals": refusals})
@@ -59,25 +72,26 @@ class Outline:
             self.rows.sparkSession,
             [
                 lambda: number_keys(self.screening.read()),
-                lambda: number_arrivals(self.screening.kept()),
+                lambda: number_arrivals(self.screening.kept(), reread=True),
             ],
         )
         numbered = numbered.withColumn("sale_id", F.col("seq") + last_sale_id)
-        columns = [*ARRIVAL, "sale_id", *SALE_COLUMNS, "refusals"]
-        sales = stage(select_with_ids(numbered, columns, ids))
+        columns = [*PLACE, *SALE_COLUMNS, "refusals"]
+        sales = stage(select_numbered_with_ids(numbered, "sale_id", columns, ids))
+        files = stage(numbered.select("file_no", "file_name").distinct())
 
         offers = _offers(sales)
-        last = F.max(F.when(~F.col("is_refused"), F.struct(*ARRIVAL))).alias("last")
-        members = stage(offers.groupBy(MEMBER).agg(last))
-        needed = [members.select(*MEMBER, "last.*").dropna(), offers.where("is_refused")]
+        members = stage(_last_places(offers))
+        needed = [members.dropna(), offers.where("is_refused")]
         id_columns = (
             F.max(F.when(F.col("dim_name") == dim.name, F.col("member_id"))).alias(dim.id_column)
             for dim in DIMENSIONS
         )
-        chosen = union_all(needed).groupBy(*ARRIVAL).agg(*id_columns)
+        places = union_all(needed).groupBy(*PLACE).agg(*id_columns)
+        chosen = lookup(places, files, "file_no").select(*ARRIVAL, *ID_COLUMNS)
         wanted = stage(union_all([chosen, self.screening.rejected().select(*ARRIVAL, *REJECTION)]))
         fetched = stage(_fetch(self._raw, wanted))
-        return StarRows(ids, sales, fetched, members.where(F.isnull("last")), self._limits)
+        return StarRows(ids, sales, fetched, members.where(F.isnull("file_no")), self._limits)
 
 
 @dataclass(frozen=True)
@@ -122,7 +136,7 @@ def _fetch(raw: DataFrame, wanted: DataFrame) -> DataFrame:
     if fits_broadcast(wanted):
         return raw.join(F.broadcast(wanted), list(ARRIVAL))
     masks = stage(in_blocks(wanted).groupBy(BLOCK).agg(block_mask()))
-    if fits_broadcast(masks):
+    if blocks_fit_broadcast(masks):
         marked = in_blocks(raw).join(F.broadcast(masks), BLOCK)
         raw = marked.where(mask_up_to_row() < 0).drop("_block", "_mask")
     return join_by_arrival(raw, wanted)
@@ -137,8 +151,17 @@ def _offers(sales: DataFrame) -> DataFrame:
         F.struct(
             F.lit(dimension.name).alias("dim_name"),
             F.col(dimension.id_column).alias("member_id"),
-            F.col("refusals")[place].alias("is_refused"),
+            (F.col("refusals").bitwiseAND(1 << bit) != 0).alias("is_refused"),
         )
-        for place, dimension in enumerate(DIMENSIONS)
+        for bit, dimension in enumerate(DIMENSIONS)
+    )
+    return sales.select("sale_id", *PLACE, F.inline(F.array(*offers)))
+
+
+def _last_places(offers: DataFrame) -> DataFrame:
+    """Each member with the ``PLACE`` of its last acceptable offer, null if it has none."""
+    is_acceptable = ~F.col("is_refused")
+    return offers.groupBy(MEMBER).agg(
+        F.max(F.when(is_acceptable, F.col("file_no"))).alias("file_no"),
+        F.max_by("row_no", F.when(is_acceptable, F.col("sale_id"))).alias("row_no"),
     )
-    return sales.select(*ARRIVAL, F.inline(F.array(*offers)))

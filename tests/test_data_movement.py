@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.learning import linkage
-from starloom.model import CUSTOMER
-from starloom.operators import keys, outline
+from starloom.model import CUSTOMER, DIMENSIONS, ID_COLUMNS, KEY_FIELDS, STORE
+from starloom.operators import keys, ordering, outline
 from starloom.operators.cleanse import OnBadMeasure
 from starloom.operators.ordering import number_arrivals
 from starloom.operators.planning import BATCH_BYTES_SETTING
@@ -140,6 +140,64 @@ def test_an_increment_moves_only_the_winning_sales(spark, tmp_path):
     assert values(star.fact.read(), "sale_id") == list(range(1, 6001))
 
 
+def sale_of_member(key: str, **fields: str | int) -> dict:
+    """A sale whose five natural keys are all made of ``key``."""
+    return {**dict.fromkeys(KEY_FIELDS, key), **fields}
+
+
+@contextmanager
+def moving_keys_once(spark, whole_sales: int) -> Iterator[None]:
+    """A threshold below every table; still only so many ``whole_sales`` may enter the shuffle."""
+    moved = []
+
+    def counted_join(raw: DataFrame, wanted: DataFrame) -> DataFrame:
+        moved.append(raw.count())
+        return keys.join_by_arrival(raw, wanted)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200"}), traffic() as seen:
+        with mock.patch.object(outline, "join_by_arrival", counted_join):
+            yield
+    for key in map(keys.key_column, DIMENSIONS):
+        sale_moves = [move - {"_salt"} for move in seen.shuffled if {"sale_id", key} <= move]
+        assert sale_moves == [{"sale_id", key}]
+    assert sum({"sale_id", "refusals", "sale_quantity"} <= move for move in seen.shuffled) == 1
+    assert moved == [whole_sales]
+
+
+def test_a_backfill_of_five_large_dimensions_moves_each_key_once(spark, tmp_path):
+    sales = (
+        sale_of_member(f"{n % 70}", sale_quantity=f"{n}", store_phone=f"{n}")
+        | {"file_name": f"{n // 80}.csv", "row_no": n % 80}
+        for n in range(210)
+    )
+    star = Star(spark, str(tmp_path))
+    with moving_keys_once(spark, whole_sales=70):
+        FileLoader(star, START).backfill(raw_sales(spark, *sales))
+    facts = values(star.fact.read(), "sale_id", "quantity", *ID_COLUMNS)
+    assert facts == [(n + 1, n, *[n % 70 + 1] * 5) for n in range(210)]
+    stores = values(star.dimensions[STORE].read(), "store_id", "phone")
+    assert stores == [(n + 1, f"{n + 140}") for n in range(70)]
+
+
+def test_sales_that_share_a_place_keep_their_own_ids(spark, at_scale):
+    sales = (sale_of_member(f"{n}", row_no=n // 2, sale_quantity=f"{n}") for n in range(20))
+    found = outline.Outline(raw_sales(spark, *sales), OnBadMeasure.CUT_FILE, limits=False)
+    rows = found.star_rows(keys.issue_ids)
+    issued = {(name, int(key.split("|")[0])): member for name, key, member in values(rows.ids.keys)}
+    assert values(rows.sales, "sale_quantity", *ID_COLUMNS) == [
+        (n, *(issued[dimension.name, n] for dimension in DIMENSIONS)) for n in range(20)
+    ]
+
+
+def test_block_summaries_beyond_the_threshold_are_bounded_in_number(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "BROADCAST_BLOCKS", 100)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200"}):
+        assert ordering.blocks_fit_broadcast(spark.range(100))
+        assert not ordering.blocks_fit_broadcast(spark.range(101))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert not ordering.blocks_fit_broadcast(spark.range(1))
+
+
 def test_each_load_of_a_backlog_opens_only_its_own_rows(spark, tmp_path):
     inbox, opened = f"{tmp_path}/in box+1", []
     raw_sales(spark, *({"file_name": name} for name in "cabcab")).coalesce(1).write.parquet(inbox)
