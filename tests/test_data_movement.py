@@ -179,6 +179,22 @@ def test_a_backfill_of_five_large_dimensions_moves_each_key_once(spark, tmp_path
     assert stores == [(n + 1, f"{n + 140}") for n in range(70)]
 
 
+def test_an_increment_of_five_large_dimensions_moves_each_key_once(spark, tmp_path):
+    star = Star(spark, str(tmp_path))
+    loader = FileLoader(star, START)
+    loader.append(raw_sales(spark, sale_of_member("0", file_name="earlier.csv")))
+    # Made up for the test: the last phone is too long to store.
+    phones = [*map(str, range(209)), "9" * 21]
+    sales = (sale_of_member(f"{n % 70}", store_phone=phone) for n, phone in enumerate(phones))
+    with moving_keys_once(spark, whole_sales=71):
+        (load,) = loader.append(raw_sales(spark, *sales))
+    facts = values(star.fact.read(load), "sale_id", *ID_COLUMNS)
+    assert facts == [(n + 2, *[n % 70 + 1] * 5) for n in range(210)]
+    stores = values(star.dimensions[STORE].read(), "store_id", "phone")
+    assert stores == [*((n + 1, f"{n + 140}") for n in range(69)), (70, "139")]
+    assert values(star.refused_rows.read(), "row_no", "dim_name") == [(210, "store")]
+
+
 def test_sales_that_share_a_place_keep_their_own_ids(spark, at_scale):
     sales = (sale_of_member(f"{n}", row_no=n // 2, sale_quantity=f"{n}") for n in range(20))
     found = outline.Outline(raw_sales(spark, *sales), OnBadMeasure.CUT_FILE, limits=False)
