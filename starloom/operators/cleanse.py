@@ -124,8 +124,13 @@ class Screening:
 
     def read(self) -> DataFrame:
         """The rows whose keys take ids: the kept ones and those with the bad measure."""
+        return self.read_with_outcome().drop("_is_kept")
+
+    def read_with_outcome(self) -> DataFrame:
+        """The rows of ``read``, with ``_is_kept`` to tell the two kinds apart."""
         is_read = F.coalesce(F.col("row_no") <= self._bad_row_no, F.lit(True))
-        return (self._marked if self._reads_all else self._marked.where(is_read)).drop("_cause")
+        read = self._marked if self._reads_all else self._marked.where(is_read)
+        return read.withColumn("_is_kept", self._is_kept).drop("_cause")
 
     def kept(self) -> DataFrame:
         return self._marked.where(self._is_kept).drop("_cause")

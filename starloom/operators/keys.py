@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -20,12 +20,15 @@ from starloom.model import ARRIVAL, BLANK_ID, DIMENSIONS, ID_COLUMNS, Dimension
 from starloom.operators.joins import lookup_all, union_all
 from starloom.operators.ordering import BLOCK, in_blocks, number_rows
 from starloom.operators.packing import pack, quoted, unpack
-from starloom.operators.planning import broadcast_bytes, spread
+from starloom.operators.planning import broadcast_bytes, fits_broadcast, spread
 from starloom.scratch import stage
 from starloom.session import run_together
 
 KEY = ["dim_name", "natural_key"]
 
+# A staged table of ``KEY`` and this column holds the claims of some sales, and can stand for them.
+FIRST_PLACE = "_first_place"
+
 # Numbered sales are put together in runs of 4,096 neighbours, which compress better than strangers.
 RUN_BITS = 12
 
@@ -110,21 +113,28 @@ def natural_keys(
     return with_keys(sales, dimensions).select(*keep, F.inline(F.array(*keys)))
 
 
+def group_by_claim(keys: DataFrame, place: Column) -> GroupedData:
+    """Group ``natural_keys`` by the number that they would use up; each blank email has its own."""
+    sharing = [dimension.name for dimension in DIMENSIONS if dimension.shares_blank]
+    is_blank = (F.col("natural_key") == "") & F.col("dim_name").isin(sharing)
+    return keys.groupBy(
+        F.when(~is_blank, F.col("natural_key")).alias("natural_key"),
+        "dim_name",
+        F.when(is_blank, place).alias("blank_row"),
+    )
+
+
 def first_claims(raw: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
     """The rows that would use up a number: the first of each key, and each with a blank email.
 
     Gives ``dim_name``, the place of the row, and the ``natural_key``, which is null if blank.
+    Claims that already have their ``FIRST_PLACE`` come back as they are.
     """
-    sharing = [dimension.name for dimension in dimensions if dimension.shares_blank]
-    is_blank = (F.col("natural_key") == "") & F.col("dim_name").isin(sharing)
+    if FIRST_PLACE in raw.columns:
+        return raw
     arrival = F.struct(*ARRIVAL)
     return (
-        natural_keys(spread(raw), *ARRIVAL, dimensions=dimensions)
-        .groupBy(
-            F.when(~is_blank, F.col("natural_key")).alias("natural_key"),
-            "dim_name",
-            F.when(is_blank, arrival).alias("blank_row"),
-        )
+        group_by_claim(natural_keys(spread(raw), *ARRIVAL, dimensions=dimensions), arrival)
         .agg(F.min(arrival).alias("first_row"))
         .select(*KEY, "first_row.*")
     )
@@ -134,18 +144,26 @@ def split_known(claims: DataFrame, registry: DataFrame) -> tuple[DataFrame, Data
     """The registry rows of the claimed keys, and the claims that are still open.
 
     While the claims are few they are broadcast, so a large registry is scanned but not shuffled.
+    Beyond that, one join gives both results, so that each side moves once.
     """
-    claims = stage(claims)
+    claims = claims if FIRST_PLACE in claims.columns else stage(claims)
     is_blank = F.isnull("natural_key")
     # Blank claims may be very many, and would all meet in one task of a join.
     named = claims.where(~is_blank)
-    known = stage(registry.join(named, KEY, "left_semi"))
-    return known, union_all([named.join(known, KEY, "left_anti"), claims.where(is_blank)])
+    if fits_broadcast(named.select(*KEY)):
+        known = stage(registry.join(named, KEY, "left_semi"))
+        unknown = named.join(known, KEY, "left_anti")
+    else:
+        matched = stage(named.join(registry.withColumn("_is_known", F.lit(True)), KEY, "left"))
+        known = matched.where("_is_known").select(registry.columns)
+        unknown = matched.where(F.isnull("_is_known")).select(claims.columns)
+    return known, union_all([unknown, claims.where(is_blank)])
 
 
 def number_claims(claims: DataFrame, last_ids: Mapping[str, int]) -> Ids:
     """Give each claim its ``member_id``, counting on from its dimension's ``last_ids``, or 0."""
-    numbered = number_rows(claims, "number", ["dim_name", *ARRIVAL])
+    place = [FIRST_PLACE] if FIRST_PLACE in claims.columns else ARRIVAL
+    numbered = number_rows(claims, "number", ["dim_name", *place])
     found = _summarize(numbered, F.min("number").alias("first"))
     shifts = [
         F.when(F.col("dim_name") == row.dim_name, last_ids.get(row.dim_name, 0) + 1 - row.first)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +24,17 @@ from starloom.operators.cleanse import (
     with_cause,
 )
 from starloom.operators.dimensions import carrying, exceeds_limit, offered_row, refused_offers
-from starloom.operators.joins import lookup, union_all
+from starloom.operators.joins import union_all
 from starloom.operators.keys import (
+    FIRST_PLACE,
+    KEY,
     Ids,
+    group_by_claim,
     join_by_arrival,
     key_column,
+    natural_keys,
     select_numbered_with_ids,
+    select_with_ids,
     with_keys,
 )
 from starloom.operators.ordering import (
@@ -39,6 +45,7 @@ from starloom.operators.ordering import (
     mask_up_to_row,
     number_arrivals,
 )
+from starloom.operators.places import Places
 from starloom.operators.planning import fits_broadcast, spread
 from starloom.scratch import stage
 from starloom.session import run_together
@@ -46,9 +53,6 @@ from starloom.session import run_together
 SALE_COLUMNS = ("sale_date", "sale_quantity", "sale_total_price")
 REJECTION = ("reason", "cause_row_no", "cause_column", "cause_value")
 
-# The place of a kept sale. Aggregates of numbers are hashed, while those of a name need a sort.
-PLACE = ("file_no", "row_no")
-
 
 class Outline:
     """The outline ``rows`` of ``raw``. With ``limits``, a sale that breaks one cannot win there."""
@@ -67,31 +71,40 @@ class Outline:
         self.screening = Screening(self.rows, policy)
 
     def star_rows(self, number_keys: Callable[[DataFrame], Ids], last_sale_id: int = 0) -> StarRows:
-        """``number_keys`` is given the sales whose keys take ids."""
-        ids, numbered = run_together(
-            self.rows.sparkSession,
+        """``number_keys`` is given the claims of the sales whose keys take ids."""
+        spark = self.rows.sparkSession
+
+        def settle_keys() -> tuple[Places, DataFrame, Ids]:
+            places = Places.of(self.rows)
+            spans = stage(_key_spans(places.attach(spread(self.screening.read_with_outcome()))))
+            return places, spans, number_keys(spans.select(*KEY, FIRST_PLACE))
+
+        (places, spans, ids), numbered = run_together(
+            spark, [settle_keys, lambda: number_arrivals(self.screening.kept(), reread=True)]
+        )
+        # Only a sale that is refused somewhere will be looked for by its own place.
+        refused_at = F.when(F.col("refusals") != 0, F.col("place"))
+        numbered = places.attach(numbered).withColumns(
+            {"sale_id": F.col("seq") + last_sale_id, "place": refused_at}
+        )
+        columns = ["place", *SALE_COLUMNS, "refusals"]
+        sales, members = run_together(
+            spark,
             [
-                lambda: number_keys(self.screening.read()),
-                lambda: number_arrivals(self.screening.kept(), reread=True),
+                lambda: stage(select_numbered_with_ids(numbered, "sale_id", columns, ids)),
+                lambda: stage(_last_places(spans, ids)),
             ],
         )
-        numbered = numbered.withColumn("sale_id", F.col("seq") + last_sale_id)
-        columns = [*PLACE, *SALE_COLUMNS, "refusals"]
-        sales = stage(select_numbered_with_ids(numbered, "sale_id", columns, ids))
-        files = stage(numbered.select("file_no", "file_name").distinct())
-
-        offers = _offers(sales)
-        members = stage(_last_places(offers))
-        needed = [members.dropna(), offers.where("is_refused")]
+
+        needed = [members.dropna(subset="place"), _refused_places(sales)]
         id_columns = (
             F.max(F.when(F.col("dim_name") == dim.name, F.col("member_id"))).alias(dim.id_column)
             for dim in DIMENSIONS
         )
-        places = union_all(needed).groupBy(*PLACE).agg(*id_columns)
-        chosen = lookup(places, files, "file_no").select(*ARRIVAL, *ID_COLUMNS)
+        chosen = places.resolve(union_all(needed).groupBy("place").agg(*id_columns))
         wanted = stage(union_all([chosen, self.screening.rejected().select(*ARRIVAL, *REJECTION)]))
         fetched = stage(_fetch(self._raw, wanted))
-        return StarRows(ids, sales, fetched, members.where(F.isnull("file_no")), self._limits)
+        return StarRows(ids, sales, fetched, members.where(F.isnull("place")), self._limits)
 
 
 @dataclass(frozen=True)
@@ -146,22 +159,50 @@ def _is_refused(dimension: Dimension, limits: bool) -> Column:
     return exceeds_limit(dimension) if limits else F.lit(False)
 
 
-def _offers(sales: DataFrame) -> DataFrame:
-    offers = (
-        F.struct(
-            F.lit(dimension.name).alias("dim_name"),
-            F.col(dimension.id_column).alias("member_id"),
-            (F.col("refusals").bitwiseAND(1 << bit) != 0).alias("is_refused"),
-        )
-        for bit, dimension in enumerate(DIMENSIONS)
+def _has_refusal() -> Column:
+    """Whether ``refusals`` has the bit of the dimension in ``dim_name``."""
+    bits = (F.when(F.col("dim_name") == dim.name, 1 << bit) for bit, dim in enumerate(DIMENSIONS))
+    return F.col("refusals").bitwiseAND(F.coalesce(*bits)) != 0
+
+
+def _key_spans(read: DataFrame) -> DataFrame:
+    """Each claim with its ``FIRST_PLACE``, and the ``place`` of its last acceptable offer, if any.
+
+    One grouping finds both: the more members there are, the fewer rows a task can merge ahead of
+    a shuffle, so every grouping of all sales grows faster than they do for a long while.
+    """
+    place = F.col("place")
+    is_sale = F.col("_is_kept") & F.isnotnull("file_name") & F.isnotnull("row_no")
+    keys = natural_keys(read.withColumn("is_sale", is_sale), "place", "is_sale", "refusals")
+    spans = group_by_claim(keys, place).agg(
+        F.min(place).alias(FIRST_PLACE),
+        F.max(F.when(F.col("is_sale") & ~_has_refusal(), place)).alias("place"),
+        F.bool_or("is_sale").alias("has_sale"),
     )
-    return sales.select("sale_id", *PLACE, F.inline(F.array(*offers)))
+    return spans.drop("blank_row")
+
 
+def _last_places(spans: DataFrame, ids: Ids) -> DataFrame:
+    """Each member with the ``place`` of its last acceptable offer, null if it has none.
+
+    Blank emails share a member, and so may other keys of a stored registry.
+    """
 
-def _last_places(offers: DataFrame) -> DataFrame:
-    """Each member with the ``PLACE`` of its last acceptable offer, null if it has none."""
-    is_acceptable = ~F.col("is_refused")
-    return offers.groupBy(MEMBER).agg(
-        F.max(F.when(is_acceptable, F.col("file_no"))).alias("file_no"),
-        F.max_by("row_no", F.when(is_acceptable, F.col("sale_id"))).alias("row_no"),
+    def with_ids(dimension: Dimension) -> DataFrame:
+        own = spans.where(F.col("has_sale") & (F.col("dim_name") == dimension.name))
+        keyed = own.withColumnRenamed("natural_key", key_column(dimension))
+        found = select_with_ids(keyed, ["dim_name", "place"], ids, [dimension])
+        return found.withColumnRenamed(dimension.id_column, "member_id")
+
+    found = run_together(spans.sparkSession, (partial(with_ids, dim) for dim in DIMENSIONS))
+    return union_all(found).groupBy(MEMBER).agg(F.max("place").alias("place"))
+
+
+def _refused_places(sales: DataFrame) -> DataFrame:
+    """The member and ``place`` of each offer that breaks a limit."""
+    offers = (
+        F.struct(F.lit(dim.name).alias("dim_name"), F.col(dim.id_column).alias("member_id"))
+        for dim in DIMENSIONS
     )
+    refused = sales.where(F.col("refusals") != 0).select("*", F.inline(F.array(*offers)))
+    return refused.where(_has_refusal()).select(*MEMBER, "place")

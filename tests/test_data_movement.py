@@ -8,11 +8,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from unittest import mock
 
+import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.learning import linkage
-from starloom.model import CUSTOMER, DIMENSIONS, ID_COLUMNS, KEY_FIELDS, STORE
+from starloom.model import CUSTOMER, DIMENSIONS, ID_COLUMNS, KEY_FIELDS, REGISTRY_SCHEMA, STORE
 from starloom.operators import keys, ordering, outline
 from starloom.operators.cleanse import OnBadMeasure
 from starloom.operators.ordering import number_arrivals
@@ -195,6 +196,53 @@ def test_an_increment_of_five_large_dimensions_moves_each_key_once(spark, tmp_pa
     assert values(star.refused_rows.read(), "row_no", "dim_name") == [(210, "store")]
 
 
+def test_an_increment_groups_its_keys_once_and_meets_the_registry_once(spark, tmp_path):
+    star = Star(spark, str(tmp_path))
+    loader = FileLoader(star, START)
+    loader.registry.replace(frame(spark, [("customer", "0", 1)], REGISTRY_SCHEMA))
+    sales = (sale_of_member(f"{n % 70}", customer_age=f"{n}") for n in range(210))
+    groupings, write_parquet = [], DataFrameWriter.parquet
+
+    def noted_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        if "Generate inline" in plan:
+            groupings.extend(re.findall(r"(\w+)Aggregate\(keys?=[^=]*dim_name.*\[partial_", plan))
+        write_parquet(writer, *arguments, **options)
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200"}):
+        with mock.patch.object(DataFrameWriter, "parquet", noted_write), traffic() as seen:
+            loader.append(raw_sales(spark, *sales))
+    assert groupings == ["Hash"]
+    # The grouping, the two sides of the join with the registry, and the ranking of the new keys.
+    assert sum(bool({"natural_key", "_groupingexpression"} & move) for move in seen.shuffled) == 4
+    customers = values(star.dimensions[CUSTOMER].read(), "customer_id", "age")
+    assert customers == [(n + 1, n + 140) for n in range(70)]
+
+
+@pytest.mark.parametrize("row_nos", [(-3, 0, 70), (-(2**63), 0, 2**63 - 1)])
+def test_an_increment_finds_the_last_sale_of_keys_that_share_a_member(spark, tmp_path, row_nos):
+    star = Star(spark, str(tmp_path))
+    loader = FileLoader(star, START)
+    loader.registry.replace(frame(spark, [("customer", key, 5) for key in "ab"], REGISTRY_SCHEMA))
+    # Made up for the test: postal codes that are too long, and a quantity that is no number.
+    too_long, bad = {"customer_postal_code": "9" * 21}, {"sale_quantity": "n/a"}
+    offers = [("a", {}), ("", {}), ("c", bad), ("b", {}), ("", {}), ("d", too_long)]
+    offers += [("a", too_long), ("b", bad), ("e", {})]
+    places = [{"file_name": name, "row_no": row_no} for name in "xyz" for row_no in row_nos]
+    sales = [
+        {"customer_email": email, "customer_age": f"{n}", **places[n], **fields}
+        for n, (email, fields) in enumerate(offers)
+    ]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "60"}):
+        loader.append(raw_sales(spark, *sales[::-1]))
+    facts = values(star.fact.read(), "sale_id", "customer_id")
+    assert facts == list(enumerate([5, 0, 5, 0, 9, 5], start=1))
+    customers = values(star.dimensions[CUSTOMER].read(), "customer_id", "age")
+    assert customers == [(0, 4), (5, 3), (9, None)]
+    refused = values(star.refused_rows.read(), "file_name", "row_no", "member_id")
+    assert refused == [("y", row_nos[2], 9), ("z", row_nos[0], 5)]
+
+
 def test_sales_that_share_a_place_keep_their_own_ids(spark, at_scale):
     sales = (sale_of_member(f"{n}", row_no=n // 2, sale_quantity=f"{n}") for n in range(20))
     found = outline.Outline(raw_sales(spark, *sales), OnBadMeasure.CUT_FILE, limits=False)
